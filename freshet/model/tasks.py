@@ -1,0 +1,28 @@
+"""Spreading rows that are small to store but slow to compute."""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+_TASKS_PER_CORE = 4
+
+
+def spread(work: DataFrame) -> DataFrame:
+    """Deal rows evenly over many tasks. Left to itself, Spark would merge them by their bytes."""
+    spark = work.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return work.repartition(max(_TASKS_PER_CORE * cores, shuffle_partitions))
+
+
+def run_each(work: DataFrame, task: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+    """Run `task` on every row of `work`, a self-contained piece of work of bounded size."""
+
+    def run_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for piece in batch.to_dict("records"):
+                if results := list(task(piece)):
+                    yield pd.DataFrame(results)
+
+    return spread(work).mapInPandas(run_partition, schema)
