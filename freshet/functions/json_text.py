@@ -7,67 +7,79 @@ from pyspark.sql import functions as F
 
 from freshet.functions.numbers import finite
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flagged",
+}
 
 
 def parse_json(text: Column, schema: str) -> Column:
     """Parse a text that is exactly one JSON value of the given type; otherwise null.
 
     ``from_json`` alone ignores whatever follows the first value and takes a lone object for an
-    array. Parsing the text as the first half of a pair rules out both.
+    array. Parsing the text as the first half of a pair rules out both. It also reads on after an
+    error in a nested field, so the syntax of a text that it flags is checked separately.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
-    return _once(pair, lambda both: F.when((F.size(both) == 2) & both[1].isNull(), both[0]))
 
+    def accept(parsed: Column) -> Column:
+        pair = parsed["pair"]
+        is_sound = parsed["flagged"].isNull() | F.try_parse_json(text).isNotNull()
+        return F.when((F.size(pair) == 2) & pair[1].isNull() & is_sound, pair[0])
 
-def numeric_members(text: Column, excluded: Sequence[str] = ()) -> Column:
-    """An object's top-level finite numbers, as an array of ``(key, value)``.
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+    return _once(F.from_json(wrapped, f"pair array<{schema}>, flagged string", _STRICT), accept)
 
-    Numeric text and booleans are not numbers. The array is null if the text is not an object.
+
+def member_numbers(text: Column, excluded: Sequence[str] = ()) -> Column:
+    """An object's top-level members as an array of ``(key, value)``; null if it is no object.
+
+    The value is null unless it is a finite number whose key is not `excluded`. Numeric text and
+    booleans are not numbers.
     """
 
     def as_number(member: Column) -> Column:
-        value = member["value"]
-        number = F.when(~_is_string(value), finite(value.try_cast("double")))
-        return F.struct(_string_value(member["key"]).alias("key"), number.alias("value"))
+        key, value = member["key"], member["value"]
+        is_wanted = F.ascii(value).between(ord("-"), ord("9")) & ~_is_among(key, excluded)
+        number = F.when(is_wanted, finite(value.try_cast("double")))
+        return F.struct(_string_value(key).alias("key"), number.alias("value"))
 
-    numbers = F.transform(_marked_members(text, excluded), as_number)
-    return F.filter(numbers, lambda member: member["value"].isNotNull())
+    return F.transform(_marked_members(text), as_number)
 
 
 def extend_object(document: Column, text: Column, excluded: Sequence[str] = ()) -> Column:
     """Add the members of `text`, if it is an object, to the non-empty JSON object `document`."""
 
     def as_json(member: Column) -> Column:
-        value = member["value"]
+        key, value = member["key"], member["value"]
         encoded = F.when(_is_string(value), _quote(_string_value(value))).otherwise(_unmark(value))
-        key = _quote(_string_value(member["key"]))
-        return F.concat(key, F.lit(":"), F.coalesce(encoded, F.lit("null")))
+        pair = F.concat(_quote(_string_value(key)), F.lit(":"), F.coalesce(encoded, F.lit("null")))
+        return F.when(~_is_among(key, excluded), pair)
 
-    members = F.transform(_marked_members(text, excluded), as_json)
+    members = F.transform(_marked_members(text), as_json)
     return F.concat(F.lit("{"), F.concat_ws(",", _inside(document), members), F.lit("}"))
 
 
-def _marked_members(text: Column, excluded: Sequence[str]) -> Column:
-    """An object's members as ``(key, value)`` texts; of repeated keys the last counts.
+def _marked_members(text: Column) -> Column:
+    """An object's members as marked ``(key, value)`` texts; of repeated keys the last counts.
 
     Read into a string map, ``3`` and ``"3"`` look alike, and Spark's variant type refuses repeated
     keys. So a space is put after every quote first. It means nothing between JSON tokens, and it
     makes the strings, and only them, start with a space.
     """
-    marked = F.replace(text, F.lit('"'), F.lit('" '))
-    unwanted = [f" {key}" for key in excluded]
+    for quote in ('"', r"\u0022"):
+        text = F.replace(text, F.lit(quote), F.lit(f"{quote} "))
 
-    def surviving(members: Column) -> Column:
-        keys = F.map_keys(members)
+    def last_of_each_key(parsed: Column) -> Column:
+        keys, members = F.map_keys(parsed), F.map_entries(parsed)
 
-        def survives(member: Column, place: Column) -> Column:
-            repeated = F.array_contains(F.slice(keys, place + 2, F.size(keys)), member["key"])
-            return ~(member["key"].isin(unwanted) | repeated)
+        def is_last(member: Column, place: Column) -> Column:
+            return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), member["key"])
 
-        return F.filter(F.map_entries(members), survives)
+        has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+        return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)
 
-    return _once(parse_json(marked, "map<string,string>"), surviving)
+    return _once(parse_json(text, "map<string,string>"), last_of_each_key)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -79,6 +91,10 @@ def _is_string(marked: Column) -> Column:
     return marked.startswith(" ")
 
 
+def _is_among(marked: Column, names: Sequence[str]) -> Column:
+    return marked.isin([f" {name}" for name in names])
+
+
 def _unmark(marked: Column) -> Column:
     return F.replace(marked, F.lit('" '), F.lit('"'))
 

@@ -9,6 +9,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOUR_MICROS = 3_600_000_000
+
+_EPOCH = datetime(1970, 1, 1)
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 _ISO_LENGTH = len("yyyy-MM-ddTHH:mm:ss")
@@ -37,8 +40,7 @@ def parse_feed_time(text: Column) -> Column:
     ISO text loses its fraction and zone without being converted. Eleven to thirteen digits are
     epoch milliseconds.
     """
-    seconds = F.floor(text.try_cast("bigint") / 1000)
-    from_epoch = instant(datetime(1970, 1, 1)) + F.expr("INTERVAL 1 SECOND") * seconds
+    from_epoch = from_epoch_micros(F.floor(text.try_cast("bigint") / 1000) * 1_000_000)
     from_iso = parse_timestamp(F.substring(text, 1, _ISO_LENGTH), "T")
     return F.when(text.rlike(r"^\d{11,13}\z"), from_epoch).otherwise(from_iso)
 
@@ -63,6 +65,16 @@ def epoch_hour(time: Column | str) -> Column:
     return F.unix_date(day_of(time)) * 24 + F.hour(time)
 
 
+def epoch_micros(time: Column) -> Column:
+    """The microseconds since 1970."""
+    return (seconds_between(instant(_EPOCH), time) * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The time that many microseconds after 1970 began."""
+    return instant(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
 def add_hours(time: Column, hours: Column | int) -> Column:
     """The time a whole number of hours later."""
     return time + F.expr("INTERVAL 1 HOUR") * hours
@@ -70,7 +82,7 @@ def add_hours(time: Column, hours: Column | int) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Exact seconds from `start` to `end`, as a decimal with microseconds."""
-    return (end - start).cast("decimal(19,6)")
+    return (end - start).cast("decimal(18,6)")
 
 
 def hours_between(start: Column, end: Column) -> Column:

@@ -15,6 +15,7 @@ from freshet.sources.tables import Table
 REQUESTS = f"{schemas.DATA_REQUESTS}, form_id bigint, call_id bigint, approved_at timestamp_ntz"
 REJECTED_FORMS = f"{schemas.REQUEST_FORMS}, errors array<string>"
 NOTICES = "request_id string, created_at timestamp_ntz, message string"
+PART_FOLDERS = "shelf int, extract string, part bigint"
 MANIFEST = """
     request_id string, recipient string, file_name string, records bigint, folder string,
     part_lines int"""
@@ -35,8 +36,8 @@ class RequestDesk:
         self.extracts = Table(
             spark,
             f"{location}/extracts",
-            "line string, extract string, part bigint",
-            partition_by=["extract", "part"],
+            f"line string, {PART_FOLDERS}",
+            partition_by=extracts.PART_KEY,
             file_format="text",
         )
         self.requests.verify()
@@ -50,11 +51,13 @@ class RequestDesk:
 
         An extract counts only once it is listed, and a new listing supersedes an older one.
         """
-        items = checkpointed(requests.dated_items(telemetry, wanted))
+        items = checkpointed(requests.dated_items(requests.relevant_telemetry(telemetry, wanted)))
         days = checkpointed(extracts.extract_days(wanted, items))
         commit = self.extracts.write(extracts.extract_lines(days, items, part_lines), "append")
         sizes = days.groupBy("request_id").agg(F.sum("items").alias("records"))
-        folder = F.concat(F.lit(f"{commit.folder}/extract="), extracts.extract_name())
+        folder = F.format_string(
+            f"{commit.folder}/shelf=%d/extract=%s", extracts.shelf(), extracts.extract_name()
+        )
         self.manifest.append(
             wanted.join(sizes, "request_id").select(
                 "request_id",
@@ -68,9 +71,9 @@ class RequestDesk:
 
     def read_extracts(self) -> DataFrame:
         """The records of all listed extracts, read back from their files."""
-        schema = "text string, commit string, extract string, part bigint"
+        schema = f"text string, commit string, {PART_FOLDERS}"
         parts = self.spark.read.schema(schema).text(self.extracts.path, wholetext=True)
-        folder = F.format_string("commit=%s/extract=%s", "commit", "extract")
+        folder = F.format_string("commit=%s/shelf=%d/extract=%s", "commit", "shelf", "extract")
         listed = parts.withColumn("folder", folder).join(self.manifest.read(), "folder")
         return extracts.parse_parts(listed)
 

@@ -45,7 +45,7 @@ def load_telemetry(
     table = observation_table(spark, output)
     table.verify()
     quarantine_table(spark, output).append_missing(telemetry.unreadable_items(items), ["seq"])
-    table.append_missing(telemetry.observations(items), ["station_id", "ts", "seq"])
+    table.append_missing(telemetry.observations(items, with_extra=True), ["seq"])
     return table.read()
 
 
@@ -79,7 +79,7 @@ def publish_history(
     items = telemetry.in_last_days(read_input(spark, export, TELEMETRY), today, days)
     if station is not None:
         items = telemetry.of_station(items, station)
-    observations = checkpointed(telemetry.observations(items))
+    observations = checkpointed(telemetry.observations(items, with_extra=True))
     if station is not None and observations.isEmpty():
         raise NoDataError(f"Station {station!r} has no data in the {days} days up to {today}")
     points = weather.history_points(observations).orderBy("station_id", "point_no")

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from freshet.functions.text import csv_cells, csv_quote, csv_records, csv_unquote
 from freshet.operators.requests import covered_days, extract_header
+from freshet.operators.tasks import spread_by
 from freshet.sources.schemas import METRICS
 
 # A longer extract is cut into parts of this many records, each with the header.
 PART_LINES = 100_000
+PART_KEY = ("shelf", "extract", "part")
+
+# File systems limit the entries of one folder, and shelves can be listed side by side.
+_SHELVES = 64
 
 
 def extract_days(requests: DataFrame, items: DataFrame) -> DataFrame:
@@ -27,7 +32,7 @@ def extract_days(requests: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def extract_lines(days: DataFrame, items: DataFrame, part_lines: int = PART_LINES) -> DataFrame:
-    """The lines of all extracts as ``(extract, part, line)``, each part in order in one task."""
+    """The lines of all extracts with their `PART_KEY`, each part in order in one task."""
     in_day = Window.partitionBy("request_id", "date").orderBy(
         F.coalesce("time_text", F.lit("")), "seq"
     )
@@ -38,19 +43,23 @@ def extract_lines(days: DataFrame, items: DataFrame, part_lines: int = PART_LINE
     record = F.concat_ws(",", "date", csv_quote(F.col("time_text")), *metric_cells)
     index = F.col("line_index")
     header = F.when(index % part_lines == 0, F.col("header"))
-    return (
+    lines = (
         items.join(days, ["station_id", "date"])
         .withColumn("line_index", F.col("lines_before") + F.row_number().over(in_day) - 1)
         .select(
+            shelf().alias("shelf"),
             extract_name().alias("extract"),
             F.floor(index / part_lines).alias("part"),
             index,
             F.concat_ws("\n", header, record).alias("line"),
         )
-        .repartition("extract", "part")
-        .sortWithinPartitions("extract", "part", index)
-        .drop("line_index")
     )
+    return spread_by(lines, *PART_KEY).sortWithinPartitions(*PART_KEY, index).drop("line_index")
+
+
+def shelf() -> Column:
+    """Which of a fixed number of parent folders holds a request's extract."""
+    return F.pmod(F.hash("request_id"), F.lit(_SHELVES))
 
 
 def extract_name() -> Column:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from freshet.functions.alerts import FORECAST
 from freshet.model import spec
 from freshet.model.spec import FEATURE_LOOKBACK, FEATURES, SEQUENCE_LENGTH
-from freshet.operators.gauges import READING_KEY, numbered_readings
+from freshet.operators.gauges import numbered_readings
+from freshet.operators.joins import look_up
 from freshet.operators.series import ALONG_BLOCK, BLOCK_ROWS, in_blocks, newest_rows
+from freshet.sources.scratch import checkpointed
 
 READING_COLUMNS = ("station_id", "ts", "level", "rain")
 MATRIX_COLUMNS = READING_COLUMNS + FEATURES
@@ -73,24 +75,19 @@ def latest_features(readings: DataFrame) -> DataFrame:
 def changed_features(readings: DataFrame, stored: DataFrame) -> DataFrame:
     """The feature rows that must be written for `stored` to match the readings again.
 
-    These are the new or corrected readings, the rows that look back on them, and the first rows
-    of the same stations, whose lags are filled with a mean that has moved.
+    For each station with a new or corrected reading, these are the rows from the earliest such
+    reading on, and the first rows, whose lags are filled with a mean that has moved.
     """
-    known = stored.select(*READING_KEY, F.struct("level", "rain").alias("stored_as"))
-    compared = (
-        readings.select(*READING_COLUMNS)
-        .join(known, READING_KEY, "left")
-        .select(*READING_COLUMNS, F.expr("NOT stored_as <=> struct(level, rain) AS is_new"))
-    )
-    moved = compared.where("is_new").select("station_id").distinct()
-    affected = compared.join(moved.hint("rebalance"), "station_id", "left_semi")
-    sees_new = f"max(is_new) OVER ({ALONG_BLOCK} ROWS {FEATURE_LOOKBACK} PRECEDING)"
-    return (
-        feature_blocks(numbered_readings(affected), overlap=FEATURE_LOOKBACK)
-        .withColumn("sees_new", F.expr(sees_new))
-        .where(f"place >= 0 AND (sees_new OR reading_no <= {max(spec.LEVEL_LAGS)})")
-        .select(*MATRIX_COLUMNS)
+    readings = readings.select(*READING_COLUMNS)
+    new = readings.join(stored, list(READING_COLUMNS), "left_anti")
+    starts = checkpointed(new.groupBy("station_id").agg(F.min("ts").alias("first_new")))
+    numbered = numbered_readings(
+        look_up(readings, starts, salt_on="ts"), unchanged=F.expr("int(ts < first_new)")
     )
+    is_filled = F.col("reading_no") <= max(spec.LEVEL_LAGS)
+    past_unchanged = F.col("reading_no") - F.col("unchanged")
+    needed = numbered.where(is_filled | (past_unchanged > -FEATURE_LOOKBACK))
+    return feature_blocks(needed).where(is_filled | (past_unchanged > 0)).select(*MATRIX_COLUMNS)
 
 
 def season_summary(readings: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.alerts import FORECAST, alert_level, alert_rank
-from freshet.functions.numbers import clamp, finite, or_zero
+from freshet.functions.numbers import clamp, finite
 from freshet.functions.times import add_hours, hours_between, instant, iso_text
 from freshet.model.spec import HORIZON, MAX_LEVEL, MIN_LEVEL
+from freshet.operators.series import newest_row, running, sum_before
 
 RUN_KEY = ["station_id", "generated_at"]
 PREDICTION_KEY = [*RUN_KEY, "hour_ahead"]
@@ -58,23 +59,24 @@ def runs(stored: DataFrame) -> DataFrame:
 def current_runs(stored: DataFrame) -> DataFrame:
     """Each station's newest complete run, however old. Runs are never mixed or padded."""
     complete = runs(stored).where("is_complete")
-    newest = F.max_by(F.struct("generated_at", "bases", *HOUR_COLUMNS), "generated_at")
-    return complete.groupBy("station_id").agg(newest.alias("run")).select("station_id", "run.*")
+    return newest_row(complete.select(*RUN_KEY, *HOUR_COLUMNS), ["generated_at"])
+
+
+def ranked_runs(stored: DataFrame) -> DataFrame:
+    """The complete runs, each with its station's number of ``newer_runs`` and ``is_current``."""
+    counters = {
+        "newer_runs": sum_before(F.lit(1)),
+        "newer_complete": sum_before(F.col("is_complete").cast("int")),
+    }
+    ranked = running(runs(stored), counters, order=("generated_at",), descending=True)
+    return ranked.where("is_complete").withColumn("is_current", F.col("newer_complete") == 0)
 
 
 def current_values(stored: DataFrame) -> DataFrame:
     """The current runs hour by hour, with the number of newer runs skipped as incomplete."""
-    current = current_runs(stored)
-    cutoffs = current.selectExpr("station_id", "generated_at AS current_at")
-    skipped = (
-        runs(stored)
-        .where("NOT is_complete")
-        .join(cutoffs.hint("rebalance"), "station_id")
-        .groupBy("station_id")
-        .agg(F.count_if(F.col("generated_at") > F.col("current_at")).alias("skipped"))
-    )
     return (
-        current.join(skipped, "station_id", "left")
+        ranked_runs(stored)
+        .where("is_current")
         .select("*", F.posexplode(F.array(*HOUR_COLUMNS)).alias("pos", "forecast_value"))
         .select(
             "station_id",
@@ -82,7 +84,7 @@ def current_values(stored: DataFrame) -> DataFrame:
             "generated_at",
             F.get("bases", "pos").alias("based_on_latest"),
             "forecast_value",
-            or_zero("skipped").alias("skipped_runs"),
+            F.col("newer_runs").alias("skipped_runs"),
         )
     )
 
@@ -106,8 +108,6 @@ def summaries(stored: DataFrame) -> DataFrame:
 
 def early_warnings(stored: DataFrame) -> DataFrame:
     """The complete runs that foretell a higher alert than the one they started from."""
-    complete = runs(stored).where("is_complete")
-    newest = complete.groupBy("station_id").agg(F.max("generated_at").alias("newest_at"))
     start = F.col("latest_actual")
     is_higher = F.transform(
         F.array(*HOUR_COLUMNS),
@@ -115,9 +115,9 @@ def early_warnings(stored: DataFrame) -> DataFrame:
     )
     first_hour, peak = F.col("first_hour"), F.greatest(*HOUR_COLUMNS)
     return (
-        complete.withColumn("first_hour", F.array_position(is_higher, True).cast("int"))
+        ranked_runs(stored)
+        .withColumn("first_hour", F.array_position(is_higher, True).cast("int"))
         .where(first_hour > 0)
-        .join(newest.hint("rebalance"), "station_id")
         .select(
             *RUN_KEY,
             alert_level(start, FORECAST).alias("current_alert"),
@@ -125,7 +125,7 @@ def early_warnings(stored: DataFrame) -> DataFrame:
             add_hours(F.get("bases", first_hour - 1), first_hour).alias("expected_at"),
             peak.alias("peak_value"),
             alert_level(peak, FORECAST).alias("peak_alert"),
-            (F.col("generated_at") == F.col("newest_at")).alias("is_current"),
+            "is_current",
         )
     )
 

@@ -19,8 +19,8 @@ QUANTILE_ACCURACY = 1000
 
 
 def is_usable() -> Column:
-    """Whether a stored row has a time and a finite level."""
-    return F.isnotnull("ts") & is_finite("level")
+    """Whether a stored row has a station, a time and a finite level."""
+    return F.isnotnull("station_id") & F.isnotnull("ts") & is_finite("level")
 
 
 def stored_readings(rows: DataFrame) -> DataFrame:
@@ -47,9 +47,9 @@ def clean_readings(rows: DataFrame) -> DataFrame:
     return with_dry_default(stored_readings(rows))
 
 
-def numbered_readings(readings: DataFrame) -> DataFrame:
+def numbered_readings(readings: DataFrame, **more_totals: Column) -> DataFrame:
     """Add ``reading_no`` in time order, and the station's ``readings`` count and ``mean_level``."""
-    totals = {"readings": F.lit(1), "mean_level": F.col("level")}
+    totals = {"readings": F.lit(1), "mean_level": F.col("level"), **more_totals}
     summed = numbered(readings, "reading_no", totals=totals)
     return summed.withColumn("mean_level", F.col("mean_level") / F.col("readings"))
 

@@ -1,7 +1,7 @@
 """Saved models: which one a gauge can load, and when it needs a new one."""
 
+from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +10,17 @@ from freshet.functions.numbers import is_finite, or_zero
 from freshet.functions.times import hours_between, instant
 from freshet.model.network import WEIGHT_COUNT
 from freshet.model.spec import FEATURES, SEQUENCE_LENGTH
-from freshet.operators.series import newest_row
+from freshet.operators.joins import look_up
+from freshet.operators.series import newest_row, running, sum_before
+from freshet.sources.scratch import checkpointed
 
 TRAIN, REUSE, INSUFFICIENT_DATA = "train", "reuse", "insufficient_data"
 
 _SAVE_ORDER = ("trained_at", "model_id")
 
 
-class RetrainPolicy(NamedTuple):
+@dataclass(frozen=True)
+class RetrainPolicy:
     """A model is replaced once it is both old enough and behind by enough readings."""
 
     min_age_hours: int = 6
@@ -25,13 +28,18 @@ class RetrainPolicy(NamedTuple):
     readings_to_consider: int = SEQUENCE_LENGTH + 50
     readings_to_train: int = SEQUENCE_LENGTH + 100
 
+    def __post_init__(self) -> None:
+        if self.min_new_readings < 1:
+            raise ValueError("min_new_readings must be at least 1")
+
 
 DEFAULT_POLICY = RetrainPolicy()
 
 
-def complete_models(models: DataFrame, networks: DataFrame) -> DataFrame:
-    """The saves that can be loaded whole: feature list, both scalers and an intact network."""
+def checked_saves(models: DataFrame, networks: DataFrame) -> DataFrame:
+    """Add ``is_complete``: whether feature list, both scalers and an intact network are there."""
     intact = networks.where(_finite_numbers("weights", WEIGHT_COUNT))
+    intact = checkpointed(intact.select("network_id", F.lit(True).alias("is_complete")))
     has_parts = (
         (F.size("feature_cols") == len(FEATURES))
         & _finite_numbers("x_mean", len(FEATURES))
@@ -41,22 +49,36 @@ def complete_models(models: DataFrame, networks: DataFrame) -> DataFrame:
         & (F.array_min("x_scale") > 0)
         & (F.col("y_scale") > 0)
     )
-    return models.where(has_parts).join(intact, "network_id", "left_semi")
+    saves = models.withColumn("has_parts", has_parts).drop("feature_cols")
+    return (
+        look_up(saves, intact, "network_id", "left", salt_on="model_id")
+        .withColumn("is_complete", F.expr("(has_parts AND is_complete) IS TRUE"))
+        .drop("has_parts")
+    )
 
 
 def current_models(models: DataFrame, networks: DataFrame) -> DataFrame:
     """Each station's newest complete model. Damaged saves are passed over."""
-    return newest_row(complete_models(models, networks).drop("feature_cols"), _SAVE_ORDER)
+    complete = checked_saves(models, networks).where("is_complete").drop("is_complete")
+    return checkpointed(newest_row(complete, _SAVE_ORDER))
 
 
 def load_report(models: DataFrame, networks: DataFrame) -> DataFrame:
     """The current models, each with the number of newer saves that were passed over."""
-    shown = ("station_id", "model_id", "trained_at", "data_count", "network_id", "y_mean", "y_scale")
-    saves = models.select("station_id", F.struct(*_SAVE_ORDER).alias("saved"))
-    return (
-        saves.join(current_models(models, networks).hint("rebalance"), "station_id")
-        .groupBy(*shown)
-        .agg(F.count_if(F.col("saved") > F.struct(*_SAVE_ORDER)).alias("newer_incomplete"))
+    counters = {
+        "newer_complete": sum_before(F.expr("int(is_complete)")),
+        "newer_incomplete": sum_before(F.expr("int(NOT is_complete)")),
+    }
+    ranked = running(checked_saves(models, networks), counters, order=_SAVE_ORDER, descending=True)
+    return ranked.where("is_complete AND newer_complete = 0").select(
+        "station_id",
+        "model_id",
+        "trained_at",
+        "data_count",
+        "network_id",
+        "y_mean",
+        "y_scale",
+        "newer_incomplete",
     )
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from freshet.functions.numbers import or_zero
 from freshet.functions.text import station_key
 from freshet.functions.times import parse_date
-from freshet.operators.telemetry import flatten
+from freshet.operators.joins import fits_broadcast, look_up
+from freshet.operators.telemetry import between_dates, flatten
 from freshet.sources.schemas import METRIC_COLUMNS, METRICS
+from freshet.sources.scratch import checkpointed
 
 PENDING = "pending"
 APPROVED = "approved"
@@ -24,6 +26,8 @@ END_BEFORE_START = "End date must be after start date"
 PURPOSE_REQUIRED = "Purpose is required"
 STATION_REQUIRED = "Station is required"
 
+_SALTS = 8
+
 
 def validate_forms(forms: DataFrame) -> DataFrame:
     """At most one error message per form and field. White space counts as content."""
@@ -85,8 +89,20 @@ def extract_header() -> Column:
     return F.concat_ws(",", F.lit("date"), F.lit("time"), chosen.otherwise(declared))
 
 
-def dated_items(telemetry: DataFrame, requests: DataFrame) -> DataFrame:
-    """The items, once each, that have a readable date and a station that some request names."""
+def relevant_telemetry(telemetry: DataFrame, requests: DataFrame) -> DataFrame:
+    """Skip, before any shuffle, the telemetry that none of a few requests can cover."""
+    first, last = requests.agg(F.min("start_date"), F.max("end_date")).first()
+    if first is None or last is None:
+        return telemetry.limit(0)
+    in_range = between_dates(telemetry, first, last)
+    stations = requests.select(station_key("station_id").alias("wanted"))
+    if not fits_broadcast(stations):
+        return in_range
+    return in_range.join(F.broadcast(stations), station_key("device_id") == F.col("wanted"), "semi")
+
+
+def dated_items(telemetry: DataFrame) -> DataFrame:
+    """The items that have a readable date, once each."""
     deliveries = flatten(telemetry).select(
         "station_id",
         parse_date(F.col("date_text")).alias("date"),
@@ -94,26 +110,30 @@ def dated_items(telemetry: DataFrame, requests: DataFrame) -> DataFrame:
         "time_text",
         *METRIC_COLUMNS,
     )
-    asked_for = requests.select(station_key("station_id").alias("station_id")).distinct()
-    return (
-        deliveries.where("date IS NOT NULL")
-        .join(asked_for.hint("rebalance"), "station_id", "left_semi")
-        .dropDuplicates(["station_id", "date", "seq", "time_text"])
-    )
+    return deliveries.dropDuplicates(["seq", "station_id", "time_text"]).where("date IS NOT NULL")
 
 
 def covered_days(requests: DataFrame, items: DataFrame) -> DataFrame:
     """One row per request and day on which it has items, with their number.
 
     The date range is tested against one count per station-day instead of against every item, so
-    a request costs at most one comparison per calendar day, however busy its station is.
+    a request costs at most one comparison per calendar day, however busy its station is. The
+    counts are salted, since one station may be the subject of many of the requests.
     """
-    days = items.groupBy("station_id", "date").agg(F.count("*").alias("items"))
+    days = (
+        items.groupBy("station_id", "date")
+        .agg(F.count("*").alias("items"))
+        .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    )
     ranges = requests.select(
-        "request_id", station_key("station_id").alias("station_id"), "start_date", "end_date"
+        "request_id",
+        station_key("station_id").alias("station_id"),
+        F.pmod(F.hash("request_id"), F.lit(_SALTS)).alias("salt"),
+        "start_date",
+        "end_date",
     )
     return (
-        ranges.join(days, "station_id")
+        ranges.join(days.hint("merge"), ["station_id", "salt"])
         .where("date BETWEEN start_date AND end_date")
         .select("request_id", "station_id", "date", "items")
     )
@@ -121,7 +141,7 @@ def covered_days(requests: DataFrame, items: DataFrame) -> DataFrame:
 
 def extract_sizes(requests: DataFrame, telemetry: DataFrame) -> DataFrame:
     """The number and date span of the items of each request that has any."""
-    days = covered_days(requests, dated_items(telemetry, requests))
+    days = covered_days(requests, dated_items(telemetry))
     return days.groupBy("request_id").agg(
         F.sum("items").alias("records"),
         F.min("date").alias("first_date"),
@@ -169,8 +189,8 @@ def called_requests(requests: DataFrame, calls: DataFrame) -> DataFrame:
 
 def approvals(requests: DataFrame, calls: DataFrame, telemetry: DataFrame) -> DataFrame:
     """The requests that the calls approve, each with its number of ``records``."""
-    called = called_requests(requests, calls)
-    return called.join(extract_sizes(called, telemetry), "request_id")
+    called = checkpointed(called_requests(requests, calls))
+    return called.join(extract_sizes(called, relevant_telemetry(telemetry, called)), "request_id")
 
 
 def call_outcomes(calls: DataFrame, requests: DataFrame, approved: DataFrame) -> DataFrame:
@@ -188,7 +208,7 @@ def call_outcomes(calls: DataFrame, requests: DataFrame, approved: DataFrame) ->
         .when((F.col("status") == APPROVED) | F.isnotnull("approving_call"), "already_approved")
         .otherwise("no_data")
     )
-    return calls.join(verdicts.hint("rebalance"), "request_id", "left").select(
+    return look_up(calls, verdicts, "request_id", "left", salt_on="call_id").select(
         "call_id",
         "request_id",
         outcome.alias("outcome"),

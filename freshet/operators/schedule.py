@@ -10,118 +10,117 @@ periods and the walk is taken in three steps:
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freshet.functions.times import epoch_hour, hours_between
+from freshet.functions.times import (
+    HOUR_MICROS,
+    epoch_hour,
+    epoch_micros,
+    from_epoch_micros,
+    hours_between,
+)
 from freshet.operators.registry import DEFAULT_POLICY, RetrainPolicy
+from freshet.operators.tasks import run_each, spread_by
 
 PERIOD_HOURS = 24 * 16
 
+_PERIOD_KEY = ["station_id", "period"]
 _WALKS = """
     station_id string, period bigint, size bigint, entry_times array<bigint>,
     exits array<bigint>, exit_times array<bigint>"""
 _ENTRIES = "station_id string, period bigint, entry bigint, readings_before bigint"
+_TRAININGS = "station_id string, micros bigint, data_count bigint"
 
 
 def retrain_schedule(
     readings: DataFrame, policy: RetrainPolicy = DEFAULT_POLICY, period_hours: int = PERIOD_HOURS
 ) -> DataFrame:
     """The readings at which the policy would have trained a model, starting without one."""
-    period = F.floor(epoch_hour("ts") / period_hours).alias("period")
-    periods = readings.groupBy("station_id", period).agg(
-        F.sort_array(F.collect_list("ts")).alias("times")
+    timed = readings.select(
+        "station_id",
+        F.floor(epoch_hour("ts") / period_hours).alias("period"),
+        epoch_micros(F.col("ts")).alias("micros"),
+    ).where("period IS NOT NULL")
+    periods = (
+        spread_by(timed, *_PERIOD_KEY)
+        .groupBy(*_PERIOD_KEY)
+        .agg(F.sort_array(F.collect_list("micros")).alias("times"))
     )
+    walks = run_each(periods, partial(_possible_walks, policy), _WALKS)
+    stations = walks.groupBy("station_id").agg(F.collect_list(F.struct("*")).alias("periods"))
+    entries = run_each(stations, partial(_chosen_entries, policy), _ENTRIES)
+    entered = periods.join(entries.hint("merge"), _PERIOD_KEY)
+    trainings = run_each(entered, partial(_walk, policy), _TRAININGS)
 
-    def try_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            walks = pd.DataFrame(_possible_walks(_micros(times), policy) for times in batch["times"])
-            yield walks.assign(station_id=batch["station_id"], period=batch["period"])
-
-    def link_periods(walks: pd.DataFrame) -> pd.DataFrame:
-        columns = ["station_id", "period", "entry", "readings_before"]
-        return pd.DataFrame(_chosen_entries(walks.sort_values("period"), policy), columns=columns)
-
-    @F.pandas_udf("array<int>")
-    def walk(times: pd.Series, entries: pd.Series) -> pd.Series:
-        return pd.Series([_walk(_micros(t), entry, policy) for t, entry in zip(times, entries)])
-
-    chosen = (
-        periods.mapInPandas(try_entries, _WALKS)
-        .groupBy("station_id")
-        .applyInPandas(link_periods, _ENTRIES)
-    )
-    trainings = (
-        periods.join(chosen, ["station_id", "period"])
-        .withColumn("place", F.explode(walk("times", "entry")))
-        .selectExpr(
-            "station_id", "times[place] AS trained_at", "readings_before + place + 1 AS data_count"
-        )
-    )
     # Trainings are hours apart, so this window is bounded by the calendar and not by the readings.
     in_order = Window.partitionBy("station_id").orderBy("data_count")
+    trained_at = from_epoch_micros(F.col("micros"))
     return trainings.select(
         "station_id",
         F.row_number().over(in_order).cast("bigint").alias("training_no"),
-        "trained_at",
+        trained_at.alias("trained_at"),
         "data_count",
         (F.col("data_count") - F.lag("data_count").over(in_order)).alias("new_readings"),
-        hours_between(F.lag("trained_at").over(in_order), F.col("trained_at")).alias("hours_since"),
+        hours_between(F.lag(trained_at).over(in_order), trained_at).alias("hours_since"),
     )
 
 
-def _micros(times: np.ndarray) -> np.ndarray:
-    return np.asarray(times, "datetime64[us]").astype(np.int64)
-
-
-def _wait(policy: RetrainPolicy) -> int:
-    return policy.min_age_hours * 3_600_000_000
-
-
-def _successors(times: np.ndarray, policy: RetrainPolicy) -> np.ndarray:
+def _successors(policy: RetrainPolicy, times: np.ndarray) -> np.ndarray:
     """For a training at each place, the place of the next one, which may lie past the end."""
-    old_enough = np.searchsorted(times, times + _wait(policy))
-    return np.maximum(old_enough, np.arange(len(times)) + max(policy.min_new_readings, 1))
+    old_enough = np.searchsorted(times, times + policy.min_age_hours * HOUR_MICROS)
+    return np.maximum(old_enough, np.arange(len(times)) + policy.min_new_readings)
 
 
-def _possible_walks(times: np.ndarray, policy: RetrainPolicy) -> dict:
+def _possible_walks(policy: RetrainPolicy, period: dict) -> Iterator[dict]:
     """Every place at which a period can be entered, and the last training that follows from it.
 
     A training before the period cannot lead further than one at the period's first reading, and
     a station's very first training cannot come later than the policy's minimum of readings.
     """
-    following = _successors(times, policy)
+    times = period["times"]
+    following = _successors(policy, times)
     reach = max(following[0] + 1, policy.readings_to_train)
-    exits = entries = np.arange(min(reach, len(times)))
+    exits = np.arange(min(reach, len(times)))
     while (goes_on := following[exits] < len(times)).any():
         exits = np.where(goes_on, following[exits], exits)
-    return {
+    yield {
+        "station_id": period["station_id"],
+        "period": period["period"],
         "size": len(times),
-        "entry_times": times[entries],
+        "entry_times": times[:reach],
         "exits": exits,
         "exit_times": times[exits],
     }
 
 
-def _chosen_entries(walks: pd.DataFrame, policy: RetrainPolicy) -> Iterator[tuple]:
+def _chosen_entries(policy: RetrainPolicy, station: dict) -> Iterator[dict]:
     """Follow one station through its periods, yielding where each is entered, if at all."""
-    readings_before, earliest_place, earliest_time = 0, policy.readings_to_train - 1, None
-    for period in walks.itertuples():
-        entry = max(earliest_place - readings_before, 0)
-        if earliest_time is not None:
-            entry = max(entry, np.searchsorted(period.entry_times, earliest_time))
-        if entry < period.size:
-            yield period.station_id, period.period, entry, readings_before
-            earliest_place = readings_before + period.exits[entry] + policy.min_new_readings
-            earliest_time = period.exit_times[entry] + _wait(policy)
-        readings_before += period.size
-
-
-def _walk(times: np.ndarray, entry: int, policy: RetrainPolicy) -> list[int]:
-    following, places = _successors(times, policy), [int(entry)]
-    while following[places[-1]] < len(times):
-        places.append(int(following[places[-1]]))
-    return places
+    readings_before = 0
+    earliest_place, earliest_time = policy.readings_to_train - 1, np.iinfo(np.int64).min
+    for period in sorted(station["periods"], key=lambda walks: walks["period"]):
+        old_enough = np.searchsorted(period["entry_times"], earliest_time)
+        entry = max(earliest_place - readings_before, old_enough)
+        if entry < period["size"]:
+            yield {
+                "station_id": period["station_id"],
+                "period": period["period"],
+                "entry": entry,
+                "readings_before": readings_before,
+            }
+            earliest_place = readings_before + period["exits"][entry] + policy.min_new_readings
+            earliest_time = period["exit_times"][entry] + policy.min_age_hours * HOUR_MICROS
+        readings_before += period["size"]
+
+
+def _walk(policy: RetrainPolicy, period: dict) -> Iterator[dict]:
+    """The trainings of one period, from its chosen entry on."""
+    times, place = period["times"], period["entry"]
+    following = _successors(policy, times)
+    while place < len(times):
+        data_count = period["readings_before"] + place + 1
+        yield {"station_id": period["station_id"], "micros": times[place], "data_count": data_count}
+        place = following[place]

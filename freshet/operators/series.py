@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.numbers import or_zero
 from freshet.functions.times import day_of
+from freshet.operators.tasks import spread_by
 
 STATION = ("station_id",)
 BLOCK_ROWS = 4096
@@ -83,11 +84,16 @@ def running(
 
     in_slot = Window.partitionBy(*keys, "_slot").orderBy(*map(direction, order))
     earlier_rows = in_slot.rowsBetween(Window.unboundedPreceding, -1)
-    merged = {
-        name: fold.merge(F.col(name), fold.aggregate(fold.value).over(earlier_rows))
-        for name, fold in folds.items()
-    }
-    return slotted.join(carried, [*keys, "_slot"]).withColumns(merged).drop("_slot")
+    local = {f"_{name}": fold.aggregate(fold.value).over(earlier_rows) for name, fold in folds.items()}
+    merged = {name: fold.merge(F.col(name), F.col(f"_{name}")) for name, fold in folds.items()}
+    # The merge join reuses the window's partitioning and order, so the rows are shuffled once.
+    return (
+        spread_by(slotted, *keys, "_slot")
+        .withColumns(local)
+        .join(carried.hint("merge"), [*keys, "_slot"])
+        .withColumns(merged)
+        .drop("_slot", *local)
+    )
 
 
 def numbered(rows: DataFrame, name: str, **layout) -> DataFrame:
@@ -105,7 +111,8 @@ def in_blocks(rows: DataFrame, lookback: int, block_rows: int = BLOCK_ROWS) -> D
     own = f"(reading_no - 1) DIV {block_rows}"
     last_served = f"(reading_no - 1 + {lookback}) DIV {block_rows}"
     dealt = rows.withColumn("block", F.expr(f"explode(sequence({own}, {last_served}))"))
-    return dealt.withColumn("place", F.expr(f"CAST(reading_no - 1 - block * {block_rows} AS INT)"))
+    place = F.expr(f"CAST(reading_no - 1 - block * {block_rows} AS INT)")
+    return spread_by(dealt, "station_id", "block").withColumn("place", place)
 
 
 def newest_row(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = STATION) -> DataFrame:

@@ -10,13 +10,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.json_text import extend_object, numeric_members
+from freshet.functions.json_text import extend_object, member_numbers
 from freshet.functions.numbers import finite
 from freshet.functions.text import station_key
 from freshet.functions.times import add_hours, parse_timestamp
 from freshet.sources.schemas import METRIC_COLUMNS, METRICS, PAYLOAD_KEYS
 
 PAYLOAD = "data.decoded_payload"
+OBSERVATION_COLUMNS = ("seq", "station_id", "ts", "received_at", *METRIC_COLUMNS)
 LATE_AFTER_HOURS = 1
 
 
@@ -38,12 +39,15 @@ def flatten(telemetry: DataFrame) -> DataFrame:
 
 def timed_deliveries(telemetry: DataFrame) -> DataFrame:
     """Deliveries with a readable time, copies included, for results that copies cannot change."""
-    return flatten(telemetry).where("ts IS NOT NULL").drop("date_text", "time_text", "has_payload")
+    return flatten(telemetry).select(*OBSERVATION_COLUMNS, "extra").where("ts IS NOT NULL")
 
 
-def observations(telemetry: DataFrame) -> DataFrame:
+def observations(telemetry: DataFrame, with_extra: bool = False) -> DataFrame:
     """Every item with a readable time, once. Resent observations all stay."""
-    return timed_deliveries(telemetry).dropDuplicates(["station_id", "ts", "seq"])
+    # Copies agree in every column. With the texts in the key, Spark can hash instead of sorting.
+    extra = ["extra"] if with_extra else []
+    deliveries = flatten(telemetry).select(*OBSERVATION_COLUMNS, *extra)
+    return deliveries.dropDuplicates(["seq", "station_id", *extra]).where("ts IS NOT NULL")
 
 
 def corrected(deliveries: DataFrame) -> DataFrame:
@@ -75,10 +79,13 @@ def of_station(telemetry: DataFrame, station_id: str) -> DataFrame:
 
 
 def payload_numbers() -> Column:
-    """Every numeric key of an observation, declared or not, as an array of ``(key, value)``."""
-    pairs = ", ".join(f"struct('{name}' AS key, {column} AS value)" for name, column in METRICS.items())
-    declared = F.expr(f"filter(array({pairs}), pair -> pair.value IS NOT NULL)")
-    return F.concat(declared, F.coalesce(numeric_members(F.col("extra"), PAYLOAD_KEYS), F.array()))
+    """An observation's keys, declared or not, as an array of ``(key, value)``.
+
+    The value is null where the key has no finite number.
+    """
+    declared = (f"struct('{name}' AS key, {column} AS value)" for name, column in METRICS.items())
+    others = F.coalesce(member_numbers(F.col("extra"), PAYLOAD_KEYS), F.array())
+    return F.concat(F.expr(f"array({', '.join(declared)})"), others)
 
 
 def payload_document() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from freshet.functions.display import compass_point, with_unit
 from freshet.functions.numbers import or_zero
 from freshet.functions.times import day_of, epoch_hour, hour_of, iso_text, month_of
+from freshet.operators.joins import restrict_to
 from freshet.operators.series import newest_row, numbered, running, sum_before
 from freshet.operators.telemetry import payload_numbers
 from freshet.sources.schemas import METRICS
@@ -41,7 +42,7 @@ def active_stations(stations: DataFrame) -> DataFrame:
 
 def of_active_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """The rows whose station is in service."""
-    return rows.join(active_stations(stations), "station_id", "left_semi")
+    return restrict_to(rows, active_stations(stations), salt_on="ts")
 
 
 def station_status(stations: DataFrame, latest: DataFrame) -> DataFrame:
@@ -79,12 +80,13 @@ def condition_cards(latest: DataFrame) -> DataFrame:
 def history_points(observations: DataFrame) -> DataFrame:
     """Number each station's observations in time order, with their numeric keys as a map."""
     points = numbered(observations, "point_no", order=("ts", "seq"), slot=epoch_hour("ts"))
+    numbers = F.filter(payload_numbers(), lambda number: number["value"].isNotNull())
     return points.select(
         "station_id",
         "point_no",
         "seq",
         iso_text(F.col("ts")).alias("timestamp"),
-        F.map_from_entries(payload_numbers()).alias("metrics"),
+        F.map_from_entries(numbers).alias("metrics"),
     )
 
 
@@ -151,7 +153,8 @@ def point_counts(
 
 def metric_census(observations: DataFrame) -> DataFrame:
     """The numeric keys that each station has sent, with their time spans and value ranges."""
-    numbers = observations.select("station_id", "ts", F.inline(payload_numbers()))
+    keys = observations.withColumn("keys", payload_numbers())
+    numbers = keys.select("station_id", "ts", F.inline_outer("keys")).where("value IS NOT NULL")
     return numbers.groupBy("station_id", F.col("key").alias("metric")).agg(
         F.col("key").isin(*METRICS).alias("declared"),
         F.count("*").alias("points"),

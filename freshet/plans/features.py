@@ -6,6 +6,7 @@ from freshet.jobs import gauges as jobs
 from freshet.model.spec import FLAG_FEATURES, LEVEL_FEATURES, RAIN_FEATURES
 from freshet.operators import features, feed, samples, scaling
 from freshet.operators.gauges import READING_KEY, numbered_readings
+from freshet.operators.joins import restrict_to
 from freshet.plans.gauges import clean_readings, starting_history
 from freshet.plans.models import current_models
 from freshet.sources.readers import load
@@ -41,7 +42,7 @@ def feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = checkpointed(feed.parse_polls(load(spark, data_dir, "feed_polls")))
     gained = jobs.extend_history(history, polls).select("station_id").distinct()
     jobs.refresh_features(history, stored)
-    return stored.read().join(gained.hint("rebalance"), "station_id", "left_semi")
+    return restrict_to(stored.read(), gained, salt_on="ts")
 
 
 def forecast_context(spark: SparkSession, data_dir: str) -> DataFrame:

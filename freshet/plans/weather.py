@@ -77,7 +77,8 @@ def history_point_counts(
 
 def payload_metric_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric payload key that each station has ever sent."""
-    return weather.metric_census(_observations(spark, data_dir))
+    items = load(spark, data_dir, "telemetry")
+    return weather.metric_census(telemetry.observations(items, with_extra=True))
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,16 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.sources.schemas import RAW_TABLES
+from freshet.operators.tasks import spread_scan
+from freshet.sources.schemas import FEED_POLLS, GAUGE_FILES, RAW_TABLES
 from freshet.sources.tables import SchemaError, live_commits
 
 REQUIRED_GAUGE_COLUMNS = {"station_id": "string", "ts": "timestamp_ntz", "level": "double"}
 OPTIONAL_GAUGE_COLUMNS = {"rain": "double", "rain_ts": "timestamp_ntz"}
 
+# These tables hold texts that compress well and take far longer to parse than to read.
+_SLOW_TO_PARSE = (FEED_POLLS, GAUGE_FILES)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of raw tables keeps the table `name`."""
@@ -26,7 +30,8 @@ def read_input(
     spark: SparkSession, location: str, schema: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Read a file or folder of Parquet or JSON lines with a declared schema."""
-    return spark.read.format(file_format).schema(schema).load(location)
+    rows = spark.read.format(file_format).schema(schema).load(location)
+    return spread_scan(rows) if schema in _SLOW_TO_PARSE else rows
 
 
 def stream_input(

@@ -11,6 +11,7 @@ from freshet.operators import checks, forecasts, gauges, verification
 from freshet.operators.forecasts import PREDICTION_KEY
 from freshet.operators.gauges import READING_KEY
 from freshet.operators.series import newest_row, newest_rows
+from freshet.operators.tasks import spread_scan
 from freshet.sources.readers import stream_input
 from freshet.sources.schemas import FEED_POLLS, GAUGE_READINGS, STORED_FORECASTS
 from freshet.sources.scratch import checkpointed
@@ -40,7 +41,7 @@ def start_forecasts(
     recent.start_with(newest_rows(gauges.with_dry_default(service.history.read()), CONTEXT_READINGS))
 
     def advance(batch: DataFrame, tag: str) -> None:
-        added = gauges.with_dry_default(service.ingest(batch, tag))
+        added = gauges.with_dry_default(service.ingest(spread_scan(batch), tag))
         arrivals = added.select(*recent.columns, F.col("source_id").alias("arrival"))
         readings = arrivals.unionByName(recent.read(), allowMissingColumns=True)
         hours = checked.append_missing(checks.hourly_checks(batch), ["station_id", "hour_start"], tag)

@@ -8,6 +8,7 @@ from freshet.functions.alerts import NORMAL
 from freshet.jobs.gauges import extend_history, set_aside
 from freshet.operators import feed, floods, forecasts, gauges, river
 from freshet.operators.series import newest_row, newest_rows
+from freshet.operators.tasks import spread_scan
 from freshet.sources.readers import read_input, stream_input
 from freshet.sources.schemas import FEED_POLLS, GAUGE_READINGS, STORED_FORECASTS
 from freshet.sources.scratch import checkpointed
@@ -54,7 +55,7 @@ def start_ingest(
     """
 
     def ingest(batch: DataFrame, tag: str) -> None:
-        parsed = checkpointed(feed.parse_polls(batch))
+        parsed = checkpointed(feed.parse_polls(spread_scan(batch)))
         set_aside(parsed, reports, tag)
         extend_history(history, parsed, tag)
 
