@@ -53,7 +53,7 @@ class RequestDesk:
         """
         items = checkpointed(requests.dated_items(requests.relevant_telemetry(telemetry, wanted)))
         days = checkpointed(extracts.extract_days(wanted, items))
-        commit = self.extracts.write(extracts.extract_lines(days, items, part_lines), "append")
+        commit = self.extracts.write(extracts.extract_lines(days, items, part_lines))
         sizes = days.groupBy("request_id").agg(F.sum("items").alias("records"))
         folder = F.format_string(
             f"{commit.folder}/shelf=%d/extract=%s", extracts.shelf(), extracts.extract_name()

@@ -60,7 +60,7 @@ def publish_conditions(spark: SparkSession, export: str, output: str) -> DataFra
     conditions = checkpointed(latest.select("station_id", "seq", "ts", *METRIC_COLUMNS, document))
     opening = F.rtrim(F.to_json(F.struct("station_id")), F.lit("}"))
     line = F.concat(opening, F.lit(',"payload":'), "document", F.lit("}"))
-    document_table(spark, output).write(conditions.select(line.alias("document")), "replace")
+    document_table(spark, output).replace(conditions.select(line.alias("document")))
     return conditions
 
 

@@ -16,11 +16,11 @@ from freshet.sources.readers import load, table_path
 from freshet.sources.scratch import scratch_folder
 
 
-def starting_service(spark: SparkSession, data_dir: str, *more_tables: str) -> RiverService:
+def starting_service(
+    spark: SparkSession, data_dir: str, with_forecasts: bool = False
+) -> RiverService:
     """A new river service that begins with the stored readings, models and run log."""
-    names = ("gauge_readings", "gauge_models", "networks", "forecast_runs", *more_tables)
-    tables = {name: table_path(data_dir, name) for name in names}
-    return RiverService(spark, scratch_folder(spark, "river"), **tables)
+    return RiverService(spark, scratch_folder(spark, "river")).start_from(data_dir, with_forecasts)
 
 
 def forecast_run(
@@ -31,8 +31,7 @@ def forecast_run(
 ) -> DataFrame:
     """The production forecast for all gauges: decide, train or reuse, forecast and save."""
     output = scratch_folder(spark, "forecast")
-    saves = table_path(data_dir, "gauge_models"), table_path(data_dir, "networks")
-    ModelStore(spark, output).start_from(*saves)
+    ModelStore(spark, output).start_from(data_dir)
     history = table_path(data_dir, "gauge_readings")
     return forecasting.run_forecast(spark, history, output, f"{output}/forecasts", as_of, recipe)
 

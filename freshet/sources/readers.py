@@ -2,16 +2,27 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.operators.tasks import spread_scan
-from freshet.sources.schemas import FEED_POLLS, GAUGE_FILES, RAW_TABLES
+from freshet.sources.schemas import FEED_POLLS, FORECAST_FILE, GAUGE_FILES, RAW_TABLES
 from freshet.sources.tables import SchemaError, live_commits
 
 REQUIRED_GAUGE_COLUMNS = {"station_id": "string", "ts": "timestamp_ntz", "level": "double"}
 OPTIONAL_GAUGE_COLUMNS = {"rain": "double", "rain_ts": "timestamp_ntz"}
 
+# With these, microseconds and station ids with spaces, quotes or line breaks read back unchanged.
+EXACT_CSV = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+}
+
 # These tables hold texts that compress well and take far longer to parse than to read.
 _SLOW_TO_PARSE = (FEED_POLLS, GAUGE_FILES)
 
@@ -51,9 +62,7 @@ def read_gauge_history(spark: SparkSession, location: str) -> DataFrame:
     Station, time and level are required. Rain is optional, and so is ``seq``, the order of
     arrival, which a history that has one row per time does not need.
     """
-    folders = [f"{location}/{commit.folder}" for commit in live_commits(spark, location)]
-    reader = spark.read.option("basePath", location) if folders else spark.read
-    stored = reader.parquet(*folders or [location])
+    stored = _load_current(spark.read.format("parquet"), spark, location)
     present = set(stored.columns)
     if missing := [name for name in REQUIRED_GAUGE_COLUMNS if name not in present]:
         raise SchemaError(f"{location} lacks the required columns {', '.join(missing)}")
@@ -65,6 +74,19 @@ def read_gauge_history(spark: SparkSession, location: str) -> DataFrame:
     return stored.select(arrival.cast("bigint").alias("seq"), *typed)
 
 
+def read_predictions(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
+    """Read raw predictions, a forecast table or a forecast CSV as stored forecasts.
+
+    The latter two have one row per run and hour, and so need no ``seq``.
+    """
+    if file_format == "csv":
+        reader = spark.read.format("csv").options(**EXACT_CSV, enforceSchema=False)
+        rows = _load_current(reader.schema(FORECAST_FILE), spark, location)
+        return rows.fillna({"station_id": ""}).withColumn("seq", F.lit(0))
+    reader = spark.read.format(file_format).schema(RAW_TABLES["stored_forecasts"])
+    return _load_current(reader, spark, location).fillna({"seq": 0})
+
+
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``<folder>/<station id>/*.csv`` in the layout of the table of uploaded files.
 
@@ -81,3 +103,9 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.convert_timezone(None, F.lit("UTC"), modified).alias("uploaded_at"),
         F.col("value").alias("csv_text"),
     )
+
+
+def _load_current(reader: DataFrameReader, spark: SparkSession, location: str) -> DataFrame:
+    """Load the live folders of an output table, or else whatever lies at `location`."""
+    folders = [f"{location}/{commit.folder}" for commit in live_commits(spark, location)]
+    return reader.option("basePath", location).load(folders) if folders else reader.load(location)

@@ -1,13 +1,14 @@
 """Output tables that a job can stop writing at any moment.
 
-Every write goes to a new numbered folder and counts once Spark has marked it ``_SUCCESS``::
+Every write is an ordinary Spark write to a new folder, which counts once Spark has marked it
+``_SUCCESS``. The folder is named after the write's number and the first write that it stands for::
 
-    history/commit=00000001.replace/month=2024-05-01/part-...parquet
-    history/commit=00000002.append.<tag>/month=2024-06-01/part-...parquet
+    history/commit=00000001-00000001/month=2024-05-01/part-...parquet
+    history/commit=00000002-00000002.<tag>/month=2024-06-01/part-...parquet    an append
+    history/commit=00000003-00000001/month=2024-05-01/part-...parquet          replaces 1 and 2
 
-The table is its newest ``replace`` and the appends after it. Nothing is overwritten or deleted,
-so a job can read the table that it is extending, and a failed write leaves the old rows readable.
-A table has one writer at a time.
+Nothing is overwritten or deleted, so a job can read the table that it is extending, and a failed
+write leaves the old rows readable. A table has one writer at a time.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,6 +22,9 @@ from pyspark.sql.types import StructType
 
 from freshet.functions.times import month_of
 
+# Beyond this many folders, the newest ones are merged, so that a stream's table stays readable.
+MAX_COMMITS = 32
+
 _PREFIX = "commit="
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -30,20 +34,20 @@ class SchemaError(ValueError):
 
 
 class Commit(NamedTuple):
-    """One write to a table."""
+    """One write to a table. It supersedes the writes numbered from `since` up to its own."""
 
     number: int
-    mode: str
+    since: int
     tag: str = ""
 
     @classmethod
     def parse(cls, folder: str) -> "Commit":
-        number, *rest = folder.removeprefix(_PREFIX).split(".", 2)
-        return cls(int(number), *rest)
+        numbers, _, tag = folder.removeprefix(_PREFIX).partition(".")
+        return cls(*map(int, numbers.split("-")), tag)
 
     @property
     def folder(self) -> str:
-        return f"{_PREFIX}{self.number:08d}.{self.mode}" + (f".{self.tag}" if self.tag else "")
+        return f"{_PREFIX}{self.number:08d}-{self.since:08d}" + (f".{self.tag}" if self.tag else "")
 
 
 @dataclass
@@ -67,12 +71,13 @@ class Table:
     options: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
-    def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema)
+    def _types(self) -> dict[str, str]:
+        fields = StructType.fromDDL(self.schema)
+        return {column.name: column.dataType.simpleString() for column in fields}
 
     @property
     def columns(self) -> list[str]:
-        return self._fields.fieldNames()
+        return list(self._types)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -85,36 +90,29 @@ class Table:
     def verify(self) -> None:
         """Raise `SchemaError` unless the location is unused or holds this table's columns."""
         names = _list(self.spark, self.path, "*")
-        if strangers := [name for name in names if not name.startswith((_PREFIX, "_", "."))]:
-            raise SchemaError(f"{self.path} is not an output table: it holds {strangers[0]}")
-        for commit in live_commits(self.spark, self.path)[-1:]:
-            stored = self.spark.read.parquet(f"{self.path}/{commit.folder}")
-            found = dict((stored.drop("month") if self.monthly_by else stored).dtypes)
-            expected = {column.name: column.dataType.simpleString() for column in self._fields}
-            if found != expected:
-                raise SchemaError(f"{self.path} has the columns {found}, not {expected}")
+        strangers = [name for name in names if not name.startswith((_PREFIX, "_", "."))]
+        if strangers or _is_file(self.spark, self.path):
+            raise SchemaError(f"{self.path} holds data that is not an output table")
+        for commit in live_commits(self.spark, self.path)[::-1]:
+            if _list(self.spark, f"{self.path}/{commit.folder}", "[^_.]*"):
+                found = self.spark.read.parquet(f"{self.path}/{commit.folder}")
+                found = dict((found.drop("month") if self.monthly_by else found).dtypes)
+                if found != self._types:
+                    raise SchemaError(f"{self.path} has the columns {found}, not {self._types}")
+                break
 
     def read(self, months_of: DataFrame | None = None) -> DataFrame:
         """The current rows; with `months_of`, only the months in which those rows fall."""
-        commits = live_commits(self.spark, self.path)
-        in_months = F.lit(True)
+        commits, months = live_commits(self.spark, self.path), None
         if commits and self.monthly_by and months_of is not None:
             months = months_of.agg(F.collect_set(month_of(self.monthly_by))).first()[0]
-            in_months = F.col("month").isin(months)
-        if not self.key or len(commits) < 2:
-            return self._scan(commits).where(in_months).select(*self.columns)
-        # The first commit holds most rows. An anti-join spares it a shuffle when updates are few.
-        base = self._scan(commits[:1]).where(in_months)
-        updates = self._scan(commits[1:]).where(in_months)
-        kept = base.join(updates, list(self.key), "left_anti")
-        if len(commits) > 2:
-            newest = F.max_by(F.struct(*self.columns), "commit").alias("row")
-            updates = updates.groupBy(*self.key).agg(newest).select("row.*")
-        return kept.select(*self.columns).unionByName(updates.select(*self.columns))
+        return self._resolve(commits, months)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows, and return them as read back."""
-        return self.read_commit(self.write(rows, "append", tag))
+        commit = self.write(rows, tag)
+        self._merge_small_commits()
+        return self._resolve([commit])
 
     def append_missing(self, rows: DataFrame, identity: Sequence[str], tag: str = "") -> DataFrame:
         """Add the rows whose `identity` columns are not stored yet, and return those."""
@@ -124,7 +122,7 @@ class Table:
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
-        return self.read_commit(self.write(rows, "replace", tag))
+        return self._resolve([self.write(rows, tag, since=1)])
 
     def merge(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Upsert by rewriting the table, which suits one that is small and read often."""
@@ -134,19 +132,15 @@ class Table:
     def start_with(self, rows: DataFrame) -> None:
         """Create the table from `rows` unless it exists."""
         if not self.exists():
-            self.write(rows, "replace")
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one commit, after which the older folders are unused."""
-        self.write(self.read(), "replace")
+            self.write(rows)
 
-    def write(self, rows: DataFrame, mode: str, tag: str = "") -> Commit:
+    def write(self, rows: DataFrame, tag: str = "", since: int | None = None) -> Commit:
         """Write one commit. Columns of the table that `rows` lacks are stored as null."""
-        if tag:
-            for commit in finished_commits(self.spark, self.path, f"*.{tag}"):
-                return commit
+        if tag and (earlier := finished_commits(self.spark, self.path, f"*.{tag}")):
+            return earlier[0]
         started = map(Commit.parse, _list(self.spark, self.path, f"{_PREFIX}*"))
-        commit = Commit(max((earlier.number for earlier in started), default=0) + 1, mode, tag)
+        number = max((commit.number for commit in started), default=0) + 1
+        commit = Commit(number, since or number, tag)
         rows, partitions = self._conform(rows), list(self.partition_by)
         if self.monthly_by:
             rows, partitions = rows.withColumn("month", month_of(self.monthly_by)), ["month"]
@@ -154,29 +148,44 @@ class Table:
         writer.partitionBy(*partitions).save(f"{self.path}/{commit.folder}")
         return commit
 
-    def read_commit(self, commit: Commit) -> DataFrame:
-        """The rows of one write."""
-        return self._scan([commit]).select(*self.columns)
+    def _merge_small_commits(self) -> None:
+        """Merge the newest commits, back to one that stands for more writes than they do."""
+        commits = live_commits(self.spark, self.path)
+        if len(commits) > MAX_COMMITS:
+            last = commits[-1].number
+            small = (c for c in commits[1:-1] if c.number - c.since < last - c.number)
+            merged = commits[commits.index(next(small, commits[-2])) :]
+            self.write(self._resolve(merged), since=merged[0].since)
+
+    def _resolve(self, commits: Sequence[Commit], months: list | None = None) -> DataFrame:
+        if not self.key or len(commits) < 2:
+            return self._scan(commits, months).select(*self.columns)
+        # The first commit holds most rows. An anti-join spares it a shuffle when updates are few.
+        updates = self._scan(commits[1:], months)
+        kept = self._scan(commits[:1], months).join(updates, list(self.key), "left_anti")
+        if len(commits) > 2:
+            newest = F.max_by(F.struct(*self.columns), "commit").alias("row")
+            updates = updates.groupBy(*self.key).agg(newest).select("row.*")
+        return kept.select(*self.columns).unionByName(updates.select(*self.columns))
+
+    def _scan(self, commits: Sequence[Commit], months: list | None) -> DataFrame:
+        if not commits:
+            return self._conform(self.spark.range(1).where("false").select())
+        schema = f"{self.schema}, commit string" + (", month date" if self.monthly_by else "")
+        reader = self.spark.read.format(self.file_format).schema(schema)
+        folders = [f"{self.path}/{commit.folder}" for commit in commits]
+        rows = reader.options(**self.options, basePath=self.path).load(folders)
+        return rows if months is None else rows.where(F.col("month").isin(months))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
         return rows.selectExpr(
             *(
-                column.name
-                if column.name in present
-                else f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}"
-                for column in self._fields
+                name if name in present else f"CAST(NULL AS {kind}) AS {name}"
+                for name, kind in self._types.items()
             )
         )
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
-            return self._conform(self.spark.range(1).where("false"))
-        schema = f"{self.schema}, commit string" + (", month date" if self.monthly_by else "")
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        folders = [f"{self.path}/{commit.folder}" for commit in commits]
-        return reader.options(**self.options, basePath=self.path).load(folders)
-
 
 def document_table(spark: SparkSession, path: str) -> Table:
     """A table of JSON documents, one per line."""
@@ -191,14 +200,32 @@ def finished_commits(spark: SparkSession, path: str, pattern: str = "*") -> list
 
 def live_commits(spark: SparkSession, path: str) -> list[Commit]:
     """The writes that make up a table now, oldest first."""
-    commits = finished_commits(spark, path)
-    start = max((commit.number for commit in commits if commit.mode == "replace"), default=0)
-    return [commit for commit in commits if commit.number >= start]
+    live: list[Commit] = []
+    for commit in reversed(finished_commits(spark, path)):
+        if not live or commit.number < live[-1].since:
+            live.append(commit)
+    return live[::-1]
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """A table's superseded and abandoned folders, for a retention job to remove once they age."""
+    live = live_commits(spark, path)
+    started = sorted(map(Commit.parse, _list(spark, path, f"{_PREFIX}*")))
+    return [f"{path}/{c.folder}" for c in started if live and c < live[-1] and c not in live]
+
+
+def _locate(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.isFile(path)
 
 
 def _list(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths that match `pattern`, relative to `folder`, on any file system Spark can read."""
-    glob = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{folder}/{pattern}")
-    matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or []
-    depth = pattern.count("/") + 1
-    return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+    file_system, glob = _locate(spark, f"{folder}/{pattern}")
+    paths = [match.getPath().toString() for match in file_system.globStatus(glob) or []]
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]

@@ -9,8 +9,8 @@ from freshet.jobs.gauges import extend_history, set_aside
 from freshet.operators import feed, floods, forecasts, gauges, river
 from freshet.operators.series import newest_row, newest_rows
 from freshet.operators.tasks import spread_scan
-from freshet.sources.readers import read_input, stream_input
-from freshet.sources.schemas import FEED_POLLS, GAUGE_READINGS, STORED_FORECASTS
+from freshet.sources.readers import read_predictions, stream_input
+from freshet.sources.schemas import FEED_POLLS, GAUGE_READINGS
 from freshet.sources.scratch import checkpointed
 from freshet.sources.tables import Table
 from freshet.streaming.runner import EVERY_15_MINUTES, EVERY_30_SECONDS, Pace, start
@@ -73,7 +73,7 @@ def start_alerts(
     statuses, raised = status_table(spark, output), raised_alerts_table(spark, output)
 
     def refresh(latest: DataFrame, tag: str) -> None:
-        outlook = forecasts.current_runs(read_input(spark, predictions, STORED_FORECASTS))
+        outlook = forecasts.current_runs(read_predictions(spark, predictions))
         changed = checkpointed(river.alerts(latest, outlook).subtract(statuses.read()))
         raised.append(changed.where(F.col("alert") != NORMAL), tag)
         statuses.merge(changed, tag)

@@ -54,3 +54,17 @@ def assert_same(
         np.testing.assert_allclose(
             actual[name].to_numpy(), expected[name].to_numpy(), tolerance, tolerance, err_msg=name
         )
+
+
+def assert_rows(actual: DataFrame, expected: list[tuple], tolerance: float = 1e-9) -> None:
+    """Assert that a result is exactly these rows, in any order."""
+    table = actual.toArrow()
+    records = [dict(zip(table.column_names, row, strict=True)) for row in expected]
+    assert_same(table, pa.Table.from_pylist(records, table.schema), tolerance)
+
+
+def assert_close_in_rank(estimate: float, values: list[float], fraction: float) -> None:
+    """Assert that a quantile estimate is one of the values, within 1% of the ranks."""
+    assert estimate in values
+    assert sum(value < estimate for value in values) <= (fraction + 0.01) * len(values)
+    assert sum(value <= estimate for value in values) >= (fraction - 0.01) * len(values)
