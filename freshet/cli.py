@@ -8,6 +8,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from freshet.jobs import forecasting, gauges, requests, river, training, weather
 from freshet.model.learning import Recipe
+from freshet.model.spec import HORIZON, STANDARD, Sampling
 from freshet.model.walk_forward import walk_forward as replay_policy
 from freshet.operators.forecasts import last_writes
 from freshet.operators.gauges import clean_readings
@@ -123,14 +125,15 @@ def train(spark, history, models, *, as_of, recipe, shared=False):
 @command
 def walk_forward(spark, history, output, *, recipe, refit_growth=2.0):
     """Replay the retraining policy over the history, and score the forecasts it would have made."""
-    replay_policy(_readings(spark, history), recipe, refit_growth=refit_growth).write.parquet(output)
+    replayed = replay_policy(_readings(spark, history), recipe, refit_growth=refit_growth)
+    replayed.write.parquet(output)
     return skill(spark.read.parquet(output).where("error IS NOT NULL"))
 
 
 @command
-def forecast(spark, history, models, output, *, as_of, recipe):
-    """Forecast six hours for every gauge, training the models that need it."""
-    return forecasting.run_forecast(spark, history, models, output, as_of, recipe)
+def forecast(spark, history, models, output, *, as_of, recipe, hours=HORIZON):
+    """Forecast the next hours for every gauge, training the models that need it."""
+    return forecasting.run_forecast(spark, history, models, output, as_of, recipe, hours)
 
 
 @command
@@ -225,7 +228,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     values = vars(_parser().parse_args(arguments))
     function, shown = values.pop("function"), values.pop("show")
     if "epochs" in values:
-        values["recipe"] = Recipe(epoch_limit=values.pop("epochs"), seed=values.pop("seed"))
+        sampling = Sampling(**{name: values.pop(name) for name in asdict(STANDARD)})
+        values["recipe"] = Recipe(values.pop("epochs"), seed=values.pop("seed"), sampling=sampling)
     if "every" in values:
         every, once = values.pop("every"), values.pop("once")
         values["pace"] = Pace(None if once else every, values.pop("files_per_batch"))
@@ -255,7 +259,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+    flag, default = _flag(parameter.name), parameter.default
     if parameter.kind is not parameter.KEYWORD_ONLY:
         parser.add_argument(parameter.name, metavar=parameter.name.upper(), help="a location")
     elif parameter.name == "as_of":
@@ -264,6 +268,8 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.name == "recipe":
         parser.add_argument("--epochs", type=int, default=Recipe.epoch_limit, help="epoch limit")
         parser.add_argument("--seed", type=int, default=Recipe.seed)
+        for name, usual in asdict(STANDARD).items():
+            parser.add_argument(_flag(name), type=type(usual), default=usual)
     elif parameter.name == "pace":
         parser.add_argument("--every", default=default.interval, help="default: %(default)s")
         parser.add_argument("--once", action="store_true", help="stop after what has landed")
@@ -274,6 +280,10 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(flag, default=default, type=str if default is None else type(default))
 
 
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment

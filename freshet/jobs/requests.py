@@ -51,10 +51,11 @@ class RequestDesk:
 
         An extract counts only once it is listed, and a new listing supersedes an older one.
         """
-        items = checkpointed(requests.dated_items(requests.relevant_telemetry(telemetry, wanted)))
-        days = checkpointed(extracts.extract_days(wanted, items))
-        commit = self.extracts.write(extracts.extract_lines(days, items, part_lines))
-        sizes = days.groupBy("request_id").agg(F.sum("items").alias("records"))
+        relevant = requests.relevant_telemetry(telemetry, wanted)
+        items = extracts.slotted_items(requests.dated_items(relevant))
+        layout = checkpointed(extracts.extract_layout(wanted, items))
+        commit = self.extracts.write(extracts.extract_lines(layout, items, part_lines))
+        sizes = layout.groupBy("request_id").agg(F.sum("items").alias("records"))
         folder = F.format_string(
             f"{commit.folder}/shelf=%d/extract=%s", extracts.shelf(), extracts.extract_name()
         )

@@ -4,6 +4,8 @@ Lags and spans count readings. Their names say hours because gauges normally rep
 are not filled.
 """
 
+from dataclasses import dataclass
+
 LEVEL_LAGS = (1, 2, 3, 6, 12, 24)
 LEVEL_CHANGES = (1, 6, 24)
 LEVEL_MEANS = (12, 24)
@@ -40,15 +42,34 @@ FEATURES = LEVEL_FEATURES + RAIN_FEATURES + FLAG_FEATURES
 # How many earlier readings one row of features depends on.
 FEATURE_LOOKBACK = max(RAIN_SUMS) - 1
 
-# The network reads this many rows of features, which depend on `CONTEXT_READINGS` readings.
-SEQUENCE_LENGTH = 72
-CONTEXT_READINGS = SEQUENCE_LENGTH + FEATURE_LOOKBACK
-
-# Samples are split in time order; the test samples are the rest.
-TRAIN_SHARE = 0.7
-VALIDATION_SHARE = 0.15
-
 # A forecast covers this many hours and stays within these levels, in metres.
 HORIZON = 6
 MIN_LEVEL = 0.1
 MAX_LEVEL = 12.0
+
+
+@dataclass(frozen=True)
+class Sampling:
+    """How a series is cut into samples, and how those are split in time order.
+
+    A sample's input is the `sequence_length` feature rows before its target. The test samples
+    are what the two shares leave.
+    """
+
+    sequence_length: int = 72
+    train_share: float = 0.7
+    validation_share: float = 0.15
+
+    def __post_init__(self) -> None:
+        if self.sequence_length < 1:
+            raise ValueError("sequence_length must be at least 1")
+        if not 0 < self.train_share < self.train_share + self.validation_share < 1:
+            raise ValueError("train, validation and test samples must each have a share")
+
+    @property
+    def context_readings(self) -> int:
+        """How many readings one input depends on."""
+        return self.sequence_length + FEATURE_LOOKBACK
+
+
+STANDARD = Sampling()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.text import csv_cells, csv_quote, csv_records, csv_unquote
 from freshet.operators.requests import covered_days, extract_header
+from freshet.operators.series import with_even_slots
 from freshet.operators.tasks import spread_by
 from freshet.sources.schemas import METRICS
 
@@ -20,22 +21,25 @@ PART_KEY = ("shelf", "extract", "part")
 _SHELVES = 64
 
 
-def extract_days(requests: DataFrame, items: DataFrame) -> DataFrame:
-    """The layout of the extracts: per request and day, the header and the lines before that day."""
-    so_far = Window.partitionBy("request_id").orderBy("date")
+def slotted_items(items: DataFrame) -> DataFrame:
+    """The items in slots of even size that follow the order of the lines."""
+    return with_even_slots(items, _line_order())
+
+
+def extract_layout(requests: DataFrame, items: DataFrame) -> DataFrame:
+    """Per request, day and slot: the header, the number of items and the lines before them."""
+    so_far = Window.partitionBy("request_id").orderBy("date", "slot")
     headers = requests.select("request_id", extract_header().alias("header"))
     return (
-        covered_days(requests, items)
+        covered_days(requests, items, "slot")
         .withColumn("lines_before", F.sum("items").over(so_far) - F.col("items"))
         .join(headers, "request_id")
     )
 
 
-def extract_lines(days: DataFrame, items: DataFrame, part_lines: int = PART_LINES) -> DataFrame:
+def extract_lines(layout: DataFrame, items: DataFrame, part_lines: int = PART_LINES) -> DataFrame:
     """The lines of all extracts with their `PART_KEY`, each part in order in one task."""
-    in_day = Window.partitionBy("request_id", "date").orderBy(
-        F.coalesce("time_text", F.lit("")), "seq"
-    )
+    in_slot = Window.partitionBy("request_id", "date", "slot").orderBy(*_line_order())
     metric_cells = [
         F.when(F.find_in_set(F.lit(name), "header") > 0, F.concat_ws("", column))
         for name, column in METRICS.items()
@@ -44,8 +48,8 @@ def extract_lines(days: DataFrame, items: DataFrame, part_lines: int = PART_LINE
     index = F.col("line_index")
     header = F.when(index % part_lines == 0, F.col("header"))
     lines = (
-        items.join(days, ["station_id", "date"])
-        .withColumn("line_index", F.col("lines_before") + F.row_number().over(in_day) - 1)
+        items.join(layout, ["station_id", "date", "slot"])
+        .withColumn("line_index", F.col("lines_before") + F.row_number().over(in_slot) - 1)
         .select(
             shelf().alias("shelf"),
             extract_name().alias("extract"),
@@ -103,3 +107,7 @@ def parse_parts(parts: DataFrame) -> DataFrame:
         filled(csv_unquote(cell("time"))).alias("obs_time"),
         *(filled(cell(name)).cast("double").alias(column) for name, column in METRICS.items()),
     )
+
+
+def _line_order() -> tuple:
+    return "date", F.coalesce("time_text", F.lit("")), "seq"

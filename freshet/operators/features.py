@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.alerts import FORECAST
 from freshet.model import spec
-from freshet.model.spec import FEATURE_LOOKBACK, FEATURES, SEQUENCE_LENGTH
+from freshet.model.spec import FEATURE_LOOKBACK, FEATURES, STANDARD, Sampling
 from freshet.operators.gauges import numbered_readings
 from freshet.operators.joins import look_up
 from freshet.operators.series import ALONG_BLOCK, BLOCK_ROWS, in_blocks, newest_rows
@@ -54,20 +54,20 @@ def with_flags(readings: DataFrame) -> DataFrame:
     )
 
 
-def latest_features(readings: DataFrame) -> DataFrame:
-    """The last 72 feature rows of every station that has as many, with ``step`` 1 the oldest.
+def latest_features(readings: DataFrame, sampling: Sampling = STANDARD) -> DataFrame:
+    """The last input's worth of feature rows of every station that has one, oldest first.
 
     Only the readings that those rows depend on are ordered. A lag is filled with the series mean
     only when the series is so short that these readings are all of it.
     """
     whole = Window.partitionBy("station_id")
-    tail = newest_rows(readings.select(*READING_COLUMNS), spec.CONTEXT_READINGS).withColumns(
+    tail = newest_rows(readings.select(*READING_COLUMNS), sampling.context_readings).withColumns(
         {"readings": F.count("*").over(whole), "mean_level": F.avg("level").over(whole)}
     )
-    block = tail.where(F.col("readings") >= SEQUENCE_LENGTH).selectExpr(
+    block = tail.where(F.col("readings") >= sampling.sequence_length).selectExpr(
         "*", "0 AS block", "-recency AS place", "readings - recency + 1 AS reading_no"
     )
-    step = (SEQUENCE_LENGTH + 1 - F.col("recency")).alias("step")
+    step = (sampling.sequence_length + 1 - F.col("recency")).alias("step")
     rows = with_flags(_with_series_features(block)).select("station_id", step, *MATRIX_COLUMNS[1:])
     return rows.where("step >= 1")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from freshet.functions.alerts import DASHBOARD, FORECAST, NORMAL, Thresholds, alert_level
 from freshet.functions.numbers import finite, or_zero
 from freshet.operators.gauges import is_usable
-from freshet.operators.series import max_before, min_before, newest_rows, running
+from freshet.operators.series import max_before, min_before, newest_rows, running, with_even_slots
 
 # A snapshot reports the rise over the last 6 readings and the rain of the last 24.
 RISE_READINGS = 6
@@ -64,8 +64,16 @@ def episodes(readings: DataFrame, thresholds: Thresholds = DASHBOARD) -> DataFra
             F.max("level").alias("peak_level"),
             peak_time.alias("peak_ts"),
         )
-        .select("station_id", "start_ts", "last_ts", "cleared_ts", "readings", "peak_level", "peak_ts")
-        .withColumn("peak_alert", alert_level(F.col("peak_level"), thresholds))
+        .select(
+            "station_id",
+            "start_ts",
+            "last_ts",
+            "cleared_ts",
+            "readings",
+            "peak_level",
+            "peak_ts",
+            alert_level(F.col("peak_level"), thresholds).alias("peak_alert"),
+        )
     )
 
 
@@ -83,11 +91,11 @@ def alert_changes(
         arrivals = arrivals.union(current.select(*columns, F.lit(False)))
     # Among live rows, time order and arrival order agree, so both passes can run in time order.
     order = ("ts", "seq")
-    overtaken = running(
-        arrivals, {"overtaken_by": min_before(F.col("seq"))}, order=order, descending=True
-    )
+    layout = {"order": order, "slot": F.col("slot")}
+    first_newer = {"overtaken_by": min_before(F.col("seq"))}
+    overtaken = running(with_even_slots(arrivals, order), first_newer, descending=True, **layout)
     live = overtaken.where("overtaken_by IS NULL OR overtaken_by > seq")
-    chained = running(live, {"previous": max_before(F.struct(*order, "level"))}, order=order)
+    chained = running(live, {"previous": max_before(F.struct(*order, "level"))}, **layout)
     previous_alert = F.coalesce(alert_level(F.col("previous.level"), thresholds), F.lit(NORMAL))
     return (
         chained.where("is_new")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from freshet.functions.numbers import is_finite, or_zero
 from freshet.functions.times import hours_between, instant
 from freshet.model.network import WEIGHT_COUNT
-from freshet.model.spec import FEATURES, SEQUENCE_LENGTH
+from freshet.model.spec import FEATURES, STANDARD, Sampling
 from freshet.operators.joins import look_up
 from freshet.operators.series import newest_row, running, sum_before
 from freshet.sources.scratch import checkpointed
@@ -21,12 +21,15 @@ _SAVE_ORDER = ("trained_at", "model_id")
 
 @dataclass(frozen=True)
 class RetrainPolicy:
-    """A model is replaced once it is both old enough and behind by enough readings."""
+    """A model is replaced once it is both old enough and behind by enough readings.
+
+    Retraining is considered from one number of samples, but training needs a larger one.
+    """
 
     min_age_hours: int = 6
     min_new_readings: int = 10
-    readings_to_consider: int = SEQUENCE_LENGTH + 50
-    readings_to_train: int = SEQUENCE_LENGTH + 100
+    samples_to_consider: int = 50
+    samples_to_train: int = 100
 
     def __post_init__(self) -> None:
         if self.min_new_readings < 1:
@@ -88,6 +91,7 @@ def retrain_decisions(
     current: DataFrame,
     as_of: datetime,
     policy: RetrainPolicy = DEFAULT_POLICY,
+    sampling: Sampling = STANDARD,
 ) -> DataFrame:
     """For every station in `counts`, whether to train, reuse its `current` model, or give up.
 
@@ -99,11 +103,12 @@ def retrain_decisions(
     age = hours_between(F.col("trained_at"), instant(as_of))
     growth = F.when(has_record, readings - or_zero("data_count"))
     is_stale = (age >= policy.min_age_hours) & (growth >= policy.min_new_readings)
-    wanted = (readings >= policy.readings_to_consider) & (~has_record | is_stale)
+    samples = readings - sampling.sequence_length
+    wanted = (samples >= policy.samples_to_consider) & (~has_record | is_stale)
     has_model = F.isnotnull("network_id")
     decision = (
         F.when(has_model & ~wanted, REUSE)
-        .when(readings >= policy.readings_to_train, TRAIN)
+        .when(samples >= policy.samples_to_train, TRAIN)
         .otherwise(INSUFFICIENT_DATA)
     )
     return (
@@ -121,11 +126,6 @@ def retrain_decisions(
     )
 
 
-def can_forecast() -> Column:
-    """Whether a decided station has a model, or will have one, and the readings to feed it."""
-    return (F.col("decision") != INSUFFICIENT_DATA) & (F.col("readings") >= SEQUENCE_LENGTH)
-
-
 def _finite_numbers(name: str, count: int) -> Column:
     all_finite = F.forall(name, lambda value: is_finite(value).eqNullSafe(True))
     return (F.size(name) == count) & all_finite

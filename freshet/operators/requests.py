@@ -93,7 +93,7 @@ def relevant_telemetry(telemetry: DataFrame, requests: DataFrame) -> DataFrame:
     """Skip, before any shuffle, the telemetry that none of a few requests can cover."""
     first, last = requests.agg(F.min("start_date"), F.max("end_date")).first()
     if first is None or last is None:
-        return telemetry.limit(0)
+        return telemetry.where("false")
     in_range = between_dates(telemetry, first, last)
     stations = requests.select(station_key("station_id").alias("wanted"))
     if not fits_broadcast(stations):
@@ -113,15 +113,15 @@ def dated_items(telemetry: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["seq", "station_id", "time_text"]).where("date IS NOT NULL")
 
 
-def covered_days(requests: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per request and day on which it has items, with their number.
+def covered_days(requests: DataFrame, items: DataFrame, *finer_keys: str) -> DataFrame:
+    """One row per request and day on which it has items, with their number per `finer_keys`.
 
     The date range is tested against one count per station-day instead of against every item, so
     a request costs at most one comparison per calendar day, however busy its station is. The
     counts are salted, since one station may be the subject of many of the requests.
     """
     days = (
-        items.groupBy("station_id", "date")
+        items.groupBy("station_id", "date", *finer_keys)
         .agg(F.count("*").alias("items"))
         .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
     )
@@ -135,7 +135,7 @@ def covered_days(requests: DataFrame, items: DataFrame) -> DataFrame:
     return (
         ranges.join(days.hint("merge"), ["station_id", "salt"])
         .where("date BETWEEN start_date AND end_date")
-        .select("request_id", "station_id", "date", "items")
+        .select("request_id", "station_id", "date", *finer_keys, "items")
     )
 
 

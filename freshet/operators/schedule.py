@@ -11,6 +11,7 @@ periods and the walk is taken in three steps:
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -23,6 +24,7 @@ from freshet.functions.times import (
     from_epoch_micros,
     hours_between,
 )
+from freshet.model.spec import STANDARD, Sampling
 from freshet.operators.registry import DEFAULT_POLICY, RetrainPolicy
 from freshet.operators.tasks import run_each, spread_by
 
@@ -36,10 +38,26 @@ _ENTRIES = "station_id string, period bigint, entry bigint, readings_before bigi
 _TRAININGS = "station_id string, micros bigint, data_count bigint"
 
 
+class _Rule(NamedTuple):
+    """The reading of the first training, and the least distances between two trainings."""
+
+    first: int
+    readings: int
+    micros: int
+
+
 def retrain_schedule(
-    readings: DataFrame, policy: RetrainPolicy = DEFAULT_POLICY, period_hours: int = PERIOD_HOURS
+    readings: DataFrame,
+    policy: RetrainPolicy = DEFAULT_POLICY,
+    sampling: Sampling = STANDARD,
+    period_hours: int = PERIOD_HOURS,
 ) -> DataFrame:
     """The readings at which the policy would have trained a model, starting without one."""
+    rule = _Rule(
+        first=sampling.sequence_length + policy.samples_to_train,
+        readings=policy.min_new_readings,
+        micros=policy.min_age_hours * HOUR_MICROS,
+    )
     timed = readings.select(
         "station_id",
         F.floor(epoch_hour("ts") / period_hours).alias("period"),
@@ -50,11 +68,11 @@ def retrain_schedule(
         .groupBy(*_PERIOD_KEY)
         .agg(F.sort_array(F.collect_list("micros")).alias("times"))
     )
-    walks = run_each(periods, partial(_possible_walks, policy), _WALKS)
+    walks = run_each(periods, partial(_possible_walks, rule), _WALKS)
     stations = walks.groupBy("station_id").agg(F.collect_list(F.struct("*")).alias("periods"))
-    entries = run_each(stations, partial(_chosen_entries, policy), _ENTRIES)
+    entries = run_each(stations, partial(_chosen_entries, rule), _ENTRIES)
     entered = periods.join(entries.hint("merge"), _PERIOD_KEY)
-    trainings = run_each(entered, partial(_walk, policy), _TRAININGS)
+    trainings = run_each(entered, partial(_walk, rule), _TRAININGS)
 
     # Trainings are hours apart, so this window is bounded by the calendar and not by the readings.
     in_order = Window.partitionBy("station_id").orderBy("data_count")
@@ -69,21 +87,21 @@ def retrain_schedule(
     )
 
 
-def _successors(policy: RetrainPolicy, times: np.ndarray) -> np.ndarray:
+def _successors(rule: _Rule, times: np.ndarray) -> np.ndarray:
     """For a training at each place, the place of the next one, which may lie past the end."""
-    old_enough = np.searchsorted(times, times + policy.min_age_hours * HOUR_MICROS)
-    return np.maximum(old_enough, np.arange(len(times)) + policy.min_new_readings)
+    old_enough = np.searchsorted(times, times + rule.micros)
+    return np.maximum(old_enough, np.arange(len(times)) + rule.readings)
 
 
-def _possible_walks(policy: RetrainPolicy, period: dict) -> Iterator[dict]:
+def _possible_walks(rule: _Rule, period: dict) -> Iterator[dict]:
     """Every place at which a period can be entered, and the last training that follows from it.
 
     A training before the period cannot lead further than one at the period's first reading, and
     a station's very first training cannot come later than the policy's minimum of readings.
     """
     times = period["times"]
-    following = _successors(policy, times)
-    reach = max(following[0] + 1, policy.readings_to_train)
+    following = _successors(rule, times)
+    reach = max(following[0] + 1, rule.first)
     exits = np.arange(min(reach, len(times)))
     while (goes_on := following[exits] < len(times)).any():
         exits = np.where(goes_on, following[exits], exits)
@@ -97,10 +115,10 @@ def _possible_walks(policy: RetrainPolicy, period: dict) -> Iterator[dict]:
     }
 
 
-def _chosen_entries(policy: RetrainPolicy, station: dict) -> Iterator[dict]:
+def _chosen_entries(rule: _Rule, station: dict) -> Iterator[dict]:
     """Follow one station through its periods, yielding where each is entered, if at all."""
     readings_before = 0
-    earliest_place, earliest_time = policy.readings_to_train - 1, np.iinfo(np.int64).min
+    earliest_place, earliest_time = rule.first - 1, np.iinfo(np.int64).min
     for period in sorted(station["periods"], key=lambda walks: walks["period"]):
         old_enough = np.searchsorted(period["entry_times"], earliest_time)
         entry = max(earliest_place - readings_before, old_enough)
@@ -111,15 +129,15 @@ def _chosen_entries(policy: RetrainPolicy, station: dict) -> Iterator[dict]:
                 "entry": entry,
                 "readings_before": readings_before,
             }
-            earliest_place = readings_before + period["exits"][entry] + policy.min_new_readings
-            earliest_time = period["exit_times"][entry] + policy.min_age_hours * HOUR_MICROS
+            earliest_place = readings_before + period["exits"][entry] + rule.readings
+            earliest_time = period["exit_times"][entry] + rule.micros
         readings_before += period["size"]
 
 
-def _walk(policy: RetrainPolicy, period: dict) -> Iterator[dict]:
+def _walk(rule: _Rule, period: dict) -> Iterator[dict]:
     """The trainings of one period, from its chosen entry on."""
     times, place = period["times"], period["entry"]
-    following = _successors(policy, times)
+    following = _successors(rule, times)
     while place < len(times):
         data_count = period["readings_before"] + place + 1
         yield {"station_id": period["station_id"], "micros": times[place], "data_count": data_count}

@@ -5,6 +5,7 @@ hold a third of all rows. These operators give the same answers from bounded pie
 
 * `running` works in two levels. Rows are ordered inside a *slot*, usually one station-day, and
   only one summary row per slot is ordered along the station.
+  Where times may repeat without limit, `with_even_slots` cuts slots of equal size instead.
 * `in_blocks` cuts a numbered series into blocks of a fixed size, each with a copy of the rows
   just before it, so that a row frame over a block sees what it would see over the series.
 * `newest_row` and `newest_rows` shrink every input partition before anything is shuffled.
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from freshet.functions.numbers import or_zero
 from freshet.functions.times import day_of
-from freshet.operators.tasks import spread_by
+from freshet.operators.tasks import TASKS_PER_CORE, spread_by, task_count
+from freshet.sources.scratch import checkpointed
 
 STATION = ("station_id",)
 BLOCK_ROWS = 4096
@@ -84,7 +86,9 @@ def running(
 
     in_slot = Window.partitionBy(*keys, "_slot").orderBy(*map(direction, order))
     earlier_rows = in_slot.rowsBetween(Window.unboundedPreceding, -1)
-    local = {f"_{name}": fold.aggregate(fold.value).over(earlier_rows) for name, fold in folds.items()}
+    local = {
+        f"_{name}": fold.aggregate(fold.value).over(earlier_rows) for name, fold in folds.items()
+    }
     merged = {name: fold.merge(F.col(name), F.col(f"_{name}")) for name, fold in folds.items()}
     # The merge join reuses the window's partitioning and order, so the rows are shuffled once.
     return (
@@ -96,6 +100,19 @@ def running(
     )
 
 
+def with_even_slots(
+    rows: DataFrame, order: Sequence[Column | str], keys: Sequence[str] = STATION
+) -> DataFrame:
+    """Add a ``slot`` that never decreases along `order` and holds a small, even share of the rows.
+
+    A day bounds a series that has one row per time, but not one in which a stuck clock or a
+    stream of corrections repeats the same time. The cuts come from a sample of the rows, and the
+    checkpoint fixes them for every later step.
+    """
+    ranged = rows.repartitionByRange(task_count(rows, TASKS_PER_CORE), *keys, *order)
+    return checkpointed(ranged.withColumn("slot", F.spark_partition_id()))
+
+
 def numbered(rows: DataFrame, name: str, **layout) -> DataFrame:
     """Number each series' rows from 1 in the column `name`. `layout` is as in `running`."""
     counted = running(rows, {name: sum_before(F.lit(1))}, **layout)

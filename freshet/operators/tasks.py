@@ -9,8 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Pieces of model work differ in length, so each core gets several tasks to even them out.
-_TASKS_PER_CORE = 4
+# Pieces of work differ in length, so each core gets several tasks to even them out.
+TASKS_PER_CORE = 4
 
 
 def task_count(rows: DataFrame, per_core: int = 1) -> int:
@@ -25,19 +25,18 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
-def spread(work: DataFrame) -> DataFrame:
-    """Deal rows evenly over many tasks."""
-    return work.repartition(task_count(work, _TASKS_PER_CORE))
-
-
 def spread_longest_first(work: DataFrame, length: str, name: str) -> DataFrame:
     """Give rows of very unequal `length` a task each, or nearly, and start with the longest."""
-    return work.repartitionByRange(task_count(work, 16 * _TASKS_PER_CORE), F.desc(length), name)
+    return work.repartitionByRange(task_count(work, 16 * TASKS_PER_CORE), F.desc(length), name)
+
 
+def spread_in_turn(work: DataFrame, number: Column, count: int | None = None) -> DataFrame:
+    """Deal rows over the tasks by their `number`, using no more tasks than the `count` of rows.
 
-def spread_numbered(work: DataFrame, number: Column, count: int) -> DataFrame:
-    """Deal `count` rows over the tasks in turn by their consecutive `number`."""
-    tasks = min(count, task_count(work, _TASKS_PER_CORE))
+    Consecutive numbers are dealt evenly, and a retried task is given the same rows.
+    """
+    tasks = task_count(work, TASKS_PER_CORE)
+    tasks = min(count or tasks, tasks)
     return work.repartitionById(tasks, F.pmod(number, F.lit(tasks)).cast("int"))
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from freshet.functions.display import compass_point, with_unit
 from freshet.functions.numbers import or_zero
-from freshet.functions.times import day_of, epoch_hour, hour_of, iso_text, month_of
+from freshet.functions.times import day_of, hour_of, iso_text, month_of
 from freshet.operators.joins import restrict_to
-from freshet.operators.series import newest_row, numbered, running, sum_before
+from freshet.operators.series import newest_row, numbered, running, sum_before, with_even_slots
 from freshet.operators.telemetry import payload_numbers
 from freshet.sources.schemas import METRICS
 
@@ -29,10 +29,12 @@ CHART_METRICS = (
 QUANTILE_ACCURACY = 1000
 DISTINCT_SKETCH_BITS = 14
 
+_TIME_ORDER = ("ts", "seq")
+
 
 def latest_observations(observations: DataFrame) -> DataFrame:
     """Each station's newest whole observation. A missing metric is not filled from an older one."""
-    return newest_row(observations, order=("ts", "seq"))
+    return newest_row(observations, _TIME_ORDER)
 
 
 def active_stations(stations: DataFrame) -> DataFrame:
@@ -79,7 +81,8 @@ def condition_cards(latest: DataFrame) -> DataFrame:
 
 def history_points(observations: DataFrame) -> DataFrame:
     """Number each station's observations in time order, with their numeric keys as a map."""
-    points = numbered(observations, "point_no", order=("ts", "seq"), slot=epoch_hour("ts"))
+    slotted = with_even_slots(observations, _TIME_ORDER)
+    points = numbered(slotted, "point_no", order=_TIME_ORDER, slot=F.col("slot"))
     numbers = F.filter(payload_numbers(), lambda number: number["value"].isNotNull())
     return points.select(
         "station_id",
@@ -105,15 +108,17 @@ def point_metrics(points: DataFrame) -> DataFrame:
 def metric_series(observations: DataFrame, metrics: Sequence[str] = CHART_METRICS) -> DataFrame:
     """One numbered series of non-null values per station and metric.
 
-    All metrics are numbered side by side and unpivoted last, so each observation is shuffled once.
+    All metrics are numbered side by side and unpivoted last, so that no shuffle grows sixfold.
     """
     columns = {metric: METRICS[metric] for metric in metrics}
     counters = {
         f"{column}_before": sum_before(F.isnotnull(column).cast("int"))
         for column in columns.values()
     }
-    counted = running(observations, counters, order=("ts", "seq"))
-    cells = ", ".join(f"'{name}', {column}_before + 1, {column}" for name, column in columns.items())
+    needed = observations.select("station_id", *_TIME_ORDER, *columns.values())
+    slotted = with_even_slots(needed, _TIME_ORDER)
+    counted = running(slotted, counters, order=_TIME_ORDER, slot=F.col("slot"))
+    cells = ", ".join(f"'{key}', {column}_before + 1, {column}" for key, column in columns.items())
     points = counted.selectExpr(
         "station_id", "ts", f"stack({len(columns)}, {cells}) AS (metric, point_no, metric_value)"
     )

@@ -42,7 +42,8 @@ FROM counts LEFT JOIN (FROM ({CHECKED_SAVES}) WHERE recency = 1) USING (station_
 RETRAIN_SCHEDULE = f"""
 WITH RECURSIVE readings AS MATERIALIZED ({CLEAN_READINGS}),
 linked AS MATERIALIZED (
-    SELECT r.station_id, r.ts, r.reading_no, greatest(r.reading_no + 10, later.reading_no) AS next_no
+    SELECT r.station_id, r.ts, r.reading_no,
+        greatest(r.reading_no + 10, later.reading_no) AS next_no
     FROM readings r ASOF JOIN readings later
         ON later.station_id = r.station_id AND r.ts + INTERVAL 6 HOUR <= later.ts
 ),

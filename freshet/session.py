@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Streams and long trainings take many checkpoints, each needed only briefly.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream repeats more than the default 100 generated classes in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from freshet.jobs.river import RiverService
 from freshet.model import inference
-from freshet.model.spec import CONTEXT_READINGS
+from freshet.model.spec import STANDARD, Sampling
 from freshet.operators import checks, forecasts, gauges, verification
 from freshet.operators.forecasts import PREDICTION_KEY
 from freshet.operators.gauges import READING_KEY
@@ -20,14 +20,14 @@ from freshet.streaming.gauges import LEVELS
 from freshet.streaming.runner import EVERY_15_MINUTES, Pace, start
 
 RECENT_READINGS = "station_id string, ts timestamp_ntz, level double, rain double"
-CHECKED_HOURS = "station_id string, hour_start timestamp_ntz, poll_id bigint, polled_at timestamp_ntz"
+CHECKS = "station_id string, hour_start timestamp_ntz, poll_id bigint, polled_at timestamp_ntz"
 PREDICTIONS = """
     station_id string, generated_at timestamp_ntz, hour_ahead int, ts timestamp_ntz,
     forecast_value double, actual double, error double, seq bigint"""
 
 
 def start_forecasts(
-    service: RiverService, polls: str, pace: Pace = EVERY_15_MINUTES
+    service: RiverService, polls: str, pace: Pace = EVERY_15_MINUTES, sampling: Sampling = STANDARD
 ) -> StreamingQuery:
     """Ingest the feed and forecast each gauge every six hours with its saved model.
 
@@ -35,25 +35,26 @@ def start_forecasts(
     have given. Each gauge's newest readings are kept in a small table, which spares every batch a
     scan of the history. Polls must land in order.
     """
-    spark, location = service.spark, service.location
+    spark, location, store = service.spark, service.location, service.store
     recent = Table(spark, f"{location}/recent_readings", RECENT_READINGS)
-    checked = Table(spark, f"{location}/checked_hours", CHECKED_HOURS, monthly_by="hour_start")
-    recent.start_with(newest_rows(gauges.with_dry_default(service.history.read()), CONTEXT_READINGS))
+    checked = Table(spark, f"{location}/checked_hours", CHECKS, monthly_by="hour_start")
+    held = gauges.with_dry_default(service.history.read())
+    recent.start_with(newest_rows(held, sampling.context_readings))
 
     def advance(batch: DataFrame, tag: str) -> None:
         added = gauges.with_dry_default(service.ingest(spread_scan(batch), tag))
         arrivals = added.select(*recent.columns, F.col("source_id").alias("arrival"))
         readings = arrivals.unionByName(recent.read(), allowMissingColumns=True)
-        hours = checked.append_missing(checks.hourly_checks(batch), ["station_id", "hour_start"], tag)
-        runs = checkpointed(checks.successful_runs(hours, readings, service.run_log.read()))
+        first_polls = checks.hourly_checks(batch)
+        hours = checked.append_missing(first_polls, ["station_id", "hour_start"], tag)
+        runs = checks.successful_runs(hours, readings, service.run_log.read(), sampling)
+        contexts = checks.run_contexts(checkpointed(runs), readings, sampling)
         predictions = inference.forecast(
-            checks.run_contexts(runs, readings),
-            service.store.current(),
-            service.store.networks.read(),
+            contexts, store.current(), store.networks.read(), sampling=sampling
         )
         written = service.forecasts.append(forecasts.publishable(predictions), tag)
         service.run_log.append(forecasts.run_log_entries(written), tag)
-        recent.replace(newest_rows(readings, CONTEXT_READINGS), tag)
+        recent.replace(newest_rows(readings, sampling.context_readings), tag)
 
     landed = stream_input(spark, polls, FEED_POLLS, pace.files_per_batch)
     return start(landed, advance, f"{location}/_checkpoints/forecasts", pace)
@@ -77,17 +78,16 @@ def start_scoring(
     levels = Table(spark, f"{output}/levels", LEVELS, monthly_by="ts")
 
     def score(batch: DataFrame, tag: str) -> None:
-        measured = levels.append(batch.where("hour_ahead IS NULL"), tag)
+        measured = levels.append(_last_levels(batch.where("hour_ahead IS NULL")), tag)
         touched = verification.targeted(batch.where("hour_ahead IS NOT NULL").drop("ts"))
         if scored.exists():
             stored = scored.read().select(*touched.columns)
-            rewritten = stored.join(touched.select(*PREDICTION_KEY), PREDICTION_KEY, "left_semi")
-            fulfilled = stored.join(measured.select(*READING_KEY).distinct(), READING_KEY, "left_semi")
+            rewritten = stored.join(touched, PREDICTION_KEY, "left_semi")
+            fulfilled = stored.join(measured, READING_KEY, "left_semi")
             candidates = touched.unionByName(rewritten).unionByName(fulfilled)
             touched = newest_row(candidates, ["seq"], PREDICTION_KEY)
         touched = checkpointed(touched)
-        actuals = levels.read(months_of=touched).groupBy(*READING_KEY)
-        actuals = actuals.agg(F.max_by("level", "seq").alias("level"))
+        actuals = _last_levels(levels.read(months_of=touched))
         scored.append(verification.with_actuals(touched, actuals, "left"), tag)
 
     foretold = stream_input(spark, predictions, STORED_FORECASTS, pace.files_per_batch)
@@ -97,5 +97,10 @@ def start_scoring(
     return start(both, score, f"{output}/_checkpoints/scoring", pace)
 
 
+def _last_levels(rows: DataFrame) -> DataFrame:
+    last_level = F.max_by("level", "seq").alias("level")
+    return rows.groupBy(*READING_KEY).agg(F.max("seq").alias("seq"), last_level)
+
+
 def _predictions_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/predictions", PREDICTIONS, key=PREDICTION_KEY)

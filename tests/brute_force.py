@@ -1,5 +1,6 @@
 """The forecaster's rules, one reading at a time, sharing no code with the library."""
 
+from bisect import bisect
 from collections import defaultdict
 from datetime import datetime, timedelta
 from statistics import fmean
@@ -31,7 +32,11 @@ def histories(data_dir: str, sql: str = CLEAN_READINGS) -> dict[str, list[Readin
 def saved_models(data_dir: str) -> dict[str, dict]:
     """Each gauge's loadable model with its weights."""
     rows = run_sql(f"FROM ({CURRENT_MODELS}) JOIN networks USING (network_id)", data_dir)
-    return {row["station_id"]: row | {"weights": np.array(row["weights"])} for row in rows.to_pylist()}
+    return by_station(rows.to_pylist())
+
+
+def by_station(models: list[dict]) -> dict[str, dict]:
+    return {row["station_id"]: row | {"weights": np.array(row["weights"])} for row in models}
 
 
 def features(series: list[Reading]) -> list[list[float]]:
@@ -81,12 +86,14 @@ def predict(model: dict, rows: list[list[float]]) -> float:
     return run_network(model["weights"], scaled) * model["y_scale"] + model["y_mean"]
 
 
-def forecast(model: dict, series: list[Reading], horizon: int = 6) -> list[Reading]:
+def forecast(
+    model: dict, series: list[Reading], horizon: int = 6, length: int = 72
+) -> list[Reading]:
     predicted = []
     for _ in range(horizon):
-        level = min(max(predict(model, features(series)[-72:]), 0.1), 12.0)
+        level = min(max(predict(model, features(series)[-length:]), 0.1), 12.0)
         predicted.append(Reading(series[-1].ts + HOUR, level, 0.0))
-        series = series[-72:] + predicted[-1:]
+        series = series[-length:] + predicted[-1:]
     return predicted
 
 
@@ -96,7 +103,7 @@ def held_out_places(series: list[Reading]) -> range:
 
 
 def forecast_alert(level: float) -> str:
-    return "normal" if level < 5 else "watch" if level < 6 else "warning" if level < 9 else "critical"
+    return ["normal", "watch", "warning", "critical"][bisect([5, 6, 9], level)]
 
 
 def rms(values) -> float:

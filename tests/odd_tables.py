@@ -119,7 +119,9 @@ def _telemetry(rng: random.Random) -> list[tuple]:
             "time": _sometimes(rng, f"{moment:%H:%M:%S}", odd_times),
             **{name: _sometimes(rng, rng.randrange(-120, 1700) / 4, MISSING) for name in METRICS},
         }
-        data = _sometimes(rng, {"decoded_payload": payload}, [None, {"decoded_payload": None}], 0.05)
+        data = _sometimes(
+            rng, {"decoded_payload": payload}, [None, {"decoded_payload": None}], 0.05
+        )
         device = rng.choice(["", " ", " ", "\t ", "\n"]) + station + rng.choice(["", "", " \r"])
         received = moment + rng.choice([0, 1, 1.001, 30]) * HOUR
         rows += [(seq, device, received, data, rng.choice(EXTRAS))] * rng.choice([1, 1, 1, 3])
@@ -232,7 +234,9 @@ def _gauge_files(rng: random.Random) -> list[tuple]:
         for _ in range(25):
             moment = NOW - rng.randrange(60) * HOUR / 2
             time = _sometimes(rng, moment.isoformat(rng.choice(" T")), ["", "2024-06-31 00:00:00"])
-            number = _sometimes(rng, "2.5", ['"3.07"', " -1e-1 ", '"2,41"', "inf", "1.9 m", ""], 0.5)
+            number = _sometimes(
+                rng, "2.5", ['"3.07"', " -1e-1 ", '"2,41"', "inf", "1.9 m", ""], 0.5
+            )
             remark = rng.choice(["", '"silt, weed"', '"marked ""high"", twice"', '5" pipe'])
             cells = [
                 time if "date" in name else remark if name == "remark" else number

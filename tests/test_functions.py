@@ -120,7 +120,8 @@ def test_station_keys_lose_only_ascii_padding(check):
 
 
 def test_csv_cells_agree_with_the_standard_library(check):
-    records = ["a,b", ",a,,", '"a,b",c', '"say ""hi"", twice",x', '5" pipe,x', '"2.5" ,""', '"open,x']
+    records = ["a,b", ",a,,", '"a,b",c', '"say ""hi"", twice",x']
+    records += ['5" pipe,x', '"2.5" ,""', '"open,x']
     check(
         lambda record: F.transform(text.csv_cells(record), text.csv_unquote),
         {record: next(csv.reader([record])) for record in records},

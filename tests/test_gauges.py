@@ -82,7 +82,7 @@ def test_merging_the_same_polls_again_changes_no_level(odd_data, history):
     )
     assert set(rows_of(first, "change")) == {("inserted",), ("corrected",), ("unchanged",)}
     assert set(rows_of(second, "change")) == {("unchanged",)}
-    assert rows_of(first, "station_id", "ts", "level") == rows_of(second, "station_id", "ts", "level")
+    assert_same(first.drop("previous_level", "change"), second.drop("previous_level", "change"))
 
 
 def test_backfill_only_fills_holes(spark, odd_data, history):

@@ -52,7 +52,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, frame):
     table = Table(spark, str(tmp_path), SCHEMA)
     before = table.append(frame((1, "kept")))
     with pytest.raises(Exception, match="disk on fire"):
-        table.replace(spark.range(1).selectExpr("1 AS id", "string(raise_error('disk on fire')) value"))
+        table.replace(
+            spark.range(1).selectExpr("1 AS id", "string(raise_error('disk on fire')) value")
+        )
     assert rows_of(table.read()) == [(1, "kept")]
     table.replace(frame((2, "new")))
     assert rows_of(table.read()) == [(2, "new")]
@@ -71,7 +73,7 @@ def test_files_without_a_success_marker_do_not_count(spark, tmp_path, frame):
 
 
 @pytest.mark.parametrize("key", [[], ["id"]])
-def test_many_appends_are_merged_without_changing_the_rows(spark, tmp_path, frame, monkeypatch, key):
+def test_merging_many_appends_keeps_the_rows(spark, tmp_path, frame, monkeypatch, key):
     monkeypatch.setattr(tables, "MAX_COMMITS", 3)
     table = Table(spark, str(tmp_path), SCHEMA, key=key)
     rows = [(n % 5, str(n)) for n in range(9)]
