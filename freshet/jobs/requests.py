@@ -7,19 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.operators import extracts, requests
+from freshet.operators.joins import look_up
 from freshet.sources import schemas
 from freshet.sources.readers import read_input
 from freshet.sources.scratch import checkpointed
-from freshet.sources.tables import Table
+from freshet.sources.tables import Table, live_commits
 
 REQUESTS = f"{schemas.DATA_REQUESTS}, form_id bigint, call_id bigint, approved_at timestamp_ntz"
 REJECTED_FORMS = f"{schemas.REQUEST_FORMS}, errors array<string>"
 NOTICES = "request_id string, created_at timestamp_ntz, message string"
-PART_FOLDERS = "shelf int, extract string, part bigint"
+EXTRACT_LINES = "line string, shelf int, extract string, part bigint"
 MANIFEST = """
     request_id string, recipient string, file_name string, records bigint, folder string,
     part_lines int"""
 
+_MANIFEST_ROW_BYTES = 400
+_PART_PATH = r"(commit=[^/]+/shelf=[^/]+/extract=[^/]+)/part=(\d+)/[^/]+$"
+
 
 class RequestDesk:
     """The tables of the workflow, all under one location.
@@ -36,7 +40,7 @@ class RequestDesk:
         self.extracts = Table(
             spark,
             f"{location}/extracts",
-            f"line string, {PART_FOLDERS}",
+            EXTRACT_LINES,
             partition_by=extracts.PART_KEY,
             file_format="text",
         )
@@ -72,10 +76,16 @@ class RequestDesk:
 
     def read_extracts(self) -> DataFrame:
         """The records of all listed extracts, read back from their files."""
-        schema = f"text string, commit string, {PART_FOLDERS}"
-        parts = self.spark.read.schema(schema).text(self.extracts.path, wholetext=True)
-        folder = F.format_string("commit=%s/shelf=%d/extract=%s", "commit", "shelf", "extract")
-        listed = parts.withColumn("folder", folder).join(self.manifest.read(), "folder")
+        commits = live_commits(self.spark, self.extracts.path)
+        folders = [f"{self.extracts.path}/{commit.folder}" for commit in commits]
+        files = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
+        parts = files.select(
+            F.regexp_extract("_metadata.file_path", _PART_PATH, 1).alias("folder"),
+            F.regexp_extract("_metadata.file_path", _PART_PATH, 2).cast("bigint").alias("part"),
+            F.col("value").alias("text"),
+        )
+        manifest = self.manifest.read()
+        listed = look_up(parts, manifest, "folder", salt_on="part", row_bytes=_MANIFEST_ROW_BYTES)
         return extracts.parse_parts(listed)
 
     def approve(self, calls: DataFrame, telemetry: DataFrame, tag: str = "") -> DataFrame:

@@ -77,3 +77,31 @@ def first_records(records: DataFrame) -> DataFrame:
         .agg(F.min(record).alias("record"))
         .select("station_id", "ts", "record.*")
     )
+
+
+def file_report(files: DataFrame) -> DataFrame:
+    """What each file would contribute: why it is rejected, or its records and their time span."""
+    readable_ts = F.when(F.isnull("problem"), F.col("ts"))
+    contents = (
+        parse_records(files)
+        .groupBy("file_id")
+        .agg(
+            F.count(readable_ts).alias("readable"),
+            F.count("problem").alias("unreadable"),
+            F.min(readable_ts).alias("first_ts"),
+            F.max(readable_ts).alias("last_ts"),
+        )
+    )
+    return (
+        with_headers(files)
+        .join(contents, "file_id", "left")
+        .select(
+            "file_id",
+            "station_id",
+            F.nullif(F.array_join("missing_columns", ","), F.lit("")).alias("missing_columns"),
+            or_zero("readable").alias("readable_records"),
+            or_zero("unreadable").alias("unreadable_records"),
+            "first_ts",
+            "last_ts",
+        )
+    )

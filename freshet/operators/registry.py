@@ -85,6 +85,17 @@ def load_report(models: DataFrame, networks: DataFrame) -> DataFrame:
     )
 
 
+def last_runs(models: DataFrame, forecast_runs: DataFrame) -> DataFrame:
+    """Per gauge, the record of its newest training and the time of its newest forecast."""
+    recorded = models.select(
+        "station_id", *_SAVE_ORDER, "data_count", "sequence_length", "feature_count"
+    )
+    forecasts = forecast_runs.groupBy("station_id").agg(
+        F.max("last_forecast_time").alias("last_forecast_time")
+    )
+    return newest_row(recorded, _SAVE_ORDER).join(forecasts, "station_id", "full")
+
+
 def retrain_decisions(
     counts: DataFrame,
     models: DataFrame,

@@ -57,9 +57,14 @@ def river_status(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_A
 
 def river_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gauge's status as display texts."""
-    conditions = river.latest_conditions(load(spark, data_dir, "gauge_readings"))
-    current = forecasts.current_runs(_stored(spark, data_dir))
-    return river.report(river.status(conditions, current, DEFAULT_AS_OF))
+    return river.report(_statuses(spark, data_dir, DEFAULT_AS_OF))
+
+
+def river_status_documents(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Each gauge's status as the JSON document that the dashboard reads."""
+    return river.status_documents(_statuses(spark, data_dir, as_of))
 
 
 def forecast_due(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -103,5 +108,10 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "stored_forecasts")
 
 
+def _statuses(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    conditions = river.latest_conditions(load(spark, data_dir, "gauge_readings"))
+    return river.status(conditions, forecasts.current_runs(_stored(spark, data_dir)), as_of)
+
+
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.pairs(_stored(spark, data_dir), clean_readings(spark, data_dir))

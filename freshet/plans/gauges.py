@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.jobs import gauges as jobs
-from freshet.operators import features, feed, floods, gauges
+from freshet.operators import features, feed, floods, gauge_csv, gauges
 from freshet.operators.series import newest_rows
 from freshet.sources.readers import load, table_path
 from freshet.sources.scratch import checkpointed, scratch_folder
@@ -43,6 +43,11 @@ def feed_first_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.first_entries(_parsed_polls(spark, data_dir))
 
 
+def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings for which the feed has delivered different levels."""
+    return feed.revisions(_parsed_polls(spark, data_dir))
+
+
 def feed_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gauge and day, how the polls ended and what they brought."""
     parsed = checkpointed(_parsed_polls(spark, data_dir))
@@ -69,6 +74,11 @@ def gauge_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.import_csv(load(spark, data_dir, "gauge_files"), scratch_folder(spark, "csv"))
 
 
+def gauge_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every uploaded CSV file, the columns it lacks or the records it holds."""
+    return gauge_csv.file_report(load(spark, data_dir, "gauge_files"))
+
+
 def gauge_csv_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill holes in the history from the uploaded CSV files, and return the added readings."""
     files = load(spark, data_dir, "gauge_files")

@@ -82,6 +82,13 @@ SELECT poll_id, station_id, coalesce(e.ts, date_trunc('second', polled_at)) AS t
     (count(*) OVER (PARTITION BY poll_id) - 1)::int AS entries_ignored
 FROM ({LEVEL_ENTRIES}) e QUALIFY entry_no = min(entry_no) OVER (PARTITION BY poll_id)"""
 
+REVISED_ENTRIES = f"""
+SELECT station_id, ts, count(*) AS deliveries,
+    first(level ORDER BY poll_id, entry_no) AS first_level,
+    last(level ORDER BY poll_id, entry_no) AS last_level,
+    last(polled_at ORDER BY poll_id, entry_no) AS last_polled_at, max(level) - min(level) AS spread
+FROM ({USABLE_ENTRIES}) GROUP BY station_id, ts HAVING count(DISTINCT level) > 1"""
+
 POLL_HEALTH = f"""
 WITH gains AS (
     SELECT poll_id, count(*) AS gained,
@@ -117,22 +124,23 @@ SELECT station_id, ts, coalesce(e.level, r.level) AS level, r.level AS previous_
         ELSE 'unchanged' END AS change
 FROM ({STORED_READINGS}) r FULL JOIN last_arrivals e USING (station_id, ts)"""
 
-CSV_RECORDS = rf"""
+CSV_LINES = r"""
 WITH files AS (
     SELECT *, list_filter(
         regexp_split_to_array(regexp_replace(csv_text, '^' || chr(65279), ''), '\r?\n'),
         lambda line: line <> ''
     ) AS lines
     FROM gauge_files
-),
-records AS (
-    SELECT file_id, station_id, generate_subscripts(lines, 1) - 1 AS record_no,
-        list_transform(
-            regexp_extract_all(',' || unnest(lines), ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1),
-            lambda cell: regexp_replace(cell, '^"((?:[^"]|"")*)"?', '\1')
-        ) AS cells
-    FROM files
-),
+)
+SELECT file_id, station_id, generate_subscripts(lines, 1) - 1 AS record_no,
+    list_transform(
+        regexp_extract_all(',' || unnest(lines), ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1),
+        lambda cell: regexp_replace(cell, '^"((?:[^"]|"")*)"?', '\1')
+    ) AS cells
+FROM files"""
+
+CSV_RECORDS = f"""
+WITH records AS ({CSV_LINES}),
 named AS (
     SELECT r.*, trim(r.cells[list_position(h.cells, 'date_level')], ' ') AS ts_text,
         trim(r.cells[list_position(h.cells, 'date_rain')], ' ') AS rain_ts_text,
@@ -145,6 +153,23 @@ SELECT file_id, record_no, station_id, {TIMESTAMP.format("ts_text", " T")} AS ts
     {TIMESTAMP.format("rain_ts_text", " T")} AS rain_ts
 FROM named WHERE ts IS NOT NULL AND level IS NOT NULL"""
 
+FILE_CONTENTS = f"""
+WITH files AS (
+    SELECT file_id, max(record_no) AS records, arg_min(cells, record_no) AS header
+    FROM ({CSV_LINES}) GROUP BY file_id
+),
+readable AS (
+    SELECT file_id, count(*) AS n, min(ts) AS first_ts, max(ts) AS last_ts
+    FROM ({CSV_RECORDS}) GROUP BY file_id
+)
+SELECT file_id, station_id,
+    nullif(concat_ws(',', if(list_contains(header, 'level'), NULL, 'level'),
+        if(list_contains(header, 'date_level'), NULL, 'date_level')), '') AS missing_columns,
+    coalesce(n, 0) AS readable_records,
+    if(missing_columns IS NULL, records - readable_records, 0) AS unreadable_records,
+    first_ts, last_ts
+FROM gauge_files LEFT JOIN files USING (file_id) LEFT JOIN readable USING (file_id)"""
+
 BACKFILLED_READINGS = f"""
 SELECT station_id, ts, level, rain, rain_ts, file_id, record_no
 FROM ({CSV_RECORDS}) ANTI JOIN ({STORED_READINGS}) USING (station_id, ts)

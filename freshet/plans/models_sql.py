@@ -23,6 +23,12 @@ SELECT station_id, model_id, trained_at, data_count, network_id, y_mean, y_scale
     recency - 1 AS newer_incomplete
 FROM ({CURRENT_MODELS})"""
 
+LAST_RUNS = f"""
+SELECT station_id, trained_at, model_id, data_count, sequence_length, feature_count,
+    max(last_forecast_time) AS last_forecast_time
+FROM (FROM ({CHECKED_SAVES}) WHERE recency = 1) FULL JOIN forecast_runs USING (station_id)
+GROUP BY ALL"""
+
 RETRAIN_DECISIONS = f"""
 WITH counts AS (
     SELECT station_id, count(DISTINCT ts) FILTER (isfinite(level)) AS readings,

@@ -18,6 +18,19 @@ def telemetry_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_telemetry(spark, table_path(data_dir, "telemetry"), output).drop("extra")
 
 
+def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that a load sets aside, with their date and time texts and the reason."""
+    unreadable = telemetry.unreadable_items(load(spark, data_dir, "telemetry"))
+    return unreadable.selectExpr(
+        "seq",
+        "device_id",
+        "received_at",
+        f"{telemetry.PAYLOAD}.date AS date_text",
+        f"{telemetry.PAYLOAD}.time AS time_text",
+        "reason",
+    )
+
+
 def telemetry_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, how many deliveries were copies, unreadable, resent, late or incomplete."""
     return telemetry.quality_report(load(spark, data_dir, "telemetry"))

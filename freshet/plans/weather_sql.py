@@ -6,7 +6,7 @@ METRICS = """temperature, humidity, air_pressure, rainfall_1h, rainfall_24h, win
 PADDING = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 
 ITEMS = rf"""
-SELECT seq, trim(device_id, {PADDING}) AS station_id, received_at, extra, deliveries,
+SELECT seq, device_id, trim(device_id, {PADDING}) AS station_id, received_at, extra, deliveries,
     p IS NULL AS no_payload, p.date AS date_text, p.time AS time_text,
     CASE WHEN regexp_full_match(p.date, '\d{{4}}-\d\d-\d\d') AND p.date >= '0001'
         THEN try_cast(p.date AS date) END AS obs_date,
@@ -56,6 +56,12 @@ IS_ACTIVE = "station_id IN (SELECT station_id FROM stations WHERE status = 'acti
 
 LOADED_OBSERVATIONS = f"SELECT seq, station_id, ts, received_at, {METRICS} FROM ({OBSERVATIONS})"
 
+UNREADABLE_ITEMS = f"""
+SELECT seq, device_id, received_at, date_text, time_text,
+    CASE WHEN no_payload THEN 'no_payload' WHEN obs_date IS NULL THEN 'unreadable_date'
+        ELSE 'unreadable_time' END AS reason
+FROM ({ITEMS}) WHERE ts IS NULL"""
+
 DELIVERY_QUALITY = f"""
 SELECT station_id, sum(deliveries)::bigint AS deliveries, count(*) AS distinct_items,
     count(*) FILTER (no_payload) AS no_payload,

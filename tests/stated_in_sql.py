@@ -18,6 +18,7 @@ from freshet.plans import (
 
 BATCH_QUERIES = {
     weather.telemetry_load: weather_sql.LOADED_OBSERVATIONS,
+    weather.telemetry_quarantine: weather_sql.UNREADABLE_ITEMS,
     weather.telemetry_quality_report: weather_sql.DELIVERY_QUALITY,
     weather.weather_history: weather_sql.THREE_DAY_HISTORY,
     weather.station_status: weather_sql.STATION_STATUS,
@@ -36,10 +37,12 @@ BATCH_QUERIES = {
     gauges.feed_admission: gauges_sql.ADMISSIONS,
     gauges.feed_newest_two: gauges_sql.NEWEST_TWO_ENTRIES,
     gauges.feed_first_entry: gauges_sql.FIRST_ENTRIES,
+    gauges.feed_revisions: gauges_sql.REVISED_ENTRIES,
     gauges.feed_poll_health: gauges_sql.POLL_HEALTH,
     gauges.gauge_ingest: gauges_sql.EXTENDED_HISTORY,
     gauges.gauge_corrections_merge: gauges_sql.CORRECTED_HISTORY,
     gauges.gauge_csv_import: gauges_sql.CSV_RECORDS,
+    gauges.gauge_file_report: gauges_sql.FILE_CONTENTS,
     gauges.gauge_csv_backfill: gauges_sql.BACKFILLED_READINGS,
     gauges.gauge_clean: gauges_sql.CLEAN_READINGS,
     gauges.gauge_dataset_summary: gauges_sql.DATASET_SUMMARY,
@@ -60,6 +63,7 @@ BATCH_QUERIES = {
     features.training_sequences: features_sql.SAMPLE_CHECKSUMS,
     features.chrono_split: features_sql.SPLIT_SAMPLES,
     models.model_load: models_sql.LOADED_MODELS,
+    models.run_log: models_sql.LAST_RUNS,
     models.retrain_decision: models_sql.RETRAIN_DECISIONS,
     models.retrain_schedule: models_sql.RETRAIN_SCHEDULE,
     forecasts.river_status: forecasts_sql.RIVER_STATUS,

@@ -1,6 +1,7 @@
 """The request workflow: what it stores and delivers, also when it is cut off or run again."""
 
 import csv
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from freshet.operators.requests import called_requests
 from freshet.plans import requests, requests_sql
 from freshet.sources.readers import load, table_path
 from tests.compare import assert_same, rows_of, run_sql
+from tests.odd_tables import write_tables
 
 ACCEPTED_FORMS = f"""
 SELECT form_id, email, coalesce(organization, 'N/A') AS organization,
@@ -79,6 +81,13 @@ def test_a_second_export_replaces_the_first(odd_data, desk, inputs):
     assert_same(records, run_sql(requests_sql.EXTRACT_RECORDS, odd_data))
 
 
+def test_calls_that_approve_nothing_write_no_extract(desk, inputs, tmp_path):
+    calls = write_tables(tmp_path / "raw", approval_calls=[(1, "unknown", datetime(2024, 6, 12))])
+    assert desk.read_extracts().isEmpty()
+    assert jobs.export_extracts(desk, table_path(calls, "approval_calls"), inputs[1]).isEmpty()
+    assert extract_folders(desk) == []
+
+
 def test_long_extracts_are_cut_into_csv_files_with_headers(spark, odd_data, desk):
     wanted = called_requests(desk.requests.read(), load(spark, odd_data, "approval_calls"))
     desk.write_extracts(wanted, load(spark, odd_data, "telemetry"), part_lines=25)
