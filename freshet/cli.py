@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from freshet.jobs import forecasting, gauges, requests, river, training, weather
 from freshet.model.learning import Recipe
 from freshet.model.spec import HORIZON, STANDARD, Sampling
-from freshet.model.walk_forward import walk_forward as replay_policy
 from freshet.operators.forecasts import last_writes
 from freshet.operators.gauges import clean_readings
 from freshet.operators.verification import skill
@@ -123,11 +122,11 @@ def train(spark, history, models, *, as_of, recipe, shared=False):
 
 
 @command
-def walk_forward(spark, history, output, *, recipe, refit_growth=2.0):
+def walk_forward(spark, history, models, output, *, recipe, refit_growth=2.0):
     """Replay the retraining policy over the history, and score the forecasts it would have made."""
-    replayed = replay_policy(_readings(spark, history), recipe, refit_growth=refit_growth)
-    replayed.write.parquet(output)
-    return skill(spark.read.parquet(output).where("error IS NOT NULL"))
+    readings, store = _readings(spark, history), ModelStore(spark, models)
+    replayed = training.backfill_models(readings, store, output, recipe, refit_growth)
+    return skill(replayed.where("error IS NOT NULL"))
 
 
 @command

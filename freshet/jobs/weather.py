@@ -82,5 +82,5 @@ def publish_history(
     observations = telemetry.observations(items, with_extra=True)
     if station is not None and observations.isEmpty():
         raise NoDataError(f"Station {station!r} has no data in the {days} days up to {today}")
-    points = weather.history_points(observations).orderBy("station_id", "point_no")
+    points = weather.history_points(observations)
     return Table(spark, output, HISTORY_POINTS, file_format="json").replace(points)

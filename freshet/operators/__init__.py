@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame transformations. They never read the clock or name a location."""
+"""DataFrame-to-DataFrame transformations. They never read the clock or name a location.
+
+Most only build a plan. Those that check a table's size before broadcasting it, or checkpoint a
+result that they use twice, run that part when they are called.
+"""

@@ -4,6 +4,7 @@ Spark sizes tasks by bytes, and would give a few megabytes of such rows to a sin
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 # Pieces of work differ in length, so each core gets several tasks to even them out.
 TASKS_PER_CORE = 4
 
+# A result may be a whole network, so a task holds only this many before it sends them on.
+_RESULTS_PER_BATCH = 128
+
 
 def task_count(rows: DataFrame, per_core: int = 1) -> int:
     """The session's number of shuffle partitions, raised to `per_core` tasks for every core."""
@@ -50,8 +54,8 @@ def run_each(work: DataFrame, task: Callable[[dict], Iterable[dict]], schema: st
     """Run `task` on every row of `work`, a self-contained piece of work of bounded size."""
 
     def run_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if results := [row for piece in batch.to_dict("records") for row in task(piece)]:
-                yield pd.DataFrame(results)
+        pieces = (piece for batch in batches for piece in batch.to_dict("records"))
+        for results in batched(chain.from_iterable(map(task, pieces)), _RESULTS_PER_BATCH):
+            yield pd.DataFrame(list(results))
 
     return work.mapInPandas(run_partition, schema)

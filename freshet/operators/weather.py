@@ -80,11 +80,11 @@ def condition_cards(latest: DataFrame) -> DataFrame:
 
 
 def history_points(observations: DataFrame) -> DataFrame:
-    """Number each station's observations in time order, with their numeric keys as a map."""
+    """Each station's observations, numbered and sorted by time, with their numbers as a map."""
     slotted = with_even_slots(observations, _TIME_ORDER)
     points = numbered(slotted, "point_no", order=_TIME_ORDER, slot=F.col("slot"))
     numbers = F.filter(payload_numbers(), lambda number: number["value"].isNotNull())
-    return points.select(
+    return points.orderBy("station_id", "point_no").select(
         "station_id",
         "point_no",
         "seq",

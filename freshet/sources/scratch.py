@@ -34,3 +34,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def written_out(rows: DataFrame, rows_per_file: int) -> DataFrame:
+    """Like `checkpointed`, but through Parquet files, for the state of a loop.
+
+    A checkpoint inherits its plan's size estimate. Each join multiplies estimates, so after some
+    twenty turns of a loop they have millions of digits. Files have their real size.
+    """
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "state")
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
