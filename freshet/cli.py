@@ -18,6 +18,7 @@ from freshet.jobs import forecasting, gauges, requests, river, training, weather
 from freshet.model.learning import Recipe
 from freshet.model.spec import HORIZON, STANDARD, Sampling
 from freshet.operators.forecasts import last_writes
+from freshet.operators.gauge_csv import USUAL_HEADINGS, Headings
 from freshet.operators.gauges import clean_readings
 from freshet.operators.verification import skill
 from freshet.session import build_session
@@ -95,16 +96,18 @@ def merge_corrections(spark, polls, history, *, start_from=None):
 
 
 @command
-def import_csv(spark, files, output, *, from_table=False):
+def import_csv(spark, files, output, *, from_table=False, headings=USUAL_HEADINGS):
     """Import gauge CSV files from FILES/<station>/*.csv, or from a table of uploads."""
-    return gauges.import_csv(_csv_files(spark, files, from_table), output)
+    return gauges.import_csv(_csv_files(spark, files, from_table), output, headings)
 
 
 @command
-def backfill_csv(spark, files, history, *, from_table=False, start_from=None):
+def backfill_csv(
+    spark, files, history, *, from_table=False, headings=USUAL_HEADINGS, start_from=None
+):
     """Fill holes in the gauge history from CSV files."""
     table = gauges.open_history(spark, history, start_from)
-    return gauges.backfill_from_csv(table, _csv_files(spark, files, from_table))
+    return gauges.backfill_from_csv(table, _csv_files(spark, files, from_table), headings)
 
 
 @command
@@ -273,6 +276,9 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument("--every", default=default.interval, help="default: %(default)s")
         parser.add_argument("--once", action="store_true", help="stop after what has landed")
         parser.add_argument("--files-per-batch", type=int)
+    elif parameter.name == "headings":
+        usual = f"column names in the order of the default, {','.join(default)}"
+        parser.add_argument(flag, type=_headings, default=default, help=usual)
     elif default is False:
         parser.add_argument(flag, action="store_true")
     else:
@@ -283,6 +289,10 @@ def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
+def _headings(text: str) -> Headings:
+    return Headings(*text.split(","))
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment

@@ -1,21 +1,36 @@
 """Gauge histories uploaded as CSV files, each read by its own header."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.numbers import or_zero, parse_decimal
 from freshet.functions.text import csv_cells, csv_unquote
 from freshet.functions.times import parse_timestamp
+from freshet.operators.tasks import spread_by
+
+# The lines of a long file are parsed by several tasks, this many together.
+_CHUNK_LINES = 4096
+
+
+class Headings(NamedTuple):
+    """What the files call their columns. Level and time are required, the other two optional."""
 
-REQUIRED_COLUMNS = ("level", "date_level")
-OPTIONAL_COLUMNS = ("rain", "date_rain")
+    level: str = "level"
+    ts: str = "date_level"
+    rain: str = "rain"
+    rain_ts: str = "date_rain"
 
 
-def with_headers(files: DataFrame) -> DataFrame:
+USUAL_HEADINGS = Headings()
+
+
+def with_headers(files: DataFrame, headings: Headings = USUAL_HEADINGS) -> DataFrame:
     """Split files into non-empty ``lines``, adding their ``header`` and ``missing_columns``."""
     text = F.regexp_replace("csv_text", r"^\x{FEFF}", "")
     names = F.transform(csv_cells(F.get("lines", 0)), csv_unquote)
-    missing = F.array_except(F.lit(list(REQUIRED_COLUMNS)), F.coalesce("header", F.array()))
+    missing = F.array_except(F.lit([headings.level, headings.ts]), F.coalesce("header", F.array()))
     return (
         files.withColumn("lines", F.array_remove(F.split(text, r"\r?\n"), ""))
         .withColumn("header", names)
@@ -23,30 +38,33 @@ def with_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
+def rejected_files(files: DataFrame, headings: Headings = USUAL_HEADINGS) -> DataFrame:
     """The files that lack a required column, and which ones they lack."""
     return (
-        with_headers(files)
+        with_headers(files, headings)
         .where("size(missing_columns) > 0")
         .select("file_id", "station_id", "uploaded_at", "missing_columns")
     )
 
 
-def parse_records(files: DataFrame) -> DataFrame:
+def parse_records(files: DataFrame, headings: Headings = USUAL_HEADINGS) -> DataFrame:
     """One typed row per record of the accepted files.
 
     ``problem`` is null for a readable record. An unreadable one keeps its text as ``line``.
     """
-    names = REQUIRED_COLUMNS + OPTIONAL_COLUMNS
-    places = [(F.array_position("header", name) - 1).cast("int").alias(name) for name in names]
+    places = [
+        (F.array_position("header", heading) - 1).cast("int").alias(name)
+        for name, heading in headings._asdict().items()
+    ]
     accepted_lines = F.when(F.size("missing_columns") == 0, F.col("lines"))
-    records = (
-        with_headers(files)
+    lines = (
+        with_headers(files, headings)
         .withColumn("places", F.struct(*places))
         .select("*", F.posexplode_outer(accepted_lines).alias("record_no", "line"))
         .where("record_no > 0")
-        .withColumn("cells", csv_cells(F.col("line")))
+        .withColumn("chunk", F.floor(F.col("record_no") / _CHUNK_LINES))
     )
+    records = spread_by(lines, "file_id", "chunk").withColumn("cells", csv_cells(F.col("line")))
 
     def cell(name: str) -> Column:
         return F.trim(csv_unquote(F.get("cells", F.col(f"places.{name}"))))
@@ -55,10 +73,10 @@ def parse_records(files: DataFrame) -> DataFrame:
         "file_id",
         F.col("record_no").cast("bigint"),
         "station_id",
-        parse_timestamp(cell("date_level")).alias("ts"),
+        parse_timestamp(cell("ts")).alias("ts"),
         parse_decimal(cell("level")).alias("level"),
         or_zero(parse_decimal(cell("rain"))).alias("rain"),
-        parse_timestamp(cell("date_rain")).alias("rain_ts"),
+        parse_timestamp(cell("rain_ts")).alias("rain_ts"),
         "uploaded_at",
         "line",
     )
@@ -79,29 +97,21 @@ def first_records(records: DataFrame) -> DataFrame:
     )
 
 
-def file_report(files: DataFrame) -> DataFrame:
+def file_report(files: DataFrame, headings: Headings = USUAL_HEADINGS) -> DataFrame:
     """What each file would contribute: why it is rejected, or its records and their time span."""
     readable_ts = F.when(F.isnull("problem"), F.col("ts"))
     contents = (
-        parse_records(files)
+        parse_records(files, headings)
         .groupBy("file_id")
         .agg(
-            F.count(readable_ts).alias("readable"),
-            F.count("problem").alias("unreadable"),
+            F.count(readable_ts).alias("readable_records"),
+            F.count("problem").alias("unreadable_records"),
             F.min(readable_ts).alias("first_ts"),
             F.max(readable_ts).alias("last_ts"),
         )
     )
-    return (
-        with_headers(files)
-        .join(contents, "file_id", "left")
-        .select(
-            "file_id",
-            "station_id",
-            F.nullif(F.array_join("missing_columns", ","), F.lit("")).alias("missing_columns"),
-            or_zero("readable").alias("readable_records"),
-            or_zero("unreadable").alias("unreadable_records"),
-            "first_ts",
-            "last_ts",
-        )
+    missing = F.nullif(F.array_join("missing_columns", ","), F.lit("")).alias("missing_columns")
+    verdicts = with_headers(files, headings).select("file_id", "station_id", missing)
+    return verdicts.join(contents, "file_id", "left").fillna(
+        {"readable_records": 0, "unreadable_records": 0}
     )

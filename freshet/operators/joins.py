@@ -1,4 +1,4 @@
-"""Looking up one row per key for facts of which a single key may hold a large share."""
+"""Joins for facts of which a single key may hold a large share."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +32,22 @@ def look_up(
 ) -> DataFrame:
     """Join facts to a table with one row per key, without gathering any key in one task.
 
-    A table that fits is broadcast. Beyond that size, every key with more than one task's share
-    of the facts is split by a hash of their column `salt_on`, and its row is copied to match.
-    The table is read twice, so checkpoint one that is costly to compute.
+    A table that fits is broadcast, and a larger one goes through `salted_join`. The table is read
+    twice, so checkpoint one that is costly to compute.
     """
     if fits_broadcast(per_key, row_bytes):
         return facts.join(F.broadcast(per_key), key, how)
+    return salted_join(facts, per_key, key, how, salt_on=salt_on)
 
+
+def salted_join(
+    facts: DataFrame, per_key: DataFrame, key: str, how: str = "inner", *, salt_on: str
+) -> DataFrame:
+    """Shuffle-join facts to a table with few rows per key.
+
+    Every key with more than one task's share of the facts is split by a hash of their column
+    `salt_on`, into as many parts as it has shares, and its rows in the table are copied to match.
+    """
     counts = checkpointed(facts.groupBy(key).count())
     share = (counts.agg(F.sum("count")).first()[0] or 0) // task_count(facts) + 1
     # Fewer keys than there are tasks can exceed one task's share, which bounds this broadcast.

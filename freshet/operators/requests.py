@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from freshet.functions.numbers import or_zero
 from freshet.functions.text import station_key
 from freshet.functions.times import parse_date
-from freshet.operators.joins import fits_broadcast, look_up
+from freshet.operators.joins import fits_broadcast, look_up, salted_join
 from freshet.operators.telemetry import between_dates, flatten
 from freshet.sources.schemas import METRIC_COLUMNS, METRICS
 from freshet.sources.scratch import checkpointed
@@ -26,8 +26,6 @@ END_BEFORE_START = "End date must be after start date"
 PURPOSE_REQUIRED = "Purpose is required"
 STATION_REQUIRED = "Station is required"
 
-_SALTS = 8
-
 
 def validate_forms(forms: DataFrame) -> DataFrame:
     """At most one error message per form and field. White space counts as content."""
@@ -91,10 +89,9 @@ def extract_header() -> Column:
 
 def relevant_telemetry(telemetry: DataFrame, requests: DataFrame) -> DataFrame:
     """Skip, before any shuffle, the telemetry that none of a few requests can cover."""
-    first, last = requests.agg(F.min("start_date"), F.max("end_date")).first()
-    if first is None or last is None:
-        return telemetry.where("false")
-    in_range = between_dates(telemetry, first, last)
+    first = F.greatest(F.min("start_date"), F.expr("DATE '0001-01-01'"))
+    last = F.least(F.max("end_date"), F.expr("DATE '9999-12-31'"))
+    in_range = between_dates(telemetry, *requests.agg(first, last).first())
     stations = requests.select(station_key("station_id").alias("wanted"))
     if not fits_broadcast(stations):
         return in_range
@@ -117,23 +114,14 @@ def covered_days(requests: DataFrame, items: DataFrame, *finer_keys: str) -> Dat
     """One row per request and day on which it has items, with their number per `finer_keys`.
 
     The date range is tested against one count per station-day instead of against every item, so
-    a request costs at most one comparison per calendar day, however busy its station is. The
-    counts are salted, since one station may be the subject of many of the requests.
+    a request costs at most one comparison per calendar day, however busy its station is.
     """
-    days = (
-        items.groupBy("station_id", "date", *finer_keys)
-        .agg(F.count("*").alias("items"))
-        .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    )
+    days = items.groupBy("station_id", "date", *finer_keys).agg(F.count("*").alias("items"))
     ranges = requests.select(
-        "request_id",
-        station_key("station_id").alias("station_id"),
-        F.pmod(F.hash("request_id"), F.lit(_SALTS)).alias("salt"),
-        "start_date",
-        "end_date",
+        "request_id", station_key("station_id").alias("station_id"), "start_date", "end_date"
     )
     return (
-        ranges.join(days.hint("merge"), ["station_id", "salt"])
+        salted_join(ranges, days, "station_id", salt_on="request_id")
         .where("date BETWEEN start_date AND end_date")
         .select("request_id", "station_id", "date", *finer_keys, "items")
     )

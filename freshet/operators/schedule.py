@@ -28,7 +28,7 @@ from freshet.model.spec import STANDARD, Sampling
 from freshet.operators.registry import DEFAULT_POLICY, RetrainPolicy
 from freshet.operators.tasks import run_each, spread_by
 
-PERIOD_HOURS = 24 * 16
+PERIOD_HOURS = 24 * 8
 
 _PERIOD_KEY = ["station_id", "period"]
 _WALKS = """

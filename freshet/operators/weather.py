@@ -42,9 +42,9 @@ def active_stations(stations: DataFrame) -> DataFrame:
     return stations.where(F.col("status") == "active")
 
 
-def of_active_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """The rows whose station is in service."""
-    return restrict_to(rows, active_stations(stations), salt_on="ts")
+def of_active_stations(observations: DataFrame, stations: DataFrame) -> DataFrame:
+    """The observations whose station is in service."""
+    return restrict_to(observations, active_stations(stations), salt_on="seq")
 
 
 def station_status(stations: DataFrame, latest: DataFrame) -> DataFrame:

@@ -63,8 +63,9 @@ def station_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active station's current conditions as display texts."""
-    cards = weather.condition_cards(_latest(spark, data_dir, *METRIC_COLUMNS))
-    return weather.of_active_stations(cards, load(spark, data_dir, "stations"))
+    active = weather.active_stations(load(spark, data_dir, "stations"))
+    latest = _latest(spark, data_dir, *METRIC_COLUMNS)
+    return weather.condition_cards(latest.join(active, "station_id", "left_semi"))
 
 
 def metric_series(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.operators.tasks import spread_scan
-from freshet.sources.schemas import FEED_POLLS, FORECAST_FILE, GAUGE_FILES, RAW_TABLES
+from freshet.sources.schemas import FEED_POLLS, FORECAST_FILE, RAW_TABLES, STORED_FORECASTS
 from freshet.sources.tables import SchemaError, live_commits
 
 REQUIRED_GAUGE_COLUMNS = {"station_id": "string", "ts": "timestamp_ntz", "level": "double"}
@@ -23,9 +23,6 @@ EXACT_CSV = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-# These tables hold texts that compress well and take far longer to parse than to read.
-_SLOW_TO_PARSE = (FEED_POLLS, GAUGE_FILES)
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of raw tables keeps the table `name`."""
@@ -42,7 +39,8 @@ def read_input(
 ) -> DataFrame:
     """Read a file or folder of Parquet or JSON lines with a declared schema."""
     rows = spark.read.format(file_format).schema(schema).load(location)
-    return spread_scan(rows) if schema in _SLOW_TO_PARSE else rows
+    # Feed bodies compress well and take far longer to parse than to read.
+    return spread_scan(rows) if schema == FEED_POLLS else rows
 
 
 def stream_input(
@@ -77,14 +75,15 @@ def read_gauge_history(spark: SparkSession, location: str) -> DataFrame:
 def read_predictions(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
     """Read raw predictions, a forecast table or a forecast CSV as stored forecasts.
 
-    The latter two have one row per run and hour, and so need no ``seq``.
+    A forecast table's order of arrival is that of its writes. A CSV has each hour only once.
     """
     if file_format == "csv":
         reader = spark.read.format("csv").options(**EXACT_CSV, enforceSchema=False)
         rows = _load_current(reader.schema(FORECAST_FILE), spark, location)
         return rows.fillna({"station_id": ""}).withColumn("seq", F.lit(0))
-    reader = spark.read.format(file_format).schema(RAW_TABLES["stored_forecasts"])
-    return _load_current(reader, spark, location).fillna({"seq": 0})
+    reader = spark.read.format(file_format).schema(f"{STORED_FORECASTS}, commit string")
+    arrival = F.coalesce("seq", F.substring_index("commit", "-", 1).cast("bigint"))
+    return _load_current(reader, spark, location).withColumn("seq", arrival).drop("commit")
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -158,15 +158,14 @@ class Table:
             self.write(self._resolve(merged), since=merged[0].since)
 
     def _resolve(self, commits: Sequence[Commit], months: list | None = None) -> DataFrame:
-        if not self.key or len(commits) < 2:
-            return self._scan(commits, months).select(*self.columns)
-        # The first commit holds most rows. An anti-join spares it a shuffle when updates are few.
-        updates = self._scan(commits[1:], months)
-        kept = self._scan(commits[:1], months).join(updates, list(self.key), "left_anti")
-        if len(commits) > 2:
-            newest = F.max_by(F.struct(*self.columns), "commit").alias("row")
-            updates = updates.groupBy(*self.key).agg(newest).select("row.*")
-        return kept.select(*self.columns).unionByName(updates.select(*self.columns))
+        rows = self._scan(commits, months)
+        if self.key and len(commits) > 1:
+            # The first commit holds most rows. An anti-join spares it a shuffle if updates are few.
+            later = self._scan(commits[1:], months).alias("later")
+            same_key = " AND ".join(f"own.{name} = later.{name}" for name in self.key)
+            superseded = F.expr(f"{same_key} AND own.commit < later.commit")
+            rows = rows.alias("own").join(later, superseded, "left_anti")
+        return rows.select(*self.columns)
 
     def _scan(self, commits: Sequence[Commit], months: list | None) -> DataFrame:
         if not commits:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from freshet.functions.times import instant
 from freshet.jobs.river import RiverService
 from freshet.model import inference
 from freshet.model.spec import STANDARD, Sampling
@@ -81,10 +82,7 @@ def start_scoring(
         measured = levels.append(_last_levels(batch.where("hour_ahead IS NULL")), tag)
         touched = verification.targeted(batch.where("hour_ahead IS NOT NULL").drop("ts"))
         if scored.exists():
-            stored = scored.read().select(*touched.columns)
-            rewritten = stored.join(touched, PREDICTION_KEY, "left_semi")
-            fulfilled = stored.join(measured, READING_KEY, "left_semi")
-            candidates = touched.unionByName(rewritten).unionByName(fulfilled)
+            candidates = touched.unionByName(_affected(scored, touched, measured))
             touched = newest_row(candidates, ["seq"], PREDICTION_KEY)
         touched = checkpointed(touched)
         actuals = _last_levels(levels.read(months_of=touched))
@@ -97,10 +95,21 @@ def start_scoring(
     return start(both, score, f"{output}/_checkpoints/scoring", pace)
 
 
+def _affected(scored: Table, foretold: DataFrame, measured: DataFrame) -> DataFrame:
+    """The stored predictions that a batch writes again, or whose reading it brings."""
+    affected = scored.read(months_of=foretold).join(foretold, PREDICTION_KEY, "left_semi")
+    first, last = measured.agg(F.min("ts"), F.max("ts")).first()
+    if first is not None:
+        in_span = scored.read().where(F.col("ts").between(instant(first), instant(last)))
+        affected = affected.unionByName(in_span.join(measured, READING_KEY, "left_semi"))
+    return affected.select(*foretold.columns)
+
+
 def _last_levels(rows: DataFrame) -> DataFrame:
     last_level = F.max_by("level", "seq").alias("level")
     return rows.groupBy(*READING_KEY).agg(F.max("seq").alias("seq"), last_level)
 
 
 def _predictions_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/predictions", PREDICTIONS, key=PREDICTION_KEY)
+    location = f"{output}/predictions"
+    return Table(spark, location, PREDICTIONS, key=PREDICTION_KEY, monthly_by="generated_at")

@@ -19,6 +19,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             # A zone with daylight saving, so that any dependence on the session zone shows.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -47,6 +47,14 @@ def test_commands_build_on_each_others_tables(spark, odd_data, tmp_path, run, ca
     assert len(capsys.readouterr().out.splitlines()) == 2
 
 
+def test_a_history_can_be_built_from_files_with_other_headings(spark, tmp_path, run):
+    (tmp_path / "files" / "weir").mkdir(parents=True)
+    (tmp_path / "files" / "weir" / "all.csv").write_text("when,stage\n2024-06-12T12:00:00,1.06\n")
+    assert run("backfill-csv /files /history --headings stage,when") == 0
+    history = history_table(spark, f"{tmp_path}/history").read()
+    assert rows_of(history, "station_id", "level", "origin") == [("weir", 1.06, "file")]
+
+
 def test_a_stream_can_run_once(spark, odd_data, tmp_path, run):
     assert run("stream-snapshot @gauge_readings /live --once") == 0
     expected = run_sql(gauges_sql.FLOOD_SNAPSHOT, odd_data)

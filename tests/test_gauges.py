@@ -51,7 +51,7 @@ def test_an_interrupted_ingest_is_finished_by_the_next(
     assert_same(history.read().select(*HISTORY_COLUMNS), run_sql(extended, odd_data))
     summary = f"""SELECT station_id, count(*) AS readings, max(ts) AS latest_ts,
         arg_max(level, ts) AS latest_level FROM ({extended}) GROUP BY station_id"""
-    reported = Table(spark, str(tmp_path / "summary"), jobs.INGEST_SUMMARY).read()
+    reported = jobs.summary_table(spark, str(tmp_path)).read()
     assert_same(reported, run_sql(summary, odd_data))
     problems = f"""
         SELECT poll_id, entry_no, reason AS problem FROM ({gauges_sql.ADMISSIONS})
@@ -59,7 +59,7 @@ def test_an_interrupted_ingest_is_finished_by_the_next(
         UNION ALL
         SELECT poll_id, NULL, if(failed, 'failed_poll', 'broken_body') FROM ({gauges_sql.POLLS})
         WHERE failed OR broken"""
-    rejects = Table(spark, str(tmp_path / "feed_rejects"), jobs.FEED_REJECTS).read()
+    rejects = jobs.rejects_table(spark, str(tmp_path)).read()
     assert_same(rejects.select("poll_id", "entry_no", "problem"), run_sql(problems, odd_data))
 
 
