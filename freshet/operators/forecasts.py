@@ -62,6 +62,13 @@ def current_runs(stored: DataFrame) -> DataFrame:
     return newest_row(complete.select(*RUN_KEY, *HOUR_COLUMNS), ["generated_at"])
 
 
+def with_newer_runs(current: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Update `current_runs` with predictions that have one row per run and hour."""
+    newer = current_runs(predictions.withColumn("seq", F.lit(0))).withColumn("is_new", F.lit(True))
+    both = newer.unionByName(current, allowMissingColumns=True)
+    return newest_row(both, ["generated_at", "is_new"]).drop("is_new")
+
+
 def ranked_runs(stored: DataFrame) -> DataFrame:
     """The complete runs, each with its station's number of ``newer_runs`` and ``is_current``."""
     counters = {

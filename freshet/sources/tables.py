@@ -11,7 +11,7 @@ Nothing is overwritten or deleted, so a job can read the table that it is extend
 write leaves the old rows readable. A table has one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
@@ -129,6 +129,24 @@ class Table:
         kept = self.read().join(rows, list(self.key), "left_anti")
         return self.replace(kept.unionByName(rows.select(*self.columns)), tag)
 
+    def follow(
+        self, source: "Table", fold: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Bring this table up to date as a summary of `source`, and return it.
+
+        ``fold(summary, rows)`` is given only the rows appended since the last time. If the source
+        has been replaced since, it is given an empty summary and all rows.
+        """
+        seen = max((int(own.tag) for own in live_commits(self.spark, self.path)), default=0)
+        unseen = [c for c in finished_commits(self.spark, source.path) if c.number > seen]
+        if not unseen:
+            return self.read()
+        newest = unseen[-1].number
+        if len(unseen) == newest - seen and all(commit.since > 1 for commit in unseen):
+            appends = [commit for commit in unseen if commit.since == commit.number]
+            return self.replace(fold(self.read(), source._resolve(appends)), str(newest))
+        return self.replace(fold(self._resolve([]), source.read()), str(newest))
+
     def start_with(self, rows: DataFrame) -> None:
         """Create the table from `rows` unless it exists."""
         if not self.exists():

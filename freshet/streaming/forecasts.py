@@ -8,7 +8,7 @@ from freshet.functions.times import instant
 from freshet.jobs.river import RiverService
 from freshet.model import inference
 from freshet.model.spec import STANDARD, Sampling
-from freshet.operators import checks, forecasts, gauges, verification
+from freshet.operators import checks, forecasts, gauges, registry, verification
 from freshet.operators.forecasts import PREDICTION_KEY
 from freshet.operators.gauges import READING_KEY
 from freshet.operators.series import newest_row, newest_rows
@@ -18,7 +18,7 @@ from freshet.sources.schemas import FEED_POLLS, GAUGE_READINGS, STORED_FORECASTS
 from freshet.sources.scratch import checkpointed
 from freshet.sources.tables import Table
 from freshet.streaming.gauges import LEVELS
-from freshet.streaming.runner import EVERY_15_MINUTES, Pace, start
+from freshet.streaming.runner import EVERY_15_MINUTES, Pace, cached_by_files, start
 
 RECENT_READINGS = "station_id string, ts timestamp_ntz, level double, rain double"
 CHECKS = "station_id string, hour_start timestamp_ntz, poll_id bigint, polled_at timestamp_ntz"
@@ -41,6 +41,7 @@ def start_forecasts(
     checked = Table(spark, f"{location}/checked_hours", CHECKS, monthly_by="hour_start")
     held = gauges.with_dry_default(service.history.read())
     recent.start_with(newest_rows(held, sampling.context_readings))
+    current_models = cached_by_files(registry.current_models)
 
     def advance(batch: DataFrame, tag: str) -> None:
         added = gauges.with_dry_default(service.ingest(spread_scan(batch), tag))
@@ -50,9 +51,9 @@ def start_forecasts(
         hours = checked.append_missing(first_polls, ["station_id", "hour_start"], tag)
         runs = checks.successful_runs(hours, readings, service.run_log.read(), sampling)
         contexts = checks.run_contexts(checkpointed(runs), readings, sampling)
-        predictions = inference.forecast(
-            contexts, store.current(), store.networks.read(), sampling=sampling
-        )
+        networks = store.networks.read()
+        models = current_models(store.models.read(), networks)
+        predictions = inference.forecast(contexts, models, networks, sampling=sampling)
         written = service.forecasts.append(forecasts.publishable(predictions), tag)
         service.run_log.append(forecasts.run_log_entries(written), tag)
         recent.replace(newest_rows(readings, sampling.context_readings), tag)

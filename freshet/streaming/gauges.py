@@ -13,7 +13,13 @@ from freshet.sources.readers import read_predictions, stream_input
 from freshet.sources.schemas import FEED_POLLS, GAUGE_READINGS
 from freshet.sources.scratch import checkpointed
 from freshet.sources.tables import Table
-from freshet.streaming.runner import EVERY_15_MINUTES, EVERY_30_SECONDS, Pace, start
+from freshet.streaming.runner import (
+    EVERY_15_MINUTES,
+    EVERY_30_SECONDS,
+    Pace,
+    cached_by_files,
+    start,
+)
 
 LEVELS = "seq bigint, station_id string, ts timestamp_ntz, level double"
 RAISED_ALERTS = "station_id string, level double, level_ts timestamp_ntz, alert string"
@@ -68,12 +74,13 @@ def start_alerts(
 ) -> StreamingQuery:
     """Keep `status_table` current, and log refreshed statuses that are not normal.
 
-    Spark's state is one reading per gauge. The forecasts are read anew for each batch.
+    Spark's state is one reading per gauge. Forecasts that land meanwhile are picked up.
     """
     statuses, raised = status_table(spark, output), raised_alerts_table(spark, output)
+    current_runs = cached_by_files(forecasts.current_runs)
 
     def refresh(latest: DataFrame, tag: str) -> None:
-        outlook = forecasts.current_runs(read_predictions(spark, predictions))
+        outlook = current_runs(read_predictions(spark, predictions))
         changed = checkpointed(river.alerts(latest, outlook).subtract(statuses.read()))
         raised.append(changed.where(F.col("alert") != NORMAL), tag)
         statuses.merge(changed, tag)

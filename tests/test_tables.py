@@ -84,6 +84,26 @@ def test_merging_many_appends_keeps_the_rows(spark, tmp_path, frame, monkeypatch
     assert rows_of(table.read()) == sorted(dict(rows).items() if key else rows)
 
 
+def test_a_summary_reads_only_new_rows_until_its_source_is_replaced(
+    spark, tmp_path, frame, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_COMMITS", 2)
+    source, copy = (Table(spark, str(tmp_path / name), SCHEMA) for name in ("source", "copy"))
+    given = []
+
+    def fold(summary, rows):
+        given.append([number for number, _ in rows_of(rows)])
+        return summary.union(rows)
+
+    for step in ([], [1], [2, 3, 4], [], [5]):
+        for number in step:
+            source.append(frame((number, "a")))
+        assert rows_of(copy.follow(source, fold)) == rows_of(source.read())
+    source.replace(frame((6, "b")))
+    assert rows_of(copy.follow(source, fold)) == [(6, "b")]
+    assert given == [[1], [2, 3, 4], [5], [6]]
+
+
 def test_reading_by_month_skips_other_months(spark, tmp_path):
     may, june = datetime(2024, 5, 31, 23), datetime(2024, 6, 1)
     table = Table(spark, str(tmp_path), "ts timestamp_ntz", monthly_by="ts")
