@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from freshet.functions.numbers import or_zero, parse_decimal
 from freshet.functions.text import csv_cells, csv_unquote
 from freshet.functions.times import parse_timestamp
-from freshet.operators.tasks import spread_by
+from freshet.operators.tasks import computed_once, spread_by
 
 # The lines of a long file are parsed by several tasks, this many together.
 _CHUNK_LINES = 4096
@@ -40,11 +40,10 @@ def with_headers(files: DataFrame, headings: Headings = USUAL_HEADINGS) -> DataF
 
 def rejected_files(files: DataFrame, headings: Headings = USUAL_HEADINGS) -> DataFrame:
     """The files that lack a required column, and which ones they lack."""
-    return (
-        with_headers(files, headings)
-        .where("size(missing_columns) > 0")
-        .select("file_id", "station_id", "uploaded_at", "missing_columns")
+    checked = with_headers(files, headings).select(
+        "file_id", "station_id", "uploaded_at", "missing_columns"
     )
+    return computed_once(checked, "missing_columns").where("size(missing_columns) > 0")
 
 
 def parse_records(files: DataFrame, headings: Headings = USUAL_HEADINGS) -> DataFrame:
@@ -81,7 +80,7 @@ def parse_records(files: DataFrame, headings: Headings = USUAL_HEADINGS) -> Data
         "line",
     )
     problem = F.when(F.isnull("ts"), "unreadable_time").when(F.isnull("level"), "unreadable_level")
-    return typed.withColumns(
+    return computed_once(typed, "ts", "level").withColumns(
         {"problem": problem, "line": F.when(problem.isNotNull(), F.col("line"))}
     )
 

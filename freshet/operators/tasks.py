@@ -1,4 +1,4 @@
-"""Spreading rows that are small to store but slow to process.
+"""Handling rows that are small to store but slow to process.
 
 Spark sizes tasks by bytes, and would give a few megabytes of such rows to a single core.
 """
@@ -50,6 +50,16 @@ def spread_scan(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep later filters on these costly columns from computing them a second time.
+
+    Spark pushes a filter down by copying the expressions behind its columns. It cannot push one
+    through a generator, so the columns are passed through a generator of one row.
+    """
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
+
+
 def run_each(work: DataFrame, task: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
     """Run `task` on every row of `work`, a self-contained piece of work of bounded size."""
 

@@ -14,6 +14,7 @@ from freshet.functions.json_text import extend_object, member_numbers
 from freshet.functions.numbers import finite
 from freshet.functions.text import station_key
 from freshet.functions.times import add_hours, parse_timestamp
+from freshet.operators.tasks import computed_once
 from freshet.sources.schemas import METRIC_COLUMNS, METRICS, PAYLOAD_KEYS
 
 PAYLOAD = "data.decoded_payload"
@@ -39,7 +40,8 @@ def flatten(telemetry: DataFrame) -> DataFrame:
 
 def timed_deliveries(telemetry: DataFrame) -> DataFrame:
     """Deliveries with a readable time, copies included, for results that copies cannot change."""
-    return flatten(telemetry).select(*OBSERVATION_COLUMNS, "extra").where("ts IS NOT NULL")
+    deliveries = flatten(telemetry).select(*OBSERVATION_COLUMNS, "extra")
+    return computed_once(deliveries, "ts").where("ts IS NOT NULL")
 
 
 def observations(telemetry: DataFrame, with_extra: bool = False) -> DataFrame:
