@@ -32,9 +32,9 @@ PERIOD_HOURS = 24 * 8
 
 _PERIOD_KEY = ["station_id", "period"]
 _WALKS = """
-    station_id string, period bigint, size bigint, entry_times array<bigint>,
-    exits array<bigint>, exit_times array<bigint>"""
-_ENTRIES = "station_id string, period bigint, entry bigint, readings_before bigint"
+    station_id string, period bigint, readings_before bigint, size bigint,
+    entry_times array<bigint>, exits array<bigint>, exit_times array<bigint>"""
+_ENTRIES = "station_id string, period bigint, readings_before bigint, entry bigint"
 _TRAININGS = "station_id string, micros bigint, data_count bigint"
 
 
@@ -63,12 +63,15 @@ def retrain_schedule(
         F.floor(epoch_hour("ts") / period_hours).alias("period"),
         epoch_micros(F.col("ts")).alias("micros"),
     ).where("period IS NOT NULL")
-    periods = (
-        spread_by(timed, *_PERIOD_KEY)
-        .groupBy(*_PERIOD_KEY)
-        .agg(F.sort_array(F.collect_list("micros")).alias("times"))
+    by_period = spread_by(timed, *_PERIOD_KEY).groupBy(*_PERIOD_KEY)
+    periods = by_period.agg(F.sort_array(F.collect_list("micros")).alias("times"))
+    so_far = F.sum("size").over(Window.partitionBy("station_id").orderBy("period"))
+    offsets = by_period.agg(F.count("micros").alias("size")).select(
+        *_PERIOD_KEY, (so_far - F.col("size")).alias("readings_before")
     )
-    walks = run_each(periods, partial(_possible_walks, rule), _WALKS)
+
+    placed = periods.join(offsets.hint("merge"), _PERIOD_KEY)
+    walks = run_each(placed, partial(_possible_walks, rule), _WALKS)
     stations = walks.groupBy("station_id").agg(F.collect_list(F.struct("*")).alias("periods"))
     entries = run_each(stations, partial(_chosen_entries, rule), _ENTRIES)
     entered = periods.join(entries.hint("merge"), _PERIOD_KEY)
@@ -96,18 +99,19 @@ def _successors(rule: _Rule, times: np.ndarray) -> np.ndarray:
 def _possible_walks(rule: _Rule, period: dict) -> Iterator[dict]:
     """Every place at which a period can be entered, and the last training that follows from it.
 
-    A training before the period cannot lead further than one at the period's first reading, and
-    a station's very first training cannot come later than the policy's minimum of readings.
+    A training before the period cannot lead further than one at the period's first reading. Only
+    a station's very first training can lie further in.
     """
     times = period["times"]
     following = _successors(rule, times)
-    reach = max(following[0] + 1, rule.first)
+    reach = max(following[0] + 1, rule.first - period["readings_before"])
     exits = np.arange(min(reach, len(times)))
     while (goes_on := following[exits] < len(times)).any():
         exits = np.where(goes_on, following[exits], exits)
     yield {
         "station_id": period["station_id"],
         "period": period["period"],
+        "readings_before": period["readings_before"],
         "size": len(times),
         "entry_times": times[:reach],
         "exits": exits,
@@ -117,21 +121,19 @@ def _possible_walks(rule: _Rule, period: dict) -> Iterator[dict]:
 
 def _chosen_entries(rule: _Rule, station: dict) -> Iterator[dict]:
     """Follow one station through its periods, yielding where each is entered, if at all."""
-    readings_before = 0
     earliest_place, earliest_time = rule.first - 1, np.iinfo(np.int64).min
     for period in sorted(station["periods"], key=lambda walks: walks["period"]):
-        old_enough = np.searchsorted(period["entry_times"], earliest_time)
-        entry = max(earliest_place - readings_before, old_enough)
+        before = period["readings_before"]
+        entry = max(earliest_place - before, np.searchsorted(period["entry_times"], earliest_time))
         if entry < period["size"]:
             yield {
                 "station_id": period["station_id"],
                 "period": period["period"],
+                "readings_before": before,
                 "entry": entry,
-                "readings_before": readings_before,
             }
-            earliest_place = readings_before + period["exits"][entry] + rule.readings
+            earliest_place = before + period["exits"][entry] + rule.readings
             earliest_time = period["exit_times"][entry] + rule.micros
-        readings_before += period["size"]
 
 
 def _walk(rule: _Rule, period: dict) -> Iterator[dict]:
