@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -45,3 +50,51 @@ def written_out(rows: DataFrame, rows_per_file: int) -> DataFrame:
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "state")
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+class Workspace:
+    """A new folder under the shared one, for the intermediate tables of one job.
+
+    Used in a ``with`` block, it removes its folder at the end, so nothing that outlives the block
+    may still depend on its tables.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._folder, self._numbers = spark, scratch_folder(spark, purpose), count()
+
+    def table(self, rows: DataFrame, **options) -> DataFrame:
+        """Write the rows as Parquet and read them back, freeing the shuffle files behind them."""
+        location = f"{self._folder}/{next(self._numbers)}"
+        with setting(self._spark, _FREE_SHUFFLE_FILES, "true"):
+            rows.write.options(**{"compression": "zstd", **options}).parquet(location)
+        return self._spark.read.schema(rows.schema).parquet(location)
+
+    def release(self) -> None:
+        """Remove the tables written so far."""
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release()
+
+
+def kept(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write a result to a folder of its own, so that it outlives the workspace it came from."""
+    return Workspace(rows.sparkSession, purpose).table(rows)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
