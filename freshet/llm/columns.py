@@ -1,7 +1,7 @@
 """Column expressions that several corpus operators need. All are built-in Spark SQL."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,3 +71,43 @@ def running_totals(numbers: Column) -> Column:
         )
 
     return F.flatten(let(let(numbers, in_blocks), scan_blocks))
+
+
+def merged_spans(starts: Column, ends: Column) -> Column:
+    """The union of half-open spans, as separate spans in order with ``start`` and ``end``.
+
+    With starts and ends each sorted, a gap lies wherever a start exceeds the end before it.
+    """
+
+    def merge(bounds: Column) -> Column:
+        low, high = bounds["low"], bounds["high"]
+        opening = F.filter(low, lambda at, i: F.coalesce(at > F.get(high, i - 1), F.lit(True)))
+        closing = F.filter(high, lambda at, i: F.coalesce(at < F.get(low, i + 1), F.lit(True)))
+        return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+
+    return let(F.struct(F.sort_array(starts).alias("low"), F.sort_array(ends).alias("high")), merge)
+
+
+def without_spans(text: Column, spans: Column, filler: str) -> Column:
+    """The text with `filler` in place of every stretch that the spans of code points cover."""
+
+    def between(characters: Column, cuts: Column) -> Column:
+        starts = F.array_prepend(cuts["end"].cast("array<int>"), 0)
+        ends = F.array_append(cuts["start"].cast("array<int>"), F.size(characters))
+        return F.zip_with(
+            starts, ends, lambda a, b: F.array_join(F.slice(characters, a + 1, b - a), "")
+        )
+
+    pieces = let(
+        merged_spans(spans["start"], spans["end"]),
+        lambda cuts: let(F.split(text, ""), lambda characters: between(characters, cuts)),
+    )
+    return F.when(F.size(spans) > 0, F.array_join(pieces, filler)).otherwise(text)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name like `name` for a helper column, which none of the rows' columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -4,14 +4,9 @@ import hashlib
 
 import numpy as np
 
-ROUNDS = 8
-
+from freshet.llm.hashing import mixed
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit values one to one, by the finalizer of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+ROUNDS = 8
 
 
 class FeistelPermutation:

@@ -16,16 +16,14 @@ from freshet.llm.workers import per_worker
 
 IDS = pa.large_list(pa.uint32())
 
-# First bytes of the characters that can be white space, in ASCII or beyond.
-_MAYBE_SPACE = ASCII_SPACE + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
+# The first bytes of the white-space characters that take one, two and three bytes.
+_SPACE_LEADS = (ASCII_SPACE + b"\x1c\x1d\x1e\x1f", b"\xc2", b"\xe1\xe2\xe3")
 _LETTERS = string.ascii_letters.encode()
 _CLOSING_MARKS = b'.,;:!?)"#$%&*'
 
 # Texts that put each kind of cut between each kind of neighbour.
-_PROBES = [
-    "".join(parts)
-    for parts in product(["The", "it's", "é7", "?"], [" ", "\n", " \n ", ". ", ","], ["end", "É", "("])
-]
+_CUTS = [" ", "\n", " \n ", ". ", ","]
+_PROBES = ["".join(parts) for parts in product(["The", "it's", "é7", "?"], _CUTS, ["en", "É", "("])]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -36,9 +34,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives exactly the tokenizer's ids, without added special tokens, but several times faster.
 
-    BPE tokenizers split a text into words before they merge anything, so a text can be cut at
-    white space and closing marks, and each distinct word encoded once. A tokenizer for which
-    those cuts change the ids of the probe texts is given whole texts instead.
+    BPE tokenizers split a text into words before they merge anything, so a text can be cut before
+    runs of white space and closing marks, and each distinct word encoded once. A tokenizer for
+    which those cuts change the ids of the probe texts is given whole texts instead.
     """
 
     def __init__(self, definition: str, specials_as_text: bool = False):
@@ -63,8 +61,9 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         data, offsets = raw_bytes(texts)
-        begins = np.zeros(len(data), np.bool_)
-        begins[:-1] = among(data, ASCII_SPACE)[:-1] & ~among(data, _MAYBE_SPACE)[1:]
+        begins = among(data, ASCII_SPACE).copy()
+        for length, leads in enumerate(_SPACE_LEADS, 1):
+            begins[length:] &= ~among(data, leads)[:-length]
         begins[1:] |= among(data, _LETTERS)[:-1] & among(data, _CLOSING_MARKS)[1:]
         words = cut_before(data, offsets, begins)
         ids = self._memo(words.distinct).take(words.codes)

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from freshet.llm.columns import text_of
 from freshet.llm.feistel import FeistelPermutation
 from freshet.llm.tokenization import shared_encoder
-from freshet.llm.words import offsets_of, raw_bytes, slices
+from freshet.llm.words import binary_rows, offsets_of, raw_bytes, slices
 from freshet.llm.workers import open_store
 from freshet.operators.tasks import task_count
 from freshet.sources.scratch import Workspace
@@ -156,7 +156,7 @@ def read_training_order(spark: SparkSession, location: str, from_slot: int = 0)
                         "shard": slots // shards.per_shard,
                         "byte_offset": slots % shards.per_shard * shards.stride,
                         "n_tokens": (block != shards.pad_id).sum(axis=1),
-                        "tokens": _binary_rows(block),
+                        "tokens": binary_rows(block),
                     }
                 )
 
@@ -168,7 +168,7 @@ def read_training_order(spark: SparkSession, location: str, from_slot: int = 0)
 def _sequences(
     texts: DataFrame, tokenizer_file: str, end_id: int, length: int, dtype: str
 ) -> DataFrame:
-    """Cut each partition's token stream into sequences, numbered by their `place` in that `part`."""
+    """Cut each partition's tokens into sequences, numbered by their `place` in that `part`."""
     encoder = shared_encoder(texts.sparkSession, tokenizer_file, specials_as_text=True)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -186,7 +186,7 @@ def _sequences(
             places = place + np.arange(len(block))
             place += len(block)
             parts = np.full_like(places, part)
-            yield pa.record_batch({"part": parts, "place": places, "tokens": _binary_rows(block)})
+            yield pa.record_batch({"part": parts, "place": places, "tokens": binary_rows(block)})
 
     return texts.mapInArrow(cut, "part long, place long, tokens binary")
 
@@ -228,11 +228,5 @@ def _write_shards(slotted: DataFrame, shards: ShardSet, first: int, end: int) ->
     )
 
 
-def _binary_rows(block: np.ndarray) -> pa.Array:
-    row_type = pa.binary(block.shape[1] * block.itemsize)
-    buffers = [None, pa.py_buffer(block.tobytes())]
-    return pa.Array.from_buffers(row_type, len(block), buffers).cast(pa.binary())
-
-
 def _shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"

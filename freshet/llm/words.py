@@ -85,6 +85,23 @@ def offsets_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def places_within(offsets: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... counted anew from each offset, up to the last one."""
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+
+
+def binary_rows(matrix: np.ndarray) -> pa.Array:
+    """The bytes of each row of a matrix."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    buffers = [None, pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(row_type, len(matrix), buffers).cast(pa.binary())
+
+
+def byte_matrix(values: pa.Array, width: int) -> np.ndarray:
+    """Binary values of equal `width` as the rows of a matrix."""
+    return np.frombuffer(raw_bytes(values)[0], np.uint8).reshape(len(values), width)
+
+
 def decoded(words: pa.Array) -> list[str]:
     """Binary words as strings. A byte that is not valid UTF-8 becomes U+FFFD."""
     return [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
