@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from freshet.llm.words import ASCII_SPACE, WordMemo, among, cut_before, decoded, raw_bytes
 from freshet.llm.workers import per_worker
@@ -21,6 +21,10 @@ _SPACE_LEADS = (ASCII_SPACE + b"\x1c\x1d\x1e\x1f", b"\xc2", b"\xe1\xe2\xe3")
 _LETTERS = string.ascii_letters.encode()
 _CLOSING_MARKS = b'.,;:!?)"#$%&*'
 
+# No word holds this, because texts are cut before the space.
+_DIVIDER = "\0 "
+_WORDS_PER_CALL = 64
+
 # Texts that put each kind of cut between each kind of neighbour.
 _CUTS = [" ", "\n", " \n ", ". ", ","]
 _PROBES = ["".join(parts) for parts in product(["The", "it's", "é7", "?"], _CUTS, ["en", "É", "("])]
@@ -42,12 +46,13 @@ class Encoder:
     def __init__(self, definition: str, specials_as_text: bool = False):
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = specials_as_text
-        self._memo = WordMemo(self._encode_each)
-        self._by_word = self._encode_by_word(pa.array(_PROBES)).equals(self._encode_each(_PROBES))
+        self._tokenizer = _loaded(definition, specials_as_text)
+        expected = self._encode_each(_PROBES)
+        self._tokenizer.add_tokens([AddedToken(_DIVIDER, normalized=False)])
+        self._memo = WordMemo(self._encode_words)
+        self._by_word = self._encode_by_word(pa.array(_PROBES)).equals(expected)
+        if not self._by_word:
+            self._tokenizer = _loaded(definition, specials_as_text)
 
     def documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, each followed by `end_id`, and the offsets between texts."""
@@ -69,6 +74,14 @@ class Encoder:
         ids = self._memo(words.distinct).take(words.codes)
         return pa.LargeListArray.from_arrays(ids.offsets.take(words.firsts), ids.values)
 
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Encode many words in one call. The tokenizer treats the text between dividers alone."""
+        joined = [_DIVIDER.join(part) + _DIVIDER for part in batched(words, _WORDS_PER_CALL)]
+        ids = self._encode_each(joined).values.to_numpy()
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_DIVIDER))
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return pa.LargeListArray.from_arrays(offsets, np.delete(ids, ends))
+
     def _encode_each(self, texts: list[str]) -> pa.Array:
         encode = self._tokenizer.encode_batch_fast
         parts = [
@@ -84,3 +97,11 @@ def shared_encoder(
     """Send a tokenizer file, a few megabytes, from the submitting machine to the workers."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     return per_worker(spark, lambda: Encoder(definition, specials_as_text))
+
+
+def _loaded(definition: str, specials_as_text: bool) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = specials_as_text
+    return tokenizer
