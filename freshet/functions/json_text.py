@@ -14,21 +14,28 @@ _STRICT = {
 }
 
 
-def parse_json(text: Column, schema: str) -> Column:
+def parse_json(
+    text: Column, schema: str, mend: Callable[[Column], Column] = lambda value: value
+) -> Column:
     """Parse a text that is exactly one JSON value of the given type; otherwise null.
 
     ``from_json`` alone ignores whatever follows the first value and takes a lone object for an
     array. Parsing the text as the first half of a pair rules out both. It also reads on after an
-    error in a nested field, so the syntax of a text that it flags is checked separately.
+    error in a nested field, so the syntax of a text that it flags is checked separately, by reading
+    it as raw text. If that is sound, some field had another type, and the value goes through `mend`.
     """
 
+    def paired(kind: str) -> Column:
+        wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+        return F.from_json(wrapped, f"pair array<{kind}>, flagged string", _STRICT)
+
     def accept(parsed: Column) -> Column:
         pair = parsed["pair"]
-        is_sound = parsed["flagged"].isNull() | F.try_parse_json(text).isNotNull()
-        return F.when((F.size(pair) == 2) & pair[1].isNull() & is_sound, pair[0])
+        value = F.when(parsed["flagged"].isNull(), pair[0])
+        value = value.when(paired("string")["flagged"].isNull(), mend(pair[0]))
+        return F.when((F.size(pair) == 2) & pair[1].isNull(), value)
 
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    return _once(F.from_json(wrapped, f"pair array<{schema}>, flagged string", _STRICT), accept)
+    return _once(paired(schema), accept)
 
 
 def member_numbers(text: Column, excluded: Sequence[str] = ()) -> Column:
