@@ -54,7 +54,7 @@ def episodes(readings: DataFrame, thresholds: Thresholds = DASHBOARD) -> DataFra
     next_normal = {"cleared_ts": min_before(F.when(is_normal, F.col("ts")))}
     peak_time = F.min(F.struct(-F.col("level"), "ts"))["ts"]
     return (
-        running(readings, next_normal, descending=True)
+        running(readings.select("station_id", "ts", "level"), next_normal, descending=True)
         .where(~is_normal)
         .groupBy("station_id", "cleared_ts")
         .agg(

@@ -35,6 +35,10 @@ class RetrainPolicy:
         if self.min_new_readings < 1:
             raise ValueError("min_new_readings must be at least 1")
 
+    def readings_to_train(self, sampling: Sampling) -> int:
+        """The fewest readings on which a model is trained."""
+        return sampling.sequence_length + self.samples_to_train
+
 
 DEFAULT_POLICY = RetrainPolicy()
 
@@ -100,7 +104,7 @@ def retrain_decisions(
     counts: DataFrame,
     models: DataFrame,
     current: DataFrame,
-    as_of: datetime,
+    as_of: datetime | Column,
     policy: RetrainPolicy = DEFAULT_POLICY,
     sampling: Sampling = STANDARD,
 ) -> DataFrame:
@@ -111,7 +115,8 @@ def retrain_decisions(
     """
     records = newest_row(models.select("station_id", "data_count", *_SAVE_ORDER), _SAVE_ORDER)
     readings, has_record = F.col("readings"), F.isnotnull("trained_at")
-    age = hours_between(F.col("trained_at"), instant(as_of))
+    now = as_of if isinstance(as_of, Column) else instant(as_of)
+    age = hours_between(F.col("trained_at"), now)
     growth = F.when(has_record, readings - or_zero("data_count"))
     is_stale = (age >= policy.min_age_hours) & (growth >= policy.min_new_readings)
     samples = readings - sampling.sequence_length
@@ -126,8 +131,7 @@ def retrain_decisions(
         counts.join(records, "station_id", "left")
         .join(current.select("station_id", "network_id"), "station_id", "left")
         .select(
-            "station_id",
-            "readings",
+            *counts.columns,
             age.alias("age_hours"),
             growth.alias("new_readings"),
             wanted.alias("retrain_wanted"),

@@ -1,146 +1,71 @@
 """Replaying the retraining policy over a gauge's history.
 
-Each training depends on the one before, which suggests walking a whole series in one task. But a
-walk can enter a stretch of time only at one of its first few readings. So the series is cut into
-periods and the walk is taken in three steps:
-
-1. every period, in parallel, walks from each reading at which it could be entered;
-2. each station links its periods from those walks' end points alone;
-3. every period, in parallel, repeats the one walk that was chosen.
+Each training depends on the one before. So the series is cut into blocks of a fixed number of
+readings, and each block tells the next how early its first training may fall.
 """
 
 from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.times import (
-    HOUR_MICROS,
-    epoch_hour,
-    epoch_micros,
-    from_epoch_micros,
-    hours_between,
-)
+from freshet.functions.times import HOUR_MICROS, epoch_micros, from_epoch_micros, hours_between
 from freshet.model.spec import STANDARD, Sampling
 from freshet.operators.registry import DEFAULT_POLICY, RetrainPolicy
-from freshet.operators.tasks import run_each, spread_by
-
-PERIOD_HOURS = 24 * 8
-
-_PERIOD_KEY = ["station_id", "period"]
-_WALKS = """
-    station_id string, period bigint, readings_before bigint, size bigint,
-    entry_times array<bigint>, exits array<bigint>, exit_times array<bigint>"""
-_ENTRIES = "station_id string, period bigint, readings_before bigint, entry bigint"
-_TRAININGS = "station_id string, micros bigint, data_count bigint"
-
+from freshet.operators.relay import Handover, relay
 
-class _Rule(NamedTuple):
-    """The reading of the first training, and the least distances between two trainings."""
+# A block's times take 8 MB.
+BLOCK_READINGS = 2**20
 
-    first: int
-    readings: int
-    micros: int
+_TRAININGS = """
+    station_id string, training_no bigint, micros bigint, data_count bigint, last_micros bigint,
+    last_count bigint"""
 
 
 def retrain_schedule(
-    readings: DataFrame,
+    numbered: DataFrame,
     policy: RetrainPolicy = DEFAULT_POLICY,
     sampling: Sampling = STANDARD,
-    period_hours: int = PERIOD_HOURS,
+    block_readings: int = BLOCK_READINGS,
 ) -> DataFrame:
-    """The readings at which the policy would have trained a model, starting without one."""
-    rule = _Rule(
-        first=sampling.sequence_length + policy.samples_to_train,
-        readings=policy.min_new_readings,
-        micros=policy.min_age_hours * HOUR_MICROS,
-    )
-    timed = readings.select(
-        "station_id",
-        F.floor(epoch_hour("ts") / period_hours).alias("period"),
-        epoch_micros(F.col("ts")).alias("micros"),
-    ).where("period IS NOT NULL")
-    by_period = spread_by(timed, *_PERIOD_KEY).groupBy(*_PERIOD_KEY)
-    periods = by_period.agg(F.sort_array(F.collect_list("micros")).alias("times"))
-    so_far = F.sum("size").over(Window.partitionBy("station_id").orderBy("period"))
-    offsets = by_period.agg(F.count("micros").alias("size")).select(
-        *_PERIOD_KEY, (so_far - F.col("size")).alias("readings_before")
-    )
-
-    placed = periods.join(offsets.hint("merge"), _PERIOD_KEY)
-    walks = run_each(placed, partial(_possible_walks, rule), _WALKS)
-    stations = walks.groupBy("station_id").agg(F.collect_list(F.struct("*")).alias("periods"))
-    entries = run_each(stations, partial(_chosen_entries, rule), _ENTRIES)
-    entered = periods.join(entries.hint("merge"), _PERIOD_KEY)
-    trainings = run_each(entered, partial(_walk, rule), _TRAININGS)
-
-    # Trainings are hours apart, so this window is bounded by the calendar and not by the readings.
-    in_order = Window.partitionBy("station_id").orderBy("data_count")
+    """The numbered readings at which the policy would have trained, starting without a model."""
+    first_count = policy.readings_to_train(sampling)
+
+    def walk(block: dict, last: dict | None) -> Iterator[dict | Handover]:
+        times, before = block["times"], first_count - 1 + block["stage"] * block_readings
+        last = last or {"training_no": 0, "micros": None, "data_count": None}
+        while (place := _next_place(times, before, last, policy)) < len(times):
+            previous = {"last_micros": last["micros"], "last_count": last["data_count"]}
+            number, micros = last["training_no"] + 1, int(times[place])
+            last = {"training_no": number, "micros": micros, "data_count": before + place + 1}
+            yield {"station_id": block["station_id"], **last, **previous}
+        if before + len(times) < block["readings"]:
+            yield Handover(block["stage"] + 1, last)
+
+    blocks = time_blocks(numbered, first_count, block_readings)
     trained_at = from_epoch_micros(F.col("micros"))
-    return trainings.select(
+    return relay(blocks, walk, _TRAININGS).select(
         "station_id",
-        F.row_number().over(in_order).cast("bigint").alias("training_no"),
+        "training_no",
         trained_at.alias("trained_at"),
         "data_count",
-        (F.col("data_count") - F.lag("data_count").over(in_order)).alias("new_readings"),
-        hours_between(F.lag(trained_at).over(in_order), trained_at).alias("hours_since"),
+        (F.col("data_count") - F.col("last_count")).alias("new_readings"),
+        hours_between(from_epoch_micros(F.col("last_micros")), trained_at).alias("hours_since"),
     )
 
 
-def _successors(rule: _Rule, times: np.ndarray) -> np.ndarray:
-    """For a training at each place, the place of the next one, which may lie past the end."""
-    old_enough = np.searchsorted(times, times + rule.micros)
-    return np.maximum(old_enough, np.arange(len(times)) + rule.readings)
-
-
-def _possible_walks(rule: _Rule, period: dict) -> Iterator[dict]:
-    """Every place at which a period can be entered, and the last training that follows from it.
-
-    A training before the period cannot lead further than one at the period's first reading. Only
-    a station's very first training can lie further in.
-    """
-    times = period["times"]
-    following = _successors(rule, times)
-    reach = max(following[0] + 1, rule.first - period["readings_before"])
-    exits = np.arange(min(reach, len(times)))
-    while (goes_on := following[exits] < len(times)).any():
-        exits = np.where(goes_on, following[exits], exits)
-    yield {
-        "station_id": period["station_id"],
-        "period": period["period"],
-        "readings_before": period["readings_before"],
-        "size": len(times),
-        "entry_times": times[:reach],
-        "exits": exits,
-        "exit_times": times[exits],
-    }
-
-
-def _chosen_entries(rule: _Rule, station: dict) -> Iterator[dict]:
-    """Follow one station through its periods, yielding where each is entered, if at all."""
-    earliest_place, earliest_time = rule.first - 1, np.iinfo(np.int64).min
-    for period in sorted(station["periods"], key=lambda walks: walks["period"]):
-        before = period["readings_before"]
-        entry = max(earliest_place - before, np.searchsorted(period["entry_times"], earliest_time))
-        if entry < period["size"]:
-            yield {
-                "station_id": period["station_id"],
-                "period": period["period"],
-                "readings_before": before,
-                "entry": entry,
-            }
-            earliest_place = before + period["exits"][entry] + rule.readings
-            earliest_time = period["exit_times"][entry] + rule.micros
+def time_blocks(numbered: DataFrame, first_no: int, block_readings: int) -> DataFrame:
+    """Each station's ``times`` from reading `first_no` on, a fixed number to each ``stage``."""
+    stage = F.expr(f"(reading_no - {first_no}) DIV {block_readings} AS stage")
+    times = F.sort_array(F.collect_list(epoch_micros(F.col("ts")))).alias("times")
+    rows = numbered.where(F.col("reading_no") >= first_no)
+    return rows.groupBy("station_id", "readings", stage).agg(times)
 
 
-def _walk(rule: _Rule, period: dict) -> Iterator[dict]:
-    """The trainings of one period, from its chosen entry on."""
-    times, place = period["times"], period["entry"]
-    following = _successors(rule, times)
-    while place < len(times):
-        data_count = period["readings_before"] + place + 1
-        yield {"station_id": period["station_id"], "micros": times[place], "data_count": data_count}
-        place = following[place]
+def _next_place(times: np.ndarray, before: int, last: dict, policy: RetrainPolicy) -> int:
+    """Where in a block the training after `last` falls, which may be past the block's end."""
+    if not last["training_no"]:
+        return 0
+    old_enough = np.searchsorted(times, last["micros"] + policy.min_age_hours * HOUR_MICROS)
+    return max(int(old_enough), last["data_count"] + policy.min_new_readings - before - 1)

@@ -3,9 +3,8 @@
 A window partitioned by station sorts the station's whole series in one task, and one station may
 hold a third of all rows. These operators give the same answers from bounded pieces:
 
-* `running` works in two levels. Rows are ordered inside a *slot*, usually one station-day, and
-  only one summary row per slot is ordered along the station.
-  Where times may repeat without limit, `with_even_slots` cuts slots of equal size instead.
+* `running` and `numbered` work in two levels. Rows are ordered inside a *slot*, a range with at
+  most one task's share of the rows, and only one summary row per slot is ordered along the station.
 * `in_blocks` cuts a numbered series into blocks of a fixed size, each with a copy of the rows
   just before it, so that a row frame over a block sees what it would see over the series.
 * `newest_row` and `newest_rows` shrink every input partition before anything is shuffled.
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.numbers import or_zero
-from freshet.functions.times import day_of
+from freshet.operators.joins import fits_broadcast
 from freshet.operators.tasks import TASKS_PER_CORE, spread_by, task_count
 from freshet.sources.scratch import checkpointed
 
@@ -60,20 +59,19 @@ def running(
     order: Sequence[str] = ("ts",),
     slot: Column | None = None,
     descending: bool = False,
-    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add, for each of `folds`, its value over all rows of the series before the current one.
 
-    `slot` must never decrease along `order`; by default it is the day of the first order column.
-    Each of `totals` is summed over the whole series and repeated on its rows.
+    `slot` must never decrease along `order`; by default `with_even_slots` cuts the slots.
     """
-    totals = totals or {}
+    if slot is None:
+        slotted = with_even_slots(rows, order, keys).withColumnRenamed("slot", "_slot")
+    else:
+        slotted = rows.withColumn("_slot", slot)
     direction = F.desc if descending else F.asc
-    slotted = rows.withColumn("_slot", day_of(order[0]) if slot is None else slot)
 
     summaries = slotted.groupBy(*keys, "_slot").agg(
         *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()),
-        *(F.sum(value).alias(name) for name, value in totals.items()),
     )
     series = Window.partitionBy(*keys)
     earlier_slots = series.orderBy(direction("_slot")).rowsBetween(Window.unboundedPreceding, -1)
@@ -81,7 +79,6 @@ def running(
         *keys,
         "_slot",
         *(fold.aggregate(name).over(earlier_slots).alias(name) for name, fold in folds.items()),
-        *(F.sum(name).over(series).alias(name) for name in totals),
     )
 
     in_slot = Window.partitionBy(*keys, "_slot").orderBy(*map(direction, order))
@@ -105,18 +102,39 @@ def with_even_slots(
 ) -> DataFrame:
     """Add a ``slot`` that never decreases along `order` and holds a small, even share of the rows.
 
-    A day bounds a series that has one row per time, but not one in which a stuck clock or a
-    stream of corrections repeats the same time. The cuts come from a sample of the rows, and the
-    checkpoint fixes them for every later step.
+    No span of time bounds the rows of a dense gauge or of a stuck clock. So the cuts come from a
+    sample of the rows, and the checkpoint fixes them for every later step.
     """
     ranged = rows.repartitionByRange(task_count(rows, TASKS_PER_CORE), *keys, *order)
     return checkpointed(ranged.withColumn("slot", F.spark_partition_id()))
 
 
-def numbered(rows: DataFrame, name: str, **layout) -> DataFrame:
-    """Number each series' rows from 1 in the column `name`. `layout` is as in `running`."""
-    counted = running(rows, {name: sum_before(F.lit(1))}, **layout)
-    return counted.withColumn(name, F.col(name) + 1)
+def numbered(
+    rows: DataFrame,
+    name: str,
+    order: Sequence[str] = ("ts",),
+    totals: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Number each station's rows from 1 in the column `name`, reading and shuffling them once.
+
+    Each of `totals` is summed over the whole series and repeated on its rows.
+    """
+    totals, slot_key = totals or {}, [*STATION, "_slot"]
+    ranged = rows.repartitionByRange(task_count(rows), *STATION, *order)
+    places = {"_slot": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = checkpointed(ranged.sortWithinPartitions(*STATION, *order).withColumns(places))
+
+    summaries = placed.groupBy(*slot_key).agg(
+        F.count("*").alias("_size"),
+        F.max(name).alias("_last"),
+        *(F.sum(value).alias(total) for total, value in totals.items()),
+    )
+    series = Window.partitionBy(*STATION)
+    shift = (F.sum("_size").over(series.orderBy("_slot")) - F.col("_last")).alias("_shift")
+    sums = (F.sum(total).over(series).alias(total) for total in totals)
+    shifts = checkpointed(summaries.select(*slot_key, shift, *sums))
+    joined = placed.join(shifts.hint("broadcast" if fits_broadcast(shifts) else "merge"), slot_key)
+    return joined.withColumn(name, F.col(name) + F.col("_shift")).drop("_slot", "_shift")
 
 
 def in_blocks(rows: DataFrame, lookback: int, block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -34,13 +34,12 @@ def spread_longest_first(work: DataFrame, length: str, name: str) -> DataFrame:
     return work.repartitionByRange(task_count(work, 16 * TASKS_PER_CORE), F.desc(length), name)
 
 
-def spread_in_turn(work: DataFrame, number: Column, count: int | None = None) -> DataFrame:
-    """Deal rows over the tasks by their `number`, using no more tasks than the `count` of rows.
+def spread_in_turn(work: DataFrame, number: Column) -> DataFrame:
+    """Deal rows over the tasks by their `number`.
 
     Consecutive numbers are dealt evenly, and a retried task is given the same rows.
     """
     tasks = task_count(work, TASKS_PER_CORE)
-    tasks = min(count or tasks, tasks)
     return work.repartitionById(tasks, F.pmod(number, F.lit(tasks)).cast("int"))
 
 
@@ -66,6 +65,6 @@ def run_each(work: DataFrame, task: Callable[[dict], Iterable[dict]], schema: st
     def run_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = (piece for batch in batches for piece in batch.to_dict("records"))
         for results in batched(chain.from_iterable(map(task, pieces)), _RESULTS_PER_BATCH):
-            yield pd.DataFrame(list(results))
+            yield pd.DataFrame(list(results), dtype=object)
 
     return work.mapInPandas(run_partition, schema)

@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.display import compass_point, with_unit
 from freshet.functions.numbers import or_zero
 from freshet.functions.times import day_of, hour_of, iso_text, month_of
 from freshet.operators.joins import restrict_to
-from freshet.operators.series import newest_row, numbered, running, sum_before, with_even_slots
+from freshet.operators.series import newest_row, numbered, running, sum_before
 from freshet.operators.telemetry import payload_numbers
-from freshet.sources.schemas import METRICS
+from freshet.sources.schemas import METRIC_COLUMNS, METRICS
 
 # The history ranges, in days, and the metrics that the charts offer.
 HISTORY_RANGES = (1, 3, 7, 15, 30)
@@ -64,6 +64,37 @@ def station_status(stations: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def station_answers(
+    asked: DataFrame, stations: DataFrame, observations: DataFrame, today: date, days: int
+) -> DataFrame:
+    """For each station id asked for, an ``outcome`` and, if that is ``ok``, what it shows.
+
+    That is its newest observation and its number of ``history_points`` in the last days. The other
+    outcomes are ``under_development`` and ``no_data``.
+    """
+    newest = F.max_by(F.struct("ts", *METRIC_COLUMNS), F.struct(*_TIME_ORDER))
+    points = F.count_if(is_in_last_days(today, days))
+    held = observations.groupBy("station_id").agg(
+        newest.withField("history_points", points).alias("shown")
+    )
+    outcome = (
+        F.when(F.col("status") == "development", "under_development")
+        .when(F.isnull("shown"), "no_data")
+        .otherwise("ok")
+    )
+    return (
+        asked.join(stations, "station_id", "left")
+        .join(held, "station_id", "left")
+        .withColumns({"outcome": outcome, "shown": F.when(outcome == "ok", F.col("shown"))})
+        .select("station_id", "outcome", "shown.*")
+    )
+
+
+def is_in_last_days(today: date, days: int) -> Column:
+    """Whether an observation falls in the `days` calendar days that end with `today`."""
+    return day_of("ts").between(today - timedelta(days=days - 1), today)
+
+
 def condition_cards(latest: DataFrame) -> DataFrame:
     """Observations as display texts with units. Missing rain shows as none fallen."""
     return latest.select(
@@ -81,8 +112,7 @@ def condition_cards(latest: DataFrame) -> DataFrame:
 
 def history_points(observations: DataFrame) -> DataFrame:
     """Each station's observations, numbered and sorted by time, with their numbers as a map."""
-    slotted = with_even_slots(observations, _TIME_ORDER)
-    points = numbered(slotted, "point_no", order=_TIME_ORDER, slot=F.col("slot"))
+    points = numbered(observations, "point_no", _TIME_ORDER)
     numbers = F.filter(payload_numbers(), lambda number: number["value"].isNotNull())
     return points.orderBy("station_id", "point_no").select(
         "station_id",
@@ -116,8 +146,7 @@ def metric_series(observations: DataFrame, metrics: Sequence[str] = CHART_METRIC
         for column in columns.values()
     }
     needed = observations.select("station_id", *_TIME_ORDER, *columns.values())
-    slotted = with_even_slots(needed, _TIME_ORDER)
-    counted = running(slotted, counters, order=_TIME_ORDER, slot=F.col("slot"))
+    counted = running(needed, counters, order=_TIME_ORDER)
     cells = ", ".join(f"'{key}', {column}_before + 1, {column}" for key, column in columns.items())
     points = counted.selectExpr(
         "station_id", "ts", f"stack({len(columns)}, {cells}) AS (metric, point_no, metric_value)"

@@ -41,17 +41,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_out(rows: DataFrame, rows_per_file: int) -> DataFrame:
-    """Like `checkpointed`, but through Parquet files, for the state of a loop.
-
-    A checkpoint inherits its plan's size estimate. Each join multiplies estimates, so after some
-    twenty turns of a loop they have millions of digits. Files have their real size.
-    """
-    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "state")
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 class Workspace:
     """A new folder under the shared one, for the intermediate tables of one job.
 
@@ -62,13 +51,23 @@ class Workspace:
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark, self._folder, self._numbers = spark, scratch_folder(spark, purpose), count()
 
-    def table(self, rows: DataFrame, **options) -> DataFrame:
-        """Write the rows as Parquet and read them back, freeing the shuffle files behind them."""
+    def table(self, rows: DataFrame, *partition_by: str, **options) -> DataFrame:
+        """Write the rows as Parquet and read them back, freeing the shuffle files behind them.
+
+        This suits the state of a loop better than a checkpoint, which inherits its plan's size
+        estimate. Each join multiplies estimates, so after some twenty turns they have millions of
+        digits. Files have their real size.
+        """
         location = f"{self._folder}/{next(self._numbers)}"
+        writer = rows.write.options(**{"compression": "zstd", **options})
         with setting(self._spark, _FREE_SHUFFLE_FILES, "true"):
-            rows.write.options(**{"compression": "zstd", **options}).parquet(location)
+            writer.partitionBy(*partition_by).parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 
+    def union(self, schema: str) -> DataFrame:
+        """All tables written so far, as one."""
+        return self._spark.read.schema(schema).parquet(self._folder, recursiveFileLookup=True)
+
     def release(self) -> None:
         """Remove the tables written so far."""
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
