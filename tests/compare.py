@@ -1,5 +1,7 @@
 """Comparing results as unordered rows, with a tolerance for floating-point sums."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -21,6 +23,13 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def formatted_plan(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as tuples, sorted with nulls first."""
     table = frame.select(*columns or ["*"]).toArrow()

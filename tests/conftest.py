@@ -9,6 +9,7 @@ import pytest
 from freshet.session import build_session
 from freshet.sources.tables import Table
 from tests import odd_tables
+from tests.compare import formatted_plan
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of the sample data sets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,6 +62,24 @@ def no_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch) -> list[str]:
+    """Collects the physical plan of every checkpoint and every write to an output table."""
+    plans, frame = [], type(spark.range(1))
+    checkpoint, write = frame.checkpoint, Table.write
+
+    def noted(rows):
+        plans.append(formatted_plan(rows))
+        return rows
+
+    def note_and_write(table, rows, *arguments, **options):
+        return write(table, noted(rows), *arguments, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(Table, "write", note_and_write)
+    return plans
+
+
 class Interrupted(Exception):
     """Stands for the death of the process that runs a job."""
 
