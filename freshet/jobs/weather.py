@@ -25,7 +25,9 @@ class NoDataError(LookupError):
 
 def observation_table(spark: SparkSession, output: str) -> Table:
     """The flat observations that `load_telemetry` keeps under `output`."""
-    return Table(spark, f"{output}/observations", OBSERVATIONS, monthly_by="ts")
+    # Small pages let a read of one station skip most of a file.
+    options = {"parquet.page.row.count.limit": "2000"}
+    return Table(spark, f"{output}/observations", OBSERVATIONS, monthly_by="ts", options=options)
 
 
 def quarantine_table(spark: SparkSession, output: str) -> Table:

@@ -25,7 +25,8 @@ _STRIDE = 6
 
 def feature_matrix(readings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every reading with its features, none of them null."""
-    return feature_blocks(numbered_readings(readings), 0, block_rows).select(*MATRIX_COLUMNS)
+    numbered = numbered_readings(readings.select(*READING_COLUMNS))
+    return feature_blocks(numbered, 0, block_rows).select(*MATRIX_COLUMNS)
 
 
 def feature_blocks(
@@ -72,14 +73,13 @@ def latest_features(readings: DataFrame, sampling: Sampling = STANDARD) -> DataF
     return rows.where("step >= 1")
 
 
-def changed_features(readings: DataFrame, stored: DataFrame) -> DataFrame:
-    """The feature rows that must be written for `stored` to match the readings again.
+def changed_features(readings: DataFrame, new: DataFrame) -> DataFrame:
+    """The feature rows that are moved by the `new` ones among the readings.
 
     For each station with a new or corrected reading, these are the rows from the earliest such
     reading on, and the first rows, whose lags are filled with a mean that has moved.
     """
     readings = readings.select(*READING_COLUMNS)
-    new = readings.join(stored, list(READING_COLUMNS), "left_anti")
     starts = checkpointed(new.groupBy("station_id").agg(F.min("ts").alias("first_new")))
     numbered = numbered_readings(
         look_up(readings, starts, salt_on="ts"), unchanged=F.expr("int(ts < first_new)")

@@ -14,6 +14,7 @@ write leaves the old rows readable. A table has one writer at a time.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,8 @@ class Table:
     """A table at `path` with the columns of `schema`.
 
     With a `key`, an appended row supersedes the stored row that has the same key. With
-    `monthly_by`, files are partitioned by the month of that time column.
+    `monthly_by`, files are partitioned by the month of that time column, and each holds a sorted
+    range of stations and times, so that a read of one station can skip the others.
 
     A write may carry a tag, such as a stream's batch id. Repeating a finished write's tag writes
     nothing and returns the rows written the first time, which makes replays harmless.
@@ -130,22 +132,37 @@ class Table:
         return self.replace(kept.unionByName(rows.select(*self.columns)), tag)
 
     def follow(
-        self, source: "Table", fold: Callable[[DataFrame, DataFrame], DataFrame]
+        self, source: "Table", fold: Callable[[DataFrame, DataFrame], DataFrame], before: str = ""
     ) -> DataFrame:
         """Bring this table up to date as a summary of `source`, and return it.
 
         ``fold(summary, rows)`` is given only the rows appended since the last time. If the source
-        has been replaced since, it is given an empty summary and all rows.
+        has been replaced since, it is given an empty summary and all rows. `before` is as in
+        `unseen_in`.
         """
-        seen = max((int(own.tag) for own in live_commits(self.spark, self.path)), default=0)
-        unseen = [c for c in finished_commits(self.spark, source.path) if c.number > seen]
-        if not unseen:
+        tag, appended = self.unseen_in(source, before)
+        if not tag:
             return self.read()
-        newest = unseen[-1].number
-        if len(unseen) == newest - seen and all(commit.since > 1 for commit in unseen):
-            appends = [commit for commit in unseen if commit.since == commit.number]
-            return self.replace(fold(self.read(), source._resolve(appends)), str(newest))
-        return self.replace(fold(self._resolve([]), source.read()), str(newest))
+        if appended is None:
+            return self.replace(fold(self._resolve([]), source.read()), tag)
+        return self.replace(fold(self.read(), appended), tag)
+
+    def unseen_in(self, source: "Table", before: str = "") -> tuple[str, DataFrame | None]:
+        """What `source` has gained since this table was last derived from it.
+
+        Returns the tag for this table's next write, empty if there is nothing new, and the appended
+        rows, or None if the source was replaced. The source's writes from the one tagged `before`
+        on are left for later, so a replayed batch sees what it saw the first time.
+        """
+        tags = (own.tag for own in finished_commits(self.spark, self.path))
+        seen = max((int(tag) for tag in tags if tag), default=0)
+        later = (c for c in finished_commits(self.spark, source.path) if c.number > seen)
+        unseen = list(takewhile(lambda commit: not before or commit.tag != before, later))
+        appended = source._resolve([commit for commit in unseen if commit.since == commit.number])
+        if not unseen:
+            return "", appended
+        only_grew = len(unseen) == unseen[-1].number - seen and all(c.since > 1 for c in unseen)
+        return str(unseen[-1].number), appended if only_grew else None
 
     def start_with(self, rows: DataFrame) -> None:
         """Create the table from `rows` unless it exists."""
@@ -161,7 +178,9 @@ class Table:
         commit = Commit(number, since or number, tag)
         rows, partitions = self._conform(rows), list(self.partition_by)
         if self.monthly_by:
+            order = ["month", *{"station_id"} & set(self.columns), self.monthly_by]
             rows, partitions = rows.withColumn("month", month_of(self.monthly_by)), ["month"]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         writer = rows.write.format(self.file_format).options(**self.options, **_MARK_SUCCESS)
         writer.partitionBy(*partitions).save(f"{self.path}/{commit.folder}")
         return commit

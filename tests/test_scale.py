@@ -2,17 +2,19 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from freshet.operators import joins, series
+from freshet.jobs.gauges import history_table
+from freshet.operators import joins, schedule, series
 from freshet.operators.features import feature_matrix
 from freshet.operators.gauges import numbered_readings
 from freshet.operators.samples import PACKED_ROWS, packed_blocks
 from freshet.operators.weather import metric_series
 from freshet.plans import features, forecasts, gauges, models, requests, weather
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, formatted_plan, rows_of
 
 ROWS = 120_000
 
@@ -38,10 +40,13 @@ def fixed_partitions(spark):
 
 
 @pytest.fixture
-def plan_of(capsys):
+def plan_of(plans_run):
+    """A result's plan, after the plans of the steps that were run to build it."""
+
     def explain(frame) -> str:
-        frame.explain("formatted")
-        return capsys.readouterr().out
+        plans = "\n".join([*plans_run, formatted_plan(frame)])
+        plans_run.clear()
+        return plans
 
     return explain
 
@@ -56,6 +61,29 @@ def test_a_hot_gauges_features_are_computed_by_many_tasks(skewed):
     assert largest_task_share(feature_matrix(skewed, block_rows=1024)) < 0.25
 
 
+def test_a_gauge_that_reads_every_second_is_cut_by_rows(skewed):
+    dense = skewed.withColumn("ts", F.expr("TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 SECOND * seq"))
+    numbered = numbered_readings(dense.withColumn("station_id", F.lit("hot")))
+    assert largest_task_share(numbered) < 0.25
+    assert numbered.where(f"reading_no != seq + 1 OR readings != {ROWS}").isEmpty()
+    blocks = schedule.time_blocks(numbered, 172, 40_000)
+    assert rows_of(blocks.selectExpr("size(times)")) == [(40_000 - 171,), (40_000,), (40_000,)]
+    trainings = schedule.retrain_schedule(numbered, block_readings=40_000)
+    assert rows_of(trainings, "data_count") == [(count,) for count in range(172, ROWS, 6 * 3600)]
+
+
+def test_features_scan_their_readings_once(spark, small_data, plan_of):
+    assert plan_of(features.feature_matrix(spark, small_data)).count("gauge_readings.parquet") == 1
+
+
+def test_a_month_holds_few_files_sorted_by_station_and_time(spark, skewed, tmp_path):
+    history_table(spark, str(tmp_path)).append(skewed.repartition(32))
+    files = list(tmp_path.glob("commit=*/month=*/*.parquet"))
+    assert len({file.parent for file in files}) == 3 and len(files) <= 3 + 8
+    for rows in (pq.read_table(file, columns=["station_id", "ts"]) for file in files):
+        assert rows == rows.sort_by([("station_id", "ascending"), ("ts", "ascending")])
+
+
 def test_packed_blocks_are_bounded_and_hold_every_sample(skewed):
     blocks = packed_blocks(numbered_readings(skewed)).where("station_id = 'hot'")
     totals = blocks.selectExpr("max(size(levels))", "sum(n_train + n_validation + n_test)")
