@@ -156,24 +156,38 @@ def publishable(predictions: DataFrame) -> DataFrame:
     )
 
 
-def due(stations: DataFrame, run_log: DataFrame, as_of: datetime) -> DataFrame:
+def due(
+    stations: DataFrame,
+    run_log: DataFrame,
+    as_of: datetime,
+    interval_hours: int = FORECAST_INTERVAL_HOURS,
+) -> DataFrame:
     """For every station in either input, whether a forecast is due and how long it must wait."""
     known = run_log.unionByName(stations.select("station_id"), allowMissingColumns=True)
     since = F.col("hours_since")
-    is_due = since.isNull() | (since >= FORECAST_INTERVAL_HOURS)
     return (
-        known.groupBy("station_id")
-        .agg(F.max("last_forecast_time").alias("last_forecast_time"))
+        last_run_times(known)
         .withColumn("hours_since", hours_between(F.col("last_forecast_time"), instant(as_of)))
-        .withColumn("is_due", is_due)
-        .withColumn("hours_left", F.when(is_due, 0.0).otherwise(FORECAST_INTERVAL_HOURS - since))
+        .withColumn("is_due", is_due(instant(as_of), F.col("last_forecast_time"), interval_hours))
+        .withColumn("hours_left", F.when(F.col("is_due"), 0.0).otherwise(interval_hours - since))
     )
 
 
-def run_log_entries(predictions: DataFrame) -> DataFrame:
+def last_run_times(run_log: DataFrame) -> DataFrame:
+    """Each station's greatest ``last_forecast_time``."""
+    latest = F.max("last_forecast_time").alias("last_forecast_time")
+    return run_log.groupBy("station_id").agg(latest)
+
+
+def is_due(now: Column, last_run: Column, interval_hours: int) -> Column:
+    """Whether there has been no run, or the interval has passed since the last."""
+    return last_run.isNull() | (now >= add_hours(last_run, interval_hours))
+
+
+def run_log_entries(predictions: DataFrame, interval_hours: int) -> DataFrame:
     """One line for the run log per run among the predictions."""
     return predictions.where("hour_ahead = 1").select(
         "station_id",
         F.col("generated_at").alias("last_forecast_time"),
-        F.lit(FORECAST_INTERVAL_HOURS).alias("forecast_interval_hours"),
+        F.lit(interval_hours).alias("forecast_interval_hours"),
     )

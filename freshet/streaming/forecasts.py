@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from freshet.functions.times import instant
+from freshet.functions.times import month_of
 from freshet.jobs.river import RiverService
 from freshet.model import inference
 from freshet.model.spec import STANDARD, Sampling
 from freshet.operators import checks, forecasts, gauges, registry, verification
 from freshet.operators.forecasts import PREDICTION_KEY
 from freshet.operators.gauges import READING_KEY
-from freshet.operators.series import newest_row, newest_rows
-from freshet.operators.tasks import spread_scan
+from freshet.operators.series import newest_row
 from freshet.sources.readers import stream_input
 from freshet.sources.schemas import FEED_POLLS, GAUGE_READINGS, STORED_FORECASTS
 from freshet.sources.scratch import checkpointed
@@ -20,8 +19,7 @@ from freshet.sources.tables import Table
 from freshet.streaming.gauges import LEVELS
 from freshet.streaming.runner import EVERY_15_MINUTES, Pace, cached_by_files, start
 
-RECENT_READINGS = "station_id string, ts timestamp_ntz, level double, rain double"
-CHECKS = "station_id string, hour_start timestamp_ntz, poll_id bigint, polled_at timestamp_ntz"
+MONTH_PAIRS = "target_month date, generated_at timestamp_ntz"
 PREDICTIONS = """
     station_id string, generated_at timestamp_ntz, hour_ahead int, ts timestamp_ntz,
     forecast_value double, actual double, error double, seq bigint"""
@@ -36,30 +34,23 @@ def start_forecasts(
     have given. Each gauge's newest readings are kept in a small table, which spares every batch a
     scan of the history. Polls must land in order.
     """
-    spark, location, store = service.spark, service.location, service.store
-    recent = Table(spark, f"{location}/recent_readings", RECENT_READINGS)
-    checked = Table(spark, f"{location}/checked_hours", CHECKS, monthly_by="hour_start")
-    held = gauges.with_dry_default(service.history.read())
-    recent.start_with(newest_rows(held, sampling.context_readings))
+    store, run_log, interval = service.store, service.run_log, service.interval_hours
     current_models = cached_by_files(registry.current_models)
 
     def advance(batch: DataFrame, tag: str) -> None:
-        added = gauges.with_dry_default(service.ingest(spread_scan(batch), tag))
-        arrivals = added.select(*recent.columns, F.col("source_id").alias("arrival"))
-        readings = arrivals.unionByName(recent.read(), allowMissingColumns=True)
-        first_polls = checks.hourly_checks(batch)
-        hours = checked.append_missing(first_polls, ["station_id", "hour_start"], tag)
-        runs = checks.successful_runs(hours, readings, service.run_log.read(), sampling)
-        contexts = checks.run_contexts(checkpointed(runs), readings, sampling)
+        hours, readings = service.take_batch(batch, tag, sampling)
         networks = store.networks.read()
         models = current_models(store.models.read(), networks)
-        predictions = inference.forecast(contexts, models, networks, sampling=sampling)
-        written = service.forecasts.append(forecasts.publishable(predictions), tag)
-        service.run_log.append(forecasts.run_log_entries(written), tag)
-        recent.replace(newest_rows(readings, sampling.context_readings), tag)
+        for number, spell in enumerate(checks.in_spells(hours)):
+            runs = checks.successful_runs(spell, readings, run_log.read(), interval, sampling)
+            contexts = checks.run_contexts(checkpointed(runs), readings, sampling)
+            predictions = inference.forecast(contexts, models, networks, sampling=sampling)
+            own_tag = f"{tag}-{number}"
+            written = service.forecasts.append(forecasts.publishable(predictions), own_tag)
+            run_log.append(forecasts.run_log_entries(written, interval), own_tag)
 
-    landed = stream_input(spark, polls, FEED_POLLS, pace.files_per_batch)
-    return start(landed, advance, f"{location}/_checkpoints/forecasts", pace)
+    landed = stream_input(service.spark, polls, FEED_POLLS, pace.files_per_batch)
+    return start(landed, advance, f"{service.location}/_checkpoints/forecasts", pace)
 
 
 def scored_predictions(spark: SparkSession, output: str) -> DataFrame:
@@ -74,18 +65,23 @@ def start_scoring(
 
     Either may come first by any amount of time, and either may be corrected later, which a
     stream-to-stream join cannot take back. So both sides are kept in tables, and each batch scores
-    again the predictions that it touches.
+    again the predictions that it touches. A small table of the months whose runs foretell each
+    month keeps a batch from opening any others.
     """
     scored = _predictions_table(spark, output)
     levels = Table(spark, f"{output}/levels", LEVELS, monthly_by="ts")
+    month_pairs = Table(spark, f"{output}/month_pairs", MONTH_PAIRS)
 
     def score(batch: DataFrame, tag: str) -> None:
         measured = levels.append(_last_levels(batch.where("hour_ahead IS NULL")), tag)
         touched = verification.targeted(batch.where("hour_ahead IS NOT NULL").drop("ts"))
         if scored.exists():
-            candidates = touched.unionByName(_affected(scored, touched, measured))
+            candidates = touched.unionByName(_affected(scored, month_pairs, touched, measured))
             touched = newest_row(candidates, ["seq"], PREDICTION_KEY)
         touched = checkpointed(touched)
+        run_month = month_of("generated_at").cast("timestamp_ntz")
+        pairs = touched.select(month_of("ts"), run_month).toDF(*month_pairs.columns)
+        month_pairs.append_missing(pairs.distinct(), month_pairs.columns, tag)
         actuals = _last_levels(levels.read(months_of=touched))
         scored.append(verification.with_actuals(touched, actuals, "left"), tag)
 
@@ -96,13 +92,14 @@ def start_scoring(
     return start(both, score, f"{output}/_checkpoints/scoring", pace)
 
 
-def _affected(scored: Table, foretold: DataFrame, measured: DataFrame) -> DataFrame:
+def _affected(
+    scored: Table, month_pairs: Table, foretold: DataFrame, measured: DataFrame
+) -> DataFrame:
     """The stored predictions that a batch writes again, or whose reading it brings."""
-    affected = scored.read(months_of=foretold).join(foretold, PREDICTION_KEY, "left_semi")
-    first, last = measured.agg(F.min("ts"), F.max("ts")).first()
-    if first is not None:
-        in_span = scored.read().where(F.col("ts").between(instant(first), instant(last)))
-        affected = affected.unionByName(in_span.join(measured, READING_KEY, "left_semi"))
+    rewritten = scored.read(months_of=foretold).join(foretold, PREDICTION_KEY, "left_semi")
+    months = measured.select(month_of("ts").alias("target_month")).distinct()
+    aimed_there = scored.read(months_of=month_pairs.read().join(months, "target_month"))
+    affected = rewritten.unionByName(aimed_there.join(measured, READING_KEY, "left_semi"))
     return affected.select(*foretold.columns)
 
 
