@@ -1,15 +1,25 @@
 """The data request workflow: forms come in, an administrator approves, extracts go out.
 
-Nothing here sends mail. The ``notices`` and ``manifest`` tables are the outboxes for a mailer.
+Nothing here sends mail. A mailer reads the ``notices`` and ``manifest`` tables, and finds each
+extract as one CSV file under ``outbox``.
 """
 
+import io
+import shutil
+import uuid
+from collections.abc import Iterator
+from functools import partial
+
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.operators import extracts, requests
 from freshet.operators.joins import look_up
+from freshet.operators.tasks import run_each, spread_by
 from freshet.sources import schemas
-from freshet.sources.readers import read_input
+from freshet.sources.files import open_store
+from freshet.sources.readers import EXACT_CSV, read_input
 from freshet.sources.scratch import checkpointed
 from freshet.sources.tables import Table, live_commits
 
@@ -18,10 +28,10 @@ REJECTED_FORMS = f"{schemas.REQUEST_FORMS}, errors array<string>"
 NOTICES = "request_id string, created_at timestamp_ntz, message string"
 EXTRACT_LINES = "line string, shelf int, extract string, part bigint"
 MANIFEST = """
-    request_id string, recipient string, file_name string, records bigint, folder string,
-    part_lines int"""
+    request_id string, recipient string, file_name string, records bigint, path string,
+    folder string, part_lines int"""
 
-_MANIFEST_ROW_BYTES = 400
+_MANIFEST_ROW_BYTES = 600
 _PART_PATH = r"(commit=[^/]+/shelf=[^/]+/extract=[^/]+)/part=(\d+)/[^/]+$"
 
 
@@ -53,7 +63,8 @@ class RequestDesk:
     ) -> None:
         """Write an extract for each `wanted` request that has items, then list it in the manifest.
 
-        An extract counts only once it is listed, and a new listing supersedes an older one.
+        Its lines are sorted and rendered in parts, side by side, which are then copied into one
+        file. It counts only once it is listed, and a new listing supersedes an older one.
         """
         relevant = requests.relevant_telemetry(telemetry, wanted)
         items = extracts.slotted_items(requests.dated_items(relevant))
@@ -63,16 +74,30 @@ class RequestDesk:
         folder = F.format_string(
             f"{commit.folder}/shelf=%d/extract=%s", extracts.shelf(), extracts.extract_name()
         )
-        self.manifest.append(
-            wanted.join(sizes, "request_id").select(
-                "request_id",
-                F.col("email").alias("recipient"),
-                extracts.extract_file_name().alias("file_name"),
-                "records",
-                folder.alias("folder"),
-                F.lit(part_lines).alias("part_lines"),
-            )
+        name, file_name = extracts.extract_name(), extracts.extract_file_name()
+        path = F.format_string("outbox/%d/%s/%s", extracts.shelf(), name, file_name)
+        listed = wanted.join(sizes, "request_id").select(
+            "request_id",
+            F.col("email").alias("recipient"),
+            file_name.alias("file_name"),
+            "records",
+            path.alias("path"),
+            folder.alias("folder"),
+            F.lit(part_lines).alias("part_lines"),
         )
+        deliver = partial(_deliver, self.location)
+        self.manifest.append(run_each(spread_by(listed, "request_id"), deliver, MANIFEST))
+
+    def delivered(self) -> DataFrame:
+        """The number of ``records`` per ``request_id``, counted in the files of the outbox."""
+        manifest = self.manifest.read()
+        if manifest.isEmpty():
+            return manifest.select("request_id", "records")
+        reader = self.spark.read.options(**EXACT_CSV, recursiveFileLookup=True)
+        records = reader.csv(f"{self.location}/outbox", "date string")
+        path = F.substring_index("_metadata.file_path", "/", -4).alias("path")
+        sizes = records.select(path).groupBy("path").agg(F.count("*").alias("records"))
+        return manifest.select("request_id", "path").join(sizes, "path").drop("path")
 
     def read_extracts(self) -> DataFrame:
         """The records of all listed extracts, read back from their files."""
@@ -147,6 +172,24 @@ def merge_approvals(desk: RequestDesk, calls: str, telemetry: str) -> DataFrame:
     return merged.join(before.selectExpr("request_id", "status AS previous_status"), "request_id")
 
 
+def _deliver(location: str, listing: dict) -> Iterator[dict]:
+    """Join an extract's parts under one header. The file gets its name only when it is whole."""
+    store, desk = open_store(location)
+    target = f"{desk}/{listing['path']}"
+    folder = target.rpartition("/")[0]
+    store.create_dir(folder)
+    with store.open_output_stream(draft := f"{folder}/_draft-{uuid.uuid4().hex}") as whole:
+        for number in range(-(-listing["records"] // listing["part_lines"])):
+            files = fs.FileSelector(f"{desk}/extracts/{listing['folder']}/part={number}")
+            (file,) = (f for f in store.get_file_info(files) if f.base_name.startswith("part-"))
+            with io.BufferedReader(store.open_input_file(file.path)) as part:
+                if number:
+                    part.readline()
+                shutil.copyfileobj(part, whole)
+    store.move(draft, target)
+    yield listing
+
+
 def _inputs(desk: RequestDesk, calls: str, telemetry: str) -> tuple[DataFrame, DataFrame]:
     return (
         read_input(desk.spark, calls, schemas.APPROVAL_CALLS),

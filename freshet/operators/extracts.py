@@ -13,7 +13,7 @@ from freshet.operators.series import with_even_slots
 from freshet.operators.tasks import spread_by
 from freshet.sources.schemas import METRICS
 
-# A longer extract is cut into parts of this many records, each with the header.
+# A longer extract is rendered in parts of this many records, each with the header.
 PART_LINES = 100_000
 PART_KEY = ("shelf", "extract", "part")
 
