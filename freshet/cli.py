@@ -10,16 +10,19 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from freshet.jobs import forecasting, gauges, requests, river, training, weather
+from freshet.jobs.weather_service import WeatherService
 from freshet.model.learning import Recipe
 from freshet.model.spec import HORIZON, STANDARD, Sampling
-from freshet.operators.forecasts import last_writes
+from freshet.operators.forecasts import FORECAST_INTERVAL_HOURS, last_writes
 from freshet.operators.gauge_csv import USUAL_HEADINGS, Headings
 from freshet.operators.gauges import clean_readings
+from freshet.operators.registry import DEFAULT_POLICY, RetrainPolicy
 from freshet.operators.verification import skill
 from freshet.session import build_session
 from freshet.sources import readers, tables
@@ -35,6 +38,14 @@ from freshet.streaming.service import start_service
 COMMANDS: list[Callable] = []
 
 
+class _Setup(NamedTuple):
+    """How a river service is to behave, and the folder of raw tables that a new one takes over."""
+
+    policy: RetrainPolicy
+    interval_hours: int
+    start_from: str | None
+
+
 def command(function: Callable) -> Callable:
     """Offer a function as a command, named after it."""
     COMMANDS.append(function)
@@ -59,6 +70,20 @@ def publish_history(spark, export, output, *, as_of, days=3, station=None):
     return weather.publish_history(spark, export, output, as_of.date(), days, station)
 
 
+@command
+def weather_cycle(spark, raw_tables, service, *, as_of, days=3):
+    """Run the weather service once: load telemetry, store forms and deliver approved extracts."""
+    return WeatherService(spark, service).cycle(raw_tables, as_of.date(), days)
+
+
+@command
+def show_station(spark, service, station, *, as_of, days=3):
+    """Print one station's conditions and last days from the weather service's tables."""
+    stored = WeatherService(spark, service)
+    stored.answer(station, as_of.date(), days).show(vertical=True)
+    return stored.history(station, as_of.date(), days)
+
+
 @command
 def take_in_forms(spark, forms, desk, *, start_from=None):
     """Store good request forms as pending requests."""
@@ -125,17 +150,17 @@ def train(spark, history, models, *, as_of, recipe, shared=False):
 
 
 @command
-def walk_forward(spark, history, models, output, *, recipe, refit_growth=2.0):
+def walk_forward(spark, history, models, output, *, recipe, policy):
     """Replay the retraining policy over the history, and score the forecasts it would have made."""
     readings, store = _readings(spark, history), ModelStore(spark, models)
-    replayed = training.backfill_models(readings, store, output, recipe, refit_growth)
+    replayed = training.backfill_models(readings, store, output, recipe, policy)
     return skill(replayed.where("error IS NOT NULL"))
 
 
 @command
-def forecast(spark, history, models, output, *, as_of, recipe, hours=HORIZON):
+def forecast(spark, history, models, output, *, as_of, recipe, policy, hours=HORIZON):
     """Forecast the next hours for every gauge, training the models that need it."""
-    return forecasting.run_forecast(spark, history, models, output, as_of, recipe, hours)
+    return forecasting.run_forecast(spark, history, models, output, as_of, recipe, hours, policy)
 
 
 @command
@@ -152,15 +177,24 @@ def publish_status(spark, history, predictions, output, *, as_of, file_format="p
 
 
 @command
-def update_cycle(spark, polls, service, *, as_of, recipe, force=False, start_from=None):
+def update_cycle(spark, polls, service, *, as_of, recipe, setup, force=False):
     """Run the river service once: ingest the feed and forecast the gauges that are due."""
-    return _service(spark, service, start_from).update_cycle(polls, as_of, force, recipe)
+    return _service(spark, service, setup).update_cycle(polls, as_of, force, recipe)
+
+
+@command
+def check_forecasts(spark, service, *, as_of, recipe, setup, force=False):
+    """Forecast the river service's due gauges and publish its status, without any new poll."""
+    stored = _service(spark, service, setup)
+    outcomes = stored.check_forecasts(as_of, force, recipe)
+    stored.publish_status(as_of)
+    return outcomes
 
 
 @command
-def run_service(spark, polls, service, *, recipe, pace=EVERY_15_MINUTES, start_from=None):
+def run_service(spark, polls, service, *, recipe, setup, pace=EVERY_15_MINUTES):
     """Keep the river service running: ingest, retrain, forecast and publish."""
-    return start_service(_service(spark, service, start_from), polls, pace, recipe)
+    return start_service(_service(spark, service, setup), polls, pace, recipe)
 
 
 @command
@@ -207,9 +241,9 @@ def stream_snapshot(spark, readings, output, *, pace=EVERY_30_SECONDS):
 
 
 @command
-def stream_forecasts(spark, polls, service, *, pace=EVERY_15_MINUTES, start_from=None):
+def stream_forecasts(spark, polls, service, *, setup, pace=EVERY_15_MINUTES):
     """Ingest the feed and forecast every six hours with the saved models, never retraining."""
-    return forecast_streams.start_forecasts(_service(spark, service, start_from), polls, pace)
+    return forecast_streams.start_forecasts(_service(spark, service, setup), polls, pace)
 
 
 @command
@@ -232,6 +266,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if "epochs" in values:
         sampling = Sampling(**{name: values.pop(name) for name in asdict(STANDARD)})
         values["recipe"] = Recipe(values.pop("epochs"), seed=values.pop("seed"), sampling=sampling)
+    if "retrain_hours" in values:
+        values["policy"] = RetrainPolicy(*map(values.pop, ("retrain_hours", "retrain_readings")))
+    if "interval_hours" in values:
+        values["setup"] = _Setup(*map(values.pop, _Setup._fields))
     if "every" in values:
         every, once = values.pop("every"), values.pop("once")
         values["pace"] = Pace(None if once else every, values.pop("files_per_batch"))
@@ -263,7 +301,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = _flag(parameter.name), parameter.default
     if parameter.kind is not parameter.KEYWORD_ONLY:
-        parser.add_argument(parameter.name, metavar=parameter.name.upper(), help="a location")
+        parser.add_argument(parameter.name, metavar=parameter.name.upper())
     elif parameter.name == "as_of":
         now = datetime.now(UTC).isoformat()
         parser.add_argument(flag, type=_utc_time, default=now, help="ISO time; default: now")
@@ -272,6 +310,12 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument("--seed", type=int, default=Recipe.seed)
         for name, usual in asdict(STANDARD).items():
             parser.add_argument(_flag(name), type=type(usual), default=usual)
+    elif parameter.name in ("policy", "setup"):
+        parser.add_argument("--retrain-hours", type=int, default=DEFAULT_POLICY.min_age_hours)
+        parser.add_argument("--retrain-readings", type=int, default=DEFAULT_POLICY.min_new_readings)
+        if parameter.name == "setup":
+            parser.add_argument("--interval-hours", type=int, default=FORECAST_INTERVAL_HOURS)
+            parser.add_argument("--start-from")
     elif parameter.name == "pace":
         parser.add_argument("--every", default=default.interval, help="default: %(default)s")
         parser.add_argument("--once", action="store_true", help="stop after what has landed")
@@ -308,8 +352,8 @@ def _readings(spark: SparkSession, history: str) -> DataFrame:
     return clean_readings(readers.read_gauge_history(spark, history))
 
 
-def _service(spark: SparkSession, location: str, data_dir: str | None) -> river.RiverService:
-    service = river.RiverService(spark, location)
-    if data_dir:
-        service.start_from(data_dir, with_forecasts=True)
+def _service(spark: SparkSession, location: str, setup: _Setup) -> river.RiverService:
+    service = river.RiverService(spark, location, setup.policy, setup.interval_hours)
+    if setup.start_from:
+        service.start_from(setup.start_from, with_forecasts=True)
     return service

@@ -1,6 +1,6 @@
 """The request queries in DuckDB SQL, over views named after the raw tables."""
 
-from freshet.plans.weather_sql import ITEMS, PADDING
+from freshet.plans.weather_sql import ITEMS, METRICS, OBSERVATIONS, PADDING
 
 FORM_ERRORS = r"""
 WITH dated AS (
@@ -87,3 +87,31 @@ MERGED_STATUSES = f"""
 SELECT request_id, email, station_id, request_timestamp, status AS previous_status,
     if(call_id IS NULL, status, 'approved') AS status, call_id, approved_at
 FROM data_requests LEFT JOIN ({DELIVERIES}) USING (request_id)"""
+
+STATION_ANSWERS = f"""
+WITH named AS (
+    SELECT device_id AS id, NULL::bigint AS records_sent, false AS is_pending FROM telemetry
+    UNION ALL SELECT station_id, NULL, false FROM stations
+    UNION ALL SELECT station_id, NULL, is_valid
+        FROM request_forms JOIN ({FORM_ERRORS}) USING (form_id)
+    UNION ALL SELECT station_id, records_sent, status = 'pending' AND records_sent IS NULL
+        FROM data_requests LEFT JOIN ({DELIVERIES}) USING (request_id)
+),
+handled AS (
+    SELECT trim(id, {PADDING}) AS station_id, count(records_sent) AS extracts,
+        coalesce(sum(records_sent), 0)::bigint AS records_sent,
+        count(*) FILTER (is_pending) AS pending_requests
+    FROM named WHERE id IS NOT NULL GROUP BY 1
+),
+hidden AS (SELECT station_id FROM stations WHERE status = 'development'),
+shown AS (
+    SELECT *, count(*) FILTER (obs_date BETWEEN '2024-06-10' AND '2024-06-12')
+        OVER (PARTITION BY station_id) AS history_points
+    FROM ({OBSERVATIONS}) ANTI JOIN hidden USING (station_id)
+    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY ts DESC, seq DESC) = 1
+)
+SELECT station_id,
+    CASE WHEN station_id IN (FROM hidden) THEN 'under_development'
+        WHEN ts IS NULL THEN 'no_data' ELSE 'ok' END AS outcome,
+    ts, {METRICS}, history_points, extracts, records_sent, pending_requests
+FROM handled LEFT JOIN shown USING (station_id)"""

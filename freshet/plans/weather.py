@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.jobs import weather as jobs
-from freshet.operators import telemetry, weather
+from freshet.jobs.weather_service import WeatherService
+from freshet.operators import telemetry, trends, weather
 from freshet.plans import DEFAULT_AS_OF
 from freshet.sources.readers import load, table_path
 from freshet.sources.schemas import METRIC_COLUMNS
@@ -55,6 +56,14 @@ def weather_history(
     return weather.point_metrics(points)
 
 
+def weather_service_cycle(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 3
+) -> DataFrame:
+    """One cycle of the weather service: load, take in forms, deliver, and answer every station."""
+    service = WeatherService(spark, scratch_folder(spark, "weather-service"))
+    return service.cycle(data_dir, as_of.date(), days)
+
+
 def station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station catalogue, with each station's latest temperature and whether it is live."""
     latest = _latest(spark, data_dir, "temperature")
@@ -105,6 +114,11 @@ def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.daily_summary(_corrected(spark, data_dir))
 
 
+def climate_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's typical value and robust long-term trend per metric."""
+    return trends.climate_trends(_corrected(spark, data_dir))
+
+
 def weather_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated network-wide spread of each metric, per month."""
     return weather.monthly_percentiles(_observations(spark, data_dir))

@@ -143,3 +143,22 @@ SELECT station_id, date_trunc('hour', ts) AS hour_start, count(*) AS observation
     avg(air_pressure) AS pressure_mean, avg(wind_speed_avg) AS wind_mean,
     max(rainfall_1h) AS rainfall_1h_max, max(rainfall_24h) AS rainfall_24h_max
 FROM ({CORRECTED}) GROUP BY ALL"""
+
+CLIMATE_TRENDS = f"""
+WITH means AS (
+    UNPIVOT (
+        SELECT station_id, obs_date, avg(temperature) AS temperature, avg(humidity) AS humidity,
+            avg(air_pressure) AS airPressure, avg(wind_speed_avg) AS WindSpeedAvg,
+            avg(rainfall_1h) AS rainfall1h, avg(rainfall_24h) AS rainfall24h
+        FROM ({CORRECTED}) GROUP BY station_id, obs_date
+    ) ON COLUMNS(* EXCLUDE (station_id, obs_date)) INTO NAME metric VALUE mean
+),
+slopes AS (
+    SELECT station_id, metric, median((b.mean - a.mean) / (b.obs_date - a.obs_date)) AS slope
+    FROM means a JOIN means b USING (station_id, metric)
+    WHERE a.obs_date < b.obs_date GROUP BY station_id, metric
+)
+SELECT station_id, metric, count(*) AS days, min(obs_date) AS first_date,
+    max(obs_date) AS last_date, if(abs(median(mean)) <= 1e-9, 0, median(mean)) AS typical_value,
+    if(abs(slope) <= 1e-9, 0, slope) AS trend_per_day
+FROM means LEFT JOIN slopes USING (station_id, metric) GROUP BY station_id, metric, slope"""

@@ -28,6 +28,8 @@ BATCH_QUERIES = {
     weather.payload_metric_census: weather_sql.METRIC_CENSUS,
     weather.wind_rose: weather_sql.WIND_ROSE,
     weather.weather_daily_summary: weather_sql.DAILY_SUMMARY,
+    weather.climate_trends: weather_sql.CLIMATE_TRENDS,
+    weather.weather_service_cycle: requests_sql.STATION_ANSWERS,
     requests.request_validate: requests_sql.FORM_ERRORS,
     requests.request_preview: requests_sql.EXTRACT_PREVIEWS,
     requests.request_approval: requests_sql.CALL_OUTCOMES,

@@ -68,6 +68,16 @@ def test_a_service_can_start_from_nothing(spark, tmp_path, run):
     assert service.forecasts.read().isEmpty() and service.run_log.read().isEmpty()
 
 
+def test_both_intervals_can_be_set_for_a_check_without_polls(spark, tmp_path, run):
+    options = "--start-from @ --as-of 2024-06-12T12:00 --interval-hours 5 --retrain-hours 9999"
+    assert run(f"check-forecasts /river {options} --epochs 1") == 0
+    service = RiverService(spark, f"{tmp_path}/river")
+    logged = rows_of(service.run_log.read().where("forecast_interval_hours = 5"), "station_id")
+    # By default the first is not due yet, and the second has a model old enough to replace.
+    assert {("short",), ("hourly",)} <= set(logged)
+    assert ("hourly",) not in rows_of(service.store.epochs.read(), "model")
+
+
 def test_expected_failures_are_reported_without_a_traceback(run, capsys):
     assert run("publish-history @telemetry /out --as-of 2024-06-12 --days 7 --station silent") == 1
     assert "has no data in the 7 days" in capsys.readouterr().err
