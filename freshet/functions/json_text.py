@@ -22,7 +22,7 @@ def parse_json(
     ``from_json`` alone ignores whatever follows the first value and takes a lone object for an
     array. Parsing the text as the first half of a pair rules out both. It also reads on after an
     error in a nested field, so the syntax of a text that it flags is checked separately, by reading
-    it as raw text. If that is sound, some field had another type, and the value goes through `mend`.
+    it as raw text. If that is sound, a field had another type, and the value goes through `mend`.
     """
 
     def paired(kind: str) -> Column:

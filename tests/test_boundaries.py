@@ -38,7 +38,8 @@ def predictions(*runs: tuple) -> list[tuple]:
 
 def test_episodes_start_at_three_metres_and_may_be_open(spark, tmp_path):
     levels = [2.999, 3, 4, 4, 2.999, 3.999, 1, 5]
-    data = write_tables(tmp_path, gauge_readings=readings(g=[(at(n), v) for n, v in enumerate(levels)]))
+    series = [(at(hour), level) for hour, level in enumerate(levels)]
+    data = write_tables(tmp_path, gauge_readings=readings(g=series))
     assert rows_of(gauges.flood_episodes(spark, data)) == [
         ("g", at(1), at(3), at(4), 3, 4, at(2), "warning"),
         ("g", at(5), at(5), at(6), 1, 3.999, at(5), "watch"),
@@ -57,7 +58,8 @@ def test_a_forecast_is_due_after_exactly_six_hours(spark, tmp_path):
     runs = [("due", at(6), 6), ("soon", at(6) + TICK, 6), ("later", at(1), 6), ("later", at(10), 6)]
     data = write_tables(tmp_path, forecast_runs=runs, gauge_readings=readings(new=[(NOW, 1)]))
     found = forecasts.forecast_due(spark, data).select("station_id", "is_due", "hours_left")
-    assert_rows(found, [("due", True, 0), ("soon", False, 0), ("later", False, 4), ("new", True, 0)])
+    expected = [("due", True, 0), ("soon", False, 0), ("later", False, 4), ("new", True, 0)]
+    assert_rows(found, expected)
 
 
 def test_retraining_thresholds(spark, tmp_path):
@@ -80,7 +82,8 @@ def test_retraining_thresholds(spark, tmp_path):
         gauge_models=saves,
         networks=[(1, "any", [0.0] * WEIGHT_COUNT)],
     )
-    found = rows_of(models.retrain_decision(spark, data), "station_id", "retrain_wanted", "decision")
+    decisions = models.retrain_decision(spark, data)
+    found = rows_of(decisions, "station_id", "retrain_wanted", "decision")
     assert found == [(name, *case[3:]) for name, case in cases.items()]
 
 
@@ -95,12 +98,20 @@ def test_a_warning_needs_a_higher_class_and_a_complete_run(spark, tmp_path):
     assert rows_of(forecasts.flood_early_warning(spark, data)) == expected
 
 
+def test_the_current_forecast_is_the_newest_with_all_six_hours(spark, tmp_path):
+    runs = [("g", at(0), 1, [1] * 6), ("g", at(1), 1, [2] * 7), ("g", at(2), 1, [3] * 5)]
+    data = write_tables(tmp_path, stored_forecasts=predictions(*runs))
+    expected = [("g", hour, at(1), at(1), 2, 1) for hour in range(1, 7)]
+    assert rows_of(forecasts.forecast_current(spark, data)) == expected
+
+
 def test_forecasts_are_verified_at_exactly_their_target_time(spark, tmp_path):
     runs = [("g", at(0), 1, [5, 7]), ("g", at(6), 1, [4])]
-    series = [(at(1), 4), (at(2) + TICK, 7), (at(7), 7)]
-    data = write_tables(tmp_path, stored_forecasts=predictions(*runs), gauge_readings=readings(g=series))
+    measured = readings(g=[(at(1), 4), (at(2) + TICK, 7), (at(7), 7)])
+    data = write_tables(tmp_path, stored_forecasts=predictions(*runs), gauge_readings=measured)
     # The errors are +1 and -3, and the levels' variance is 2.25.
-    assert_rows(forecasts.forecast_accuracy(spark, data), [("g", 1, 2, -1, 2, 5**0.5, 1 - 5 / 2.25)])
+    scores = [("g", 1, 2, -1, 2, 5**0.5, 1 - 5 / 2.25)]
+    assert_rows(forecasts.forecast_accuracy(spark, data), scores)
     outcomes = [(1, "normal", "warning", 1, 1, 1), (1, "watch", "normal", 1, 1, 1)]
     assert rows_of(forecasts.forecast_alert_outcomes(spark, data)) == outcomes
 
@@ -132,7 +143,8 @@ def test_only_the_first_arrival_of_a_new_time_is_admitted(spark, feed_data):
 def test_first_entries_and_poll_health(spark, feed_data):
     first = [(0, "g", at(2), None, False, 1), (2, "g", at(5), 4, True, 1)]
     assert rows_of(gauges.feed_first_entry(spark, feed_data)) == first
-    assert rows_of(gauges.feed_poll_health(spark, feed_data)) == [("g", DAY, 6, 1, 1, 1, 1, 2, 1, 10800)]
+    health = [("g", DAY, 6, 1, 1, 1, 1, 2, 1, 3 * 3600)]
+    assert rows_of(gauges.feed_poll_health(spark, feed_data)) == health
 
 
 def test_an_id_that_is_no_object_beside_repeated_keys_loses_no_entry(spark, tmp_path):
