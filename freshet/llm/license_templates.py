@@ -40,7 +40,7 @@ NOTICES = tuple(
         ],
         "bsl-1": ["Distributed under the [Boost Software License], Version 1.0."],
         "cc-by": [
-            "This work is licensed under a [Creative Commons Attribution 4.0] International License",
+            "licensed under a [Creative Commons Attribution 4.0] International License",
             "Licensed under [CC BY 4.0]",
         ],
         "cc-by-nc": ["licensed under a [Creative Commons Attribution-NonCommercial] 4.0 License"],
@@ -117,7 +117,7 @@ class TemplateIndex:
             whole = sum(idf[word] for word in set(words))
             weights = [{"word": word, "weight": idf[word] / whole} for word in sorted(set(words))]
             sizes = {"length": len(words), "anchors": len(anchors)}
-            entries.append({"label": template.label, "phrases": phrases, "weights": weights} | sizes)
+            entries.append(dict(sizes, label=template.label, phrases=phrases, weights=weights))
         return cls(dict(postings), entries)
 
 

@@ -46,7 +46,8 @@ class Forest:
         # For each row, the depth that it shares with each of the `leaf_size` rows after it.
         ahead = sliding_window_view(np.pad(steps, (0, self.leaf_size)), self.leaf_size)
         shared = np.minimum.accumulate(ahead, axis=1)
-        crowded = sliding_window_view(np.pad(shared[:, -1], (self.leaf_size, 0)), self.leaf_size + 1)
+        overfull = np.pad(shared[:, -1], (self.leaf_size, 0))
+        crowded = sliding_window_view(overfull, self.leaf_size + 1)
         is_candidate = shared >= self.min_depth
         is_candidate[:, 1:] &= shared[:, 1:] > crowded.max(axis=1)[:, None]
         rows, gaps = np.nonzero(is_candidate)

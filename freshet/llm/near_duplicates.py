@@ -107,7 +107,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents without those that `duplicate_groups` does not keep, with all their columns.
 
-    Rows with a null id stay. Of the rows that share a kept id, the one with the greatest text stays.
+    Rows with a null id stay. Of rows that share a kept id, the one with the greatest text stays.
     """
     row, key = unused_name(docs, "row"), F.col(doc_id).cast("long").alias("doc_id")
     survivors = duplicate_groups(docs, likeness, doc_id, text).where("kept").select("doc_id")

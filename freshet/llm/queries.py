@@ -1,7 +1,7 @@
 """Ready-made corpus queries. Each takes a session and a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id, text),
-``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html). Tokenizer files are taken from
+``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html). Tokenizer files come from
 `tokenizer_dir`, by default the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -118,7 +118,8 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     notices = F.col("licenses")
     phrases = F.filter(notices, lambda notice: notice.template < len(LICENSE_PHRASES))
-    return find_licenses(read_table(spark, data_dir, "documents"), LICENSE_PHRASES + NOTICES).select(
+    docs = read_table(spark, data_dir, "documents")
+    return find_licenses(docs, LICENSE_PHRASES + NOTICES).select(
         "doc_id",
         "n_words",
         F.size(phrases).cast("long").alias("n_base"),

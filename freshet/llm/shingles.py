@@ -53,8 +53,8 @@ class ShingleSets(NamedTuple):
         """For each set, one byte of each of `length` MinHash values (Li and König, 2010)."""
         multipliers = mixed(np.arange(1, length + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32)
         short, filled = self.values.astype(np.uint32), np.flatnonzero(np.diff(self.offsets))
-        signatures, starts = np.zeros((len(self.offsets) - 1, length), np.uint8), self.offsets[filled]
-        permuted = np.empty_like(short)
+        signatures = np.zeros((len(self.offsets) - 1, length), np.uint8)
+        permuted, starts = np.empty_like(short), self.offsets[filled]
         for place, multiplier in enumerate(multipliers | 1):
             np.multiply(short, multiplier, out=permuted)
             signatures[filled, place] = np.minimum.reduceat(permuted, starts) & 0xFF

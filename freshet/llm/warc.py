@@ -13,7 +13,9 @@ from freshet.sources.scratch import Workspace
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _RECORD_ID = "<urn:page:%s>"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def read_warc(
@@ -45,7 +47,7 @@ def archive_pages(
     and the others as revisits that refer to it. Only digests are shuffled to find them. The list
     of repeated payloads is broadcast if it is counted small, and otherwise joined with salt.
 
-    Null HTML is an empty payload, and a null URL is ``about:blank``. A page with a null id is always
+    Null HTML is an empty payload, and a null URL is ``about:blank``. A page without an id is always
     a response. Repeated rows give repeated records, and other columns are ignored. An empty table
     leaves an empty folder.
     """

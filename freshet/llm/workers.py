@@ -1,10 +1,7 @@
-"""Helpers for code that runs in Python workers: shared models and files."""
+"""Sharing a model among the tasks of a Python worker."""
 
-import re
 from collections.abc import Callable
-from os.path import abspath
 
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
@@ -24,13 +21,3 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
         return slot["built"]
 
     return built
-
-
-def open_store(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location written the way Spark takes it.
-
-    A location without a scheme, or with ``file:``, must be mounted on every executor.
-    """
-    if re.match(r"file:|[^:]*(/|$)", location):
-        return fs.LocalFileSystem(), abspath(re.sub(r"^file:(//)?", "", location))
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))

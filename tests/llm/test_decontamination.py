@@ -54,13 +54,13 @@ def test_the_automaton_tracks_the_longest_match():
 def test_overlaps_match_brute_force(spark, many_small_tasks, limits, shard_bytes):
     rng = random.Random(8)
     items = [(n, " ".join(made_up_words(rng, rng.randint(4, 16), 4))) for n in range(30)]
-    items += [(30, None), (31, "..."), (32, "Straße"), (33, "two WORDS"), items[0], (34, items[1][1])]
+    items += [(30, None), (31, "..."), (32, "Straße"), (33, "two WORDS")]
+    items += [items[0], (34, items[1][1])]
     texts = [", ".join(made_up_words(rng, rng.randrange(80), 5)) for _ in range(200)]
     texts += [*ODD_TEXTS, *(text for _, text in items), " ".join(made_up_words(rng, 50_000, 4))]
 
-    found = find_overlaps(
-        frame(spark, texts), spark.createDataFrame(items, ITEMS), OverlapLimits(*limits), shard_bytes
-    )
+    benchmark = spark.createDataFrame(items, ITEMS)
+    found = find_overlaps(frame(spark, texts), benchmark, OverlapLimits(*limits), shard_bytes)
     rows = found.orderBy("doc_id").collect()
     assert [(r.n_words, r.n_hit, r.item_ids) for r in rows] == brute_force(texts, items, *limits)
     for row in rows:

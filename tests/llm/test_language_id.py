@@ -37,11 +37,13 @@ def tagger(documents):
 
 def test_marginals_equal_those_of_listing_every_labelling():
     rng, firsts = np.random.default_rng(6), [0, 0, 5, 6, 6, 10]
-    scores, transitions, expected = rng.normal(size=(10, 3)), rng.normal(size=(3, 3)), np.zeros((10, 3))
+    scores, transitions = rng.normal(size=(10, 3)), rng.normal(size=(3, 3))
+    expected = np.zeros((10, 3))
     for start, end in pairwise(firsts):
         for labels in map(list, product(range(3), repeat=end - start)):
             cells = np.arange(start, end), labels
-            expected[cells] += np.exp(scores[cells].sum() + transitions[labels[:-1], labels[1:]].sum())
+            pairs = transitions[labels[:-1], labels[1:]]
+            expected[cells] += np.exp(scores[cells].sum() + pairs.sum())
     expected /= expected.sum(axis=1, keepdims=True)
     assert marginals(scores, firsts, transitions) == pytest.approx(expected)
 
@@ -92,7 +94,8 @@ def test_filtering_keeps_rows_and_clashing_columns_as_they_are(spark, tagger):
     docs = frame(spark, texts).selectExpr("text", "'x' AS score", "'x' AS tags")
     assert keep_identified(docs, tagger).collect() == docs.take(3)
     assert keep_identified(docs, tagger, ["en"]).collect() == docs.take(2)
-    assert identify_languages(docs, tagger).columns == ["text", "tags", "lang_pred", "score", "segments"]
+    tagged = identify_languages(docs, tagger)
+    assert tagged.columns == ["text", "tags", "lang_pred", "score", "segments"]
 
 
 def test_training_on_little_or_nothing(spark):

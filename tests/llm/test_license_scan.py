@@ -48,7 +48,8 @@ def test_the_report_matches_brute_force_and_is_native(spark, tmp_path, sample_te
         assert row[1:6] == phrase_summary(text)
         assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
         assert 0 <= row.score <= 1 and (row.score > 0) == bool(row.labels)
-        assert ("gpl-3" in row.labels) == ("public license version 3" in " ".join(plain_words(text)))
+        names_gpl = "public license version 3" in " ".join(plain_words(text))
+        assert ("gpl-3" in row.labels) == names_gpl
 
 
 def test_every_template_finds_its_own_wording_in_full(spark):

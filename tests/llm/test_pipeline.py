@@ -12,7 +12,8 @@ from tests.llm.support import by_id
 
 def corpus_in(folder, docs, spark, small_data) -> str:
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.read.parquet(f"{small_data}/benchmark.parquet").write.parquet(f"{folder}/benchmark.parquet")
+    items = spark.read.parquet(f"{small_data}/benchmark.parquet")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
