@@ -6,4 +6,5 @@ Nothing else in the library imports this package. Its operators share these rule
 - An operator that adds columns keeps every input row, repeated ones too, and all input columns.
   An input column with the name of an added one is replaced.
 - An empty table gives an empty result with the usual columns.
+- Those that pass texts to Python set the session's Arrow batch size, if it has none, to 8 MB.
 """

@@ -25,6 +25,7 @@ from freshet.llm.components import LINKS, connected_components, least_reachable,
 from freshet.llm.lsh_forest import Forest, candidate_pairs
 from freshet.llm.shingles import ShingleSets, similar_pairs
 from freshet.llm.words import binary_rows, slices
+from freshet.llm.workers import limit_batches
 from freshet.operators.tasks import spread_by
 from freshet.sources.scratch import Workspace, kept
 
@@ -76,6 +77,7 @@ def duplicate_groups(
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
     rows = rows.where("doc_id IS NOT NULL")
+    limit_batches(docs.sparkSession)
     with Workspace(docs.sparkSession, "duplicates") as work:
         sketches = work.table(_sketched(rows, likeness))
         filled = sketches.where("n_shingles > 0")

@@ -72,15 +72,17 @@ class Encoder:
         begins[1:] |= among(data, _LETTERS)[:-1] & among(data, _CLOSING_MARKS)[1:]
         words = cut_before(data, offsets, begins)
         ids = self._memo(words.distinct).take(words.codes)
-        return pa.LargeListArray.from_arrays(ids.offsets.take(words.firsts), ids.values)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.firsts), ids.values).cast(IDS)
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         """Encode many words in one call. The tokenizer treats the text between dividers alone."""
         joined = [_DIVIDER.join(part) + _DIVIDER for part in batched(words, _WORDS_PER_CALL)]
         ids = self._encode_each(joined).values.to_numpy()
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_DIVIDER))
+        divider = self._tokenizer.token_to_id(_DIVIDER)
+        ends = np.flatnonzero(ids == divider)
         offsets = np.append(0, ends - np.arange(len(ends)))
-        return pa.LargeListArray.from_arrays(offsets, np.delete(ids, ends))
+        narrow = np.min_scalar_type(divider)
+        return pa.ListArray.from_arrays(offsets, pa.array(np.delete(ids, ends), narrow.name))
 
     def _encode_each(self, texts: list[str]) -> pa.Array:
         encode = self._tokenizer.encode_batch_fast

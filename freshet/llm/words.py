@@ -110,12 +110,13 @@ def decoded(words: pa.Array) -> list[str]:
 class WordMemo:
     """Remembers what a slow function gave for each word, in two Arrow arrays of bounded size."""
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 64 * 2**20):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 40 * 2**20):
         self._compute, self._max_bytes = compute, max_bytes
-        self._words, self._values = pa.array([], pa.large_binary()), compute([])
+        self._words, self._values = pa.array([], pa.binary()), compute([])
 
     def __call__(self, distinct: pa.Array) -> pa.Array:
         """The value of each of these distinct words."""
+        distinct = distinct.cast(pa.binary())
         asked_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked_as >= 0)
         places = np.full(len(distinct), -1)

@@ -1,17 +1,29 @@
-"""Sharing a model among the tasks of a Python worker."""
+"""What Python workers are sent: shared models, and batches of bounded size."""
 
 from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send Python 8 MB of rows at a time, unless the session has a limit of its own.
+
+    Executors and workers each hold a batch several times over, and keep that memory afterwards.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")
+
 
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """Broadcast `build`, and give tasks a function that returns its result.
 
     Each Python worker builds the object once and keeps it from task to task. Whatever `build`
-    refers to travels with it, so its size must be bounded.
+    refers to travels with it, so its size must be bounded. Batches are limited to leave it room.
     """
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
 
     def built() -> T:
