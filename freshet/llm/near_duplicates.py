@@ -5,9 +5,12 @@
 3. Families are cut into blocks of bounded size, in which links are confirmed on the full sets.
    Each block also gets the family's most central member, its *anchor*. So a text is sent to one
    task, and a crowd of near copies is joined up through its anchor in linear time.
-4. Members of a large family that did not reach the anchor are compared with the rest of it, block
-   by block. Only this step grows faster than the input, with the number of such stragglers.
-5. The confirmed links are closed into components.
+4. Members of a large family that did not reach the anchor are *stragglers*. Counting the shingles
+   that each member has alone shows, in linear time, which of them are too *distinctive* to be
+   linked with each other, such as pages that share only a template.
+5. Pairs with a straggler and with at most one distinctive member are compared block by block. Only
+   this step grows faster than the input.
+6. The confirmed links are closed into components.
 """
 
 from collections.abc import Iterator
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from freshet.functions.numbers import or_zero
 from freshet.llm.columns import by_name, text_of, unused_name
 from freshet.llm.components import LINKS, connected_components, least_reachable, stars_of
 from freshet.llm.lsh_forest import Forest, candidate_pairs
@@ -37,7 +41,7 @@ _MEMBERS = pa.schema(
     {
         **dict.fromkeys(["family", "doc_id", "n_shingles", "reached"], pa.int64()),
         "is_anchored": pa.bool_(),
-        "changes": pa.binary(),
+        "changes": pa.list_(pa.int64()),
     }
 )
 
@@ -94,7 +98,8 @@ def duplicate_groups(
         families = _families(distinct, likeness, work)
         members = work.table(_confirmed_in_blocks(rows.join(families, "doc_id"), likeness))
         links = equal.union(members.select("doc_id", "reached"))
-        links = links.union(work.table(_links_of_stragglers(members, likeness)))
+        undecided = work.table(_within_reach(members, likeness.percent, work))
+        links = links.union(work.table(_links_of_stragglers(undecided, likeness)))
         components = connected_components(links, work).withColumnRenamed("node", "doc_id")
 
         sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
@@ -163,7 +168,7 @@ def _confirmed_in_blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
         changes = [np.setxor1d(shingles, sets[anchor], assume_unique=True) for shingles in sets]
         reached = least_reachable(ids, *similar_pairs(changes, sizes, likeness.percent)).tolist()
         for own, size, least, change in zip(ids.tolist(), sizes.tolist(), reached, changes):
-            stored = change.tobytes() if plan["blocks"] > 1 else None
+            stored = change.view(np.int64) if plan["blocks"] > 1 else None
             yield plan["family"], own, size, least, least == reached[anchor], stored
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,26 +189,58 @@ def _confirmed_in_blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
     return ordered.mapInArrow(confirm, from_arrow_schema(_MEMBERS))
 
 
+def _within_reach(members: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """The members of large families that may still be one end of a straggler's link.
+
+    Linked sets differ in at most a fixed share of their summed sizes, and they do differ in every
+    change that one of them has alone in the family. A member's *slack* is its part of that
+    allowance less such changes, so no link is lost where two slacks add up to less than zero.
+    One with negative slack ``is_distinctive``. The anchor has met everyone, and is left out.
+    """
+    large = members.where("size(changes) > 0").withColumn("key", F.xxhash64("doc_id", "changes"))
+    unsettled = large.where("NOT is_anchored").select("family").distinct()
+    others = large.join(unsettled.hint("merge"), "family", "left_semi")
+    alone = (
+        others.select("family", "key", F.explode("changes").alias("shingle"))
+        .groupBy("family", "shingle")
+        .agg(F.min("key").alias("key"), F.max("key").alias("last_key"))
+        .where("key = last_key")
+        .groupBy("key")
+        .agg(F.count("*").alias("alone"))
+    )
+    slack = (100 - percent) * F.col("n_shingles") - (100 + percent) * or_zero("alone")
+    rated = others.join(alone, "key", "left")
+    slacks = work.table(rated.select("family", "key", "is_anchored", slack.alias("slack")))
+    most = slacks.groupBy("family").agg(
+        F.max("slack").alias("of_any"),
+        F.max(F.when(~F.col("is_anchored"), F.col("slack"))).alias("of_straggler"),
+    )
+    paired = slacks.join(most.hint("merge"), "family")
+    hopeful = paired.where("slack + if(is_anchored, of_straggler, of_any) >= 0")
+    marks = hopeful.select("key", (F.col("slack") < 0).alias("is_distinctive")).distinct()
+    return large.join(marks, "key").drop("key")
+
+
 def _links_of_stragglers(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Compare each block of a large family's stragglers with each block of the family."""
+    """Compare a family's blocks in pairs, unless both are anchored or both are distinctive."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        rows = (row for batch in batches for row in batch.to_pandas().itertuples(False, None))
         for _, tile in groupby(rows, lambda row: row[:3]):
-            *_, reached, sizes, stored = zip(*tile)
-            changes = [np.frombuffer(change, np.uint64) for change in stored]
-            pairs = similar_pairs(changes, np.array(sizes), likeness.percent)
+            *_, reached, sizes, changes = zip(*tile)
+            pairs = similar_pairs(list(changes), np.array(sizes), likeness.percent)
             yield stars_of(np.array(reached), *pairs)
 
-    large, size = members.where("changes IS NOT NULL"), F.octet_length("changes") / 8
-    plans = large.groupBy("family").agg(
-        likeness.blocks(F.when(~F.col("is_anchored"), size)).alias("loose"),
-        likeness.blocks(F.when(F.col("is_anchored"), size)).alias("anchored"),
-    )
-    tiles = large.join(plans.where("loose > 0").hint("merge"), "family").selectExpr(
-        "*",
-        "if(is_anchored, loose + pmod(hash(doc_id), anchored), pmod(hash(doc_id), loose)) AS own",
-        "explode(sequence(0L, if(is_anchored, loose, loose + anchored) - 1)) AS other",
+    # Each of the two traits is a bit of a member's kind, and a block's number ends in those bits.
+    members = members.withColumn("kind", F.expr("int(is_anchored) + 2 * int(is_distinctive)"))
+    sizes = (F.when(F.col("kind") == kind, F.size("changes")) for kind in range(4))
+    plans = members.groupBy("family").agg(F.array(*map(likeness.blocks, sizes)).alias("blocks"))
+    tiles = (
+        members.join(plans.hint("merge"), "family")
+        .withColumn("own", F.expr("4 * pmod(hash(doc_id), blocks[kind]) + kind"))
+        .select("*", F.posexplode("blocks").alias("other_kind", "other_blocks"))
+        .where("other_blocks > 0 AND kind & other_kind = 0")
+        .withColumn("other", F.expr("explode(sequence(other_kind, 4 * other_blocks - 1, 4))"))
     )
     tiles = tiles.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     keys = ["family", "low", "high"]
