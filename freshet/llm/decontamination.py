@@ -17,9 +17,10 @@ from freshet.llm.columns import (
     with_fields,
     without_spans,
 )
+from freshet.llm.window_filter import build_filter
 from freshet.llm.words import map_slices
 from freshet.llm.workers import per_worker
-from freshet.sources.scratch import kept
+from freshet.sources.scratch import Workspace, kept
 
 # A worker needs about 150 times this much memory for the automaton.
 SHARD_BYTES = 2 * 2**20
@@ -40,8 +41,9 @@ def find_overlaps(
     distinct strings) and ``spans`` (``start`` and exclusive ``end``, in code points).
 
     The items are measured first and sent to the workers in shards of about `shard_bytes`. One
-    shard takes one pass over the documents and no shuffle. Each further shard takes another pass,
-    of which only the hits are stored and joined back.
+    shard takes one pass over the documents and no shuffle. Any number of further shards take one
+    more pass together: a `WindowFilter` sets aside the texts that may match, their automata read
+    only those, and the hits are joined back.
 
     Null texts have no words, and items without words match nothing. An item with a null id hits
     but is not listed. Every row is kept, and columns with the added names are replaced.
@@ -82,17 +84,16 @@ def _with_overlap(
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
     shards = -(-size // shard_bytes)
     shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
-    matchers = (_matcher(items.where(shard == number), limits) for number in range(shards))
     content = F.make_valid_utf8(text_of(text))
     name, key, others = (unused_name(docs, part) for part in ("overlap", "digest", "other_hits"))
 
-    rows = with_fields(docs, F.struct(next(matchers)(content).alias(name)))
+    first = _matcher(items.where(shard == 0), limits)
+    rows = with_fields(docs, F.struct(first(content).alias(name)))
     hits = F.array_compact(F.array(F.col(name).hits))
     if shards > 1:
-        texts = docs.select(F.sha2(content, 256).alias(key), content.alias("text"))
-        stored = [_stored_hits(texts, key, matcher) for matcher in matchers]
-        found = reduce(DataFrame.union, stored).groupBy(key)
-        found = found.agg(F.collect_list("hits").alias(others))
+        later = items.withColumn("shard", shard).where("shard > 0")
+        texts = docs.select(content.alias("text"))
+        found = _later_hits(texts, later, range(1, shards), limits, size).toDF(key, others)
         # Copies of a text share a key. Adaptive execution splits their side of this join.
         rows = rows.withColumn(key, F.sha2(content, 256)).join(found.hint("merge"), key, "left")
         hits = F.concat(hits, F.coalesce(others, F.array()))
@@ -120,6 +121,25 @@ def _matcher(items: DataFrame, limits: OverlapLimits) -> Callable[[Column], Colu
     return matches
 
 
-def _stored_hits(texts: DataFrame, key: str, matcher: Callable[[Column], Column]) -> DataFrame:
-    found = with_fields(texts, matcher(F.col("text"))).where(F.col("hits").isNotNull())
-    return kept(found.select(key, "hits").dropDuplicates([key]), "hits")
+def _later_hits(
+    texts: DataFrame, items: DataFrame, shards: range, limits: OverlapLimits, filter_bytes: int
+) -> DataFrame:
+    """For each text that any of these shards of the items hits, its ``digest`` and their hits."""
+    spark = texts.sparkSession
+    with Workspace(spark, "suspects") as work, Workspace(spark, "hits") as results:
+        items = work.table(items.repartition("shard"), "shard")
+        windows = build_filter(items, limits, filter_bytes)
+        screen = per_worker(spark, lambda: windows)
+
+        @F.arrow_udf("boolean")
+        def may_match(batch: pa.Array) -> pa.Array:
+            return map_slices(screen().may_match, batch)
+
+        suspects = texts.where(may_match("text")).withColumn("digest", F.sha2("text", 256))
+        suspects = work.table(suspects.dropDuplicates(["digest"]))
+        for number in shards:
+            matcher = _matcher(items.where(F.col("shard") == number), limits)
+            hits = with_fields(suspects, matcher(F.col("text"))).select("digest", "hits")
+            results.table(hits.where("hits IS NOT NULL"))
+        found = results.union(hits.schema.toDDL()).groupBy("digest")
+        return kept(found.agg(F.collect_list("hits").alias("hits")), "overlaps")

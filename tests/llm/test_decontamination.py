@@ -5,6 +5,7 @@ import math
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,6 +13,7 @@ from freshet.llm.benchmark_matcher import OverlapLimits
 from freshet.llm.decontamination import find_overlaps, remove_overlaps
 from freshet.llm.queries import contamination_report
 from freshet.llm.suffix_automaton import SuffixAutomaton
+from freshet.llm.window_filter import build_filter
 from tests.llm.support import ODD_TEXTS, by_id, frame, made_up_words, plain_words, plan_of
 
 ITEMS = "item_id long, text string"
@@ -96,3 +98,20 @@ def test_the_report_on_the_sample(spark, medium_data, sample_texts):
         digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
         assert rows[doc_id][1:6] == (n_words, n_hit, len(ids), digest, n_hit > 0)
     assert any(row.contaminated for row in rows.values()) and "Exchange" not in plan_of(report)
+
+
+@pytest.mark.parametrize("limits", [OverlapLimits(), OverlapLimits(words=13, coverage=0.5)])
+def test_the_window_filter_passes_every_matching_text_and_few_others(spark, limits):
+    rng = random.Random(21)
+    passages = [made_up_words(rng, rng.randint(1, 40), 10**7) for _ in range(500)]
+    rows = list(enumerate([*map(" ".join, passages), "", "...", "Straße"]))
+    items = spark.createDataFrame(rows, "item_id string, text string")
+    planted = [words[-limits.window(len(words)) :] for words in passages]
+    matching = [" ".join(made_up_words(rng, n % 3) + words) for n, words in enumerate(planted)]
+    clean = [" ".join(made_up_words(rng, 200)).replace("w", "v") for _ in range(500)]
+
+    windows = build_filter(items, limits, sum(len(text) for _, text in rows))
+    assert all(windows.may_match(pa.array([*matching, "STRAßE"])).to_pylist())
+    assert sum(windows.may_match(pa.array([*clean, ""])).to_pylist()) <= 5
+    nothing = build_filter(items.limit(0), limits, 0)
+    assert not any(nothing.may_match(pa.array(matching)).to_pylist())
