@@ -1,4 +1,8 @@
-"""Gauge histories uploaded as CSV files, each read by its own header."""
+"""Gauge histories uploaded as CSV files, each read by its own header.
+
+A row holds a whole file as ``csv_text``. With a column ``records_before``, a file may instead come
+in several rows that each repeat its header.
+"""
 
 from typing import NamedTuple
 
@@ -13,6 +17,8 @@ from freshet.operators.tasks import computed_once, spread_by
 # The lines of a long file are parsed by several tasks, this many together.
 _CHUNK_LINES = 4096
 
+_FILE_COLUMNS = ("file_id", "station_id", "uploaded_at")
+
 
 class Headings(NamedTuple):
     """What the files call their columns. Level and time are required, the other two optional."""
@@ -38,12 +44,16 @@ def with_headers(files: DataFrame, headings: Headings = USUAL_HEADINGS) -> DataF
     )
 
 
+def checked_files(files: DataFrame, headings: Headings = USUAL_HEADINGS) -> DataFrame:
+    """One row per file, with the required columns that it lacks as ``missing_columns``."""
+    # A piece of nothing but empty lines may have no header, so the best piece speaks for its file.
+    missing = F.min_by("missing_columns", F.size("missing_columns")).alias("missing_columns")
+    return with_headers(files, headings).groupBy(*_FILE_COLUMNS).agg(missing)
+
+
 def rejected_files(files: DataFrame, headings: Headings = USUAL_HEADINGS) -> DataFrame:
     """The files that lack a required column, and which ones they lack."""
-    checked = with_headers(files, headings).select(
-        "file_id", "station_id", "uploaded_at", "missing_columns"
-    )
-    return computed_once(checked, "missing_columns").where("size(missing_columns) > 0")
+    return checked_files(files, headings).where("size(missing_columns) > 0")
 
 
 def parse_records(files: DataFrame, headings: Headings = USUAL_HEADINGS) -> DataFrame:
@@ -56,11 +66,13 @@ def parse_records(files: DataFrame, headings: Headings = USUAL_HEADINGS) -> Data
         for name, heading in headings._asdict().items()
     ]
     accepted_lines = F.when(F.size("missing_columns") == 0, F.col("lines"))
+    before = F.col("records_before") if "records_before" in files.columns else 0
     lines = (
         with_headers(files, headings)
         .withColumn("places", F.struct(*places))
         .select("*", F.posexplode_outer(accepted_lines).alias("record_no", "line"))
         .where("record_no > 0")
+        .withColumn("record_no", F.col("record_no") + before)
         .withColumn("chunk", F.floor(F.col("record_no") / _CHUNK_LINES))
     )
     records = spread_by(lines, "file_id", "chunk").withColumn("cells", csv_cells(F.col("line")))
@@ -110,7 +122,7 @@ def file_report(files: DataFrame, headings: Headings = USUAL_HEADINGS) -> DataFr
         )
     )
     missing = F.nullif(F.array_join("missing_columns", ","), F.lit("")).alias("missing_columns")
-    verdicts = with_headers(files, headings).select("file_id", "station_id", missing)
+    verdicts = checked_files(files, headings).select("file_id", "station_id", missing)
     return verdicts.join(contents, "file_id", "left").fillna(
         {"readable_records": 0, "unreadable_records": 0}
     )

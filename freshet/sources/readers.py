@@ -2,16 +2,20 @@
 
 import re
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.operators.tasks import spread_scan
 from freshet.sources.schemas import FEED_POLLS, FORECAST_FILE, RAW_TABLES, STORED_FORECASTS
+from freshet.sources.scratch import checkpointed
 from freshet.sources.tables import SchemaError, live_commits
 
 REQUIRED_GAUGE_COLUMNS = {"station_id": "string", "ts": "timestamp_ntz", "level": "double"}
 OPTIONAL_GAUGE_COLUMNS = {"rain": "double", "rain_ts": "timestamp_ntz"}
 
+# The most lines of an uploaded file that travel in one row.
+PIECE_LINES = 4096
+
 # With these, microseconds and station ids with spaces, quotes or line breaks read back unchanged.
 EXACT_CSV = {
     "header": "true",
@@ -86,22 +90,52 @@ def read_predictions(spark: SparkSession, location: str, file_format: str = "par
     return _load_current(reader, spark, location).withColumn("seq", arrival).drop("commit")
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv_folder(spark: SparkSession, folder: str, piece_lines: int = PIECE_LINES) -> DataFrame:
     """Read ``<folder>/<station id>/*.csv`` in the layout of the table of uploaded files.
 
+    No task holds a long file whole. It comes as several rows, each with the header, at most
+    `piece_lines` records, and the number of the file's ``records_before`` them.
+
     A file's id is its modification second followed by a hash of its path, so ids follow the order
     of upload and stay the same from run to run.
     """
-    files = spark.read.text(f"{folder}/*/*.csv", wholetext=True)
+    pieces = checkpointed(_line_pieces(spark, f"{folder}/*/*.csv", piece_lines))
+    place = ["file_id", "split_start", "piece"]
+    so_far = Window.partitionBy("file_id").orderBy("split_start", "piece")
+    outline = pieces.select(*place, F.size("lines").alias("size"), F.get("lines", 0).alias("top"))
+    outline = outline.select(
+        *place,
+        (F.sum("size").over(so_far) - F.col("size")).alias("lines_before"),
+        F.first("top", ignorenulls=True).over(so_far).alias("header"),
+    )
+    header = F.when(F.col("lines_before") > 0, F.col("header"))
+    return pieces.join(outline, place).select(
+        "file_id",
+        "station_id",
+        "uploaded_at",
+        F.concat_ws("\r\n", header, "lines").alias("csv_text"),
+        F.greatest(F.col("lines_before") - 1, F.lit(0)).alias("records_before"),
+    )
+
+
+def _line_pieces(spark: SparkSession, pattern: str, piece_lines: int) -> DataFrame:
+    """The non-empty ``lines`` of files, in lists ordered by ``split_start`` and ``piece``."""
     path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     file_id = F.shiftleft(F.unix_seconds(modified), 30) + F.pmod(F.xxhash64(path), F.lit(2**30))
     parent = F.replace(F.element_at(F.split(path, "/"), -2), F.lit("+"), F.lit("%2B"))
-    return files.select(
+    # A task reads its splits in a fixed order, so a retry numbers the lines in the same way.
+    lines = spark.read.text(pattern, lineSep="\n").select(
         file_id.alias("file_id"),
         F.url_decode(parent).alias("station_id"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("uploaded_at"),
-        F.col("value").alias("csv_text"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("number"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
+    piece = F.expr(f"number div {piece_lines}").alias("piece")
+    in_order = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]
+    pieces = lines.groupBy("file_id", "station_id", "uploaded_at", "split_start", piece)
+    return pieces.agg(F.array_remove(in_order, "").alias("lines"))
 
 
 def _load_current(reader: DataFrameReader, spark: SparkSession, location: str) -> DataFrame:

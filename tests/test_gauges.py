@@ -1,13 +1,17 @@
 """The jobs that maintain the gauge history."""
 
 import hashlib
-from datetime import datetime
+import os
+from datetime import UTC, datetime
 
 import pytest
 
 from freshet.jobs import gauges as jobs
+from freshet.operators import gauge_csv
 from freshet.plans import gauges, gauges_sql
 from freshet.sources.readers import load, read_csv_folder, table_path
+from freshet.sources.schemas import RAW_TABLES
+from freshet.sources.scratch import setting
 from freshet.sources.tables import SchemaError, Table
 from tests import brute_force
 from tests.compare import assert_close_in_rank, assert_same, rows_of, run_sql
@@ -120,6 +124,30 @@ def test_a_folder_of_csv_files_is_imported_by_each_header(spark, tmp_path):
     ]
 
 
+def test_long_csv_files_are_read_in_pieces_with_the_same_result(spark, tmp_path):
+    # Uploads made up for the test, with blank lines, unreadable records and missing headers.
+    records = [f"{n},2024-06-12 11:{n % 70:02}:00" + "\r\n" * (1 + n % 3) for n in range(300)]
+    uploads = {
+        "long": "\ufeff" + "\n" * 20 + "level,date_level\r\n" + "".join(records),
+        "headless": "".join(records),
+        "header only": "date_level,level",
+        "blank": "\r\n" * 30,
+    }
+    for station, content in uploads.items():
+        path = tmp_path / station / "upload.csv"
+        path.parent.mkdir()
+        path.write_bytes(content.encode())
+        os.utime(path, (0, NOON.replace(tzinfo=UTC).timestamp()))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        pieces = read_csv_folder(spark, str(tmp_path), piece_lines=7)
+    rows = [(n, station, NOON, text) for n, (station, text) in enumerate(uploads.items())]
+    whole = spark.createDataFrame(rows, RAW_TABLES["gauge_files"])
+
+    assert max(len(text.splitlines()) for (text,) in rows_of(pieces, "csv_text")) <= 1 + 7
+    for read in (gauge_csv.parse_records, gauge_csv.rejected_files, gauge_csv.file_report):
+        assert_same(read(pieces).drop("file_id"), read(whole).drop("file_id"))
+
+
 @pytest.mark.parametrize("data", ["odd_data", "medium_data"])
 def test_level_percentiles_are_close_in_rank(spark, request, data):
     data_dir = request.getfixturevalue(data)
