@@ -4,6 +4,10 @@ A request names a station and a range of dates. Its *items* are that station's t
 whose payload date is readable and in the range, whatever their time of day says.
 """
 
+from datetime import date
+from heapq import nlargest
+from itertools import accumulate, batched, chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +15,16 @@ from freshet.functions.numbers import or_zero
 from freshet.functions.text import station_key
 from freshet.functions.times import parse_date
 from freshet.operators.joins import fits_broadcast, look_up, salted_join
-from freshet.operators.telemetry import between_dates, flatten
+from freshet.operators.telemetry import flatten, in_periods, is_dated
 from freshet.sources.schemas import METRIC_COLUMNS, METRICS
 from freshet.sources.scratch import checkpointed
 
 PENDING = "pending"
 APPROVED = "approved"
 
+# The most date ranges that a scan of the telemetry is asked to test.
+SCAN_PERIODS = 32
+
 # What the request form tells its user.
 EMAIL_REQUIRED = "Email is required"
 START_REQUIRED = "Start date is required"
@@ -88,14 +95,39 @@ def extract_header() -> Column:
 
 
 def relevant_telemetry(telemetry: DataFrame, requests: DataFrame) -> DataFrame:
-    """Skip, before any shuffle, the telemetry that none of a few requests can cover."""
-    first = F.greatest(F.min("start_date"), F.expr("DATE '0001-01-01'"))
-    last = F.least(F.max("end_date"), F.expr("DATE '9999-12-31'"))
-    in_range = between_dates(telemetry, *requests.agg(first, last).first())
-    stations = requests.select(station_key("station_id").alias("wanted"))
-    if not fits_broadcast(stations):
+    """Skip, before any shuffle, the telemetry that no request can cover.
+
+    The scan reads only the `requested_periods`. If the stations are few enough to broadcast, each
+    also keeps only the dates from its own first request to its last.
+    """
+    ranges = requests.where("start_date <= end_date").select(
+        station_key("station_id").alias("wanted"),
+        F.greatest("start_date", F.expr("DATE '0001-01-01'")).alias("first"),
+        F.least("end_date", F.expr("DATE '9999-12-31'")).alias("last"),
+    )
+    ranges = ranges.where("first <= last")
+    in_range = in_periods(telemetry, requested_periods(ranges))
+    spans = ranges.groupBy("wanted").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    if not fits_broadcast(spans):
         return in_range
-    return in_range.join(F.broadcast(stations), station_key("device_id") == F.col("wanted"), "semi")
+    is_wanted = station_key("device_id") == F.col("wanted")
+    in_span = is_dated(F.col("first").cast("string"), F.col("last").cast("string"))
+    return in_range.join(F.broadcast(spans), is_wanted & in_span, "semi")
+
+
+def requested_periods(ranges: DataFrame, most: int = SCAN_PERIODS) -> list[tuple[date, date]]:
+    """At `most` separate periods that together cover every range from ``first`` to ``last``.
+
+    Spark reduces the ranges to one per starting month, so the calendar bounds what comes back.
+    Where that leaves too many periods, the shortest gaps between them are closed.
+    """
+    monthly = ranges.groupBy(F.trunc("first", "month")).agg(F.min("first"), F.max("last"))
+    spans = sorted((first, last) for _, first, last in monthly.collect())
+    starts = [first for first, _ in spans]
+    ends = list(accumulate((last for _, last in spans), max))
+    gaps = [(end, start) for end, start in zip(ends, starts[1:]) if (start - end).days > 1]
+    widest = sorted(nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    return list(batched(chain(starts[:1], *widest, ends[-1:]), 2))
 
 
 def dated_items(telemetry: DataFrame) -> DataFrame:

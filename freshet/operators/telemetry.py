@@ -5,7 +5,10 @@ several times. An *observation* is an item, taken once, whose date and time are
 may also *resend* an observation: same time, new ``seq``, perhaps with corrected values.
 """
 
+from collections.abc import Iterable
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,12 +63,23 @@ def corrected(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def between_dates(telemetry: DataFrame, first: date, last: date) -> DataFrame:
-    """Raw items dated `first` to `last` inclusive.
+def is_dated(first: Column | str, last: Column | str) -> Column:
+    """Whether a raw item's date lies between two ISO date texts, both inclusive.
 
     Readable dates sort as text, and comparing the stored text lets the scan skip row groups.
     """
-    return telemetry.where(F.col(f"{PAYLOAD}.date").between(first.isoformat(), last.isoformat()))
+    return F.col(f"{PAYLOAD}.date").between(first, last)
+
+
+def in_periods(telemetry: DataFrame, periods: Iterable[tuple[date, date]]) -> DataFrame:
+    """Raw items dated in any of the periods, each given by its first and last day."""
+    tests = (is_dated(first.isoformat(), last.isoformat()) for first, last in periods)
+    return telemetry.where(reduce(or_, tests, F.lit(False)))
+
+
+def between_dates(telemetry: DataFrame, first: date, last: date) -> DataFrame:
+    """Raw items dated `first` to `last` inclusive."""
+    return in_periods(telemetry, [(first, last)])
 
 
 def in_last_days(telemetry: DataFrame, today: date, days: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Properties that decide whether the jobs hold up on a large, skewed network."""
 
 import re
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,12 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from freshet.jobs.gauges import history_table
-from freshet.operators import joins, schedule, series
+from freshet.operators import joins, schedule, series, verification
 from freshet.operators.features import feature_matrix
 from freshet.operators.gauges import numbered_readings
+from freshet.operators.requests import relevant_telemetry, requested_periods
 from freshet.operators.samples import PACKED_ROWS, packed_blocks
 from freshet.operators.weather import metric_series
 from freshet.plans import features, forecasts, gauges, models, requests, weather
+from freshet.sources.readers import load
 from tests.compare import assert_same, formatted_plan, rows_of
 
 ROWS = 120_000
@@ -174,6 +177,37 @@ def test_a_date_range_reaches_the_scan_and_unused_fields_are_not_read(spark, sma
     assert "data:struct<decoded_payload:struct<date:string,time:string>>>" in plan
 
 
+def test_an_old_request_adds_only_its_own_dates_to_the_scan(spark, small_data):
+    rows = [("a", date(2023, 7, 1), date(2023, 7, 2)), ("b", date(2024, 6, 1), date(2024, 6, 3))]
+    rows += [("c", None, date(2024, 1, 1)), ("d", date(2024, 3, 1), date(2023, 9, 1))]
+    wanted = spark.createDataFrame(rows, "station_id string, start_date date, end_date date")
+    plan = formatted_plan(relevant_telemetry(load(spark, small_data, "telemetry"), wanted))
+    pushed = re.findall(r"ThanOrEqual\(data.decoded_payload.date,([\d-]+)\)", plan)
+    assert pushed == ["2023-07-01", "2023-07-02", "2024-06-01", "2024-06-03"]
+
+
+def test_too_many_requested_periods_are_joined_across_the_shortest_gaps(spark):
+    def period(first_month: int, last_month: int) -> tuple:
+        return date(2024, first_month, 1), date(2024, last_month, 20)
+
+    months = [(1, 3), (2, 2), (5, 5), (11, 11), (12, 12)]
+    ranges = spark.createDataFrame([period(*pair) for pair in months], "first date, last date")
+    assert requested_periods(ranges) == [period(1, 3), period(5, 5), period(11, 11), period(12, 12)]
+    assert requested_periods(ranges, most=2) == [period(1, 5), period(11, 12)]
+    assert requested_periods(ranges.limit(0)) == []
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_runs_from_one_stale_reading_are_scored_by_many_tasks(skewed, fixed_partitions, how):
+    stale = "IF(station_id = 'hot', TIMESTAMP_NTZ '2024-01-01 00:01', ts) AS ts"
+    predictions = skewed.selectExpr("station_id", stale, "seq", "level AS forecast_value")
+    readings = skewed.where("seq % 10 > 0")
+    scored = verification.with_actuals(predictions, readings, how, salt_on="seq")
+    assert largest_task_share(scored) < 0.5
+    expected = verification.with_actuals(predictions, readings, how)
+    assert_same(scored, expected.select(scored.columns))
+
+
 def test_sample_inputs_are_built_only_on_request(spark, small_data, plan_of):
     assert "collect_list" not in plan_of(features.training_sequences(spark, small_data))
     assert "collect_list" in plan_of(features.training_sequences(spark, small_data, True))
