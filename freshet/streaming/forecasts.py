@@ -41,10 +41,15 @@ def start_forecasts(
         hours, readings = service.take_batch(batch, tag, sampling)
         networks = store.networks.read()
         models = current_models(store.models.read(), networks)
-        for number, spell in enumerate(checks.in_spells(hours)):
-            runs = checks.successful_runs(spell, readings, run_log.read(), interval, sampling)
-            contexts = checks.run_contexts(checkpointed(runs), readings, sampling)
-            predictions = inference.forecast(contexts, models, networks, sampling=sampling)
+
+        def predict(runs: DataFrame) -> DataFrame:
+            contexts = checks.run_contexts(runs, readings, sampling)
+            return inference.forecast(contexts, models, networks, sampling=sampling)
+
+        modelled = hours.join(models, "station_id", "left_semi")
+        for number, spell in enumerate(checks.in_spells(modelled)):
+            earlier = run_log.read()
+            predictions = checks.replay(spell, readings, earlier, interval, predict, sampling)
             own_tag = f"{tag}-{number}"
             written = service.forecasts.append(forecasts.publishable(predictions), own_tag)
             run_log.append(forecasts.run_log_entries(written, interval), own_tag)
@@ -83,7 +88,7 @@ def start_scoring(
         pairs = touched.select(month_of("ts"), run_month).toDF(*month_pairs.columns)
         month_pairs.append_missing(pairs.distinct(), month_pairs.columns, tag)
         actuals = _last_levels(levels.read(months_of=touched))
-        scored.append(verification.with_actuals(touched, actuals, "left"), tag)
+        scored.append(verification.with_actuals(touched, actuals, "left", "generated_at"), tag)
 
     foretold = stream_input(spark, predictions, STORED_FORECASTS, pace.files_per_batch)
     rows = stream_input(spark, readings, GAUGE_READINGS, pace.files_per_batch)
