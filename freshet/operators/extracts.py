@@ -38,8 +38,12 @@ def extract_layout(requests: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def extract_lines(layout: DataFrame, items: DataFrame, part_lines: int = PART_LINES) -> DataFrame:
-    """The lines of all extracts with their `PART_KEY`, each part in order in one task."""
-    in_slot = Window.partitionBy("request_id", "date", "slot").orderBy(*_line_order())
+    """The lines of all extracts with their `PART_KEY`, each part in order in one task.
+
+    Items are numbered once, under the partitioning of the join that copies them to their requests.
+    """
+    slot_key = ["station_id", "date", "slot"]
+    in_slot = Window.partitionBy(*slot_key).orderBy(*_line_order())
     metric_cells = [
         F.when(F.find_in_set(F.lit(name), "header") > 0, F.concat_ws("", column))
         for name, column in METRICS.items()
@@ -48,8 +52,9 @@ def extract_lines(layout: DataFrame, items: DataFrame, part_lines: int = PART_LI
     index = F.col("line_index")
     header = F.when(index % part_lines == 0, F.col("header"))
     lines = (
-        items.join(layout, ["station_id", "date", "slot"])
-        .withColumn("line_index", F.col("lines_before") + F.row_number().over(in_slot) - 1)
+        items.withColumn("place", F.row_number().over(in_slot) - 1)
+        .join(layout, slot_key)
+        .withColumn("line_index", F.col("lines_before") + F.col("place"))
         .select(
             shelf().alias("shelf"),
             extract_name().alias("extract"),
