@@ -2,9 +2,11 @@
 
 import gzip
 import io
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from types import SimpleNamespace
 from typing import BinaryIO
 
 Headers = dict[str, str]
@@ -15,8 +17,15 @@ _MEMBER_HEADER = "<4s6x6sII"
 _MEMBER_HEADER_BYTES = struct.calcsize(_MEMBER_HEADER)
 _MEMBER_MARKS = (b"\x1f\x8b\x08\x04", b"\x0c\x00sl\x08\x00")
 
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_GZIP_WBITS = 16 + zlib.MAX_WBITS
+
+# Deflate copies what it cannot compress, but interrupts the copy at least this often.
+_STORED_BLOCK_BYTES = 2**16
+
 _END = b"\r\n\r\n"
 _MAX_LINE_BYTES = 2**24
+_SEARCH_BYTES = 2**18
 _PEEK_BYTES = 512
 
 
@@ -34,29 +43,38 @@ def encode_record(headers: Mapping[str, str], block: bytes, level: int = 3) -> b
 
 
 def read_records(
-    file: BinaryIO, wanted: Callable[[Headers], bool], with_blocks: bool
+    file: BinaryIO,
+    wanted: Callable[[Headers], bool],
+    with_blocks: bool,
+    start: int = 0,
+    end: int | None = None,
 ) -> Iterator[tuple[Headers, bytes | None]]:
     """The wanted records of a seekable file, as headers with lower-case names and the block.
 
     Headers are parsed first. A block that is not needed is jumped over in a plain file and in gzip
     members that state their size. In other gzip files it has to be inflated, but is not held.
+
+    A gzip file can be read in ranges of bytes. Both bounds move on to where a member begins a
+    record, so ranges that cover the file give every record once, wherever they are cut.
     """
-    file_size, start = file.seek(0, io.SEEK_END), 0
-    while size := _stated_size(file, start):
-        if start + size > file_size:
+    file_size = file.seek(0, io.SEEK_END)
+    end = file_size if end is None else end
+    start = start and _next_boundary(file, start, end, file_size)
+    if start < end:
+        end = _next_boundary(file, end, file_size, file_size)
+    while start < end and (size := _stated_size(file, start)):
+        if start + size > end:
             raise EOFError("The archive ends inside a record")
         headers = _peek_headers(file, size)
         if wanted(headers) and with_blocks:
             file.seek(start)
-            record = zlib.decompress(file.read(size), 16 + zlib.MAX_WBITS)
+            record = zlib.decompress(file.read(size), _GZIP_WBITS)
             yield from _read_stream(io.BytesIO(record), wanted, with_blocks)
         elif wanted(headers):
             yield headers, None
         start += size
-    file.seek(start)
-    is_packed = file.read(2) == b"\x1f\x8b"
-    file.seek(start)
-    yield from _read_stream(gzip.GzipFile(fileobj=file) if is_packed else file, wanted, with_blocks)
+    if start < end:
+        yield from _read_stream(_unpacked(file, start, end), wanted, with_blocks)
 
 
 def payload_of(headers: Headers, block: bytes) -> bytes:
@@ -69,6 +87,45 @@ def payload_of(headers: Headers, block: bytes) -> bytes:
     return message.read()
 
 
+def _next_boundary(file: BinaryIO, start: int, end: int, file_size: int) -> int:
+    """The first place from `start` on at which a gzip member begins a record, or else `end`.
+
+    A payload may itself be an archive, whose members then show in the file. A place is therefore
+    accepted only if intact members follow it for longer than deflate copies at a stretch.
+    """
+    for offset in range(start, end, _SEARCH_BYTES):
+        file.seek(offset)
+        chunk = file.read(min(_SEARCH_BYTES, end - offset) + len(_GZIP_MAGIC) - 1)
+        for match in re.finditer(_GZIP_MAGIC, chunk):
+            reached = place = offset + match.start()
+            while reached is not None and reached < min(file_size, place + _STORED_BLOCK_BYTES):
+                reached = _member_end(file, reached)
+            if reached is not None:
+                return place
+    return end
+
+
+def _member_end(file: BinaryIO, start: int) -> int | None:
+    """Where the gzip member at `start` ends, if it is intact and begins with a record."""
+    inflater, head = zlib.decompressobj(_GZIP_WBITS), b""
+    file.seek(start)
+    try:
+        while not inflater.eof and (packed := file.read(_PEEK_BYTES)):
+            head = (head + inflater.decompress(packed))[: len(b"WARC/")]
+    except zlib.error:
+        return None
+    return file.tell() - len(inflater.unused_data) if inflater.eof and head == b"WARC/" else None
+
+
+def _unpacked(file: BinaryIO, start: int, end: int) -> BinaryIO:
+    """The content of the gzip members in a range, or a plain file from `start` on."""
+    file.seek(start)
+    is_packed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    file.seek(start)
+    members = SimpleNamespace(read=lambda size: file.read(min(size, end - file.tell())))
+    return gzip.GzipFile(fileobj=members) if is_packed else file
+
+
 def _stated_size(file: BinaryIO, start: int) -> int | None:
     file.seek(start)
     header = file.read(_MEMBER_HEADER_BYTES).ljust(_MEMBER_HEADER_BYTES)

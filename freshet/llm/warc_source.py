@@ -2,11 +2,13 @@
 
 import gzip
 import io
+import math
 import uuid
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -48,14 +50,32 @@ _TESTS = {
 _BATCH_BYTES = 4 * 2**20
 _BUFFER_BYTES = 2**20
 
+# A file is not cut more finely than this just to reach ``minPartitions``.
+_MIN_RANGE_BYTES = 4 * 2**20
+
+
+class FileRange(NamedTuple):
+    """The bytes of a file whose records one task reads."""
+
+    path: str
+    start: int
+    end: int
+
+    @property
+    def size(self) -> int:
+        return self.end - self.start
+
 
 class WarcDataSource(source.DataSource):
     """Reads a file, or the ``.warc`` and ``.warc.gz`` files under a folder, one row per record.
 
     A schema without ``payload`` reads headers only. Options for reading are ``partitionBytes``,
-    up to which small files are put together, ``minPartitions``, and ``ignoreCorruptFiles``, which
-    keeps the records before the damage instead of failing. Writing appends rows of ``headers`` and
-    ``block`` to a folder, in files of about ``fileBytes``.
+    ``minPartitions``, and ``ignoreCorruptFiles``, which gives up the rest of a damaged range
+    instead of failing. Small files are put together, and large gzip files are cut between their
+    members. A plain file is read by one task, since nothing in it tells a record from a payload
+    that quotes one, and so is a file that was compressed as a single member.
+
+    Writing appends rows of ``headers`` and ``block`` to a folder, in files of about ``fileBytes``.
     """
 
     @classmethod
@@ -75,7 +95,7 @@ class WarcDataSource(source.DataSource):
 
 
 class WarcReader(source.DataSourceReader):
-    """Plans partitions of whole files and streams their records as Arrow batches."""
+    """Plans partitions of file ranges and streams their records as Arrow batches."""
 
     def __init__(self, schema: StructType, options: Mapping[str, str]):
         self._schema, self._options = to_arrow_schema(schema), options
@@ -95,14 +115,16 @@ class WarcReader(source.DataSourceReader):
             listed = store.get_file_info(fs.FileSelector(path, recursive=True))
             files = [file for file in listed if file.base_name.endswith((".warc", ".warc.gz"))]
         share = sum(file.size for file in files) / int(self._options.get("minPartitions", 1))
-        limit = min(int(self._options.get("partitionBytes", 128 * 2**20)), share)
+        most = int(self._options.get("partitionBytes", 128 * 2**20))
+        longest = min(most, max(share, _MIN_RANGE_BYTES))
+        parts = [part for file in files for part in _ranges(file, longest)]
         groups, size = [[]], 0
-        for file in sorted(files, key=lambda file: (-file.size, file.path)):
-            if groups[-1] and size + file.size > limit:
+        for part in sorted(parts, key=lambda part: (-part.size, part)):
+            if groups[-1] and size + part.size > min(most, share):
                 groups.append([])
                 size = 0
-            groups[-1].append(file.path)
-            size += file.size
+            groups[-1].append(part)
+            size += part.size
         return [source.InputPartition(group) for group in groups]
 
     def read(self, partition: source.InputPartition) -> Iterator[pa.RecordBatch]:
@@ -116,10 +138,11 @@ class WarcReader(source.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _rows(self, part: FileRange) -> Iterator[dict]:
         store, _ = open_store(self._options["path"])
+        path, *bounds = part
         with io.BufferedReader(store.open_input_file(path), _BUFFER_BYTES) as file:
-            records = read_records(file, self._is_wanted, "payload" in self._schema.names)
+            records = read_records(file, self._is_wanted, "payload" in self._schema.names, *bounds)
             try:
                 for headers, block in records:
                     row = {name: headers.get(header) for name, header in HEADER_COLUMNS.items()}
@@ -169,6 +192,13 @@ class WarcWriter(source.DataSourceArrowWriter):
             store.move(path, path.removesuffix(".open"))
 
 
+def _ranges(file: fs.FileInfo, longest: float) -> list[FileRange]:
+    """A gzip file in equal ranges of at most `longest` bytes, and any other file whole."""
+    count = max(1, math.ceil(file.size / longest)) if file.extension == "gz" else 1
+    bounds = (file.size * number // count for number in range(count + 1))
+    return [FileRange(file.path, start, end) for start, end in pairwise(bounds)]
+
+
 def _header_test(condition: source.Filter) -> Callable[[Headers], bool | None] | None:
     """A filter as a function of a record's headers with SQL's three values, if it can be one."""
     if isinstance(condition, source.Not):

@@ -4,11 +4,12 @@ import gzip
 import hashlib
 import io
 import random
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import datasource as source
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshet.llm.queries import page_archive
@@ -121,17 +122,55 @@ def test_partitions_hold_every_file_once_within_the_size(tmp_path):
     for number, size in enumerate([900, 60, 50, 40, 30, 0]):
         (tmp_path / f"{number}.warc").write_bytes(bytes(size))
     reader = WarcReader(StructType(), {"path": str(tmp_path), "partitionBytes": "100"})
-    planned = [[path[-6] for path in partition.value] for partition in reader.partitions()]
+    planned = [[part.path[-6] for part in partition.value] for partition in reader.partitions()]
     assert planned == [["0"], ["1"], ["2", "3"], ["4", "5"]]
 
 
+@pytest.mark.parametrize(
+    ("pack", "can_be_cut"),
+    [
+        (b"".join, True),
+        (lambda members: b"".join(gzip.compress(gzip.decompress(m)) for m in members), True),
+        (lambda members: b"".join(gzip.compress(gzip.decompress(m), 0) for m in members), True),
+        (lambda members: gzip.compress(gzip.decompress(b"".join(members)), 0), False),
+    ],
+)
+def test_ranges_give_every_record_once_even_if_payloads_are_archives(pack, can_be_cut):
+    rng = random.Random(16)
+    inner = [encode_record({"WARC-Type": "inner"}, rng.randbytes(3000)) for _ in range(50)]
+    blocks = [rng.randbytes(rng.choice([0, 40, 9000])) for _ in range(30)]
+    blocks[10], blocks[20], blocks[-1] = b"".join(inner), rng.randbytes(300_000), inner[0]
+    members = [encode_record({"WARC-Type": "resource"}, block) for block in blocks]
+    archive = pack(members)
+    assert inner[0] in archive
+
+    near_a_member = [len(members[0]) + shift for shift in range(-3, 4)]
+    for cuts in (near_a_member, range(1, len(archive), 7919), [len(archive) - 3200]):
+        ranges = pairwise([0, *cuts, len(archive)])
+        parts = [list(read_records(io.BytesIO(archive), bool, True, *bounds)) for bounds in ranges]
+        assert [block for part in parts for _, block in part] == blocks
+        assert len(cuts) == 1 or any(parts[1:]) == can_be_cut
+
+
+def test_one_large_file_is_shared_among_tasks(spark, tmp_path):
+    rng = random.Random(17)
+    members = [encode_record({"WARC-Record-ID": str(n)}, rng.randbytes(2000)) for n in range(400)]
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "empty.warc.gz").touch()
+    records = read_warc(spark, str(tmp_path), payloads=False, partitionBytes=100_000)
+    ids, tasks = zip(*records.select("record_id", F.spark_partition_id()).collect())
+    assert sorted(map(int, ids)) == list(range(400))
+    assert max(map(tasks.count, tasks)) <= 50
+
+
 @pytest.mark.parametrize("pack", [bytes, gzip.compress, lambda _: encode_record({}, b"x" * 99) * 3])
 def test_a_cut_off_file_fails_unless_damage_is_allowed(tmp_path, pack):
     (tmp_path / "cut.warc").write_bytes(pack(b"".join(FOREIGN))[:-12])
 
     def count(**options) -> int:
         reader = WarcReader(StructType().add("file", "string"), {"path": str(tmp_path), **options})
-        return sum(map(len, reader.read(source.InputPartition([f"{tmp_path}/cut.warc"]))))
+        (partition,) = reader.partitions()
+        return sum(map(len, reader.read(partition)))
 
     assert count(ignoreCorruptFiles="true") == 2
     with pytest.raises(ValueError, match="cut.warc is damaged"):
