@@ -92,8 +92,9 @@ def nearest_neighbours(
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     best = spark.createDataFrame([], _FOUND).limit(0).withColumn("rank", rank)
     with Workspace(spark, "search") as work:
-        comparable = queries.withColumn(vector, F.slice(vector, 1, dimensions))
-        usable = work.table(_usable(comparable, vec_id, vector))
+        screened = _usable(queries, vec_id, vector)
+        comparable = screened.withColumn("vector", F.slice("vector", 1, dimensions))
+        usable = work.table(comparable.where(_is_nonzero(F.col("vector"))))
         blocks, first = max(1, -(-usable.count() // block_queries)), 0
         while first < index.shards:
             end = min(index.shards, max(1, first) * _WAVE_GROWTH)
@@ -116,10 +117,14 @@ def nearest_neighbours(
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     values = F.col(vector).cast("array<double>")
     finite = F.forall(values, lambda value: value.isNotNull() & is_finite(value))
-    usable = rows.where(F.col(vec_id).isNotNull() & finite & F.exists(values, lambda v: v != 0))
+    usable = rows.where(F.col(vec_id).isNotNull() & finite & _is_nonzero(values))
     return usable.groupBy(F.col(vec_id).cast("long").alias("id")).agg(F.max(values).alias("vector"))
 
 
+def _is_nonzero(values: Column) -> Column:
+    return F.exists(values, lambda value: value != 0)
+
+
 def _dealt(key: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(max(1, parts)))
 
