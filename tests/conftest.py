@@ -18,6 +18,7 @@ def spark():
         "freshet-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
