@@ -1,6 +1,6 @@
 """Flood alerts from measured levels."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from freshet.functions.alerts import DASHBOARD, FORECAST, NORMAL, Thresholds, alert_level
@@ -44,19 +44,23 @@ def snapshot(readings: DataFrame, thresholds: Thresholds = DASHBOARD) -> DataFra
     )
 
 
-def episodes(readings: DataFrame, thresholds: Thresholds = DASHBOARD) -> DataFrame:
-    """Every longest run of consecutive readings above normal, with its peak and its end.
+def by_episode(readings: DataFrame, thresholds: Thresholds) -> GroupedData:
+    """The readings above normal, grouped by ``station_id`` and their episode's ``cleared_ts``.
 
     The readings of one episode are those that share their next normal reading, so a backward
     running minimum labels them and an ordinary aggregation does the rest.
     """
     is_normal = F.col("level") < thresholds.watch
     next_normal = {"cleared_ts": min_before(F.when(is_normal, F.col("ts")))}
+    labelled = running(readings, next_normal, descending=True)
+    return labelled.where(~is_normal).groupBy("station_id", "cleared_ts")
+
+
+def episodes(readings: DataFrame, thresholds: Thresholds = DASHBOARD) -> DataFrame:
+    """Every longest run of consecutive readings above normal, with its peak and its end."""
     peak_time = F.min(F.struct(-F.col("level"), "ts"))["ts"]
     return (
-        running(readings.select("station_id", "ts", "level"), next_normal, descending=True)
-        .where(~is_normal)
-        .groupBy("station_id", "cleared_ts")
+        by_episode(readings.select("station_id", "ts", "level"), thresholds)
         .agg(
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("last_ts"),

@@ -103,6 +103,16 @@ def forecast_alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.alert_outcomes(_pairs(spark, data_dir))
 
 
+def flood_warning_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every flood, whether the stored forecasts warned of it, and how many hours ahead."""
+    return verification.warning_leads(_stored(spark, data_dir), clean_readings(spark, data_dir))
+
+
+def forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gauge's current forecast with an 80% band drawn from its own past errors."""
+    return verification.bands(forecast_current(spark, data_dir), _pairs(spark, data_dir))
+
+
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "stored_forecasts")
 

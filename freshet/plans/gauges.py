@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.jobs import gauges as jobs
-from freshet.operators import features, feed, floods, gauge_csv, gauges
+from freshet.operators import features, feed, floods, gauge_csv, gauges, hydrology
 from freshet.operators.series import newest_rows
 from freshet.sources.readers import load, table_path
 from freshet.sources.scratch import checkpointed, scratch_folder
@@ -114,6 +114,11 @@ def gauge_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gauges.gaps(clean_readings(spark, data_dir))
 
 
+def gauge_stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when each gauge's level has stood still, and whether its sensor seems stuck."""
+    return hydrology.standing_levels(clean_readings(spark, data_dir))
+
+
 def gauge_alert_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored level under the dashboard's and the forecaster's thresholds."""
     return floods.alert_levels(load(spark, data_dir, "gauge_readings"))
@@ -139,5 +144,10 @@ def monsoon_rain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.season_summary(clean_readings(spark, data_dir))
 
 
+def rain_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours after rain each river rises, and by how many metres per millimetre."""
+    return hydrology.rain_response(gauges.stored_readings(load(spark, data_dir, "gauge_readings")))
+
+
 def _parsed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.parse_polls(load(spark, data_dir, "feed_polls"))

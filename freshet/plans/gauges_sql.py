@@ -238,3 +238,40 @@ SELECT station_id, year(ts)::int AS year, (month(ts) BETWEEN 6 AND 9)::int AS is
     count(*) FILTER (level > 5) AS above_normal_readings,
     count(*) FILTER (level > 6) AS above_watch_readings
 FROM ({CLEAN_READINGS}) GROUP BY ALL"""
+
+RAIN_RESPONSE = f"""
+WITH hourly AS (
+    SELECT station_id, date_trunc('hour', ts) AS start, arg_max(level, ts) AS level,
+        avg(rain) AS rain
+    FROM ({STORED_READINGS}) GROUP BY ALL
+),
+lagged AS (
+    SELECT own.station_id, date_diff('hour', wet.start, own.start)::int AS lag_hours,
+        own.level - previous.level AS rise, wet.rain
+    FROM hourly own
+    JOIN hourly previous
+        ON previous.station_id = own.station_id AND previous.start = own.start - INTERVAL 1 HOUR
+    JOIN hourly wet ON wet.station_id = own.station_id
+        AND wet.start BETWEEN own.start - INTERVAL 24 HOUR AND own.start AND wet.rain IS NOT NULL
+)
+SELECT station_id, lag_hours, count(*) AS hours, corr(rise, rain) AS correlation,
+    regr_slope(rise, rain) AS rise_per_mm
+FROM lagged GROUP BY station_id, lag_hours
+HAVING count(*) >= 24 AND least(stddev_pop(rain), stddev_pop(rise)) > 1e-9
+QUALIFY row_number() OVER (
+    PARTITION BY station_id ORDER BY round(correlation, 9) DESC, lag_hours
+) = 1"""
+
+STANDING_LEVELS = f"""
+WITH standing AS (
+    SELECT * FROM ({STORED_READINGS})
+    QUALIFY count(DISTINCT level) OVER (PARTITION BY station_id ORDER BY ts DESC) = 1
+),
+spells AS (
+    SELECT station_id, level, min(ts) AS unchanged_since,
+        (epoch_us(max(ts)) - epoch_us(min(ts))) / 3.6e9 AS hours, count(*) AS readings,
+        count(*) FILTER (rain > 0) AS rainy_readings
+    FROM standing GROUP BY station_id, level
+)
+SELECT *, if(hours >= 24 AND readings >= 12, if(level = 0, 'dry', 'stuck'), 'moving') AS state
+FROM spells"""

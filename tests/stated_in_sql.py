@@ -50,10 +50,12 @@ BATCH_QUERIES = {
     gauges.gauge_dataset_summary: gauges_sql.DATASET_SUMMARY,
     gauges.gauge_series_profile: gauges_sql.SERIES_PROFILES,
     gauges.gauge_gaps: gauges_sql.GAPS,
+    gauges.gauge_stuck_sensors: gauges_sql.STANDING_LEVELS,
     gauges.gauge_alert_levels: gauges_sql.ALERT_LEVELS,
     gauges.flood_snapshot: gauges_sql.FLOOD_SNAPSHOT,
     gauges.flood_episodes: gauges_sql.FLOOD_EPISODES,
     gauges.monsoon_rain_summary: gauges_sql.SEASON_SUMMARY,
+    gauges.rain_response: gauges_sql.RAIN_RESPONSE,
     features.feature_matrix: features_sql.FEATURE_MATRIX,
     features.level_features: features_sql.LEVEL_FEATURE_ROWS,
     features.rain_features: features_sql.RAIN_FEATURE_ROWS,
@@ -77,6 +79,8 @@ BATCH_QUERIES = {
     forecasts.flood_early_warning: forecasts_sql.EARLY_WARNINGS,
     forecasts.forecast_accuracy: forecasts_sql.FORECAST_ACCURACY,
     forecasts.forecast_alert_outcomes: forecasts_sql.ALERT_OUTCOMES,
+    forecasts.flood_warning_leads: forecasts_sql.WARNING_LEADS,
+    forecasts.forecast_bands: forecasts_sql.FORECAST_BANDS,
 }
 
 STREAM_QUERIES = {
