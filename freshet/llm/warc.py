@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from freshet.llm.columns import text_of
 from freshet.llm.warc_source import FILTER_COLUMNS, HEADER_SCHEMA, WarcDataSource
+from freshet.llm.workers import limit_batches
 from freshet.operators.joins import look_up
 from freshet.operators.tasks import computed_once
 from freshet.sources.scratch import Workspace
@@ -51,9 +52,12 @@ def archive_pages(
     a response. Repeated rows give repeated records, and other columns are ignored. An empty table
     leaves an empty folder.
     """
-    payload, length = F.col("payload"), F.octet_length("payload")
+    html, payload, length = text_of("html"), F.col("payload"), F.col("length")
     can_revisit = (length >= min_revisit_bytes) & F.col("page_id").isNotNull()
-    rows = pages.select("page_id", "url", text_of("html").cast("binary").alias("payload"))
+    # Measuring the text instead of its bytes saves the filter a copy of every page.
+    rows = pages.select(
+        "page_id", "url", html.cast("binary").alias("payload"), F.octet_length(html).alias("length")
+    )
     rows = rows.withColumn("content", F.when(can_revisit, F.unhex(F.sha2(payload, 256))))
     groups = rows.where(can_revisit).groupBy("content")
     repeated = groups.agg(F.max("page_id").alias("original"), F.count("*").alias("pages"))
@@ -72,6 +76,7 @@ def archive_pages(
     }
     head = F.format_string(_HTTP_HEAD, length).cast("binary")
     _register(pages.sparkSession)
+    limit_batches(pages.sparkSession)
     with Workspace(pages.sparkSession, "originals") as work:
         originals = work.table(repeated.where("pages > 1").drop("pages"))
         records = look_up(rows, originals, "content", "left", salt_on="page_id").select(
