@@ -14,7 +14,8 @@ def rain_response(readings: DataFrame, max_lag: int = 24, min_hours: int = 24) -
     ``lag_hours`` is the lag at which an hour's mean rain correlates best with the change from one
     hour's last level to the next one's; of equals the shortest. ``rise_per_mm`` is the regression
     slope there, in metres. Lags count clock hours, so an outage shifts nothing, and null rain is
-    left out. A lag needs `min_hours` pairs in which both sides vary, and a gauge needs a lag.
+    left out. A lag counts if it has `min_hours` pairs in which both sides vary. A gauge without
+    such a lag has no row.
 
     Readings are reduced to hours first, so the window is bounded by the calendar.
     """
