@@ -1,20 +1,17 @@
 """Candidate near copies from an LSH forest (Bawa et al., 2005), kept as sorted orders."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.llm.components import LINKS
 from freshet.llm.words import byte_matrix
-
-# A candidate is given up if its signatures agree this many standard deviations too little.
-_DEVIATIONS = 5
+from freshet.sources.scratch import Workspace
 
 
 @dataclass(frozen=True)
@@ -54,13 +51,15 @@ class Forest:
         return rows, rows + gaps + 1
 
 
-def candidate_pairs(sketches: DataFrame, forest: Forest, similarity: float) -> DataFrame:
-    """Pairs ``a`` and ``b`` of ``doc_id`` whose ``signature`` suggests the given similarity.
+def candidate_pairs(sketches: DataFrame, forest: Forest, work: Workspace) -> DataFrame:
+    """Pairs ``a`` and ``b`` of ``doc_id`` that chain together all documents with a common prefix.
+
+    ``agreement`` is the share of equal labels in their ``signature``. A pair is given however low
+    that is, since unlike documents may be all that lies between two near copies.
 
-    ``agreement`` is the share of equal labels in the two signatures. All trees are sorted in one
-    range shuffle with the id as a tie-break, so a crowded region is spread over many tasks, and a
-    document has a bounded number of neighbours. Two documents that the end of a range happens to
-    part in one tree meet in the others.
+    All trees are sorted in one range shuffle with the id as a tie-break, so a crowded region is
+    spread over many tasks, and a document has a bounded number of neighbours. The first and last
+    rows of the ranges are paired by their prefix, which joins the pieces of such a region.
     """
     length, width = forest.signature_length, 1 + min(forest.max_depth, forest.signature_length)
     twice = F.concat("signature", "signature")
@@ -69,28 +68,38 @@ def candidate_pairs(sketches: DataFrame, forest: Forest, similarity: float) -> D
         for tree in range(forest.trees)
     ]
 
+    def range_end(ids: np.ndarray, path: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch(
+            {"a": ids, "b": ids, "prefix": [path[: 1 + forest.min_depth].tobytes()]}
+        )
+
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, labels = np.empty(0, np.int64), np.empty((0, width), np.uint8)
-        for batch in batches:
+        for number, batch in enumerate(batches):
             ids = np.concatenate([ids[-forest.leaf_size :], batch["doc_id"].to_numpy()])
             labels = np.vstack([labels[-forest.leaf_size :], byte_matrix(batch["path"], width)])
+            if number == 0:
+                yield range_end(ids[:1], labels[0])
             pairs = ids[np.stack(forest.neighbours(labels))]
-            yield pa.record_batch({"a": pairs.max(axis=0), "b": pairs.min(axis=0)})
+            blank = pa.nulls(pairs.shape[1], pa.binary())
+            yield pa.record_batch({"a": pairs.max(axis=0), "b": pairs.min(axis=0), "prefix": blank})
+        if len(ids):
+            yield range_end(ids[-1:], labels[-1])
 
     @F.arrow_udf("double")
     def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array((byte_matrix(left, length) == byte_matrix(right, length)).mean(axis=1))
 
-    pairs = (
+    found = work.table(
         sketches.select(F.explode(F.array(*paths)).alias("path"), "doc_id")
         .orderBy("path", "doc_id")
-        .mapInArrow(pair_up, LINKS)
+        .mapInArrow(pair_up, f"{LINKS}, prefix binary")
         .repartition("a")
         .distinct()
     )
+    previous = F.lag("a").over(Window.partitionBy("prefix").orderBy("a"))
+    bridges = found.where("prefix IS NOT NULL").select("a", previous.alias("b")).dropna()
+    pairs = found.where("prefix IS NULL").select("a", "b").union(bridges)
     for end in "ab":
         pairs = pairs.join(sketches.selectExpr(f"doc_id AS {end}", f"signature AS of_{end}"), end)
-    least = similarity - _DEVIATIONS * math.sqrt(similarity * (1 - similarity) / length)
-    # The mark keeps the filter from evaluating the function a second time.
-    share = agreement.asNondeterministic()("of_a", "of_b")
-    return pairs.select("a", "b", share.alias("agreement")).where(F.col("agreement") >= least)
+    return pairs.select("a", "b", agreement("of_a", "of_b").alias("agreement"))

@@ -2,6 +2,7 @@
 
 1. One pass sketches every text, and documents with equal shingle sets are reduced to one.
 2. An LSH forest proposes neighbours. Their connected groups are *families*, which may hold links.
+   Documents that share a prefix in any tree are in one family, however many others share it too.
 3. Families are cut into blocks of bounded size, in which links are confirmed on the full sets.
    Each block also gets the family's most central member, its *anchor*. So a text is sent to one
    task, and a crowd of near copies is joined up through its anchor in linear time.
@@ -141,7 +142,7 @@ def _sketched(rows: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _families(distinct: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
     """Every document with a candidate, with its ``family`` and that one's anchor and blocks."""
-    pairs = work.table(candidate_pairs(distinct, likeness.forest, likeness.percent / 100))
+    pairs = work.table(candidate_pairs(distinct, likeness.forest, work))
     labels = connected_components(pairs, work).toDF("doc_id", "family")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), "agreement")
     # Counting one more neighbour, of no agreement, favours members that have many.
