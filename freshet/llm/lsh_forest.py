@@ -1,5 +1,6 @@
 """Candidate near copies from an LSH forest (Bawa et al., 2005), kept as sorted orders."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,14 +14,20 @@ from freshet.llm.components import LINKS
 from freshet.llm.words import byte_matrix
 from freshet.sources.scratch import Workspace
 
+# Every tree sorts all documents, so prefixes are shortened where they would need more trees.
+_AFFORDABLE_TREES = 64
+
+# A path begins with the number of its tree, in one byte.
+_MOST_TREES = 256
+
 
 @dataclass(frozen=True)
 class Forest:
     """Each tree sorts the documents by a path of `max_depth` MinHash labels.
 
     The first `min_depth` labels are the tree's own, and candidates share at least those. Further
-    down it borrows the labels of the next trees. With the defaults, two documents of similarity
-    0.85 share no such prefix about once in 100,000 cases.
+    down it borrows the labels of the next trees. Two documents of similarity ``s`` share no such
+    prefix with probability ``(1 - s ** min_depth) ** trees``.
     """
 
     trees: int = 24
@@ -28,6 +35,20 @@ class Forest:
     max_depth: int = 23
     leaf_size: int = 4
 
+    @classmethod
+    def reaching(cls, similarity: float, miss_rate: float) -> "Forest":
+        """A forest that misses a pair of this `similarity` with at most the given probability."""
+        if not (0 < similarity <= 1 and 0 < miss_rate < 1):
+            raise ValueError("The similarity must lie in (0, 1] and the miss rate in (0, 1)")
+        for depth in range(cls.min_depth, 0, -1):
+            hit = similarity**depth
+            trees = math.ceil(math.log(miss_rate) / math.log1p(-hit)) if hit < 1 else 1
+            if trees <= _AFFORDABLE_TREES:
+                break
+        if trees > _MOST_TREES:
+            raise ValueError(f"Similarity {similarity} needs {trees} trees, over {_MOST_TREES}")
+        return cls(trees, depth)
+
     @property
     def signature_length(self) -> int:
         return self.trees * self.min_depth

@@ -53,15 +53,20 @@ _SLICE_BYTES = 2**20
 class Likeness:
     """Documents are linked if the Jaccard similarity of their shingle sets reaches `percent`.
 
+    A pair right at `percent` is missed at no more than `miss_rate`, and a closer one less often.
     A block holds about `block_shingles` shingles or `block_documents` documents, whichever is less.
     """
 
     percent: int = 80
     shingle_words: int = 5
-    forest: Forest = Forest()
+    miss_rate: float = 1e-5
     block_shingles: int = 2**20
     block_documents: int = 256
 
+    @property
+    def forest(self) -> Forest:
+        return Forest.reaching(self.percent / 100, self.miss_rate)
+
     def blocks(self, shingles: Column) -> Column:
         """The number of blocks that a group of rows needs. Rows with null take no room."""
         room = F.greatest(shingles, F.lit(self.block_shingles // self.block_documents))

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from freshet.llm.queries import PACKING_TOKENIZER
 from freshet.llm.tokenization import tokenizer_path
-from tests.llm.support import by_id
+from tests.llm.support import by_id, frame
 
 
 def corpus_in(folder, docs, spark, small_data) -> str:
@@ -58,6 +58,14 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, small_data, tmp_path,
         assert (row.n_chars, row.score) == (len(row.text), "x")
 
 
+def test_pairs_right_at_the_threshold_are_deduplicated(spark):
+    # Each pair shares 16 of 20 shingles, but no prefix in the first 24 trees.
+    pairs = (1890, 3217, 3965, 5282, 5368, 9554)
+    texts = [" ".join(f"p{n}w{at}" for at in range(words)) for n in pairs for words in (24, 20)]
+    left = corpus_pipeline.deduplicate(spark, frame(spark, texts), "")
+    assert sorted(by_id(left)) == [0, 2, 4, 6, 8, 10]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, small_data, tmp_path):
     nothing = spark.read.parquet(f"{small_data}/documents.parquet").limit(0)
     assert corpus_pipeline.run(spark, corpus_in(tmp_path, nothing, spark, small_data)).count() == 0
