@@ -90,6 +90,19 @@ def places_within(offsets: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, end to end."""
+    offsets = offsets_of(sizes)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+
+
+def joined_between(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Concatenate the binary values between consecutive bounds."""
+    data, offsets = raw_bytes(values)
+    buffers = [None, pa.py_buffer(offsets[bounds]), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def binary_rows(matrix: np.ndarray) -> pa.Array:
     """The bytes of each row of a matrix."""
     row_type = pa.binary(matrix.shape[1] * matrix.itemsize)

@@ -1,7 +1,11 @@
 """What Python workers are sent: shared models, and batches of bounded size."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
@@ -33,3 +37,19 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
         return slot["built"]
 
     return built
+
+
+def grouped(
+    batches: Iterator[pa.RecordBatch], *keys: str
+) -> Iterator[tuple[list[int], Iterator[pa.RecordBatch]]]:
+    """Stream batches that are sorted by integer `keys` group by group, each with its key."""
+
+    def pieces() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([batch[key].to_numpy() for key in keys])
+            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+                yield values[start].tolist(), batch[start:end]
+
+    for key, group in groupby(pieces(), itemgetter(0)):
+        yield key, map(itemgetter(1), group)
