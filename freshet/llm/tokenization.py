@@ -54,12 +54,15 @@ class Encoder:
         if not self._by_word:
             self._tokenizer = _loaded(definition, specials_as_text)
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each non-null text."""
+        if self._by_word:
+            return self._encode_by_word(texts)
+        return self._encode_each(decoded(texts.cast(pa.large_binary())))
+
     def documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, each followed by `end_id`, and the offsets between texts."""
-        if self._by_word:
-            ids = self._encode_by_word(texts)
-        else:
-            ids = self._encode_each(decoded(texts.cast(pa.large_binary())))
+        ids = self.encode(texts)
         offsets = ids.offsets.to_numpy()
         stream = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
         return stream, offsets + np.arange(len(offsets))
