@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshet.llm.columns import text_of
 from freshet.llm.decontamination import find_overlaps
 from freshet.llm.language_id import identify_languages, train_tagger
 from freshet.llm.license_scan import find_licenses
@@ -17,8 +18,10 @@ from freshet.llm.license_templates import NOTICES, Template
 from freshet.llm.near_duplicates import Likeness, duplicate_groups
 from freshet.llm.neighbours import build_index, nearest_neighbours
 from freshet.llm.packing import pack_documents
+from freshet.llm.repeated_spans import find_repeats
 from freshet.llm.secret_samples import labelled_samples
 from freshet.llm.secret_scan import PATTERN_KINDS, find_secrets, train_randomness_model
+from freshet.llm.token_alignment import align_documents, link_counts, tokenize_twice
 from freshet.llm.token_counts import UnigramVocabulary, count_tokens
 from freshet.llm.tokenization import tokenizer_path
 from freshet.llm.training_order import read_training_order, write_training_order
@@ -30,6 +33,7 @@ NEAR_COPIES = Likeness(percent=85)
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 SHARD_TOKENIZER, SHARD_END_ID = "byte_bpe_50k.json", 50256
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 # Phrases that name a licence outright, and are counted wherever they stand.
 LICENSE_PHRASES = (
@@ -166,3 +170,27 @@ def page_archive(spark: SparkSession, data_dir: str, location: str | None = None
     now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     archive_pages(read_table(spark, data_dir, "pages"), location, now)
     return archived_pages(spark, location)
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document, how the tokens of the `ALIGNED_TOKENIZERS` meet, and a digest of its groups."""
+    files = (tokenizer_path(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS)
+    tokens = tokenize_twice(read_table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_documents(tokens, link_counts(tokens))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the bytes in 50-byte strings of earlier documents, and a digest of the rest."""
+    n_bytes = F.octet_length(text_of("text")).cast("long")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_repeats(docs).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
