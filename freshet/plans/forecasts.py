@@ -12,7 +12,7 @@ from freshet.plans import DEFAULT_AS_OF
 from freshet.plans.gauges import clean_readings
 from freshet.sources.model_store import ModelStore
 from freshet.sources.readers import load, table_path
-from freshet.sources.scratch import scratch_folder
+from freshet.sources.scratch import checkpointed, scratch_folder
 
 
 def starting_service(
@@ -110,7 +110,8 @@ def flood_warning_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gauge's current forecast with an 80% band drawn from its own past errors."""
-    return verification.bands(forecast_current(spark, data_dir), _pairs(spark, data_dir))
+    current = checkpointed(forecast_current(spark, data_dir))
+    return verification.bands(current, _pairs(spark, data_dir))
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:

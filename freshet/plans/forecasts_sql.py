@@ -130,23 +130,25 @@ FROM ({SCORED_PREDICTIONS}) GROUP BY hour_ahead, forecast_alert, actual_alert"""
 
 WARNING_LEADS = f"""
 WITH marked AS (
-    SELECT *, count(*) FILTER (level < 5) OVER (PARTITION BY station_id ORDER BY ts) AS episode
+    SELECT *, count(*) FILTER (level < 3) OVER (PARTITION BY station_id ORDER BY ts) AS episode
     FROM ({STORED_READINGS})
 )
 SELECT station_id, min(ts) AS start_ts, max(level) AS peak_level,
     count(forecast_value) AS predictions,
-    min(generated_at) FILTER (forecast_value >= 5) AS warned_at,
+    min(generated_at) FILTER (forecast_value >= 3) AS warned_at,
     (epoch_us(start_ts) - epoch_us(warned_at)) / 3.6e9 AS lead_hours,
     CASE WHEN predictions = 0 THEN 'not_forecast' WHEN warned_at IS NULL THEN 'missed'
         WHEN warned_at < start_ts THEN 'warned' ELSE 'late' END AS outcome
 FROM marked LEFT JOIN ({PREDICTIONS}) USING (station_id, ts)
-WHERE level >= 5 GROUP BY station_id, episode"""
+WHERE level >= 3 GROUP BY station_id, episode"""
 
 FORECAST_BANDS = f"""
 WITH margins AS (
     SELECT station_id, hour_ahead, count(*) AS pairs,
         list(abs(error) ORDER BY abs(error))[(80 * (count(*) + 1) + 99) // 100] AS margin
-    FROM ({SCORED_PREDICTIONS}) GROUP BY station_id, hour_ahead
+    FROM ({SCORED_PREDICTIONS}) past JOIN ({CURRENT_FORECASTS}) run USING (station_id, hour_ahead)
+    WHERE past.ts <= run.generated_at AND past.generated_at < run.generated_at
+    GROUP BY station_id, hour_ahead
 )
 SELECT station_id, hour_ahead, generated_at, forecast_value, coalesce(pairs, 0) AS pairs,
     forecast_value - margin AS low, forecast_value + margin AS high,

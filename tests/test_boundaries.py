@@ -117,12 +117,12 @@ def test_forecasts_are_verified_at_exactly_their_target_time(spark, tmp_path):
 
 
 def test_a_warning_counts_only_if_it_was_made_before_the_flood(spark, tmp_path):
-    series = [(at(hour), level) for hour, level in enumerate([4.999, 4.999, 5, 7, 1])]
+    series = [(at(hour), level) for hour, level in enumerate([2.999, 2.999, 3, 7, 1])]
     runs = [
-        ("early", at(0), 1, [1, 1, 5]),
+        ("early", at(0), 1, [1, 1, 3]),
         ("early", at(1), 1, [9]),
-        ("just late", at(2), 5, [5]),
-        ("low", at(0), 1, [9, 4.999, None, 9]),
+        ("just late", at(2), 3, [3]),
+        ("low", at(0), 1, [9, 2.999, None, 9]),
     ]
     measured = readings(**dict.fromkeys(["early", "just late", "low", "none"], series))
     data = write_tables(tmp_path, stored_forecasts=predictions(*runs), gauge_readings=measured)
@@ -134,12 +134,20 @@ def test_a_warning_counts_only_if_it_was_made_before_the_flood(spark, tmp_path):
     ]
 
 
+def test_every_flood_episode_has_one_warning_lead(spark, odd_data):
+    leads, episodes = forecasts.flood_warning_leads, gauges.flood_episodes
+    named = ("station_id", "start_ts", "peak_level")
+    assert rows_of(leads(spark, odd_data), *named) == rows_of(episodes(spark, odd_data), *named)
+
+
 def test_a_band_needs_four_errors_and_leaves_out_the_worst_of_nine(spark, tmp_path):
     counts = {"eight": 8, "four": 4, "nine": 9, "three": 3}
     runs = [(name, at(20), 1, [4] * 6) for name in counts]
     for name, count in counts.items():
         runs += [(name, at(n), 1, [3 + (-1) ** n * n / 4]) for n in range(1, count + 1)]
-    measured = readings(**dict.fromkeys(counts, [(at(hour), 3) for hour in range(12)]))
+    # Hour 21 is the outcome of the very run that is banded, and must not widen its band.
+    series = [*((at(hour), 3) for hour in range(12)), (at(21), 11)]
+    measured = readings(**dict.fromkeys(counts, series))
     data = write_tables(tmp_path, stored_forecasts=predictions(*runs), gauge_readings=measured)
     next_hour = forecasts.forecast_bands(spark, data).where("hour_ahead = 1")
     assert rows_of(next_hour, "station_id", "pairs", "low", "high", "high_alert") == [
