@@ -15,7 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from freshet.functions.times import utc
 from freshet.jobs import forecasting, gauges, requests, river, training, weather
+from freshet.jobs.archive import ArchiveService
 from freshet.jobs.weather_service import WeatherService
 from freshet.model.learning import Recipe
 from freshet.model.spec import HORIZON, STANDARD, Sampling
@@ -25,15 +27,15 @@ from freshet.operators.gauges import clean_readings
 from freshet.operators.registry import DEFAULT_POLICY, RetrainPolicy
 from freshet.operators.verification import skill
 from freshet.session import build_session
-from freshet.sources import readers, tables
+from freshet.sources import readers, tables, upkeep
 from freshet.sources.model_store import ModelStore
-from freshet.sources.schemas import GAUGE_FILES
+from freshet.sources.schemas import APPROVAL_CALLS, GAUGE_FILES, TELEMETRY
 from freshet.streaming import forecasts as forecast_streams
 from freshet.streaming import gauges as gauge_streams
 from freshet.streaming import weather as weather_streams
-from freshet.streaming.requests import start_approvals
+from freshet.streaming.requests import start_approvals, start_archive
 from freshet.streaming.runner import EVERY_15_MINUTES, EVERY_30_SECONDS, Pace
-from freshet.streaming.service import start_service
+from freshet.streaming.service import catch_up, start_service
 
 COMMANDS: list[Callable] = []
 
@@ -84,6 +86,15 @@ def show_station(spark, service, station, *, as_of, days=3):
     return stored.history(station, as_of.date(), days)
 
 
+@command
+def archive(spark, service, *, export=None, calls=None, start_from=None):
+    """Give the extract service new telemetry, new approval calls or both, and list its answers."""
+    stored = ArchiveService(spark, service, start_from)
+    inputs = ((export, TELEMETRY), (calls, APPROVAL_CALLS))
+    stored.take(*(path and readers.read_input(spark, path, schema) for path, schema in inputs))
+    return stored.answers.read()
+
+
 @command
 def take_in_forms(spark, forms, desk, *, start_from=None):
     """Store good request forms as pending requests."""
@@ -193,8 +204,17 @@ def check_forecasts(spark, service, *, as_of, recipe, setup, force=False):
 
 @command
 def run_service(spark, polls, service, *, recipe, setup, pace=EVERY_15_MINUTES):
-    """Keep the river service running: ingest, retrain, forecast and publish."""
-    return start_service(_service(spark, service, setup), polls, pace, recipe)
+    """Keep the river service running: ingest, check every gauge hourly, retrain and publish."""
+    stored = _service(spark, service, setup)
+    if pace.interval is None:
+        return catch_up(stored, polls, _now(), pace.files_per_batch, recipe)
+    return start_service(stored, polls, _now, pace, recipe).wait()
+
+
+@command
+def run_archive(spark, export, calls, service, *, pace=EVERY_30_SECONDS, start_from=None):
+    """Keep the extract service running: archive telemetry and answer approvals from the archive."""
+    return start_archive(ArchiveService(spark, service, start_from), export, calls, pace)
 
 
 @command
@@ -252,6 +272,14 @@ def stream_scores(spark, predictions, readings, output, *, pace=EVERY_15_MINUTES
     return forecast_streams.start_scoring(spark, predictions, readings, output, pace)
 
 
+@command
+def compact(spark, service):
+    """Rewrite the many small batches of a stopped river service or extract service."""
+    gauge_tables, extracts = river.RiverService(spark, service), ArchiveService(spark, service)
+    for table in (*gauge_tables.growing_tables(), *extracts.growing_tables()):
+        upkeep.compact(table)
+
+
 @command
 def unused_folders(spark, table):
     """List the folders of an output table that are no longer part of it."""
@@ -303,7 +331,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.kind is not parameter.KEYWORD_ONLY:
         parser.add_argument(parameter.name, metavar=parameter.name.upper())
     elif parameter.name == "as_of":
-        now = datetime.now(UTC).isoformat()
+        now = _now().isoformat()
         parser.add_argument(flag, type=_utc_time, default=now, help="ISO time; default: now")
     elif parameter.name == "recipe":
         parser.add_argument("--epochs", type=int, default=Recipe.epoch_limit, help="epoch limit")
@@ -338,8 +366,11 @@ def _headings(text: str) -> Headings:
 
 
 def _utc_time(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+    return utc(datetime.fromisoformat(text))
+
+
+def _now() -> datetime:
+    return datetime.now(UTC)
 
 
 def _csv_files(spark: SparkSession, location: str, from_table: bool) -> DataFrame:

@@ -17,11 +17,14 @@ _TIME = r"\d\d:\d\d:\d\d"
 _ISO_LENGTH = len("yyyy-MM-ddTHH:mm:ss")
 
 
+def utc(moment: datetime) -> datetime:
+    """A time on the network's clock. One that carries a zone is converted."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def instant(moment: datetime) -> Column:
-    """A literal time. One that carries a zone is converted to UTC."""
-    if moment.tzinfo:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    """A literal time, in `utc`."""
+    return F.lit(utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def parse_date(text: Column) -> Column:

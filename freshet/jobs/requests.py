@@ -4,35 +4,25 @@ Nothing here sends mail. A mailer reads the ``notices`` and ``manifest`` tables,
 extract as one CSV file under ``outbox``.
 """
 
-import io
-import shutil
-import uuid
-from collections.abc import Iterator
-from functools import partial
-
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.operators import extracts, requests
 from freshet.operators.joins import look_up
-from freshet.operators.tasks import run_each, spread_by
-from freshet.sources import schemas
-from freshet.sources.files import open_store
-from freshet.sources.readers import EXACT_CSV, read_input
+from freshet.operators.requests import ItemFinder, exported_items
+from freshet.sources import outbox, schemas
+from freshet.sources.readers import read_input
 from freshet.sources.scratch import checkpointed
-from freshet.sources.tables import Table, live_commits
+from freshet.sources.tables import Table
 
 REQUESTS = f"{schemas.DATA_REQUESTS}, form_id bigint, call_id bigint, approved_at timestamp_ntz"
 REJECTED_FORMS = f"{schemas.REQUEST_FORMS}, errors array<string>"
 NOTICES = "request_id string, created_at timestamp_ntz, message string"
-EXTRACT_LINES = "line string, shelf int, extract string, part bigint"
 MANIFEST = """
     request_id string, recipient string, file_name string, records bigint, path string,
-    folder string, part_lines int"""
+    offsets array<bigint>, part_lines int"""
 
-_MANIFEST_ROW_BYTES = 600
-_PART_PATH = r"(commit=[^/]+/shelf=[^/]+/extract=[^/]+)/part=(\d+)/[^/]+$"
+_LISTING_BYTES = 600
 
 
 class RequestDesk:
@@ -47,82 +37,57 @@ class RequestDesk:
         self.rejected_forms = Table(spark, f"{location}/rejected_forms", REJECTED_FORMS)
         self.notices = Table(spark, f"{location}/notices", NOTICES)
         self.manifest = Table(spark, f"{location}/manifest", MANIFEST, key=["request_id"])
-        self.extracts = Table(
-            spark,
-            f"{location}/extracts",
-            EXTRACT_LINES,
-            partition_by=extracts.PART_KEY,
-            file_format="text",
-        )
         self.requests.verify()
         if start_from:
             self.requests.start_with(read_input(spark, start_from, schemas.DATA_REQUESTS))
 
     def write_extracts(
-        self, wanted: DataFrame, telemetry: DataFrame, part_lines: int = extracts.PART_LINES
+        self, wanted: DataFrame, find_items: ItemFinder, part_lines: int = extracts.PART_LINES
     ) -> None:
         """Write an extract for each `wanted` request that has items, then list it in the manifest.
 
-        Its lines are sorted and rendered in parts, side by side, which are then copied into one
-        file. It counts only once it is listed, and a new listing supersedes an older one.
+        Its lines are sorted and rendered in parts, side by side, which then stream into one file.
+        It counts only once it is listed, and a new listing supersedes an older one.
         """
-        relevant = requests.relevant_telemetry(telemetry, wanted)
-        items = extracts.slotted_items(requests.dated_items(relevant))
+        items = extracts.slotted_items(find_items(wanted))
         layout = checkpointed(extracts.extract_layout(wanted, items))
-        commit = self.extracts.write(extracts.extract_lines(layout, items, part_lines))
-        sizes = layout.groupBy("request_id").agg(F.sum("items").alias("records"))
-        folder = F.format_string(
-            f"{commit.folder}/shelf=%d/extract=%s", extracts.shelf(), extracts.extract_name()
-        )
-        name, file_name = extracts.extract_name(), extracts.extract_file_name()
-        path = F.format_string("outbox/%d/%s/%s", extracts.shelf(), name, file_name)
-        listed = wanted.join(sizes, "request_id").select(
-            "request_id",
-            F.col("email").alias("recipient"),
-            file_name.alias("file_name"),
-            "records",
-            path.alias("path"),
-            folder.alias("folder"),
-            F.lit(part_lines).alias("part_lines"),
-        )
-        deliver = partial(_deliver, self.location)
-        self.manifest.append(run_each(spread_by(listed, "request_id"), deliver, MANIFEST))
-
-    def delivered(self) -> DataFrame:
-        """The number of ``records`` per ``request_id``, counted in the files of the outbox."""
-        manifest = self.manifest.read()
-        if manifest.isEmpty():
-            return manifest.select("request_id", "records")
-        reader = self.spark.read.options(**EXACT_CSV, recursiveFileLookup=True)
-        records = reader.csv(f"{self.location}/outbox", "date string")
-        path = F.substring_index("_metadata.file_path", "/", -4).alias("path")
-        sizes = records.select(path).groupBy("path").agg(F.count("*").alias("records"))
-        return manifest.select("request_id", "path").join(sizes, "path").drop("path")
-
-    def read_extracts(self) -> DataFrame:
-        """The records of all listed extracts, read back from their files."""
-        commits = live_commits(self.spark, self.extracts.path)
-        folders = [f"{self.extracts.path}/{commit.folder}" for commit in commits]
-        files = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
-        parts = files.select(
-            F.regexp_extract("_metadata.file_path", _PART_PATH, 1).alias("folder"),
-            F.regexp_extract("_metadata.file_path", _PART_PATH, 2).cast("bigint").alias("part"),
-            F.col("value").alias("text"),
+        sizes = layout.groupBy("request_id", "header").agg(F.sum("items").alias("records"))
+        listed = checkpointed(
+            wanted.join(sizes, "request_id").select(
+                *sizes.columns,
+                F.col("email").alias("recipient"),
+                extracts.extract_file_name().alias("file_name"),
+                extracts.extract_path().alias("path"),
+                F.lit(part_lines).alias("part_lines"),
+            )
         )
-        manifest = self.manifest.read()
-        listed = look_up(parts, manifest, "folder", salt_on="part", row_bytes=_MANIFEST_ROW_BYTES)
-        return extracts.parse_parts(listed)
+        parts = extracts.extract_parts(layout, items, part_lines)
+        parts = look_up(parts, listed, "request_id", salt_on="part", row_bytes=_LISTING_BYTES)
+        self.manifest.write(outbox.write_files(parts, self.location).join(listed, "path", "left"))
+
+    def read_extracts(self, chosen: DataFrame | None = None) -> DataFrame:
+        """The records in the delivered files of all requests, or of the `chosen` ones only."""
+        listed = self.manifest.read().drop("recipient", "records")
+        if chosen is not None:
+            listed = listed.join(chosen, "request_id", "left_semi")
+        return extracts.parse_parts(outbox.read_files(listed, self.location))
+
+    def approve(self, calls: DataFrame, find_items: ItemFinder, tag: str = "") -> DataFrame:
+        """Approve each request that has items by its first call; see `deliver_and_approve`."""
+        called = checkpointed(requests.called_requests(self.requests.read(), calls))
+        return self.deliver_and_approve(called, find_items, tag)
 
-    def approve(self, calls: DataFrame, telemetry: DataFrame, tag: str = "") -> DataFrame:
-        """Deliver what the calls approve, then change those statuses; return the approved rows.
+    def deliver_and_approve(
+        self, called: DataFrame, find_items: ItemFinder, tag: str = ""
+    ) -> DataFrame:
+        """Deliver the extracts, then change those statuses; return the approved rows.
 
         A request that is in the manifest but not approved was cut off between the two steps. It
         is approved without being delivered again.
         """
-        called = checkpointed(requests.called_requests(self.requests.read(), calls))
         undelivered = called.join(self.manifest.read(), "request_id", "left_anti")
         if not undelivered.isEmpty():
-            self.write_extracts(undelivered, telemetry)
+            self.write_extracts(undelivered, find_items)
         delivered = self.manifest.read().select("request_id", "records")
         approved = self.requests.append(called.join(delivered, "request_id", "left_semi"), tag)
         return approved.join(delivered, "request_id")
@@ -145,7 +110,7 @@ def approve_requests(desk: RequestDesk, calls: str, telemetry: str) -> DataFrame
     """Apply approval calls in order, delivering each extract once. Returns each call's outcome."""
     opened, items = _inputs(desk, calls, telemetry)
     before = desk.requests.read()
-    return requests.call_outcomes(opened, before, desk.approve(opened, items))
+    return requests.call_outcomes(opened, before, desk.approve(opened, exported_items(items)))
 
 
 def export_extracts(desk: RequestDesk, calls: str, telemetry: str) -> DataFrame:
@@ -154,7 +119,8 @@ def export_extracts(desk: RequestDesk, calls: str, telemetry: str) -> DataFrame:
     Statuses do not change. Returns the records of all extracts as read back.
     """
     opened, items = _inputs(desk, calls, telemetry)
-    desk.write_extracts(checkpointed(requests.called_requests(desk.requests.read(), opened)), items)
+    called = checkpointed(requests.called_requests(desk.requests.read(), opened))
+    desk.write_extracts(called, exported_items(items))
     return desk.read_extracts()
 
 
@@ -172,24 +138,6 @@ def merge_approvals(desk: RequestDesk, calls: str, telemetry: str) -> DataFrame:
     return merged.join(before.selectExpr("request_id", "status AS previous_status"), "request_id")
 
 
-def _deliver(location: str, listing: dict) -> Iterator[dict]:
-    """Join an extract's parts under one header. The file gets its name only when it is whole."""
-    store, desk = open_store(location)
-    target = f"{desk}/{listing['path']}"
-    folder = target.rpartition("/")[0]
-    store.create_dir(folder)
-    with store.open_output_stream(draft := f"{folder}/_draft-{uuid.uuid4().hex}") as whole:
-        for number in range(-(-listing["records"] // listing["part_lines"])):
-            files = fs.FileSelector(f"{desk}/extracts/{listing['folder']}/part={number}")
-            (file,) = (f for f in store.get_file_info(files) if f.base_name.startswith("part-"))
-            with io.BufferedReader(store.open_input_file(file.path)) as part:
-                if number:
-                    part.readline()
-                shutil.copyfileobj(part, whole)
-    store.move(draft, target)
-    yield listing
-
-
 def _inputs(desk: RequestDesk, calls: str, telemetry: str) -> tuple[DataFrame, DataFrame]:
     return (
         read_input(desk.spark, calls, schemas.APPROVAL_CALLS),

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from freshet.functions.numbers import or_zero
 from freshet.functions.text import station_key
+from freshet.jobs.archive import Archive
 from freshet.jobs.requests import RequestDesk, take_in_forms
 from freshet.jobs.weather import load_telemetry, observation_table, quarantine_table
 from freshet.operators import weather
 from freshet.operators.requests import PENDING
-from freshet.sources.readers import load, table_path
+from freshet.sources.readers import load, table_path, tables_in
 from freshet.sources.schemas import STATIONS
 from freshet.sources.tables import Table
 
@@ -23,22 +24,22 @@ class WeatherService:
         self.spark, self.location = spark, location
         self.observations = observation_table(spark, location)
         self.stations = Table(spark, f"{location}/stations", STATIONS)
-        self.desk = RequestDesk(spark, location)
+        self.archive, self.desk = Archive(spark, location), RequestDesk(spark, location)
 
     def cycle(self, data_dir: str, today: date, days: int = 3) -> DataFrame:
         """Load a folder's telemetry, store its forms, and deliver what its calls approve.
 
+        The folder needs only the tables that have news. Extracts come from all telemetry that any
+        cycle has loaded, and each step skips what an earlier or interrupted cycle has done.
+
         Returns every station that any table names, with its answer, the ``extracts`` and
-        ``records_sent`` of this cycle, and its ``pending_requests``. Each step skips what an
-        earlier or interrupted cycle has done.
+        ``records_sent`` of this cycle, and its ``pending_requests``.
         """
         spark, desk = self.spark, self.desk
-        observations = load_telemetry(spark, table_path(data_dir, "telemetry"), self.location)
-        stations = self.stations.replace(load(spark, data_dir, "stations"))
-        desk.requests.start_with(load(spark, data_dir, "data_requests"))
-        take_in_forms(desk, table_path(data_dir, "request_forms"))
-        calls, items = load(spark, data_dir, "approval_calls"), load(spark, data_dir, "telemetry")
-        sent = desk.approve(calls, items).select("request_id").join(desk.delivered(), "request_id")
+        approved = self._take_in(data_dir)
+        records = desk.read_extracts(approved).groupBy("request_id")
+        sent = records.agg(F.count("*").alias("records"))
+        observations, stations = self.observations.read(), self.stations.read()
 
         requests = desk.requests.read().join(sent, "request_id", "left")
         handled = requests.groupBy(station_key("station_id").alias("station_id")).agg(
@@ -65,6 +66,22 @@ class WeatherService:
         own = self._rows_of(self.observations, station)
         return own.where(weather.is_in_last_days(today, days)).orderBy("ts", "seq")
 
+    def _take_in(self, data_dir: str) -> DataFrame:
+        """Store what the folder brings, and return the requests that its calls approve."""
+        spark, desk, present = self.spark, self.desk, tables_in(self.spark, data_dir)
+        if "telemetry" in present:
+            load_telemetry(spark, table_path(data_dir, "telemetry"), self.location)
+            self.archive.add(load(spark, data_dir, "telemetry"))
+        if "stations" in present:
+            self.stations.replace(load(spark, data_dir, "stations"))
+        if "data_requests" in present:
+            desk.requests.append_missing(load(spark, data_dir, "data_requests"), ["request_id"])
+        if "request_forms" in present:
+            take_in_forms(desk, table_path(data_dir, "request_forms"))
+        if "approval_calls" not in present:
+            return desk.requests.read([])
+        return desk.approve(load(spark, data_dir, "approval_calls"), self.archive.items_for)
+
     @staticmethod
     def _rows_of(table: Table, station: str) -> DataFrame:
         """Stored ids are unpadded and sorted, so the scan skips other stations' files and pages."""

@@ -7,15 +7,18 @@ extracts, where Spark's CSV writer would need one job per distinct header.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freshet.functions.numbers import finite
 from freshet.functions.text import csv_cells, csv_quote, csv_records, csv_unquote
+from freshet.functions.times import parse_date
 from freshet.operators.requests import covered_days, extract_header
 from freshet.operators.series import with_even_slots
 from freshet.operators.tasks import spread_by
 from freshet.sources.schemas import METRICS
 
-# A longer extract is rendered in parts of this many records, each with the header.
-PART_LINES = 100_000
-PART_KEY = ("shelf", "extract", "part")
+# Extracts are rendered, and read back, in parts of this many records: about a megabyte.
+PART_LINES = 16_384
+
+_SLOT_KEY = ["station_id", "date", "slot"]
 
 # File systems limit the entries of one folder, and shelves can be listed side by side.
 _SHELVES = 64
@@ -27,55 +30,57 @@ def slotted_items(items: DataFrame) -> DataFrame:
 
 
 def extract_layout(requests: DataFrame, items: DataFrame) -> DataFrame:
-    """Per request, day and slot: the header, the number of items and the lines before them."""
+    """Per request, day and slot: the header, the number of items and the lines before them.
+
+    If the requests have a time ``received_by``, items that arrived later are left out.
+    """
+    limit = [name for name in requests.columns if name == "received_by"]
+    described = requests.select("request_id", extract_header().alias("header"), *limit)
+    layout = covered_days(requests, items, "slot").drop("first_arrival")
+    layout = layout.join(described, "request_id")
+    if limit:
+        slots = layout.drop("items")
+        arrived = items.join(slots, _SLOT_KEY).where("received_at <= received_by")
+        layout = arrived.groupBy(slots.columns).agg(F.count("*").alias("items"))
     so_far = Window.partitionBy("request_id").orderBy("date", "slot")
-    headers = requests.select("request_id", extract_header().alias("header"))
-    return (
-        covered_days(requests, items, "slot")
-        .withColumn("lines_before", F.sum("items").over(so_far) - F.col("items"))
-        .join(headers, "request_id")
-    )
+    return layout.withColumn("lines_before", F.sum("items").over(so_far) - F.col("items"))
 
 
-def extract_lines(layout: DataFrame, items: DataFrame, part_lines: int = PART_LINES) -> DataFrame:
-    """The lines of all extracts with their `PART_KEY`, each part in order in one task.
+def extract_parts(layout: DataFrame, items: DataFrame, part_lines: int = PART_LINES) -> DataFrame:
+    """The ``text`` of every request's numbered ``part``s, each rendered by any task.
 
-    Items are numbered once, under the partitioning of the join that copies them to their requests.
+    Items are numbered under the partitioning of the join that copies them to their requests, and
+    only once if all requests see the same ones.
     """
-    slot_key = ["station_id", "date", "slot"]
-    in_slot = Window.partitionBy(*slot_key).orderBy(*_line_order())
+
+    def numbered(rows: DataFrame, *finer_keys: str) -> DataFrame:
+        in_slot = Window.partitionBy(*_SLOT_KEY, *finer_keys).orderBy(*_line_order())
+        return rows.withColumn("place", F.row_number().over(in_slot) - 1)
+
+    if "received_by" in layout.columns:
+        arrived = items.join(layout, _SLOT_KEY).where("received_at <= received_by")
+        copies = numbered(arrived, "request_id")
+    else:
+        copies = numbered(items).join(layout, _SLOT_KEY)
     metric_cells = [
         F.when(F.find_in_set(F.lit(name), "header") > 0, F.concat_ws("", column))
         for name, column in METRICS.items()
     ]
     record = F.concat_ws(",", "date", csv_quote(F.col("time_text")), *metric_cells)
-    index = F.col("line_index")
-    header = F.when(index % part_lines == 0, F.col("header"))
-    lines = (
-        items.withColumn("place", F.row_number().over(in_slot) - 1)
-        .join(layout, slot_key)
-        .withColumn("line_index", F.col("lines_before") + F.col("place"))
-        .select(
-            shelf().alias("shelf"),
-            extract_name().alias("extract"),
-            F.floor(index / part_lines).alias("part"),
-            index,
-            F.concat_ws("\n", header, record).alias("line"),
-        )
-    )
-    return spread_by(lines, *PART_KEY).sortWithinPartitions(*PART_KEY, index).drop("line_index")
+    index = F.col("lines_before") + F.col("place")
+    line = F.struct(index, F.concat(record, F.lit("\n")).alias("text")).alias("line")
+    lines = copies.select("request_id", F.floor(index / part_lines).alias("part"), line)
+    text = F.array_join(F.sort_array(F.collect_list("line"))["text"], "").alias("text")
+    return spread_by(lines, "request_id", "part").groupBy("request_id", "part").agg(text)
 
 
-def shelf() -> Column:
-    """Which of a fixed number of parent folders holds a request's extract."""
-    return F.pmod(F.hash("request_id"), F.lit(_SHELVES))
-
-
-def extract_name() -> Column:
-    """The folder of a request's extract: its id, or a digest if the id is no safe folder name."""
+def extract_path() -> Column:
+    """Where a request's file lies: in a folder named by its id, or a digest if that is unsafe."""
     request_id = F.col("request_id")
     is_safe = request_id.rlike(r"^[a-z0-9-]{1,60}\z")
-    return F.when(is_safe, request_id).otherwise(F.sha2(request_id, 256))
+    folder = F.when(is_safe, request_id).otherwise(F.sha2(request_id, 256))
+    shelf = F.pmod(F.hash(request_id), F.lit(_SHELVES))
+    return F.format_string("outbox/%d/%s/%s", shelf, folder, extract_file_name())
 
 
 def extract_file_name() -> Column:
@@ -84,19 +89,24 @@ def extract_file_name() -> Column:
     return F.format_string("weather_data_%s_to_%s.csv", start, end)
 
 
-def parse_parts(parts: DataFrame) -> DataFrame:
-    """Read extract parts, each the whole ``text`` of one file, back into numbered rows."""
-    records = F.col("lines")
-    header = F.get(records, 0).alias("header")
-    lines = parts.withColumn("lines", csv_records(F.col("text"))).select(
-        "request_id", "file_name", "part", "part_lines", header, "lines"
-    )
-    rows = (
-        lines.select("*", F.posexplode_outer(records))
-        .where("pos > 0")
-        .withColumn("cells", csv_cells(F.col("col")))
+def file_contents(records: DataFrame) -> DataFrame:
+    """Per request, what the records of `parse_parts` amount to."""
+    values = sum(F.count(finite(column)) for column in METRICS.values())
+    day = parse_date(F.col("obs_date"))
+    return records.groupBy("request_id", "file_name", "header").agg(
+        F.count("*").alias("records_sent"),
+        values.alias("values_sent"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
     )
 
+
+def parse_parts(parts: DataFrame) -> DataFrame:
+    """Read the ``text`` of parts back into numbered rows. An unreadable cell is null."""
+    records = F.posexplode(csv_records(F.col("text")))
+    rows = parts.select("request_id", "file_name", "part", "part_lines", "header", records)
+    rows = rows.withColumn("cells", csv_cells(F.col("col")))
+
     def cell(name: str) -> Column:
         return F.get("cells", F.find_in_set(F.lit(name), "header") - 1)
 
@@ -105,12 +115,12 @@ def parse_parts(parts: DataFrame) -> DataFrame:
 
     return rows.select(
         "request_id",
-        (F.col("part") * F.col("part_lines") + F.col("pos")).alias("line_no"),
+        F.expr("bigint(part) * part_lines + pos + 1 AS line_no"),
         "file_name",
         "header",
         cell("date").alias("obs_date"),
         filled(csv_unquote(cell("time"))).alias("obs_time"),
-        *(filled(cell(name)).cast("double").alias(column) for name, column in METRICS.items()),
+        *(filled(cell(name)).try_cast("double").alias(column) for name, column in METRICS.items()),
     )
 
 

@@ -43,10 +43,15 @@ class RetrainPolicy:
 DEFAULT_POLICY = RetrainPolicy()
 
 
-def checked_saves(models: DataFrame, networks: DataFrame) -> DataFrame:
+def network_index(networks: DataFrame) -> DataFrame:
+    """The networks with ``is_intact`` in place of their weights: whether all are there, finite."""
+    is_intact = _finite_numbers("weights", WEIGHT_COUNT).eqNullSafe(True)
+    return networks.withColumn("is_intact", is_intact).drop("weights")
+
+
+def checked_saves(models: DataFrame, index: DataFrame) -> DataFrame:
     """Add ``is_complete``: whether feature list, both scalers and an intact network are there."""
-    intact = networks.where(_finite_numbers("weights", WEIGHT_COUNT))
-    intact = checkpointed(intact.select("network_id", F.lit(True).alias("is_complete")))
+    intact = index.where("is_intact").select("network_id", F.lit(True).alias("is_complete"))
     has_parts = (
         (F.size("feature_cols") == len(FEATURES))
         & _finite_numbers("x_mean", len(FEATURES))
@@ -56,7 +61,7 @@ def checked_saves(models: DataFrame, networks: DataFrame) -> DataFrame:
         & (F.array_min("x_scale") > 0)
         & (F.col("y_scale") > 0)
     )
-    saves = models.withColumn("has_parts", has_parts).drop("feature_cols")
+    saves = models.withColumn("has_parts", has_parts)
     return (
         look_up(saves, intact, "network_id", "left", salt_on="model_id")
         .withColumn("is_complete", F.expr("(has_parts AND is_complete) IS TRUE"))
@@ -64,9 +69,15 @@ def checked_saves(models: DataFrame, networks: DataFrame) -> DataFrame:
     )
 
 
+def newest_saves(checked: DataFrame) -> DataFrame:
+    """Of each station's checked saves, the newest complete one and the newest damaged one."""
+    return newest_row(checked, _SAVE_ORDER, ("station_id", "is_complete"))
+
+
 def current_models(models: DataFrame, networks: DataFrame) -> DataFrame:
     """Each station's newest complete model. Damaged saves are passed over."""
-    complete = checked_saves(models, networks).where("is_complete").drop("is_complete")
+    checked = checked_saves(models, checkpointed(network_index(networks)))
+    complete = checked.where("is_complete").drop("is_complete", "feature_cols")
     return checkpointed(newest_row(complete, _SAVE_ORDER))
 
 
@@ -76,7 +87,8 @@ def load_report(models: DataFrame, networks: DataFrame) -> DataFrame:
         "newer_complete": sum_before(F.expr("int(is_complete)")),
         "newer_incomplete": sum_before(F.expr("int(NOT is_complete)")),
     }
-    ranked = running(checked_saves(models, networks), counters, order=_SAVE_ORDER, descending=True)
+    checked = checked_saves(models, checkpointed(network_index(networks))).drop("feature_cols")
+    ranked = running(checked, counters, order=_SAVE_ORDER, descending=True)
     return ranked.where("is_complete AND newer_complete = 0").select(
         "station_id",
         "model_id",

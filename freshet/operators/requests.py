@@ -4,6 +4,7 @@ A request names a station and a range of dates. Its *items* are that station's t
 whose payload date is readable and in the range, whatever their time of day says.
 """
 
+from collections.abc import Callable
 from datetime import date
 from heapq import nlargest
 from itertools import accumulate, batched, chain
@@ -15,13 +16,16 @@ from freshet.functions.numbers import or_zero
 from freshet.functions.text import station_key
 from freshet.functions.times import parse_date
 from freshet.operators.joins import fits_broadcast, look_up, salted_join
-from freshet.operators.telemetry import flatten, in_periods, is_dated
+from freshet.operators.telemetry import PAYLOAD, flatten, in_periods
 from freshet.sources.schemas import METRIC_COLUMNS, METRICS
 from freshet.sources.scratch import checkpointed
 
 PENDING = "pending"
 APPROVED = "approved"
 
+# Gives at least all items of the requests that it is asked for.
+ItemFinder = Callable[[DataFrame], DataFrame]
+
 # The most date ranges that a scan of the telemetry is asked to test.
 SCAN_PERIODS = 32
 
@@ -95,24 +99,38 @@ def extract_header() -> Column:
 
 
 def relevant_telemetry(telemetry: DataFrame, requests: DataFrame) -> DataFrame:
-    """Skip, before any shuffle, the telemetry that no request can cover.
+    """Skip, before any shuffle, the raw telemetry that no request can cover."""
+    ranges = requested_ranges(requests)
+    in_range = in_periods(telemetry, requested_periods(ranges))
+    day = parse_date(F.col(f"{PAYLOAD}.date"))
+    return within_spans(in_range, ranges, station_key("device_id"), day)
 
-    The scan reads only the `requested_periods`. If the stations are few enough to broadcast, each
-    also keeps only the dates from its own first request to its last.
-    """
+
+def exported_items(telemetry: DataFrame) -> ItemFinder:
+    """Find the items of requests in a raw export."""
+    return lambda requests: dated_items(relevant_telemetry(telemetry, requests))
+
+
+def requested_ranges(requests: DataFrame) -> DataFrame:
+    """The ``wanted`` station and the ``first`` and ``last`` day of each request that has days."""
     ranges = requests.where("start_date <= end_date").select(
         station_key("station_id").alias("wanted"),
         F.greatest("start_date", F.expr("DATE '0001-01-01'")).alias("first"),
         F.least("end_date", F.expr("DATE '9999-12-31'")).alias("last"),
     )
-    ranges = ranges.where("first <= last")
-    in_range = in_periods(telemetry, requested_periods(ranges))
+    return ranges.where("first <= last")
+
+
+def within_spans(rows: DataFrame, ranges: DataFrame, station: Column, day: Column) -> DataFrame:
+    """Each wanted station's rows from its first requested day to its last.
+
+    If the stations are too many to broadcast, all rows are kept.
+    """
     spans = ranges.groupBy("wanted").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     if not fits_broadcast(spans):
-        return in_range
-    is_wanted = station_key("device_id") == F.col("wanted")
-    in_span = is_dated(F.col("first").cast("string"), F.col("last").cast("string"))
-    return in_range.join(F.broadcast(spans), is_wanted & in_span, "semi")
+        return rows
+    is_wanted = (station == F.col("wanted")) & day.between(F.col("first"), F.col("last"))
+    return rows.join(F.broadcast(spans), is_wanted, "semi")
 
 
 def requested_periods(ranges: DataFrame, most: int = SCAN_PERIODS) -> list[tuple[date, date]]:
@@ -130,48 +148,58 @@ def requested_periods(ranges: DataFrame, most: int = SCAN_PERIODS) -> list[tuple
     return list(batched(chain(starts[:1], *widest, ends[-1:]), 2))
 
 
-def dated_items(telemetry: DataFrame) -> DataFrame:
-    """The items that have a readable date, once each."""
+def items(telemetry: DataFrame) -> DataFrame:
+    """Every item once, with what an extract needs of it. An unreadable ``date`` is null."""
     deliveries = flatten(telemetry).select(
         "station_id",
         parse_date(F.col("date_text")).alias("date"),
         "seq",
         "time_text",
+        "received_at",
         *METRIC_COLUMNS,
     )
-    return deliveries.dropDuplicates(["seq", "station_id", "time_text"]).where("date IS NOT NULL")
+    return deliveries.dropDuplicates(["seq", "station_id", "time_text"])
+
+
+def dated_items(telemetry: DataFrame) -> DataFrame:
+    """The items that have a readable date, once each."""
+    return items(telemetry).where("date IS NOT NULL")
 
 
 def covered_days(requests: DataFrame, items: DataFrame, *finer_keys: str) -> DataFrame:
-    """One row per request and day on which it has items, with their number per `finer_keys`.
+    """One row per request, day and `finer_keys` with its ``items`` and their ``first_arrival``.
 
     The date range is tested against one count per station-day instead of against every item, so
     a request costs at most one comparison per calendar day, however busy its station is.
     """
-    days = items.groupBy("station_id", "date", *finer_keys).agg(F.count("*").alias("items"))
+    days = items.groupBy("station_id", "date", *finer_keys).agg(
+        F.count("*").alias("items"), F.min("received_at").alias("first_arrival")
+    )
     ranges = requests.select(
         "request_id", station_key("station_id").alias("station_id"), "start_date", "end_date"
     )
     return (
         salted_join(ranges, days, "station_id", salt_on="request_id")
         .where("date BETWEEN start_date AND end_date")
-        .select("request_id", "station_id", "date", *finer_keys, "items")
+        .select("request_id", *days.columns)
     )
 
 
-def extract_sizes(requests: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """The number and date span of the items of each request that has any."""
-    days = covered_days(requests, dated_items(telemetry))
+def extract_sizes(requests: DataFrame, items: DataFrame) -> DataFrame:
+    """The number and date span of the items of each request that has any, and their first time."""
+    days = covered_days(requests, items)
     return days.groupBy("request_id").agg(
         F.sum("items").alias("records"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
+        F.min("first_arrival").alias("first_arrival"),
     )
 
 
 def preview(requests: DataFrame, telemetry: DataFrame) -> DataFrame:
     """What each request's extract would hold, without building it."""
-    return requests.join(extract_sizes(requests, telemetry), "request_id", "left").select(
+    sizes = extract_sizes(requests, dated_items(telemetry))
+    return requests.join(sizes, "request_id", "left").select(
         "request_id",
         "status",
         or_zero("records").alias("records"),
@@ -210,7 +238,39 @@ def called_requests(requests: DataFrame, calls: DataFrame) -> DataFrame:
 def approvals(requests: DataFrame, calls: DataFrame, telemetry: DataFrame) -> DataFrame:
     """The requests that the calls approve, each with its number of ``records``."""
     called = checkpointed(called_requests(requests, calls))
-    return called.join(extract_sizes(called, relevant_telemetry(telemetry, called)), "request_id")
+    return called.join(extract_sizes(called, exported_items(telemetry)(called)), "request_id")
+
+
+def approved_once_stored(called: DataFrame, calls: DataFrame, items: DataFrame) -> DataFrame:
+    """The `called_requests` as approved by their first call that came when an item had arrived.
+
+    Calls count in order of time, then of id. ``received_by`` limits the extract to what was there.
+    """
+    arrivals = checkpointed(extract_sizes(called, items).select("request_id", "first_arrival"))
+    first = F.min(F.struct("called_at", "call_id"))
+    approving = (
+        look_up(calls, arrivals, "request_id", salt_on="call_id")
+        .where("called_at >= first_arrival")
+        .groupBy("request_id")
+        .agg(first["call_id"].alias("call_id"), first["called_at"].alias("approved_at"))
+    )
+    approved = called.drop("call_id", "approved_at").join(approving, "request_id")
+    return approved.withColumn("received_by", F.col("approved_at"))
+
+
+def answers_in_time_order(calls: DataFrame, requests: DataFrame) -> DataFrame:
+    """The calls with ``outcome`` and ``recipient``, given the requests as they stand afterwards."""
+    verdicts = requests.selectExpr(
+        "request_id", "status", "email", "approved_at", "call_id AS approving_call"
+    )
+    approves = F.col("call_id") == F.col("approving_call")
+    is_too_early = F.col("called_at") < F.col("approved_at")
+    was_approved = (F.col("status") == APPROVED) & ~is_too_early.eqNullSafe(True)
+    return look_up(calls, verdicts, "request_id", "left", salt_on="call_id").select(
+        *calls.columns,
+        _outcome(approves, was_approved).alias("outcome"),
+        F.when(approves, F.col("email")).alias("recipient"),
+    )
 
 
 def call_outcomes(calls: DataFrame, requests: DataFrame, approved: DataFrame) -> DataFrame:
@@ -221,13 +281,7 @@ def call_outcomes(calls: DataFrame, requests: DataFrame, approved: DataFrame) ->
         "left",
     )
     approves = F.col("call_id") == F.col("approving_call")
-    outcome = (
-        F.when(~_is_filled("request_id"), "missing_id")
-        .when(F.isnull("status"), "not_found")
-        .when(approves, APPROVED)
-        .when((F.col("status") == APPROVED) | F.isnotnull("approving_call"), "already_approved")
-        .otherwise("no_data")
-    )
+    outcome = _outcome(approves, (F.col("status") == APPROVED) | F.isnotnull("approving_call"))
     return look_up(calls, verdicts, "request_id", "left", salt_on="call_id").select(
         "call_id",
         "request_id",
@@ -237,6 +291,16 @@ def call_outcomes(calls: DataFrame, requests: DataFrame, approved: DataFrame) ->
     )
 
 
+def _outcome(approves: Column, was_approved: Column) -> Column:
+    return (
+        F.when(~_is_filled("request_id"), "missing_id")
+        .when(F.isnull("status"), "not_found")
+        .when(approves, APPROVED)
+        .when(was_approved, "already_approved")
+        .otherwise("no_data")
+    )
+
+
 def _field_errors() -> dict[str, Column]:
     start, end = parse_date(F.col("start_date")), parse_date(F.col("end_date"))
     return {

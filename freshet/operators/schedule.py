@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from freshet.functions.times import HOUR_MICROS, epoch_micros, from_epoch_micros, hours_between
 from freshet.model.spec import STANDARD, Sampling
 from freshet.operators.registry import DEFAULT_POLICY, RetrainPolicy
-from freshet.operators.relay import Handover, relay
+from freshet.operators.relay import Handover, Relay
 
 # A block's times take 8 MB.
 BLOCK_READINGS = 2**20
@@ -45,7 +45,8 @@ def retrain_schedule(
 
     blocks = time_blocks(numbered, first_count, block_readings)
     trained_at = from_epoch_micros(F.col("micros"))
-    return relay(blocks, walk, _TRAININGS).select(
+    trainings = Relay(walk, _TRAININGS).results(blocks)
+    return trainings.select(
         "station_id",
         "training_no",
         trained_at.alias("trained_at"),

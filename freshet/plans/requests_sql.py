@@ -115,3 +115,44 @@ SELECT station_id,
         WHEN ts IS NULL THEN 'no_data' ELSE 'ok' END AS outcome,
     ts, {METRICS}, history_points, extracts, records_sent, pending_requests
 FROM handled LEFT JOIN shown USING (station_id)"""
+
+ANSWERS_FROM_ARCHIVE = f"""
+WITH approving AS (
+    SELECT call_id, request_id, called_at
+    FROM approval_calls JOIN data_requests USING (request_id)
+    JOIN (
+        SELECT request_id, min(received_at) AS first_arrival FROM ({REQUEST_ITEMS}) GROUP BY 1
+    ) USING (request_id)
+    WHERE request_id <> '' AND status <> 'approved' AND called_at >= first_arrival
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY called_at, call_id) = 1
+),
+lines AS (
+    SELECT *, received_at <= called_at AS is_sent, {HEADER} AS header,
+        list_count(list_where([{METRICS}], list_transform(
+            ['temperature', 'humidity', 'airPressure', 'rainfall1h', 'rainfall24h',
+                'windDirection', 'WindSpeedAvg', 'windSpeedMax'],
+            lambda name: contains({HEADER}, name)
+        ))) AS cells
+    FROM approving JOIN data_requests USING (request_id) JOIN ({REQUEST_ITEMS}) USING (request_id)
+),
+files AS (
+    SELECT call_id, email AS recipient,
+        'weather_data_' || start_date || '_to_' || end_date || '.csv' AS file_name, header,
+        count(*) FILTER (is_sent) AS records_sent,
+        (sum(cells) FILTER (is_sent))::bigint AS values_sent,
+        min(obs_date) FILTER (is_sent) AS first_date, max(obs_date) FILTER (is_sent) AS last_date,
+        count(*) FILTER (NOT is_sent) AS later_items
+    FROM lines GROUP BY ALL
+)
+SELECT c.call_id, c.request_id,
+    CASE WHEN coalesce(c.request_id, '') = '' THEN 'missing_id'
+        WHEN r.request_id IS NULL THEN 'not_found'
+        WHEN a.call_id = c.call_id THEN 'approved'
+        WHEN status = 'approved' OR a.called_at <= c.called_at THEN 'already_approved'
+        ELSE 'no_data'
+    END AS outcome,
+    files.* EXCLUDE (call_id)
+FROM approval_calls c
+LEFT JOIN data_requests r ON r.request_id = c.request_id
+LEFT JOIN approving a ON a.request_id = c.request_id
+LEFT JOIN files ON files.call_id = c.call_id"""

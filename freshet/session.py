@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The river service's ingest gets cores while its other stream trains.
+    "spark.scheduler.mode": "FAIR",
     # Streams and long trainings take many checkpoints, each needed only briefly.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stream repeats more than the default 100 generated classes in every batch.

@@ -1,9 +1,10 @@
-"""Files that tasks read and write themselves, where no Spark format fits."""
+"""Files that are listed on the driver, or read and written by tasks where no Spark format fits."""
 
 import re
 from os.path import abspath
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 
 def open_store(location: str) -> tuple[fs.FileSystem, str]:
@@ -14,3 +15,16 @@ def open_store(location: str) -> tuple[fs.FileSystem, str]:
     if re.match(r"file:|[^:]*(/|$)", location):
         return fs.LocalFileSystem(), abspath(re.sub(r"^file:(//)?", "", location))
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
+
+
+def hadoop_path(spark: SparkSession, location: str):
+    """Hadoop's file system and path for any location that Spark can read."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that match `pattern`, relative to `folder`."""
+    file_system, glob = hadoop_path(spark, f"{folder}/{pattern}")
+    paths = [match.getPath().toString() for match in file_system.globStatus(glob) or []]
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.operators.tasks import spread_scan
+from freshet.sources.files import matching
 from freshet.sources.schemas import FEED_POLLS, FORECAST_FILE, RAW_TABLES, STORED_FORECASTS
 from freshet.sources.scratch import checkpointed
-from freshet.sources.tables import SchemaError, live_commits
+from freshet.sources.tables import SchemaError, current_batches, load_batches
 
 REQUIRED_GAUGE_COLUMNS = {"station_id": "string", "ts": "timestamp_ntz", "level": "double"}
 OPTIONAL_GAUGE_COLUMNS = {"rain": "double", "rain_ts": "timestamp_ntz"}
@@ -38,6 +39,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_input(spark, table_path(data_dir, name), RAW_TABLES[name])
 
 
+def tables_in(spark: SparkSession, data_dir: str) -> set[str]:
+    """The names of the raw tables that a folder holds."""
+    return {name.removesuffix(".parquet") for name in matching(spark, data_dir, "*.parquet")}
+
+
 def read_input(
     spark: SparkSession, location: str, schema: str, file_format: str = "parquet"
 ) -> DataFrame:
@@ -85,9 +91,9 @@ def read_predictions(spark: SparkSession, location: str, file_format: str = "par
         reader = spark.read.format("csv").options(**EXACT_CSV, enforceSchema=False)
         rows = _load_current(reader.schema(FORECAST_FILE), spark, location)
         return rows.fillna({"station_id": ""}).withColumn("seq", F.lit(0))
-    reader = spark.read.format(file_format).schema(f"{STORED_FORECASTS}, commit string")
-    arrival = F.coalesce("seq", F.substring_index("commit", "-", 1).cast("bigint"))
-    return _load_current(reader, spark, location).withColumn("seq", arrival).drop("commit")
+    reader = spark.read.format(file_format).schema(f"{STORED_FORECASTS}, batch_id string")
+    arrival = F.coalesce("seq", F.substring_index("batch_id", "-", 1).cast("bigint"))
+    return _load_current(reader, spark, location).withColumn("seq", arrival).drop("batch_id")
 
 
 def read_csv_folder(spark: SparkSession, folder: str, piece_lines: int = PIECE_LINES) -> DataFrame:
@@ -139,6 +145,6 @@ def _line_pieces(spark: SparkSession, pattern: str, piece_lines: int) -> DataFra
 
 
 def _load_current(reader: DataFrameReader, spark: SparkSession, location: str) -> DataFrame:
-    """Load the live folders of an output table, or else whatever lies at `location`."""
-    folders = [f"{location}/{commit.folder}" for commit in live_commits(spark, location)]
-    return reader.option("basePath", location).load(folders) if folders else reader.load(location)
+    """Load the current batches of an output table, or else whatever lies at `location`."""
+    batches = current_batches(spark, location)
+    return load_batches(spark, reader, location, batches) if batches else reader.load(location)

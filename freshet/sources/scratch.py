@@ -8,6 +8,8 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freshet.sources.files import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -70,8 +72,8 @@ class Workspace:
 
     def release(self) -> None:
         """Remove the tables written so far."""
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        file_system, folder = hadoop_path(self._spark, self._folder)
+        file_system.delete(folder, True)
 
     def __enter__(self) -> "Workspace":
         return self

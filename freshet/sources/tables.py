@@ -1,32 +1,44 @@
 """Output tables that a job can stop writing at any moment.
 
-Every write is an ordinary Spark write to a new folder, which counts once Spark has marked it
-``_SUCCESS``. The folder is named after the write's number and the first write that it stands for::
+Every write is a plain Spark write to a new value of the partition column ``batch_id``, and counts
+once Spark has marked it ``_SUCCESS``. Ids sort in the order of writing and name the save mode::
 
-    history/commit=00000001-00000001/month=2024-05-01/part-...parquet
-    history/commit=00000002-00000002.<tag>/month=2024-06-01/part-...parquet    an append
-    history/commit=00000003-00000001/month=2024-05-01/part-...parquet          replaces 1 and 2
+    history/batch_id=00000001-append/month=2024-05-01/bucket=3/part-...parquet
+    history/batch_id=00000002-append.<tag>/month=2024-06-01/bucket=3/part-...parquet
+    history/batch_id=00000003-overwrite/month=2024-06-01/...      stands for all of June so far
+    statuses/batch_id=00000041-replace/part-...parquet            stands for the whole table
 
-Nothing is overwritten or deleted, so a job can read the table that it is extending, and a failed
-write leaves the old rows readable. A table has one writer at a time.
+No file is written twice, so a job can read the table that it is extending, and a failed write
+leaves the old rows readable. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import deque
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
-from itertools import takewhile
+from datetime import date
+from functools import cached_property, reduce
+from itertools import chain, count
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshet.functions.times import month_of
+from freshet.operators.versions import latest_versions
+from freshet.sources.files import hadoop_path, matching
 
-# Beyond this many folders, the newest ones are merged, so that a stream's table stays readable.
-MAX_COMMITS = 32
+APPEND, OVERWRITE, REPLACE = "append", "overwrite", "replace"
 
-_PREFIX = "commit="
+# Stored tables depend on this number.
+STATION_BUCKETS = 16
+
+# A writer removes its own snapshots beyond this many, so a reader has that long to finish.
+KEPT_SNAPSHOTS = 8
+
+_PREFIX = "batch_id="
+_PARTITION_TYPES = {"month": "date", "bucket": "int"}
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -34,30 +46,40 @@ class SchemaError(ValueError):
     """Stored data does not have the columns or the layout that a job needs."""
 
 
-class Commit(NamedTuple):
-    """One write to a table. It supersedes the writes numbered from `since` up to its own."""
+class Batch(NamedTuple):
+    """One write to a table."""
 
     number: int
-    since: int
+    mode: str = APPEND
     tag: str = ""
 
     @classmethod
-    def parse(cls, folder: str) -> "Commit":
-        numbers, _, tag = folder.removeprefix(_PREFIX).partition(".")
-        return cls(*map(int, numbers.split("-")), tag)
+    def parse(cls, folder: str) -> "Batch":
+        name, _, tag = folder.removeprefix(_PREFIX).partition(".")
+        number, mode = name.split("-")
+        return cls(int(number), mode, tag)
+
+    @property
+    def id(self) -> str:
+        return f"{self.number:08d}-{self.mode}" + (f".{self.tag}" if self.tag else "")
 
     @property
     def folder(self) -> str:
-        return f"{_PREFIX}{self.number:08d}-{self.since:08d}" + (f".{self.tag}" if self.tag else "")
+        return _PREFIX + self.id
+
+
+def station_bucket() -> Column:
+    """The partition that holds a row's ``station_id`` in a table that is kept by station."""
+    return F.pmod(F.xxhash64("station_id"), F.lit(STATION_BUCKETS)).cast("int")
 
 
 @dataclass
 class Table:
     """A table at `path` with the columns of `schema`.
 
-    With a `key`, an appended row supersedes the stored row that has the same key. With
-    `monthly_by`, files are partitioned by the month of that time column, and each holds a sorted
-    range of stations and times, so that a read of one station can skip the others.
+    Files are partitioned by the month of the time column `monthly_by`, and if `by_station` also by
+    `station_bucket`. Each then holds a sorted range of stations and times. With a `key`, readers
+    get only the `latest_versions` of the rows.
 
     A write may carry a tag, such as a stream's batch id. Repeating a finished write's tag writes
     nothing and returns the rows written the first time, which makes replays harmless.
@@ -68,150 +90,149 @@ class Table:
     schema: str
     key: Sequence[str] = ()
     monthly_by: str | None = None
-    partition_by: Sequence[str] = ()
+    by_station: bool = False
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    _own_snapshots: deque[Batch] = field(default_factory=deque, init=False, repr=False)
 
     @cached_property
     def _types(self) -> dict[str, str]:
         fields = StructType.fromDDL(self.schema)
         return {column.name: column.dataType.simpleString() for column in fields}
 
+    @cached_property
+    def _partitions(self) -> dict[str, Column]:
+        months = {"month": month_of(self.monthly_by)} if self.monthly_by else {}
+        return months | ({"bucket": station_bucket()} if self.by_station else {})
+
     @property
     def columns(self) -> list[str]:
         return list(self._types)
 
+    def batches(self, after: int = -1, up_to: int | None = None) -> list[Batch]:
+        """The `current_batches` with a number above `after`."""
+        return [own for own in current_batches(self.spark, self.path, up_to) if own.number > after]
+
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(finished_commits(self.spark, self.path))
+        return bool(self.batches())
 
-    def has_tag(self, tag: str) -> bool:
-        """Whether a write with this tag has finished."""
-        return bool(finished_commits(self.spark, self.path, f"*.{tag}"))
+    def tagged(self, tag: str) -> Batch | None:
+        """The finished write with this tag, if any."""
+        return next(iter(_finished(self.spark, self.path, f"*.{tag}")), None) if tag else None
 
     def verify(self) -> None:
         """Raise `SchemaError` unless the location is unused or holds this table's columns."""
-        names = _list(self.spark, self.path, "*")
+        file_system, location = hadoop_path(self.spark, self.path)
+        names = matching(self.spark, self.path, "*")
         strangers = [name for name in names if not name.startswith((_PREFIX, "_", "."))]
-        if strangers or _is_file(self.spark, self.path):
+        if strangers or file_system.isFile(location):
             raise SchemaError(f"{self.path} holds data that is not an output table")
-        for commit in live_commits(self.spark, self.path)[::-1]:
-            if _list(self.spark, f"{self.path}/{commit.folder}", "[^_.]*"):
-                found = self.spark.read.parquet(f"{self.path}/{commit.folder}")
-                found = dict((found.drop("month") if self.monthly_by else found).dtypes)
+        for folder in (f"{self.path}/{batch.folder}" for batch in reversed(self.batches())):
+            if matching(self.spark, folder, "[^_.]*"):
+                found = dict(self.spark.read.parquet(folder).drop(*self._partitions).dtypes)
                 if found != self._types:
                     raise SchemaError(f"{self.path} has the columns {found}, not {self._types}")
                 break
 
-    def read(self, months_of: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `months_of`, only the months in which those rows fall."""
-        commits, months = live_commits(self.spark, self.path), None
-        if commits and self.monthly_by and months_of is not None:
-            months = months_of.agg(F.collect_set(month_of(self.monthly_by))).first()[0]
-        return self._resolve(commits, months)
+    def read(
+        self,
+        batches: Sequence[Batch] | None = None,
+        months_of: DataFrame | None = None,
+        stations_of: DataFrame | None = None,
+        periods: Sequence[tuple[date, date]] | None = None,
+    ) -> DataFrame:
+        """The rows of some batches, by default the current ones.
+
+        Only the months in which the rows of `months_of` fall are opened, or those that `periods`
+        of days touch, and only the buckets of the stations in `stations_of`.
+        """
+        batches = self.batches() if batches is None else batches
+        rows = self.scan(batches)
+        for name, probe in (("month", months_of), ("bucket", stations_of)):
+            if batches and probe is not None and name in self._partitions:
+                # The calendar and the number of buckets bound what comes to the driver.
+                values = probe.select(self._partitions[name]).distinct()
+                wanted = [value for (value,) in values.collect()]
+                rows = rows.where(F.col(name).isin(wanted) | (F.isnull(name) & (None in wanted)))
+        if batches and periods is not None:
+            bounds = ((str(first.replace(day=1)), str(last)) for first, last in periods)
+            touched = (F.col("month").between(*own) for own in bounds)
+            rows = rows.where(reduce(or_, touched, F.lit(False)))
+        if self.key and len(batches) > 1:
+            rows = latest_versions(rows, self.key, F.col("batch_id") > batches[0].id)
+        return rows.select(*self.columns)
+
+    def scan(self, batches: Sequence[Batch]) -> DataFrame:
+        """The files of some batches as Spark reads them, with ``batch_id`` and the partitions."""
+        if not batches:
+            nothing = self._conform(self.spark.range(1).where("false").select())
+            return nothing.withColumn("batch_id", F.lit(""))
+        partitions = (f"{name} {_PARTITION_TYPES[name]}" for name in self._partitions)
+        schema = ", ".join([self.schema, "batch_id string", *partitions])
+        reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
+        return load_batches(self.spark, reader, self.path, batches)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows, and return them as read back."""
-        commit = self.write(rows, tag)
-        self._merge_small_commits()
-        return self._resolve([commit])
+        return self.read([self.write(rows, tag)])
 
     def append_missing(self, rows: DataFrame, identity: Sequence[str], tag: str = "") -> DataFrame:
-        """Add the rows whose `identity` columns are not stored yet, and return those."""
-        if self.exists():
-            rows = rows.join(self.read(months_of=rows), list(identity), "left_anti")
+        """Add the rows whose `identity` columns their partitions lack so far, and return those."""
+        if batches := self.batches():
+            stored = self.read(batches, months_of=rows, stations_of=rows)
+            rows = rows.join(stored, list(identity), "left_anti")
         return self.append(rows, tag)
 
+    def log(self, rows: DataFrame, tag: str) -> None:
+        """Add rows to a table whose batches need no order, without listing the earlier ones."""
+        for batch in (Batch(0, APPEND, f"{tag}-{attempt}") for attempt in count()):
+            if _finished(self.spark, self.path, batch.id):
+                return
+            if not matching(self.spark, self.path, batch.folder):
+                return self.save(rows, batch)
+
+    def overwrite_months(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content of the months they fall in, and return them read back."""
+        return self.read([self.write(rows, mode=OVERWRITE)])
+
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Make `rows` the whole table, and return them as read back."""
-        return self._resolve([self.write(rows, tag, since=1)])
+        """Make `rows` the whole table, a new *snapshot*, and return them as read back."""
+        return self.read([self.write(rows, tag, REPLACE)])
 
     def merge(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Upsert by rewriting the table, which suits one that is small and read often."""
+        """Upsert into a new snapshot, which suits a table that is small and read often."""
         kept = self.read().join(rows, list(self.key), "left_anti")
         return self.replace(kept.unionByName(rows.select(*self.columns)), tag)
 
-    def follow(
-        self, source: "Table", fold: Callable[[DataFrame, DataFrame], DataFrame], before: str = ""
-    ) -> DataFrame:
-        """Bring this table up to date as a summary of `source`, and return it.
-
-        ``fold(summary, rows)`` is given only the rows appended since the last time. If the source
-        has been replaced since, it is given an empty summary and all rows. `before` is as in
-        `unseen_in`.
-        """
-        tag, appended = self.unseen_in(source, before)
-        if not tag:
-            return self.read()
-        if appended is None:
-            return self.replace(fold(self._resolve([]), source.read()), tag)
-        return self.replace(fold(self.read(), appended), tag)
-
-    def unseen_in(self, source: "Table", before: str = "") -> tuple[str, DataFrame | None]:
-        """What `source` has gained since this table was last derived from it.
-
-        Returns the tag for this table's next write, empty if there is nothing new, and the appended
-        rows, or None if the source was replaced. The source's writes from the one tagged `before`
-        on are left for later, so a replayed batch sees what it saw the first time.
-        """
-        tags = (own.tag for own in finished_commits(self.spark, self.path))
-        seen = max((int(tag) for tag in tags if tag), default=0)
-        later = (c for c in finished_commits(self.spark, source.path) if c.number > seen)
-        unseen = list(takewhile(lambda commit: not before or commit.tag != before, later))
-        appended = source._resolve([commit for commit in unseen if commit.since == commit.number])
-        if not unseen:
-            return "", appended
-        only_grew = len(unseen) == unseen[-1].number - seen and all(c.since > 1 for c in unseen)
-        return str(unseen[-1].number), appended if only_grew else None
-
     def start_with(self, rows: DataFrame) -> None:
         """Create the table from `rows` unless it exists."""
         if not self.exists():
             self.write(rows)
 
-    def write(self, rows: DataFrame, tag: str = "", since: int | None = None) -> Commit:
-        """Write one commit. Columns of the table that `rows` lacks are stored as null."""
-        if tag and (earlier := finished_commits(self.spark, self.path, f"*.{tag}")):
-            return earlier[0]
-        started = map(Commit.parse, _list(self.spark, self.path, f"{_PREFIX}*"))
-        number = max((commit.number for commit in started), default=0) + 1
-        commit = Commit(number, since or number, tag)
-        rows, partitions = self._conform(rows), list(self.partition_by)
-        if self.monthly_by:
-            order = ["month", *{"station_id"} & set(self.columns), self.monthly_by]
-            rows, partitions = rows.withColumn("month", month_of(self.monthly_by)), ["month"]
+    def write(self, rows: DataFrame, tag: str = "", mode: str = APPEND) -> Batch:
+        """Write the next batch, unless one with this tag has finished."""
+        if earlier := self.tagged(tag):
+            return earlier
+        numbers = (started.number for started in _started(self.spark, self.path))
+        self.save(rows, batch := Batch(max(numbers, default=0) + 1, mode, tag))
+        if mode == REPLACE:
+            self._own_snapshots.append(batch)
+        if len(self._own_snapshots) > KEPT_SNAPSHOTS:
+            oldest = f"{self.path}/{self._own_snapshots.popleft().folder}"
+            file_system, folder = hadoop_path(self.spark, oldest)
+            file_system.delete(folder, True)
+        return batch
+
+    def save(self, rows: DataFrame, batch: Batch) -> None:
+        """Write rows to a batch's new folder. Columns that they lack are stored as null."""
+        rows = self._conform(rows).withColumns(self._partitions)
+        if self._partitions:
+            along = ("station_id", self.monthly_by, *self.key)
+            order = [*self._partitions, *(name for name in along if name in self.columns)]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         writer = rows.write.format(self.file_format).options(**self.options, **_MARK_SUCCESS)
-        writer.partitionBy(*partitions).save(f"{self.path}/{commit.folder}")
-        return commit
-
-    def _merge_small_commits(self) -> None:
-        """Merge the newest commits, back to one that stands for more writes than they do."""
-        commits = live_commits(self.spark, self.path)
-        if len(commits) > MAX_COMMITS:
-            last = commits[-1].number
-            small = (c for c in commits[1:-1] if c.number - c.since < last - c.number)
-            merged = commits[commits.index(next(small, commits[-2])) :]
-            self.write(self._resolve(merged), since=merged[0].since)
-
-    def _resolve(self, commits: Sequence[Commit], months: list | None = None) -> DataFrame:
-        rows = self._scan(commits, months)
-        if self.key and len(commits) > 1:
-            # The first commit holds most rows. An anti-join spares it a shuffle if updates are few.
-            later = self._scan(commits[1:], months).alias("later")
-            same_key = " AND ".join(f"own.{name} = later.{name}" for name in self.key)
-            superseded = F.expr(f"{same_key} AND own.commit < later.commit")
-            rows = rows.alias("own").join(later, superseded, "left_anti")
-        return rows.select(*self.columns)
-
-    def _scan(self, commits: Sequence[Commit], months: list | None) -> DataFrame:
-        if not commits:
-            return self._conform(self.spark.range(1).where("false").select())
-        schema = f"{self.schema}, commit string" + (", month date" if self.monthly_by else "")
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        folders = [f"{self.path}/{commit.folder}" for commit in commits]
-        rows = reader.options(**self.options, basePath=self.path).load(folders)
-        return rows if months is None else rows.where(F.col("month").isin(months))
+        writer.partitionBy(*self._partitions).save(f"{self.path}/{batch.folder}")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
@@ -228,40 +249,54 @@ def document_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, "document string", file_format="text")
 
 
-def finished_commits(spark: SparkSession, path: str, pattern: str = "*") -> list[Commit]:
-    """The writes to a table that ran to their end, oldest first."""
-    markers = _list(spark, path, f"{_PREFIX}{pattern}/_SUCCESS")
-    return sorted(Commit.parse(marker.split("/")[0]) for marker in markers)
+def current_batches(spark: SparkSession, path: str, up_to: int | None = None) -> list[Batch]:
+    """A table's newest snapshot and the writes since, as they stood after number `up_to`."""
+    batches = [own for own in _finished(spark, path) if up_to is None or own.number <= up_to]
+    snapshots = (place for place, batch in enumerate(batches) if batch.mode == REPLACE)
+    return batches[max(snapshots, default=0) :]
 
 
-def live_commits(spark: SparkSession, path: str) -> list[Commit]:
-    """The writes that make up a table now, oldest first."""
-    live: list[Commit] = []
-    for commit in reversed(finished_commits(spark, path)):
-        if not live or commit.number < live[-1].since:
-            live.append(commit)
-    return live[::-1]
+def load_batches(
+    spark: SparkSession, reader: DataFrameReader, path: str, batches: Sequence[Batch]
+) -> DataFrame:
+    """Load some batches, with a partition filter that skips the months overwritten among them."""
+    rows = reader.option("basePath", path).load([f"{path}/{batch.folder}" for batch in batches])
+    if not (overwrites := _overwrites(spark, path, batches)):
+        return rows
+    first_id = F.create_map(*map(F.lit, chain.from_iterable(overwrites.items())))
+    return rows.where(F.col("batch_id") >= F.coalesce(first_id[F.expr("string(month)")], F.lit("")))
 
 
 def unused_folders(spark: SparkSession, path: str) -> list[str]:
     """A table's superseded and abandoned folders, for a retention job to remove once they age."""
-    live = live_commits(spark, path)
-    started = sorted(map(Commit.parse, _list(spark, path, f"{_PREFIX}*")))
-    return [f"{path}/{c.folder}" for c in started if live and c < live[-1] and c not in live]
+    current = current_batches(spark, path)
+    overwrites = _overwrites(spark, path, current)
+
+    def is_overwritten(batch: Batch) -> bool:
+        months = _months(spark, path, batch) if overwrites else []
+        return bool(months) and all(batch.id < overwrites.get(month, "") for month in months)
+
+    older = (batch for batch in _started(spark, path) if current and batch < current[-1])
+    unused = (batch for batch in older if batch not in current or is_overwritten(batch))
+    # A log's batches have no order, so an unfinished one may be the one that is being written.
+    return [f"{path}/{batch.folder}" for batch in unused if batch.number]
+
+
+def _started(spark: SparkSession, path: str) -> list[Batch]:
+    return sorted(map(Batch.parse, matching(spark, path, f"{_PREFIX}*")))
 
 
-def _locate(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def _finished(spark: SparkSession, path: str, pattern: str = "*") -> list[Batch]:
+    markers = matching(spark, path, f"{_PREFIX}{pattern}/_SUCCESS")
+    return sorted(Batch.parse(marker.split("/")[0]) for marker in markers)
 
 
-def _is_file(spark: SparkSession, location: str) -> bool:
-    file_system, path = _locate(spark, location)
-    return file_system.isFile(path)
+def _months(spark: SparkSession, path: str, batch: Batch) -> list[str]:
+    folders = matching(spark, f"{path}/{batch.folder}", "month=*")
+    return [folder.removeprefix("month=") for folder in folders]
 
 
-def _list(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths that match `pattern`, relative to `folder`, on any file system Spark can read."""
-    file_system, glob = _locate(spark, f"{folder}/{pattern}")
-    paths = [match.getPath().toString() for match in file_system.globStatus(glob) or []]
-    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
+def _overwrites(spark: SparkSession, path: str, batches: Sequence[Batch]) -> dict[str, str]:
+    """For each month that was overwritten, the id of the last batch that did so."""
+    overwriting = (batch for batch in batches if batch.mode == OVERWRITE)
+    return {month: batch.id for batch in overwriting for month in _months(spark, path, batch)}

@@ -6,19 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from freshet.functions.times import month_of
 from freshet.jobs.river import RiverService
-from freshet.model import inference
 from freshet.model.spec import STANDARD, Sampling
-from freshet.operators import checks, forecasts, gauges, registry, verification
+from freshet.operators import checks, gauges, verification
 from freshet.operators.forecasts import PREDICTION_KEY
 from freshet.operators.gauges import READING_KEY
 from freshet.operators.series import newest_row
+from freshet.operators.tasks import spread_scan
 from freshet.sources.readers import stream_input
 from freshet.sources.schemas import FEED_POLLS, GAUGE_READINGS, STORED_FORECASTS
 from freshet.sources.scratch import checkpointed
 from freshet.sources.tables import Table
 from freshet.streaming.gauges import LEVELS
-from freshet.streaming.runner import EVERY_15_MINUTES, Pace, cached_by_files, start
+from freshet.streaming.runner import EVERY_15_MINUTES, Pace, start
 
+CHECKS = "station_id string, hour_start timestamp_ntz, poll_id bigint, as_of timestamp_ntz"
 MONTH_PAIRS = "target_month date, generated_at timestamp_ntz"
 PREDICTIONS = """
     station_id string, generated_at timestamp_ntz, hour_ahead int, ts timestamp_ntz,
@@ -34,25 +35,15 @@ def start_forecasts(
     have given. Each gauge's newest readings are kept in a small table, which spares every batch a
     scan of the history. Polls must land in order.
     """
-    store, run_log, interval = service.store, service.run_log, service.interval_hours
-    current_models = cached_by_files(registry.current_models)
+    location = f"{service.location}/checked_hours"
+    checked = Table(service.spark, location, CHECKS, monthly_by="hour_start")
 
     def advance(batch: DataFrame, tag: str) -> None:
-        hours, readings = service.take_batch(batch, tag, sampling)
-        networks = store.networks.read()
-        models = current_models(store.models.read(), networks)
-
-        def predict(runs: DataFrame) -> DataFrame:
-            contexts = checks.run_contexts(runs, readings, sampling)
-            return inference.forecast(contexts, models, networks, sampling=sampling)
-
-        modelled = hours.join(models, "station_id", "left_semi")
-        for number, spell in enumerate(checks.in_spells(modelled)):
-            earlier = run_log.read()
-            predictions = checks.replay(spell, readings, earlier, interval, predict, sampling)
-            own_tag = f"{tag}-{number}"
-            written = service.forecasts.append(forecasts.publishable(predictions), own_tag)
-            run_log.append(forecasts.run_log_entries(written, interval), own_tag)
+        service.ingest(spread_scan(batch), tag)
+        service.recent_readings(sampling, up_to=service.history.tagged(tag).number - 1)
+        first_polls = checkpointed(checks.hourly_checks(batch))
+        hours = checked.append_missing(first_polls, ["station_id", "hour_start"], tag)
+        service.forecast_at_checks(hours, service.readings_by_arrival(sampling), sampling)
 
     landed = stream_input(service.spark, polls, FEED_POLLS, pace.files_per_batch)
     return start(landed, advance, f"{service.location}/_checkpoints/forecasts", pace)

@@ -82,7 +82,7 @@ def start_alerts(
     def refresh(latest: DataFrame, tag: str) -> None:
         outlook = current_runs(read_predictions(spark, predictions))
         changed = checkpointed(river.alerts(latest, outlook).subtract(statuses.read()))
-        raised.append(changed.where(F.col("alert") != NORMAL), tag)
+        _log_any(raised, changed.where(F.col("alert") != NORMAL), tag)
         statuses.merge(changed, tag)
 
     levels = _usable_rows(spark, readings, pace).select("station_id", *_LIVE_ORDER, "level")
@@ -103,7 +103,7 @@ def start_alert_changes(
 
     def advance(batch: DataFrame, tag: str) -> None:
         current = live.read()
-        events.append(floods.alert_changes(batch, current), tag)
+        _log_any(events, checkpointed(floods.alert_changes(batch, current)), tag)
         live.replace(newest_row(current.unionByName(batch), _LIVE_ORDER), tag)
 
     levels = _usable_rows(spark, readings, pace).select(*live.columns)
@@ -130,6 +130,12 @@ def start_snapshot(
     return start(rows, advance, f"{output}/_checkpoints/snapshot", pace)
 
 
+def _log_any(table: Table, rows: DataFrame, tag: str) -> None:
+    """Most batches have nothing to report, and leave no folder."""
+    if not rows.isEmpty():
+        table.log(rows, tag)
+
+
 def _usable_rows(spark: SparkSession, readings: str, pace: Pace) -> DataFrame:
     rows = stream_input(spark, readings, GAUGE_READINGS, pace.files_per_batch)
     return rows.where(gauges.is_usable())

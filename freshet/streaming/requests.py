@@ -1,11 +1,12 @@
-"""The stream of approval calls."""
+"""The streams of approval calls."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from freshet.jobs.archive import ArchiveService
 from freshet.jobs.requests import RequestDesk
-from freshet.operators.requests import first_calls
+from freshet.operators.requests import exported_items, first_calls
 from freshet.sources.readers import read_input, stream_input
 from freshet.sources.schemas import APPROVAL_CALLS, TELEMETRY
 from freshet.sources.tables import Table
@@ -28,7 +29,8 @@ def start_approvals(
     deliveries = deliveries_table(desk)
 
     def deliver(batch: DataFrame, tag: str) -> None:
-        approved = desk.approve(batch, read_input(desk.spark, telemetry, TELEMETRY), tag)
+        export = read_input(desk.spark, telemetry, TELEMETRY)
+        approved = desk.approve(batch, exported_items(export), tag)
         # The approving call is among the batch's calls, but it is no repeat.
         newly_delivered = approved.selectExpr(
             "request_id",
@@ -44,3 +46,22 @@ def start_approvals(
 
     landed = stream_input(desk.spark, calls, APPROVAL_CALLS, pace.files_per_batch)
     return start(landed, deliver, f"{desk.location}/_checkpoints/approvals", pace)
+
+
+def start_archive(
+    service: ArchiveService, telemetry: str, calls: str, pace: Pace = EVERY_30_SECONDS
+) -> StreamingQuery:
+    """Archive landed telemetry and answer landed calls. Both must land in order of their times.
+
+    A batch takes all telemetry that has landed, so that no call overtakes an earlier item, and
+    `pace` limits only the files of calls. Landed files may be removed once they are archived.
+    """
+    opened = stream_input(service.spark, calls, APPROVAL_CALLS, pace.files_per_batch)
+    items = stream_input(service.spark, telemetry, TELEMETRY)
+
+    def take(batch: DataFrame, tag: str) -> None:
+        new_items = batch.where("seq IS NOT NULL").select(items.columns)
+        service.take(new_items, batch.where("call_id IS NOT NULL").select(opened.columns), tag)
+
+    both = opened.unionByName(items, allowMissingColumns=True)
+    return start(both, take, f"{service.location}/_checkpoints/archive", pace)

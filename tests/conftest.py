@@ -67,7 +67,7 @@ def no_broadcasts(spark):
 def plans_run(spark, monkeypatch) -> list[str]:
     """Collects the physical plan of every checkpoint and every write to an output table."""
     plans, frame = [], type(spark.range(1))
-    checkpoint, write = frame.checkpoint, Table.write
+    checkpoint, write = frame.checkpoint, Table.save
 
     def noted(rows):
         plans.append(formatted_plan(rows))
@@ -77,7 +77,7 @@ def plans_run(spark, monkeypatch) -> list[str]:
         return write(table, noted(rows), *arguments, **options)
 
     monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
-    monkeypatch.setattr(Table, "write", note_and_write)
+    monkeypatch.setattr(Table, "save", note_and_write)
     return plans
 
 
@@ -91,7 +91,7 @@ def stop_before_writing(monkeypatch):
 
     @contextmanager
     def stopping(name: str):
-        write = Table.write
+        write = Table.save
 
         def write_or_die(table, *arguments, **options):
             if table.path.endswith(f"/{name}"):
@@ -99,7 +99,7 @@ def stop_before_writing(monkeypatch):
             return write(table, *arguments, **options)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
-            patch.setattr(Table, "write", write_or_die)
+            patch.setattr(Table, "save", write_or_die)
             yield
 
     return stopping

@@ -87,6 +87,7 @@ STREAM_QUERIES = {
     streams.stream_latest_weather: weather_sql.LATEST_OBSERVATIONS,
     streams.stream_hourly_weather: weather_sql.HOURLY_SUMMARY,
     streams.stream_request_approvals: requests_sql.DELIVERIES,
+    streams.weather_archive_service: requests_sql.ANSWERS_FROM_ARCHIVE,
     streams.stream_gauge_ingest: gauges_sql.APPENDED_READINGS,
     streams.stream_river_alerts: forecasts_sql.RIVER_ALERTS,
     streams.stream_alert_changes: gauges_sql.ALERT_CHANGES,

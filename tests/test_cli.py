@@ -3,6 +3,7 @@
 import pytest
 
 from freshet import cli
+from freshet.jobs.archive import ArchiveService
 from freshet.jobs.gauges import history_table
 from freshet.jobs.river import RiverService
 from freshet.plans import gauges_sql
@@ -43,8 +44,9 @@ def test_commands_build_on_each_others_tables(spark, odd_data, tmp_path, run, ca
     printed = capsys.readouterr().out
     assert "feed-only" in printed and "2024-06-12 12:00:00" in printed
 
+    # The correction has rewritten every month that the ingest appended to.
     assert run("unused-folders /history") == 0
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert "00000002-append" in capsys.readouterr().out
 
 
 def test_a_history_can_be_built_from_files_with_other_headings(spark, tmp_path, run):
@@ -55,6 +57,17 @@ def test_a_history_can_be_built_from_files_with_other_headings(spark, tmp_path,
     assert rows_of(history, "station_id", "level", "origin") == [("weir", 1.06, "file")]
 
 
+def test_the_archive_takes_either_input_alone_and_can_be_compacted(spark, tmp_path, run, capsys):
+    assert run("archive /extracts --calls @approval_calls --start-from @data_requests") == 0
+    assert run("archive /extracts --export @telemetry --show 99") == 0
+    assert "no_data" in capsys.readouterr().out
+    service = ArchiveService(spark, f"{tmp_path}/extracts")
+    before = rows_of(service.desk.requests.read(), "request_id", "status")
+    assert run("compact /extracts") == 0
+    assert len(service.desk.requests.batches()) == 1 and not service.archive.items.read().isEmpty()
+    assert rows_of(service.desk.requests.read(), "request_id", "status") == before
+
+
 def test_a_stream_can_run_once(spark, odd_data, tmp_path, run):
     assert run("stream-snapshot @gauge_readings /live --once") == 0
     expected = run_sql(gauges_sql.FLOOD_SNAPSHOT, odd_data)

@@ -1,14 +1,17 @@
 """The request workflow: what it stores and delivers, also when it is cut off or run again."""
 
 import csv
+import io
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from freshet.jobs import requests as jobs
-from freshet.operators.requests import called_requests
+from freshet.operators.requests import called_requests, exported_items
 from freshet.plans import requests, requests_sql
+from freshet.sources import outbox
 from freshet.sources.readers import load, table_path
 from tests.compare import assert_same, rows_of, run_sql
 from tests.odd_tables import write_tables
@@ -31,8 +34,16 @@ def inputs(odd_data):
     return table_path(odd_data, "approval_calls"), table_path(odd_data, "telemetry")
 
 
-def extract_folders(desk) -> list[Path]:
-    return list(Path(desk.extracts.path).glob("commit=*/shelf=*/extract=*"))
+@pytest.fixture
+def in_small_parts(spark, odd_data, desk):
+    """A desk that has written every called extract in parts of 25 records."""
+    wanted = called_requests(desk.requests.read(), load(spark, odd_data, "approval_calls"))
+    desk.write_extracts(wanted, exported_items(load(spark, odd_data, "telemetry")), part_lines=25)
+    return desk
+
+
+def delivered_files(desk) -> list[Path]:
+    return list(Path(desk.location).glob("outbox/*/*/*"))
 
 
 def test_good_forms_become_pending_requests_with_stable_ids(spark, small_data):
@@ -58,7 +69,7 @@ def test_an_interrupted_intake_stores_everything_once(spark, odd_data, desk, sto
     assert all(rejected.values())
 
 
-@pytest.mark.parametrize("stop", ["extracts", "requests"])
+@pytest.mark.parametrize("stop", ["manifest", "requests"])
 def test_no_extract_is_delivered_twice(odd_data, desk, inputs, stop_before_writing, stop):
     with stop_before_writing(stop):
         jobs.approve_requests(desk, *inputs)
@@ -70,7 +81,7 @@ def test_no_extract_is_delivered_twice(odd_data, desk, inputs, stop_before_writi
     assert jobs.approve_requests(desk, *inputs).where("outcome = 'approved'").isEmpty()
 
     delivered = run_sql(requests_sql.DELIVERIES, odd_data)
-    assert len(extract_folders(desk)) == delivered.num_rows
+    assert len(delivered_files(desk)) == delivered.num_rows
     listed = desk.manifest.read().selectExpr("request_id", "recipient", "records AS records_sent")
     assert_same(listed, delivered.select(listed.columns))
 
@@ -85,32 +96,36 @@ def test_calls_that_approve_nothing_write_no_extract(desk, inputs, tmp_path):
     calls = write_tables(tmp_path / "raw", approval_calls=[(1, "unknown", datetime(2024, 6, 12))])
     assert desk.read_extracts().isEmpty()
     assert jobs.export_extracts(desk, table_path(calls, "approval_calls"), inputs[1]).isEmpty()
-    assert extract_folders(desk) == []
+    assert delivered_files(desk) == []
 
 
-def test_long_extracts_are_cut_into_csv_files_with_headers(spark, odd_data, desk):
-    wanted = called_requests(desk.requests.read(), load(spark, odd_data, "approval_calls"))
-    desk.write_extracts(wanted, load(spark, odd_data, "telemetry"), part_lines=25)
-    expected = run_sql(f"FROM ({requests_sql.EXTRACT_RECORDS}) ORDER BY line_no", odd_data)
+def test_a_long_file_is_read_back_in_parts_by_several_tasks(odd_data, in_small_parts):
+    desk, expected = in_small_parts, run_sql(requests_sql.EXTRACT_RECORDS, odd_data)
     assert_same(desk.read_extracts(), expected)
-    assert max(expected["line_no"].to_pylist()) > 50
-
-    for request_id, folder in rows_of(desk.manifest.read(), "request_id", "folder"):
-        own = [row for row in expected.to_pylist() if row["request_id"] == request_id]
-        for part, start in enumerate(range(0, len(own), 25)):
-            (path,) = Path(desk.extracts.path, folder, f"part={part}").glob("part-*")
-            with path.open(newline="", encoding="utf-8") as file:
-                header, *records = csv.reader(file)
-            assert header == own[0]["header"].split(",")
-            assert {len(record) for record in records} == {len(header)}
-            assert [record[:2] for record in records] == [
-                [row["obs_date"], row["obs_time"] or ""] for row in own[start : start + 25]
-            ]
-
-
-def test_an_extract_is_delivered_as_one_csv_file_however_many_parts_it_has(spark, odd_data, desk):
-    wanted = called_requests(desk.requests.read(), load(spark, odd_data, "approval_calls"))
-    desk.write_extracts(wanted, load(spark, odd_data, "telemetry"), part_lines=25)
+    assert any("\n" in (time or "") for time in expected["obs_time"].to_pylist())
+    longest = desk.manifest.read().orderBy(F.desc("records"), "request_id").limit(1)
+    parts = outbox.read_files(longest, desk.location).withColumn("task", F.spark_partition_id())
+    read = rows_of(parts, "part", "task", "text")
+    sizes = [len(list(csv.reader(io.StringIO(text, newline="")))) for *_, text in read]
+    assert len(sizes) > 2 and set(sizes[:-1]) == {25} and len({row[1] for row in read}) > 1
+
+
+def test_damage_to_a_delivered_file_shows_and_other_files_stay_closed(in_small_parts):
+    desk = in_small_parts
+    chosen = desk.manifest.read().where("records > 50").orderBy("request_id").limit(1)
+    ((path, offsets),) = rows_of(chosen, "path", "offsets")
+    file = Path(desk.location, path)
+    for other in set(delivered_files(desk)) - {file}:
+        other.unlink()
+    # The damage is made up: the file ends after its first part, and its first year is changed.
+    content = file.read_bytes()
+    file.write_bytes(content[: offsets[0]] + b"1999" + content[offsets[0] + 4 : offsets[1]])
+    records = rows_of(desk.read_extracts(chosen), "line_no", "obs_date")
+    assert len(records) == 25 and records[0][1].startswith("1999-")
+
+
+def test_an_extract_is_one_csv_file_however_many_parts_it_has(odd_data, in_small_parts):
+    desk = in_small_parts
     expected = run_sql(f"FROM ({requests_sql.EXTRACT_RECORDS}) ORDER BY line_no", odd_data)
     for request_id, path in rows_of(desk.manifest.read(), "request_id", "path"):
         own = [row for row in expected.to_pylist() if row["request_id"] == request_id]

@@ -1,6 +1,6 @@
-"""Output tables and the scratch folder."""
+"""Output tables, the jobs that keep them cheap, and the scratch folder."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,9 +8,11 @@ import pytest
 
 from freshet.sources import scratch, tables
 from freshet.sources.tables import SchemaError, Table
-from tests.compare import rows_of
+from freshet.sources.upkeep import batches_to_derive, compact, update_summary
+from tests.compare import files_opened, rows_of
 
 SCHEMA = "id int, value string"
+MAY, JUNE, LATE_JUNE = datetime(2024, 5, 31, 23), datetime(2024, 6, 1), datetime(2024, 6, 20)
 
 
 @pytest.fixture
@@ -22,6 +24,20 @@ def frame(spark):
     return build
 
 
+@pytest.fixture
+def times(spark):
+    def build(*moments: datetime | None):
+        values = ", ".join(f"('{moment}')" for moment in moments)
+        return spark.sql(f"SELECT try_cast(col1 AS timestamp_ntz) AS ts FROM VALUES {values}")
+
+    return build
+
+
+@pytest.fixture
+def monthly(spark, tmp_path):
+    return Table(spark, str(tmp_path), "ts timestamp_ntz", monthly_by="ts")
+
+
 def test_a_table_without_writes_is_empty(spark, tmp_path):
     table = Table(spark, str(tmp_path / "new"), SCHEMA)
     assert not table.exists()
@@ -46,6 +62,7 @@ def test_a_repeated_tag_returns_the_first_write(spark, tmp_path, frame):
     assert rows_of(table.append(frame((1, "again")), "batch-1")) == [(1, "first")]
     table.append(frame((2, "other")), "batch-11")
     assert rows_of(table.read()) == [(1, "first"), (2, "other")]
+    assert rows_of(spark.read.parquet(table.path), "id", "value") == rows_of(table.read())
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, frame):
@@ -61,33 +78,63 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, frame):
     assert rows_of(before) == [(1, "kept")]
 
 
-def test_files_without_a_success_marker_do_not_count(spark, tmp_path, frame):
+@pytest.mark.parametrize(
+    "write, cut_off",
+    [(Table.append, tables.Batch(2, tag="batch")), (Table.log, tables.Batch(0, tag="batch-0"))],
+)
+def test_files_without_a_success_marker_do_not_count(spark, tmp_path, frame, write, cut_off):
     table = Table(spark, str(tmp_path), SCHEMA)
-    table.append(frame((1, "kept")))
+    write(table, frame((1, "kept")), "first")
     unmarked = frame((2, "cut off")).write.option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
     )
-    unmarked.parquet(str(tmp_path / tables.Commit(2, 2, "batch").folder))
-    table.append(frame((2, "retried")), "batch")
+    unmarked.parquet(str(tmp_path / cut_off.folder))
+    for value in ("retried", "replayed"):
+        write(table, frame((2, value)), "batch")
     assert rows_of(table.read()) == [(1, "kept"), (2, "retried")]
 
 
+def test_a_writer_keeps_few_snapshots_and_removes_only_its_own(spark, tmp_path, frame, monkeypatch):
+    def mark_done(table, rows, batch):
+        Path(table.path, batch.folder).mkdir()
+        Path(table.path, batch.folder, "_SUCCESS").touch()
+
+    earlier_run = Table(spark, str(tmp_path), SCHEMA).replace(frame((0, "earlier")))
+    table, rows, folders = Table(spark, str(tmp_path), SCHEMA), frame((1, "a")), {}
+    monkeypatch.setattr(Table, "save", mark_done)
+    for number in range(1, 201):
+        table.write(rows, f"batch-{number}", tables.REPLACE)
+        folders[number] = len(list(tmp_path.iterdir()))
+    assert folders[200] == folders[10] == 1 + tables.KEPT_SNAPSHOTS
+    assert [batch.tag for batch in table.batches()] == ["batch-200"]
+    assert rows_of(earlier_run) == [(0, "earlier")]
+
+
 @pytest.mark.parametrize("key", [[], ["id"]])
-def test_merging_many_appends_keeps_the_rows(spark, tmp_path, frame, monkeypatch, key):
-    monkeypatch.setattr(tables, "MAX_COMMITS", 3)
+def test_compacting_many_appends_keeps_the_rows(spark, tmp_path, frame, key):
     table = Table(spark, str(tmp_path), SCHEMA, key=key)
     rows = [(n % 5, str(n)) for n in range(9)]
     for n, row in enumerate(rows):
         table.append(frame(row), f"batch-{n}")
-        assert len(tables.live_commits(spark, table.path)) <= 3
+    for _ in range(2):
+        compact(table)
     table.append(frame((0, "replayed")), "batch-8")
+    assert (len(table.batches()), len(tables.unused_folders(spark, table.path))) == (1, 9)
     assert rows_of(table.read()) == sorted(dict(rows).items() if key else rows)
 
 
-def test_a_summary_reads_only_new_rows_until_its_source_is_replaced(
-    spark, tmp_path, frame, monkeypatch
-):
-    monkeypatch.setattr(tables, "MAX_COMMITS", 2)
+def test_compaction_rewrites_only_the_months_that_grew(spark, monthly, times):
+    for rows in (times(MAY), times(JUNE, None), times(LATE_JUNE)):
+        monthly.append(rows)
+    compact(monthly)
+    assert rows_of(monthly.read(monthly.batches()[-1:])) == [(JUNE,), (LATE_JUNE,)]
+    assert rows_of(monthly.read()) == [(None,), (MAY,), (JUNE,), (LATE_JUNE,)]
+    assert files_opened(monthly.read()) == 3
+    (unused,) = tables.unused_folders(spark, monthly.path)
+    assert unused.endswith(monthly.batches()[2].folder)
+
+
+def test_a_summary_reads_only_new_rows_until_its_source_is_replaced(spark, tmp_path, frame):
     source, copy = (Table(spark, str(tmp_path / name), SCHEMA) for name in ("source", "copy"))
     given = []
 
@@ -98,21 +145,33 @@ def test_a_summary_reads_only_new_rows_until_its_source_is_replaced(
     for step in ([], [1], [2, 3, 4], [], [5]):
         for number in step:
             source.append(frame((number, "a")))
-        assert rows_of(copy.follow(source, fold)) == rows_of(source.read())
+        assert rows_of(update_summary(copy, source, fold)) == rows_of(source.read())
     source.replace(frame((6, "b")))
-    assert rows_of(copy.follow(source, fold)) == [(6, "b")]
+    source.append(frame((7, "left for later")))
+    assert rows_of(update_summary(copy, source, fold, up_to=6)) == [(6, "b")]
     assert given == [[1], [2, 3, 4], [5], [6]]
 
 
-def test_reading_by_month_skips_other_months(spark, tmp_path):
-    may, june = datetime(2024, 5, 31, 23), datetime(2024, 6, 1)
-    table = Table(spark, str(tmp_path), "ts timestamp_ntz", monthly_by="ts")
-    table.append(spark.createDataFrame([(may,), (june,)], table.schema))
-    probe = spark.createDataFrame([(datetime(2024, 6, 20),)], table.schema)
-    assert rows_of(table.read(months_of=probe)) == [(june,)]
-    assert rows_of(table.read(months_of=probe.limit(0))) == []
-    table.append(probe.limit(0))
-    table.verify()
+def test_a_compacted_table_remembers_what_it_was_derived_from(spark, tmp_path, frame):
+    source, derived = (Table(spark, str(tmp_path / name), SCHEMA) for name in ("source", "derived"))
+    for number in (1, 2):
+        derived.append(source.append(frame((number, "a"))), str(number))
+    compact(derived)
+    source.append(frame((3, "a")))
+    assert [batch.number for batch in batches_to_derive(derived, source)] == [3]
+
+
+def test_reading_by_month_skips_other_months(monthly, times):
+    monthly.append(times(MAY, JUNE, None))
+    probe = times(LATE_JUNE)
+    assert rows_of(monthly.read(months_of=probe)) == [(JUNE,)]
+    assert files_opened(monthly.read(months_of=probe)) == 1
+    assert rows_of(monthly.read(months_of=probe.limit(0))) == []
+    assert rows_of(monthly.read(months_of=times(None))) == [(None,)]
+    assert rows_of(monthly.read(periods=[(date(2024, 5, 31), date(2024, 5, 31))])) == [(MAY,)]
+    assert rows_of(monthly.read(periods=[(date.min, date.max)])) == [(MAY,), (JUNE,)]
+    monthly.append(probe.limit(0))
+    monthly.verify()
 
 
 def test_foreign_data_is_refused(spark, tmp_path, frame):

@@ -19,7 +19,7 @@ TODAY = date(2024, 6, 12)
 
 
 def json_lines(folder) -> list[dict]:
-    files = sorted(folder.glob("commit=*/part-*"))
+    files = sorted(folder.glob("batch_id=*/part-*"))
     return [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
 
 
