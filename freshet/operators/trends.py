@@ -1,28 +1,25 @@
 """Long-term trends that a few faulty days cannot dominate."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.numbers import denoised
 from freshet.functions.times import day_of
+from freshet.operators.slopes import median_slope
 from freshet.operators.tasks import spread_by
 from freshet.operators.weather import CHART_METRICS
 from freshet.sources.schemas import METRICS
 
-# The most slopes that a task holds at once; those of about eight years of days.
-SLOPES_AT_ONCE = 2**22
-
 
 def climate_trends(corrected: DataFrame, metrics: Sequence[str] = CHART_METRICS) -> DataFrame:
     """Per station and metric, the median of the daily means and their Theil-Sen slope per day.
 
     That slope is the median over all pairs of days (Sen, 1968). Observations are reduced to daily
     means first, so a task gets one number per calendar day however often a station reports, and
-    the pairs never become rows.
+    a long series' pairs are never listed.
     """
     daily = corrected.groupBy("station_id", day_of("ts").alias("day")).agg(
         *(F.avg(METRICS[name]).alias(name) for name in metrics)
@@ -47,43 +44,3 @@ def climate_trends(corrected: DataFrame, metrics: Sequence[str] = CHART_METRICS)
         .withColumn("trend_per_day", denoised(trend("points.day", "points.mean")))
         .drop("points")
     )
-
-
-def median_slope(
-    days: np.ndarray, means: np.ndarray, at_once: int = SLOPES_AT_ONCE
-) -> float | None:
-    """The exact median of the slopes between all pairs of points, which are in order of day."""
-    pairs = len(days) * (len(days) - 1) // 2
-    if not pairs or not np.isfinite(means).all():
-        return None
-    middle = {(pairs - 1) // 2, pairs // 2}
-    return float(np.mean([_ranked_slope(days, means, rank, pairs, at_once) for rank in middle]))
-
-
-def _ranked_slope(
-    days: np.ndarray, means: np.ndarray, rank: int, pairs: int, at_once: int
-) -> float:
-    """Narrow down a range of slopes around the one with this rank, until they all fit in memory."""
-
-    def within(low: float, high: float) -> Iterator[np.ndarray]:
-        for gap in range(1, len(days)):
-            slopes = (means[gap:] - means[:-gap]) / (days[gap:] - days[:-gap])
-            yield slopes[(slopes >= low) & (slopes <= high)]
-
-    # The slopes from `low` to `high` are those with the ranks from `first` up to `end`.
-    low, high, first, end = -np.inf, np.inf, 0, pairs
-    while True:
-        stride = -(-(end - first) // at_once)
-        sample = np.concatenate([slopes[::stride].copy() for slopes in within(low, high)])
-        place = (rank - first) * len(sample) // (end - first)
-        pivot = np.partition(sample, place)[place]
-        if stride == 1:
-            return pivot
-        counts = [((slopes < pivot).sum(), len(slopes)) for slopes in within(low, pivot)]
-        below, up_to = (first + np.sum(counts, axis=0)).tolist()
-        if rank < below:
-            high, end = np.nextafter(pivot, -np.inf), below
-        elif rank >= up_to:
-            low, first = np.nextafter(pivot, np.inf), up_to
-        else:
-            return pivot

@@ -1,5 +1,6 @@
 """The weather service's cycle and lookups, and the long-term trends."""
 
+import shutil
 from itertools import combinations
 from statistics import median
 
@@ -7,8 +8,9 @@ import numpy as np
 import pytest
 
 from freshet.jobs.weather_service import WeatherService
-from freshet.operators.trends import median_slope
+from freshet.operators.slopes import median_slope
 from freshet.plans import DEFAULT_AS_OF, requests_sql
+from freshet.sources.readers import table_path
 from tests.compare import assert_same, formatted_plan, rows_of, run_sql
 
 TODAY = DEFAULT_AS_OF.date()
@@ -37,6 +39,27 @@ def test_a_cycle_survives_a_stop_and_answers_by_key(spark, odd_data, tmp_path, s
     assert rows_of(service.answer("unheard-of", TODAY), "outcome", "ts") == [("no_data", None)]
 
 
+def test_calls_in_a_later_cycle_get_what_an_earlier_one_loaded(spark, odd_data, tmp_path):
+    service = WeatherService(spark, f"{tmp_path}/service")
+    for number, names in enumerate([("telemetry", "data_requests"), ("approval_calls",)]):
+        (folder := tmp_path / f"cycle-{number}").mkdir()
+        for name in names:
+            shutil.copy(table_path(odd_data, name), folder)
+        answers = service.cycle(str(folder), TODAY)
+    expected = run_sql(requests_sql.EXTRACT_RECORDS, odd_data)
+    assert_same(service.desk.read_extracts(), expected)
+    assert sum(sent for (sent,) in rows_of(answers, "records_sent")) == expected.num_rows
+
+
+def test_the_median_slope_of_decades_is_found_without_listing_its_pairs():
+    rng, days = np.random.default_rng(1), np.arange(3000)
+    dry_days = rng.exponential(3, len(days)) * (rng.random(len(days)) < 0.3)
+    seasons = np.sin(days / 58) + days / 1e4 + rng.normal(size=len(days))
+    for means in (seasons, dry_days, days * 0.1):
+        listed = median_slope(days, means, at_once=len(days) ** 2)
+        assert median_slope(days, means) == pytest.approx(listed, rel=1e-12, abs=0)
+
+
 @pytest.mark.parametrize("at_once", [1, 20, 10**6])
 def test_the_median_slope_is_exact_in_any_amount_of_memory(at_once):
     rng = np.random.default_rng(0)
