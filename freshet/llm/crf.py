@@ -4,7 +4,9 @@ A word's score for a label adds up the weights of its byte n-grams, its prefixes
 the lexicons that list it. Neighbouring words add the weight of their pair of labels.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,9 @@ NGRAM_LENGTHS = (1, 2, 3)
 AFFIX_LENGTHS = (1, 2, 3, 4)
 FEATURE_BITS = 17
 
+# The words times the labels of one chunk in training. It changes no result beyond rounding.
+CHUNK_CELLS = 2**21
+
 _STRETCH = 128
 _SETTLED = 1e-6
 
@@ -53,17 +58,17 @@ class Spelling(NamedTuple):
         inner = sums_between(sum(weights.take(at, axis=0) for at in self.ngrams), self.offsets)
         return inner + sum(weights.take(at, axis=0) for at in self.affixes)
 
-    def gradient(self, errors: np.ndarray) -> np.ndarray:
-        """For every feature and label, the sum of the errors of the words that have it."""
-        per_byte = np.repeat(errors, np.diff(self.offsets), axis=0)
-        values = [per_byte] * len(self.ngrams) + [errors] * len(self.affixes)
-        slots = np.concatenate(self.ngrams + self.affixes)
-        return _sums_by(slots, np.concatenate(values), 2**FEATURE_BITS)
+    def add_gradient(self, errors: np.ndarray, total: np.ndarray) -> None:
+        """Add, for every feature and label, the errors of the words that have that feature."""
+        slots, lengths = np.concatenate(self.ngrams + self.affixes), np.diff(self.offsets)
+        for label, own in enumerate(errors.T):
+            values = [np.repeat(own, lengths)] * len(self.ngrams) + [own] * len(self.affixes)
+            total[:, label] += np.bincount(slots, np.concatenate(values), len(total))
 
 
 @dataclass(frozen=True)
 class ChainModel:
-    """The weights of a field, and which labels' lexicons list each of the `known_words`."""
+    """The weights of a field, and a bit for each label whose lexicon lists a known word."""
 
     spelling: np.ndarray
     lexicons: np.ndarray
@@ -76,38 +81,37 @@ class ChainModel:
         """Maximize the conditional likelihood of the words' labels with AdaGrad.
 
         A word's own occurrence is left out of the lexicons that it is looked up in. Otherwise they
-        would never be wrong in training, and would be trusted too much.
+        would never be wrong in training, and would be trusted too much. Gradients are summed over
+        chunks of whole chains, so no array has a row for every word and a column for every label.
         """
-        spelling, distinct = Spelling.of(chains.distinct), len(chains.distinct)
-        truth = np.eye(classes, dtype=np.float32)[labels]
-        counts = _sums_by(chains.codes, truth, distinct)
-        listed = (counts[chains.codes] > truth).astype(np.float32)
-        later = np.flatnonzero(~_first_of_chain(chains.firsts))
-        true_pairs = truth[later - 1].T @ truth[later]
+        entries = chains.codes.astype(np.int64) * classes + labels
+        distinct, counts = np.unique(entries, return_counts=True)
+        is_repeated = (counts > 1)[np.searchsorted(distinct, entries)]
+        word, label = np.divmod(distinct, classes)
+        listed_in = np.zeros((len(chains.distinct), -(-classes // 8)), np.uint8)
+        np.bitwise_or.at(listed_in, (word, label // 8), (128 >> label % 8).astype(np.uint8))
 
         weights = [np.zeros((n, classes), np.float32) for n in (2**FEATURE_BITS, classes, classes)]
         squares = [np.full_like(part, 1e-3) for part in weights]
         for _ in range(passes):
-            scores = spelling.scores(weights[0])[chains.codes] + listed @ weights[1]
-            before, own, after = forward_backward(scores, chains.firsts, weights[2])
-            errors = truth - _normalized(before * own * after)
-            left, right, links = (before * own)[later - 1], (own * after)[later], np.exp(weights[2])
-            pairs = links * (left.T @ (right / (left @ links * right).sum(axis=1, keepdims=True)))
-            by_word = _sums_by(chains.codes, errors, distinct)
-            gradients = (spelling.gradient(by_word), listed.T @ errors, true_pairs - pairs)
+            gradients = [np.asfortranarray(-_PENALTY * part) for part in weights]
+            for own, chunk in _chunks(chains, max(1, CHUNK_CELLS // classes)):
+                listed = np.unpackbits(listed_in[chains.codes[own]], axis=1, count=classes)
+                listed[np.arange(len(listed)), labels[own]] = is_repeated[own]
+                _add_gradients(gradients, weights, chunk, labels[own], listed.astype(np.float32))
             for part, square, gradient, rate in zip(weights, squares, gradients, _RATES):
-                gradient = gradient - _PENALTY * part
                 square += gradient**2
                 part += rate * gradient / np.sqrt(square)
 
         hashes = word_hashes(chains.distinct)
-        return cls(*weights, np.sort(hashes), counts[np.argsort(hashes)] > 0)
+        return cls(*weights, np.sort(hashes), listed_in[np.argsort(hashes)])
 
     def marginals(self, chains: Words) -> np.ndarray:
         """For every word, the probability of each label given its whole chain."""
         hashes = word_hashes(chains.distinct)
         entry = np.searchsorted(self.known_words, hashes) % len(self.known_words)
-        listed = self.listed_in[entry] & (self.known_words[entry] == hashes)[:, None]
+        bits = self.listed_in[entry] * (self.known_words[entry] == hashes)[:, None]
+        listed = np.unpackbits(bits, axis=1, count=len(self.lexicons))
         scores = Spelling.of(chains.distinct).scores(self.spelling) + listed @ self.lexicons
         before, own, after = forward_backward(
             scores.take(chains.codes, axis=0), chains.firsts, self.transitions
@@ -129,6 +133,39 @@ def forward_backward(
     return before, own, after[::-1]
 
 
+def _chunks(chains: Words, words: int) -> Iterator[tuple[slice, Words]]:
+    """Runs of whole chains with about that many words: where each lies, and its own `Words`."""
+    cuts = np.flatnonzero(np.diff(chains.firsts[:-1] // words)) + 1
+    for first, end in pairwise([0, *cuts.tolist(), len(chains.firsts) - 1]):
+        own = slice(chains.firsts[first], chains.firsts[end])
+        if own.start < own.stop:
+            coded = pa.array(chains.codes[own]).dictionary_encode()
+            firsts = chains.firsts[first : end + 1] - own.start
+            distinct = chains.distinct.take(coded.dictionary)
+            yield own, Words(distinct, coded.indices.to_numpy(), firsts)
+
+
+def _add_gradients(
+    totals: list[np.ndarray],
+    weights: list[np.ndarray],
+    chains: Words,
+    labels: np.ndarray,
+    listed: np.ndarray,
+) -> None:
+    """Add, for each kind of feature, how much more often the labels have it than expected."""
+    spelling, truth = Spelling.of(chains.distinct), np.eye(len(weights[2]), dtype="f4")[labels]
+    scores = spelling.scores(weights[0])[chains.codes] + listed @ weights[1]
+    before, own, after = forward_backward(scores, chains.firsts, weights[2])
+    errors = truth - _normalized(before * own * after)
+    spelling.add_gradient(_sums_by(chains.codes, errors, len(chains.distinct)), totals[0])
+    totals[1] += listed.T @ errors
+
+    later = np.flatnonzero(~_first_of_chain(chains.firsts))
+    left, right, links = (before * own)[later - 1], (own * after)[later], np.exp(weights[2])
+    pairs = links * (left.T @ (right / (left @ links * right).sum(axis=1, keepdims=True)))
+    totals[2] += truth[later - 1].T @ truth[later] - pairs
+
+
 def _messages(own: np.ndarray, restarts: np.ndarray, links: np.ndarray) -> np.ndarray:
     """Run the forward recursion along chains of any length in few array steps.
 

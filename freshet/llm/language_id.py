@@ -73,12 +73,12 @@ def train_tagger(
     `passages_per_document` short passages from anywhere in its text. Passages are spliced at random
     into chains, which gives code-switched text with a known label for every word.
 
-    The id only draws the sample. Rows with a null language or without letters teach nothing, and
-    if there are no others, the tagger calls every text undetermined.
+    The id only draws the sample. Rows with a null language or without letters take no place in it,
+    and if there are no others, the tagger calls every text undetermined.
     """
     passages = F.regexp_extract_all(F.make_valid_utf8(text_of(text)), F.lit(_PASSAGE), 0)
     drawn = F.transform(passages, lambda part: F.struct(F.hash(part, doc_id), part.alias("part")))
-    rows = labelled.where(F.col(lang).isNotNull()).select(
+    rows = labelled.where(F.col(lang).isNotNull() & _has_letter(text)).select(
         F.col(doc_id).alias("id"),
         F.col(lang).cast("string").alias("lang"),
         F.slice(F.sort_array(drawn)["part"], 1, passages_per_document).alias("passages"),
@@ -103,7 +103,8 @@ def identify_languages(docs: DataFrame, tagger: LanguageTagger, text: str = "tex
     Adds ``lang_pred``, the language with the largest expected share of the words (on a tie the
     first by name), ``score``, that share, and ``segments``, the runs of words with one likeliest
     language. A text that is null or has no letter is ``und`` with score 0 and no segments. Every
-    row is kept, and columns with the added names are replaced.
+    row is kept, columns with the added names are replaced, and an empty table gives no rows. A
+    worker needs some twenty times the size of the longest text, and more with over eight languages.
     """
     return with_fields(docs, _tags(docs.sparkSession, tagger, text))
 
@@ -118,13 +119,23 @@ def keep_identified(
     """The rows in which one of `languages`, by default any learned one, has `min_score` or more.
 
     Null texts and those without letters go. Rows that stay are unchanged, whatever their columns.
+    A tagger that has learned nothing has no ground to reject the others, and keeps them all. Asking
+    for a language that it has not learned is an error.
     """
+    if unknown := sorted(set(languages or ()) - set(tagger.languages)):
+        raise ValueError(f"The tagger has not learned {', '.join(unknown)}")
+    if tagger.model is None and languages is None:
+        return docs.where(_has_letter(text))
     name = unused_name(docs, "tags")
     tagged = with_fields(docs, F.struct(_tags(docs.sparkSession, tagger, text).alias(name)))
     wanted = F.col(name).lang_pred.isin(list(tagger.languages if languages is None else languages))
     return tagged.where(wanted & (F.col(name).score >= min_score)).drop(name)
 
 
+def _has_letter(text: str) -> Column:
+    return text_of(text).rlike(r"\p{L}")
+
+
 def _tags(spark: SparkSession, tagger: LanguageTagger, text: str) -> Column:
     # The model's size is bounded by its hashed features and by the sample it was fitted on.
     shared = per_worker(spark, lambda: tagger)
