@@ -15,9 +15,7 @@ from freshet.llm.suffix_automaton import ROOT, SuffixAutomaton
 from freshet.llm.words import ASCII_NON_ALPHANUMERIC, split_words
 
 _SPAN = pa.struct(dict.fromkeys(["first_word", "end_word", "start", "end"], pa.int64()))
-_HITS = pa.struct(
-    {"longest_match": pa.int64(), "item_ids": pa.list_(pa.string()), "spans": pa.list_(_SPAN)}
-)
+_HITS = pa.struct({"item_ids": pa.list_(pa.string()), "spans": pa.list_(_SPAN)})
 MATCHES = pa.struct({"n_words": pa.int64(), "hits": _HITS})
 
 _WORD = re.compile(f"[^{re.escape(ASCII_NON_ALPHANUMERIC.decode())}]+")
@@ -94,13 +92,13 @@ class BenchmarkMatcher:
         return zip(rows.tolist(), starts.tolist(), ends.tolist())
 
     def _hits(self, text: pa.Scalar, tokens: np.ndarray, runs: Iterator[tuple]) -> dict | None:
-        spans, windows, longest = [], set(), 0
+        spans, windows = [], set()
         for _, first, last in runs:
             steps = self._automaton.walk(tokens[first:last].tolist())
             for end, (state, matched) in enumerate(steps, first + 1):
                 if ending := list(self._windows_ending(state, matched)):
                     windows.update(ending)
-                    longest, start = max(longest, matched), end - max(ending)[0]
+                    start = end - max(ending)[0]
                     while spans and spans[-1][1] >= start:
                         start = min(start, spans.pop()[0])
                     spans.append((start, end))
@@ -109,7 +107,6 @@ class BenchmarkMatcher:
         places = [word.span() for word in _WORD.finditer(text.as_py())]
         items = set().union(*(self._items_at[state][length] for length, state in windows))
         return {
-            "longest_match": longest,
             "item_ids": list(items - {None}),
             "spans": [(first, end, places[first][0], places[end - 1][1]) for first, end in spans],
         }

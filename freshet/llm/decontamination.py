@@ -1,7 +1,6 @@
 """Finding and removing the passages that training texts share with benchmark items."""
 
 from collections.abc import Callable
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -37,16 +36,17 @@ def find_overlaps(
 
     Words are runs of ASCII letters and digits and of other scripts, with A to Z in lower case. A
     word is hit if it lies in a match that reaches one of the `limits`. The added columns are
-    ``n_words``, ``n_hit``, ``longest_match`` (in words; 0 without a hit), ``item_ids`` (as sorted,
-    distinct strings) and ``spans`` (``start`` and exclusive ``end``, in code points).
+    ``n_words``, ``n_hit``, ``longest_match`` (the most hit words in a row), ``item_ids`` (as
+    sorted, distinct strings) and ``spans`` (``start`` and exclusive ``end``, in code points).
 
     The items are measured first and sent to the workers in shards of about `shard_bytes`. One
     shard takes one pass over the documents and no shuffle. Any number of further shards take one
     more pass together: a `WindowFilter` sets aside the texts that may match, their automata read
-    only those, and the hits are joined back.
+    only those, and the hits are joined back. The size of the shards changes no result.
 
     Null texts have no words, and items without words match nothing. An item with a null id hits
-    but is not listed. Every row is kept, and columns with the added names are replaced.
+    but is not listed. Every row is kept, columns with the added names are replaced, and an empty
+    table gives no rows. A worker needs some twenty times the size of the longest text.
     """
     rows, overlap = _with_overlap(docs, items, limits, shard_bytes, text)
     return with_fields(rows, F.col(overlap)).drop(overlap)
@@ -100,10 +100,11 @@ def _with_overlap(
 
     spans = F.flatten(hits["spans"])
     word_spans = merged_spans(spans["first_word"], spans["end_word"])
+    lengths = F.transform(word_spans, lambda span: span.end - span.start)
     overlap = F.struct(
         F.col(name).n_words.alias("n_words"),
-        total(F.transform(word_spans, lambda span: span.end - span.start)).alias("n_hit"),
-        F.coalesce(F.array_max(hits["longest_match"]), F.lit(0)).alias("longest_match"),
+        total(lengths).alias("n_hit"),
+        F.coalesce(F.array_max(lengths), F.lit(0)).alias("longest_match"),
         F.sort_array(F.array_distinct(F.flatten(hits["item_ids"]))).alias("item_ids"),
         merged_spans(spans["start"], spans["end"]).alias("spans"),
     )

@@ -34,7 +34,8 @@ def brute_force(texts, items, words=10, coverage=1.0) -> list[tuple]:
                 if holders := windows.get(tuple(own[at : at + length])):
                     hit.update(range(at, at + length))
                     ids |= holders
-        results.append((len(own), len(hit), sorted(ids)))
+        runs = "".join(" x"[at in hit] for at in range(len(own))).split()
+        results.append((len(own), len(hit), max(map(len, runs), default=0), sorted(ids)))
     return results
 
 
@@ -64,11 +65,18 @@ def test_overlaps_match_brute_force(spark, many_small_tasks, limits, shard_bytes
     benchmark = spark.createDataFrame(items, ITEMS)
     found = find_overlaps(frame(spark, texts), benchmark, OverlapLimits(*limits), shard_bytes)
     rows = found.orderBy("doc_id").collect()
-    assert [(r.n_words, r.n_hit, r.item_ids) for r in rows] == brute_force(texts, items, *limits)
+    assert [row[2:6] for row in rows] == brute_force(texts, items, *limits)
     for row in rows:
         assert sum(len(plain_words(row.text[start:end])) for start, end in row.spans) == row.n_hit
 
 
+@pytest.mark.parametrize("shard_bytes", [16, 1000])
+def test_an_item_that_is_not_hit_lengthens_no_match(spark, shard_bytes):
+    items = spark.createDataFrame([(1, "g h i"), (2, "a b c d e f g h i j k l")], ITEMS)
+    found = find_overlaps(frame(spark, ["a b c d e f g h i zz"]), items, shard_bytes=shard_bytes)
+    assert found.first()[2:6] == (10, 3, 3, ["1"])
+
+
 def test_spans_are_cut_out_and_mostly_copied_texts_dropped(spark):
     passage = "A b, c d e f g h i j k l"
     filler = "😀 other words " * 5
@@ -94,9 +102,9 @@ def test_the_report_on_the_sample(spark, medium_data, sample_texts):
     expected = brute_force(sample_texts.values(), zip(table["item_id"], table["text"]))
     report = contamination_report(spark, medium_data)
     rows = by_id(report)
-    for doc_id, (n_words, n_hit, ids) in zip(sample_texts, expected):
+    for doc_id, (n_words, n_hit, longest, ids) in zip(sample_texts, expected):
         digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
-        assert rows[doc_id][1:6] == (n_words, n_hit, len(ids), digest, n_hit > 0)
+        assert rows[doc_id][1:] == (n_words, n_hit, len(ids), digest, n_hit > 0, longest)
     assert any(row.contaminated for row in rows.values()) and "Exchange" not in plan_of(report)
 
 
