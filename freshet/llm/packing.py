@@ -8,15 +8,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from freshet.llm.columns import text_of
+from freshet.llm.lanes import LANE_BYTES, each_lane, in_lanes
 from freshet.llm.tokenization import shared_encoder
 from freshet.llm.words import slices
-from freshet.operators.tasks import task_count
 
 PIECES = pa.schema(
     {
@@ -33,9 +32,6 @@ PIECES = pa.schema(
     }
 )
 
-# A lane ends with one padded sequence, so none is given less text than this.
-MIN_LANE_BYTES = 2 * 2**20
-
 # Sequence and step ids hold the lane above this bit and a running number below.
 _LANE_SHIFT = 36
 
@@ -45,12 +41,14 @@ class PackingPlan:
     """The context sizes and the shape of a training step.
 
     In a step each of `ranks` devices gets as many tokens as the longest tier holds, all in
-    sequences of one tier. Documents are matched with each other in pools of `pool_tokens`.
+    sequences of one tier. Documents are dealt into lanes of about `lane_bytes`, and there matched
+    with each other in pools of `pool_tokens`.
     """
 
     tiers: tuple[int, ...] = (512, 1024, 2048)
     ranks: int = 8
     pool_tokens: int = 4 * 2**20
+    lane_bytes: int = LANE_BYTES
 
     def __post_init__(self):
         if list(self.tiers) != sorted(set(self.tiers)) or self.tiers[0] < 1:
@@ -183,7 +181,6 @@ def pack_documents(
     tokenizer_file: str,
     end_id: int,
     plan: PackingPlan = PackingPlan(),
-    lanes: int | None = None,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -198,18 +195,15 @@ def pack_documents(
     ``ids`` holds little-endian unsigned 32-bit ids. ``start`` is the piece's place in its
     document, ``offset`` its place in its sequence, and ``window`` the sequence's tier.
 
-    Documents are hashed into `lanes`, which are packed in parallel. Only a lane's last sequence
-    needs padding, to the longest tier, and only its last step of each tier may be short. The same
-    rows and number of lanes always give the same result. By default there is a lane per shuffle
-    partition, but none with under `MIN_LANE_BYTES`.
+    Documents are hashed into lanes, which are packed in parallel. Only a lane's last sequence needs
+    padding, to the longest tier, and only its last step of each tier may be short. The same rows
+    and plan give the same result under any partitioning and session settings.
 
     A null or empty text is `end_id` alone. Rows with a null or repeated id are packed like any
-    other, and other columns are ignored.
+    other, other columns are ignored, and an empty table gives no rows. A worker needs some twenty
+    times the size of the longest text.
     """
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), text_of(text).alias("text"))
-    if lanes is None:
-        size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-        lanes = max(1, min(task_count(rows), size // MIN_LANE_BYTES))
     encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -220,15 +214,9 @@ def pack_documents(
                 for start, end in pairwise(offsets.tolist()):
                     yield next(doc_ids), ids[start:end]
 
-    def pack_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = LanePacker(plan, TaskContext.get().partitionId())
-        for pieces in batched(packer.pack(tokenized(batches)), 1024):
-            yield pa.record_batch(list(zip(*pieces)), PIECES)
-
-    shuffle_key = F.xxhash64("doc_id", "text")
-    return (
-        rows.withColumn("key", shuffle_key)
-        .repartitionById(lanes, F.pmod("key", F.lit(lanes)).cast("int"))
-        .sortWithinPartitions("key", "doc_id")
-        .mapInArrow(pack_lane, from_arrow_schema(PIECES))
-    )
+    def pack_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lane, own in each_lane(batches):
+            for pieces in batched(LanePacker(plan, lane).pack(tokenized(own)), 1024):
+                yield pa.record_batch(list(zip(*pieces)), PIECES)
+
+    return in_lanes(rows, plan.lane_bytes).mapInArrow(pack_lanes, from_arrow_schema(PIECES))

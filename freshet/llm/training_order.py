@@ -9,13 +9,13 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from freshet.llm.columns import text_of
 from freshet.llm.feistel import FeistelPermutation
+from freshet.llm.lanes import LANE_BYTES, each_lane, in_lanes
 from freshet.llm.tokenization import shared_encoder
 from freshet.llm.words import binary_rows, offsets_of, raw_bytes, slices
 from freshet.operators.tasks import task_count
@@ -88,22 +88,26 @@ def write_training_order(
     sequence_length: int = 2048,
     per_shard: int = 4096,
     waves: int = 4,
+    lane_bytes: int = LANE_BYTES,
+    doc_id: str = "doc_id",
     text: str = "text",
 ) -> ShardSet:
     """Tokenize documents and write them to a new folder, shuffled by `key`.
 
-    Each input partition's documents, each followed by `end_id`, are joined and cut into sequences.
-    Only a partition's last sequence is padded, with the largest number that the id type holds.
-    Ids take 16 bits if they fit, and otherwise 32. A keyed Feistel permutation gives every
-    sequence its slot. Slots have no gaps, so they are range-partitioned evenly without sampling,
-    and each task writes whole shards. The same partitions and key give the same files.
+    Documents are hashed into lanes of about `lane_bytes`. A lane's documents, each followed by
+    `end_id`, are joined and cut into sequences. Only its last sequence is padded, with the largest
+    number that the id type holds. Ids take 16 bits if they fit, and otherwise 32. A keyed Feistel
+    permutation gives every sequence its slot. Slots have no gaps, so they are range-partitioned
+    evenly without sampling, and each task writes whole shards. The same documents and key give the
+    same bytes however the input is split, so a trainer can resume on shards that were built again.
 
-    Shards are written in `waves`, each of which reads the staged sequences and shuffles its share.
-    A retried task writes the same bytes, and a shard gets its name only when it is complete.
+    Shards are written in `waves`, each of which reads and shuffles only its own sequences. A
+    retried task writes the same bytes, and a shard gets its name only when it is complete.
 
     A null or empty text is `end_id` alone, and the name of a special token in a text is ordinary
-    text. Repeated rows are written as often as they occur, and other columns are ignored. An empty
-    table gives a manifest and no shard.
+    text. Ids may be null, repeated rows are written as often as they occur, and other columns are
+    ignored. An empty table gives a manifest and no shard. A worker needs some twenty times the size
+    of the longest text.
     """
     store, folder = open_store(location)
     if store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
@@ -112,23 +116,28 @@ def write_training_order(
     dtype = "<u2" if largest_id < 2**16 - 1 else "<u4"
     store.create_dir(folder)
 
-    with Workspace(docs.sparkSession, "sequences") as work:
-        cut = _sequences(docs.select(text_of(text)), tokenizer_file, end_id, sequence_length, dtype)
-        sequences = work.table(cut)
+    spark = docs.sparkSession
+    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), text_of(text).alias("text"))
+    with Workspace(spark, "sequences") as staged, Workspace(spark, "waves") as work:
+        cut = _sequences(in_lanes(rows, lane_bytes), tokenizer_file, end_id, sequence_length, dtype)
+        sequences = staged.table(cut)
         firsts = _first_numbers(sequences)
         pad_id = int(np.iinfo(dtype).max)
         shards = ShardSet(location, int(firsts[-1]), sequence_length, per_shard, dtype, key, pad_id)
 
         @F.arrow_udf("bigint")
-        def slot_of(part: pa.Array, place: pa.Array) -> pa.Array:
-            return pa.array(shards.order.forward(firsts[part.to_numpy()] + place.to_numpy()))
-
-        # The mark keeps the filter of a wave from evaluating the function a second time.
-        slot = slot_of.asNondeterministic()("part", "place")
-        slotted = sequences.select(slot.alias("slot"), "tokens")
-        bounds = sorted({shards.shards * wave // waves for wave in range(waves + 1)})
-        for first, end in pairwise(bounds):
-            work.table(_write_shards(slotted, shards, first, end))
+        def slot_of(lane: pa.Array, place: pa.Array) -> pa.Array:
+            return pa.array(shards.order.forward(firsts[lane.to_numpy()] + place.to_numpy()))
+
+        per_wave = max(1, -(-shards.shards // waves))
+        slotted = sequences.select(slot_of("lane", "place").alias("slot"), "tokens").selectExpr(
+            "*", f"slot div {per_shard} AS shard", f"slot div {per_shard * per_wave} AS wave"
+        )
+        slotted = work.table(slotted, "wave")
+        staged.release()
+        for wave, first in enumerate(range(0, shards.shards, per_wave)):
+            own, end = slotted.where(F.col("wave") == wave), min(first + per_wave, shards.shards)
+            work.table(_write_shards(own, shards, first, end))
 
     with store.open_output_stream(f"{folder}/{MANIFEST}") as manifest:
         manifest.write(json.dumps(asdict(shards), indent=2).encode())
@@ -168,12 +177,12 @@ def read_training_order(spark: SparkSession, location: str, from_slot: int = 0)
 def _sequences(
     texts: DataFrame, tokenizer_file: str, end_id: int, length: int, dtype: str
 ) -> DataFrame:
-    """Cut each partition's tokens into sequences, numbered by their `place` in that `part`."""
+    """Cut each ``lane``'s tokens into sequences, numbered by their ``place`` in it."""
     encoder = shared_encoder(texts.sparkSession, tokenizer_file, specials_as_text=True)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         rest = np.empty(0, dtype)
-        for part in (part for batch in batches for part in slices(batch[0])):
+        for part in (part for batch in batches for part in slices(batch["text"])):
             ids = np.concatenate([rest, encoder().documents(part, end_id)[0].astype(dtype)])
             whole, rest = np.split(ids, [len(ids) - len(ids) % length])
             yield whole.reshape(-1, length)
@@ -181,20 +190,20 @@ def _sequences(
             yield np.pad(rest, (0, length - len(rest)), constant_values=np.iinfo(dtype).max)[None]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, place = TaskContext.get().partitionId(), 0
-        for block in blocks(batches):
-            places = place + np.arange(len(block))
-            place += len(block)
-            parts = np.full_like(places, part)
-            yield pa.record_batch({"part": parts, "place": places, "tokens": binary_rows(block)})
+        for lane, own in each_lane(batches):
+            done = 0
+            for block in blocks(own):
+                places, done = done + np.arange(len(block)), done + len(block)
+                columns = [np.full_like(places, lane), places, binary_rows(block)]
+                yield pa.record_batch(columns, ["lane", "place", "tokens"])
 
-    return texts.mapInArrow(cut, "part long, place long, tokens binary")
+    return texts.mapInArrow(cut, "lane long, place long, tokens binary")
 
 
 def _first_numbers(sequences: DataFrame) -> np.ndarray:
-    """For each input partition the number of sequences before it, and then the total."""
-    sizes = sequences.groupBy("part").count().toArrow()
-    counts = np.bincount(sizes["part"].to_numpy(), sizes["count"].to_numpy())
+    """For each lane the number of sequences before it, and then the total."""
+    sizes = sequences.groupBy("lane").count().toArrow()
+    counts = np.bincount(sizes["lane"].to_numpy(), sizes["count"].to_numpy())
     return offsets_of(counts.astype(np.int64))
 
 
@@ -219,13 +228,8 @@ def _write_shards(slotted: DataFrame, shards: ShardSet, first: int, end: int) ->
 
     tasks = min(end - first, task_count(slotted))
     task = F.expr(f"(shard - {first}) * {tasks} div {end - first}").cast("int")
-    return (
-        slotted.withColumn("shard", F.expr(f"slot div {shards.per_shard}"))
-        .where(F.col("shard").between(first, end - 1))
-        .repartitionById(tasks, task)
-        .sortWithinPartitions("slot")
-        .mapInArrow(write, "shard long")
-    )
+    in_order = slotted.repartitionById(tasks, task).sortWithinPartitions("slot")
+    return in_order.mapInArrow(write, "shard long")
 
 
 def _shard_name(shard: int) -> str:
