@@ -158,9 +158,16 @@ def _read_stream(
             yield headers, block
 
 
+def _read_line(stream: BinaryIO) -> str:
+    line = stream.readline(_MAX_LINE_BYTES + 1)
+    if len(line) > _MAX_LINE_BYTES:
+        raise ValueError(f"A header line is longer than {_MAX_LINE_BYTES} bytes")
+    return line.decode(errors="replace")
+
+
 def _read_headers(stream: BinaryIO) -> Headers:
     """The next record's headers, or none at the end. Of a repeated header the last counts."""
-    lines = iter(lambda: stream.readline(_MAX_LINE_BYTES).decode(errors="replace"), "")
+    lines = iter(lambda: _read_line(stream), "")
     version, headers, name = next((line for line in lines if line.strip()), None), {}, None
     if version is None:
         return headers

@@ -167,6 +167,7 @@ class WarcWriter(source.DataSourceArrowWriter):
 
     def __init__(self, location: str, file_bytes: int):
         self._location, self._file_bytes = location, file_bytes
+        self._prefix = f"part-{uuid.uuid4().hex}-"
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> _Drafts:
         store, folder = open_store(self._location)
@@ -178,7 +179,7 @@ class WarcWriter(source.DataSourceArrowWriter):
         )
         drafts = _Drafts([])
         for first in records:
-            drafts.paths.append(f"{folder}/part-{uuid.uuid4().hex}.warc.gz.open")
+            drafts.paths.append(f"{folder}/{self._prefix}{uuid.uuid4().hex}.warc.gz.open")
             with store.open_output_stream(drafts.paths[-1], None, _BUFFER_BYTES) as file:
                 size = file.write(first)
                 while size < self._file_bytes and (record := next(records, None)):
@@ -191,6 +192,13 @@ class WarcWriter(source.DataSourceArrowWriter):
         for path in (path for drafts in messages for path in drafts.paths):
             store.move(path, path.removesuffix(".open"))
 
+    def abort(self, messages: list[_Drafts | None]) -> None:
+        """Remove the drafts of this write. Failed tasks report none, so they are found by name."""
+        store, folder = open_store(self._location)
+        for file in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            if file.base_name.startswith(self._prefix) and file.extension == "open":
+                store.delete_file(file.path)
+
 
 def _ranges(file: fs.FileInfo, longest: float) -> list[FileRange]:
     """A gzip file in equal ranges of at most `longest` bytes, and any other file whole."""

@@ -184,3 +184,21 @@ def test_only_the_accepted_attempt_of_a_task_becomes_an_archive(tmp_path):
     writer.write(iter([batch]))
     writer.commit([writer.write(iter([batch]))])
     assert len(list(tmp_path.glob("*.warc.gz"))) == 1
+
+
+def test_a_failed_write_removes_its_own_drafts_and_no_others(tmp_path):
+    headers = pa.array([[("WARC-Type", "resource")]], pa.map_(pa.string(), pa.string()))
+    batch = pa.record_batch({"headers": headers, "block": [b"x"]})
+    failing, running = (WarcWriter(str(tmp_path), 99) for _ in range(2))
+    failing.write(iter([batch]))
+    others = running.write(iter([batch]))
+    failing.abort([None])
+    assert [str(path) for path in tmp_path.iterdir()] == others.paths
+
+
+def test_a_header_line_that_is_too_long_is_refused_rather_than_cut(tmp_path):
+    headers = b"WARC/1.1\r\nNote: " + b"x" * 2**24 + b"\r\nContent-Length: 0\r\n"
+    (tmp_path / "long.warc").write_bytes(headers + b"\r\n" * 3)
+    reader = WarcReader(StructType().add("file", "string"), {"path": str(tmp_path)})
+    with pytest.raises(ValueError, match="long.warc is damaged"):
+        list(reader.read(*reader.partitions()))
