@@ -1,5 +1,6 @@
 """Approximate nearest neighbours by inner product, over an index that is cut into shards."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,23 +9,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.numbers import is_finite
-from freshet.llm.projection_index import IndexShard, Leaders, chi_square_quantile
+from freshet.llm.columns import constant, total
+from freshet.llm.hashing import mixed
+from freshet.llm.projection_index import (
+    IndexShard,
+    Leaders,
+    Projection,
+    TreeTop,
+    box_distances,
+    chi_square_quantile,
+    stopping_radii,
+)
+from freshet.llm.words import binary_rows, byte_matrix
+from freshet.llm.workers import per_worker
+from freshet.operators.tasks import spread_by
 from freshet.sources.scratch import Workspace, kept
 
+# Bounds the sample that the tree's top is cut from, and the cells' boxes that every task is given.
+# In a larger index, a cell holds several shards.
+MAX_CELLS = 2**14
+SAMPLES_PER_CELL = 64
+
 _FOUND = "query_id long, vec_id long, score double"
+_SHARDS = "cell long, part long, content binary, low array<double>, high array<double>"
 
-# Each wave of a search brings the number of shards searched to this many times what it was.
-_WAVE_GROWTH = 8
+# Each wave of a search brings the number of cells searched to this many times what it was.
+_WAVE_GROWTH = 16
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A stored table with one `IndexShard` per row, which any number of searches can use."""
+    """A stored table with one `IndexShard` per row, which any number of searches can use.
+
+    A shard is one of the `parts` of a cell of the kd-tree, and `boxes` enclose the cells' points.
+    """
 
     table: DataFrame
-    shards: int
-    dimensions: int
-    projections: int
+    projection: Projection
+    boxes: np.ndarray
+    parts: int
+
+    @property
+    def shards(self) -> int:
+        return len(self.boxes) * self.parts
 
 
 def build_index(
@@ -37,26 +64,35 @@ def build_index(
 ) -> VectorIndex:
     """Index every usable vector, in shards of about `shard_values` numbers.
 
-    Shards are filled by a hash of the id, so a crowd of equal vectors is spread over all of them.
+    Shards are the top cells of one kd-tree, cut from a sample of `SAMPLES_PER_CELL` points each.
+    For that cut a point is moved a trifle by its id, so a crowd of equal vectors is divided too.
+
     A row takes no part if its id is null, or its vector is null, zero or has a null or non-finite
     component. Of rows that share an id the greatest vector counts, and a vector shorter than the
     longest is continued with zeros. Other columns are ignored.
     """
     with Workspace(rows.sparkSession, "vectors") as work:
         usable = work.table(_usable(rows, vec_id, vector))
-        count, dimensions = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-        shards = -(-count * (dimensions or 0) // shard_values)
+        norm = F.sqrt(total(F.transform("vector", lambda value: value * value), "double"))
+        sizes = usable.agg(F.count("*"), F.max(F.size("vector")), F.max(norm))
+        count, width, longest = sizes.first()
+        gaussian = np.random.default_rng(seed).standard_normal(((width or 0) + 1, projections))
+        projection, shards = Projection(gaussian, longest), -(-count * (width or 0) // shard_values)
+        parts = max(1, -(-shards // MAX_CELLS))
+        cells = -(-shards // parts)
 
         def build(key: tuple, members: pa.Table) -> pa.Table:
-            shard, members = key[0].as_py(), members.sort_by("id")
-            vectors = _matrix(members["vector"], dimensions)
-            built = IndexShard.build(members["id"].to_numpy(), vectors, projections, [seed, shard])
-            return pa.table({"shard": [shard], "content": [built.to_bytes()]})
+            members = members.sort_by("id")
+            vectors = _matrix(members["vector"].combine_chunks(), projection)
+            shard = IndexShard.build(members["id"].to_numpy(), vectors, projection)
+            row = [*(own.as_py() for own in key), shard.to_bytes(), *shard.boxes[1].tolist()]
+            return pa.table([[value] for value in row], ["cell", "part", "content", "low", "high"])
 
-        dealt = usable.withColumn("shard", _dealt("id", shards)).groupBy("shard")
-        built = dealt.applyInArrow(build, "shard long, content binary")
-        table = Workspace(rows.sparkSession, "index").table(built, maxRecordsPerFile=4)
-    return VectorIndex(table, shards, dimensions or 0, projections)
+        placed = _with_cells(usable, projection, count, cells)
+        dealt = spread_by(placed.withColumn("part", _dealt(F.lit(parts))), "cell", "part")
+        built = dealt.groupBy("cell", "part").applyInArrow(build, _SHARDS)
+        table = Workspace(rows.sparkSession, "index").table(built, maxRecordsPerFile=1)
+    return VectorIndex(table, projection, _cell_boxes(table, cells, projections), parts)
 
 
 def nearest_neighbours(
@@ -75,45 +111,107 @@ def nearest_neighbours(
     vectors if there are fewer than `k`. Queries are screened as in `build_index`; without queries
     or vectors the result is empty.
 
-    A task searches one shard for one block of queries. Shards are searched in growing waves, and
-    each query takes its k-th best score into the next, where it stops sooner and reports less.
+    A query visits cells nearest first, in growing waves. It takes its k-th best score into each
+    wave, and is sent only to the cells within its stopping radius. A task searches one shard for
+    one block of queries, so a cell that many of them visit is searched by many tasks.
     """
-    spark, quantile = queries.sparkSession, chi_square_quantile(confidence, index.projections)
-    dimensions = index.dimensions
+    spark, projection, boxes = queries.sparkSession, index.projection, index.boxes
+    quantile = chi_square_quantile(confidence, projection.matrix.shape[1])
+    shared_boxes = per_worker(spark, lambda: boxes)
 
     def search(stored: pa.Table, asked: pa.Table) -> pa.Table:
         ids, best = asked["id"].to_numpy(), Leaders(asked["floor"].to_numpy(), k)
         if len(stored) and len(asked):
             shard = IndexShard.from_bytes(stored["content"][0].as_py())
-            shard.search(ids, _matrix(asked["vector"], dimensions), best, quantile)
+            vectors = _matrix(asked["vector"].combine_chunks(), projection)
+            shard.search(ids, vectors, projection, best, quantile)
         numbers, found, scores = best.settle()
         return pa.table({"query_id": ids[numbers], "vec_id": found, "score": scores})
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     best = spark.createDataFrame([], _FOUND).limit(0).withColumn("rank", rank)
     with Workspace(spark, "search") as work:
-        screened = _usable(queries, vec_id, vector)
-        comparable = screened.withColumn("vector", F.slice("vector", 1, dimensions))
-        usable = work.table(comparable.where(_is_nonzero(F.col("vector"))))
-        blocks, first = max(1, -(-usable.count() // block_queries)), 0
-        while first < index.shards:
-            end = min(index.shards, max(1, first) * _WAVE_GROWTH)
-            floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score")
-            asked = usable.join(floors, "id", "left").select(
-                _each(first, end).alias("shard"),
-                _dealt("id", blocks).alias("block"),
-                F.coalesce("score", F.lit(-np.inf)).alias("floor"),
-                "id",
-                "vector",
-            )
-            wave = index.table.where(F.col("shard").between(first, end - 1))
-            cells = wave.withColumn("block", _each(0, blocks)).groupBy("shard", "block")
-            found = cells.cogroup(asked.groupBy("shard", "block")).applyInArrow(search, _FOUND)
-            ranked = found.unionByName(best.drop("rank")).withColumn("rank", rank)
-            best, first = work.table(ranked.where(F.col("rank") <= k)), end
+        comparable = F.slice("vector", 1, len(projection.matrix) - 1)
+        screened = _usable(queries, vec_id, vector).withColumn("vector", comparable)
+        usable, ranks = work.table(screened.where(_is_nonzero(F.col("vector")))), slice(0, 1)
+        while ranks.start < len(boxes):
+            floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+            asked = usable.join(floors, "id", "left").fillna(-np.inf, "floor")
+            cells = _cells_in_reach(projection, shared_boxes, quantile, ranks)
+            routed = work.table(asked.withColumn("cells", cells))
+            if (tasks := _shards_beside_queries(index, routed, block_queries)) is None:
+                break
+            found = tasks.applyInArrow(search, _FOUND).unionByName(best.drop("rank"))
+            best = work.table(found.withColumn("rank", rank).where(F.col("rank") <= k))
+            ranks = slice(ranks.stop, ranks.stop * _WAVE_GROWTH)
         return kept(best.select("query_id", "rank", "vec_id", "score"), "neighbours")
 
 
+def _with_cells(usable: DataFrame, projection: Projection, count: int, cells: int) -> DataFrame:
+    def nudged(ids: pa.Array, vectors: pa.Array) -> np.ndarray:
+        nudges = mixed(ids.to_numpy().astype(np.uint64)) * 2.0**-84
+        return projection.points(_matrix(vectors, projection)) + nudges[:, None]
+
+    @F.arrow_udf("binary")
+    def point_of(ids: pa.Array, vectors: pa.Array) -> pa.Array:
+        return binary_rows(nudged(ids, vectors))
+
+    drawn = usable.where(_dealt(F.lit(max(1, count))) < (cells > 1) * cells * SAMPLES_PER_CELL)
+    sample = drawn.select(point_of("id", "vector")).toArrow()[0].combine_chunks()
+    top = TreeTop.build(byte_matrix(sample, 8 * projection.matrix.shape[1]).view(float), cells)
+
+    @F.arrow_udf("long")
+    def cell_of(ids: pa.Array, vectors: pa.Array) -> pa.Array:
+        return pa.array(top.cells(nudged(ids, vectors)))
+
+    return usable.withColumn("cell", cell_of("id", "vector"))
+
+
+def _cell_boxes(shards: DataFrame, cells: int, projections: int) -> np.ndarray:
+    """The box around each cell's points. That of an empty cell lies infinitely far away."""
+    corners = [
+        F.array(*(bound(F.col(name)[axis]) for axis in range(projections)))
+        for name, bound in (("low", F.min), ("high", F.max))
+    ]
+    boxes = np.full((cells, 2, projections), np.inf)
+    for cell, *box in shards.groupBy("cell").agg(*corners).collect():
+        boxes[cell] = box
+    return boxes
+
+
+def _cells_in_reach(
+    projection: Projection, boxes: Callable[[], np.ndarray], quantile: float, ranks: slice
+) -> Column:
+    """Of a query's cells by distance, those with these `ranks` that its ``floor`` leaves open."""
+
+    @F.arrow_udf("array<long>")
+    def cells(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+        queries, reached = _matrix(vectors, projection), []
+        radii = stopping_radii(floors.to_numpy(), projection.scales(queries), quantile)
+        for centre, radius in zip(projection.centres(queries), radii):
+            distances = box_distances(boxes(), centre)
+            chosen = np.argsort(distances, kind="stable")[ranks]
+            reached.append(chosen[distances[chosen] <= radius])
+        return pa.array(reached, pa.list_(pa.int64()))
+
+    return cells("vector", "floor")
+
+
+def _shards_beside_queries(index: VectorIndex, routed: DataFrame, block_queries: int):
+    """Each visited shard grouped with every block of its visitors, or None without any visit."""
+    visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
+    visitors = dict(visits.groupBy("cell").count().collect())
+    if not visitors:
+        return None
+    counts = [-(-visitors.get(cell, 0) // block_queries) for cell in range(len(index.boxes))]
+    blocks = constant(counts, "array<long>")[F.col("cell").cast("int")]
+    keys = ("cell", "part", "block")
+    stored = index.table.where(F.col("cell").isin(*visitors)).withColumn("block", _each(blocks))
+    asked = visits.withColumn("block", _dealt(blocks)).withColumn("part", _each(F.lit(index.parts)))
+    stored, asked = (spread_by(side, *keys).groupBy(*keys) for side in (stored, asked))
+    return stored.cogroup(asked)
+
+
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     values = F.col(vector).cast("array<double>")
     finite = F.forall(values, lambda value: value.isNotNull() & is_finite(value))
@@ -125,16 +223,16 @@ def _is_nonzero(values: Column) -> Column:
     return F.exists(values, lambda value: value != 0)
 
 
-def _dealt(key: str, parts: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(max(1, parts)))
+def _dealt(count: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), count)
 
 
-def _each(first: int, end: int) -> Column:
-    return F.explode(F.sequence(F.lit(first).cast("long"), F.lit(end - 1)))
+def _each(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
 
-def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    vectors = vectors.combine_chunks()
+def _matrix(vectors: pa.Array, projection: Projection) -> np.ndarray:
+    dimensions = len(projection.matrix) - 1
     matrix = np.zeros((len(vectors), dimensions))
     matrix[np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
     return matrix

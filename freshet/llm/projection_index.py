@@ -1,4 +1,4 @@
-"""One shard of a vector index: a kd-tree over a few Gaussian projections.
+"""The parts of a vector index: a kd-tree over a few Gaussian projections, cut into shards.
 
 The search is that of SRS (Sun et al., 2014). A squared distance among m Gaussian projections is
 the true one times a chi-square variable with m degrees of freedom. So once the projected search
@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-LEAF_SIZE = 128
+LEAF_SIZE = 48
 
 # Far above the rounding error of products of unit vectors.
 _ROUNDING = 1e-11
@@ -59,28 +59,84 @@ class Leaders:
         return self._parts[0]
 
 
-class IndexShard(NamedTuple):
-    """Vectors in the leaf order of a balanced kd-tree, whose node n has children 2n and 2n + 1.
+class Projection(NamedTuple):
+    """The Gaussian projection that all shards of an index share.
 
     Vectors are divided by the `longest` and lifted onto the unit sphere by one more coordinate,
     which makes the largest inner product the smallest distance (Bachrach et al., 2014).
     """
 
+    matrix: np.ndarray
+    longest: float
+
+    def points(self, vectors: np.ndarray) -> np.ndarray:
+        """Where stored vectors lie."""
+        shrunk = vectors / self.longest
+        lifts = np.sqrt((1 - (shrunk**2).sum(axis=1)).clip(0))
+        return np.column_stack([shrunk, lifts]) @ self.matrix
+
+    def centres(self, queries: np.ndarray) -> np.ndarray:
+        """Where searches for non-zero queries start."""
+        return queries / np.linalg.norm(queries, axis=1)[:, None] @ self.matrix[:-1]
+
+    def scales(self, queries: np.ndarray) -> np.ndarray:
+        """The highest score that each query could have."""
+        return np.linalg.norm(queries, axis=1) * self.longest
+
+
+def stopping_radii(floors: np.ndarray, scales: np.ndarray, quantile: float) -> np.ndarray:
+    """Each query's k-th best squared distance times `quantile`: how far it still has to look."""
+    return quantile * ((2 - 2 * floors / scales).clip(0) + _ROUNDING)
+
+
+def box_distances(boxes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distances from centres to boxes, each given by its low and its high corner."""
+    outside = np.maximum(boxes[..., 0, :] - centres, centres - boxes[..., 1, :]).clip(0)
+    return (outside**2).sum(axis=-1)
+
+
+class TreeTop(NamedTuple):
+    """The top of the kd-tree, which cuts space into *cells*. Cut n lies just before cell n."""
+
+    axes: np.ndarray
+    cuts: np.ndarray
+
+    @classmethod
+    def build(cls, sample: np.ndarray, cells: int) -> "TreeTop":
+        """Cut a sample of points along widest axes into cells of even size."""
+        top, pending = cls(np.zeros(cells, int), np.zeros(cells)), [(0, cells, sample)]
+        while pending:
+            first, end, own = pending.pop()
+            if (middle := (first + end) // 2) > first and len(own):
+                top.axes[middle] = axis = np.ptp(own, axis=0).argmax()
+                top.cuts[middle] = np.quantile(own[:, axis], (middle - first) / (end - first))
+                is_above = own[:, axis] > top.cuts[middle]
+                pending += [(first, middle, own[~is_above]), (middle, end, own[is_above])]
+        return top
+
+    def cells(self, points: np.ndarray) -> np.ndarray:
+        """The cell of each point."""
+        first, end = np.zeros(len(points), int), np.full(len(points), len(self.cuts))
+        for _ in range(len(self.cuts).bit_length()):
+            middle = (first + end) // 2
+            is_above = points[np.arange(len(points)), self.axes[middle]] > self.cuts[middle]
+            first, end = np.where(is_above, middle, first), np.where(is_above, end, middle)
+        return first
+
+
+class IndexShard(NamedTuple):
+    """Vectors in the leaf order of a balanced kd-tree, whose node n has children 2n and 2n + 1."""
+
     ids: np.ndarray
     vectors: np.ndarray
-    longest: float
-    projection: np.ndarray
     points: np.ndarray
     boxes: np.ndarray
 
     @classmethod
-    def build(cls, ids: np.ndarray, vectors: np.ndarray, projections: int, seed) -> "IndexShard":
-        """Project non-zero vectors and split them at the median of the widest axis, repeatedly."""
-        norms = np.linalg.norm(vectors, axis=1)
-        lifted = np.column_stack([vectors / norms.max(), np.sqrt(1 - (norms / norms.max()) ** 2)])
-        projection = np.random.default_rng(seed).standard_normal((lifted.shape[1], projections))
-        points, order = lifted @ projection, np.arange(len(ids))
-        boxes = np.zeros((4 * (len(ids) // LEAF_SIZE + 1), 2, projections))
+    def build(cls, ids: np.ndarray, vectors: np.ndarray, projection: Projection) -> "IndexShard":
+        """Project the vectors and split them at the median of the widest axis, repeatedly."""
+        points, order = projection.points(vectors), np.arange(len(ids))
+        boxes = np.zeros((4 * (len(ids) // LEAF_SIZE + 1), 2, points.shape[1]))
         pending = [(1, 0, len(ids))]
         while pending:
             node, start, end = pending.pop()
@@ -90,7 +146,7 @@ class IndexShard(NamedTuple):
                 widest = own[:, np.ptp(own, axis=0).argmax()]
                 order[start:end] = order[start:end][np.argsort(widest, kind="stable")]
                 pending += [(2 * node, start, middle), (2 * node + 1, middle, end)]
-        return cls(ids[order], vectors[order], norms.max(), projection, points[order], boxes)
+        return cls(ids[order], vectors[order], points[order], boxes)
 
     def to_bytes(self) -> bytes:
         np.savez(stored := io.BytesIO(), **self._asdict())
@@ -100,58 +156,63 @@ class IndexShard(NamedTuple):
     def from_bytes(cls, stored: bytes) -> "IndexShard":
         return cls(**np.load(io.BytesIO(stored)))
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, best: Leaders, quantile: float) -> int:
-        """Verify projected neighbours ring by ring, until each query passes the stopping test.
-
-        A query stops when its squared radius is `quantile` times its k-th best squared distance.
-        Vectors with the query's own id are passed over. Returns the number of pairs verified.
+    def search(
+        self,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        projection: Projection,
+        best: Leaders,
+        quantile: float,
+    ) -> int:
+        """Widen each query's projected radius until it passes the stopping test.
+
+        When the radius first takes in a point of a leaf, that leaf is verified, as one product of
+        matrices and never again. Vectors with the query's own id are passed over. Returns the
+        number of pairs that were multiplied.
         """
-        norms = np.linalg.norm(queries, axis=1)
-        centres, scales = queries / norms[:, None] @ self.projection[:-1], norms * self.longest
-        everything = self._box_distances(1, centres)[1]
-        landmarks = _squared_distances(centres, self.points[::LEAF_SIZE])
-        inner = np.full(len(ids), -1.0)
-        outer = np.quantile(landmarks, 0.02, axis=1).clip(0) + _ROUNDING
-        active, verified = np.arange(len(ids)), 0
+        centres, scales = projection.centres(queries), projection.scales(queries)
+        everything = (abs(self.boxes[1] - centres[:, None]).max(axis=1) ** 2).sum(axis=1)
+
+        def far_enough() -> np.ndarray:
+            return np.minimum(stopping_radii(best.floors, scales, quantile), everything + _ROUNDING)
+
+        landmark = _squared_distances(centres, self.points[::LEAF_SIZE]).min(axis=1)
+        closely = np.minimum(np.maximum(landmark / 16, everything / 4**8), far_enough())
+        radii = np.where(np.isfinite(best.floors), far_enough(), closely) + _ROUNDING
+        is_verified = np.zeros((len(self.boxes), len(ids)), np.bool_)
+        active, products = np.arange(len(ids)), 0
         while len(active):
-            for leaf, near in self._leaves(centres, active, inner, outer):
+            for node, leaf, near in self._leaves(centres, active, radii):
+                near = near[~is_verified[node, near]]
                 distances = _squared_distances(centres[near], self.points[leaf])
-                in_ring = (distances > inner[near, None]) & (distances <= outer[near, None])
-                verified += np.count_nonzero(in_ring)
-                floors = (best.floors[near] - _ROUNDING * scales[near])[:, None]
-                row, column = np.nonzero(in_ring & (queries[near] @ self.vectors[leaf].T >= floors))
+                near = near[distances.min(axis=1) <= radii[near]]
+                is_verified[node, near], scores = True, queries[near] @ self.vectors[leaf].T
+                products += scores.size
+                floors = best.floors[near] - _ROUNDING * scales[near]
+                row, column = np.nonzero(scores >= floors[:, None])
                 others = ids[near[row]] != self.ids[leaf][column]
                 asked, found = near[row[others]], leaf.start + column[others]
                 # Summing from left to right gives equal vectors exactly equal scores.
-                scores = np.cumsum(queries[asked] * self.vectors[found], axis=1)[:, -1]
-                best.offer(asked, self.ids[found], scores.copy())
+                exact = np.cumsum(queries[asked] * self.vectors[found], axis=1)[:, -1]
+                best.offer(asked, self.ids[found], exact.copy())
             best.settle()
-            kth_distance = (2 - 2 * best.floors / scales).clip(0)
-            enough = np.minimum(quantile * kth_distance, everything) + _ROUNDING
-            active = active[outer[active] < enough[active]]
-            inner, outer = outer, np.minimum(4 * outer, enough)
-        return verified
+            enough = far_enough()
+            active, radii = active[radii[active] < enough[active]], np.minimum(4 * radii, enough)
+        return products
 
     def _leaves(
-        self, centres: np.ndarray, active: np.ndarray, inner: np.ndarray, outer: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray]]:
-        """Walk the tree once for all queries: each leaf, with those whose ring meets its box."""
+        self, centres: np.ndarray, active: np.ndarray, radii: np.ndarray
+    ) -> Iterator[tuple[int, slice, np.ndarray]]:
+        """Walk the tree once for all queries: each leaf, with those whose radius meets its box."""
         pending = [(1, 0, len(self.ids), active)]
         while pending:
             node, start, end, near = pending.pop()
-            nearest, farthest = self._box_distances(node, centres[near])
-            near = near[(nearest <= outer[near]) & (farthest >= inner[near])]
+            near = near[box_distances(self.boxes[node], centres[near]) <= radii[near]]
             middle = (start + end) // 2
             if len(near) and end - start > LEAF_SIZE:
                 pending += [(2 * node, start, middle, near), (2 * node + 1, middle, end, near)]
             elif len(near):
-                yield slice(start, end), near
-
-    def _box_distances(self, node: int, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The squared distances to the nearest and the farthest point of a node's box."""
-        below, above = self.boxes[node, 0] - centres, centres - self.boxes[node, 1]
-        nearest, farthest = np.maximum(below, above).clip(0), np.minimum(below, above)
-        return (nearest**2).sum(axis=1), (farthest**2).sum(axis=1)
+                yield node, slice(start, end), near
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
