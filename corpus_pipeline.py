@@ -19,27 +19,49 @@ from freshet.sources.scratch import Workspace
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those in which no language has half of the words."""
+    """Drop texts without letters, and those in which no language has half of the words.
+
+    Null and empty texts go. If no row has both a ``lang`` and a letter, nothing can be learned and
+    all texts with a letter stay. Texts of any length are read whole. Rows that stay are unchanged,
+    also repeated ones, those with a null id and any extra columns. An empty table stays empty.
+    """
     return keep_identified(docs, train_tagger(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id from every group of copies and near copies."""
+    """Keep the document with the least id from every group of copies and near copies.
+
+    Null and blank texts are copies of nothing, and rows with a null id stay. Of rows that share an
+    id, the one with the greatest text stays. Texts of any length are compared whole. Extra columns
+    are unchanged, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, Likeness(percent=80, shingle_words=5))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out benchmark passages, and drop documents that consist mostly of them."""
+    """Cut out benchmark passages, and drop documents that consist mostly of them.
+
+    Every row is judged alone on its whole text, whatever its id. Null and empty texts stay.
+    ``n_chars`` is measured anew, other columns are unchanged, and an empty table stays empty.
+    """
     return _remeasured(remove_overlaps(docs, queries.read_table(spark, sf_dir, "benchmark")))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials and random-looking tokens by a mark."""
+    """Replace credentials and random-looking tokens by a mark.
+
+    Every row stays, repeated ones too, and its whole text is searched. A null text stays null.
+    ``n_chars`` is measured anew, other columns are unchanged, and an empty table stays empty.
+    """
     return _remeasured(redact_secrets(docs, train_randomness_model(labelled_samples(docs))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack, giving one row per piece with its ids and its place in a sequence."""
+    """Tokenize and pack, giving one row per piece with its ids and its place in a sequence.
+
+    A null or empty text is the end id alone, and a long one is cut into pieces. Rows with a null or
+    repeated id are packed like others. Extra columns are dropped; an empty table gives no pieces.
+    """
     tokenizer = tokenizer_path(queries.PACKING_TOKENIZER)
     return queries.with_checksums(pack_documents(docs, tokenizer, queries.PACKING_END_ID))
 
