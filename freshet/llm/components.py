@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshet.operators.joins import salted_join
 from freshet.sources.scratch import Workspace
 
 LINKS = "a long, b long"
@@ -22,8 +23,8 @@ def connected_components(links: DataFrame, result: Workspace) -> DataFrame:
     In each round tasks contract their share of the links into stars, and each link is then moved
     to the least id that its lower end knows. Paths halve in this way, so rounds are few. Links are
     dealt by their higher end, which spreads a large star over all tasks; its centre meets them
-    only in a partial aggregate and in a join that adaptive execution splits. Every round is
-    written to the shared folder, and the answer to the workspace `result`.
+    only in a partial aggregate and in a salted join. Every round is written to the shared folder,
+    and the answer to the workspace `result`.
     """
     links = links.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
     with Workspace(links.sparkSession, "components") as work:
@@ -33,7 +34,7 @@ def connected_components(links: DataFrame, result: Workspace) -> DataFrame:
             known = work.table(ends.agg(F.min("b").alias("component"), F.max("b").alias("rival")))
             if known.where("component <> rival").isEmpty():
                 return result.table(known.drop("rival"))
-            moved = stars.join(known.hint("merge"), F.col("b") == F.col("node"))
+            moved = salted_join(stars, known.selectExpr("node AS b", "component"), "b", salt_on="a")
             links = moved.selectExpr("a", "component AS b")
 
 

@@ -9,9 +9,10 @@
 4. Members of a large family that did not reach the anchor are *stragglers*. Counting the shingles
    that each member has alone shows, in linear time, which of them are too *distinctive* to be
    linked with each other, such as pages that share only a template.
-5. Pairs with a straggler and with at most one distinctive member are compared block by block. Only
-   this step grows faster than the input.
-6. The confirmed links are closed into components.
+5. A family that is still crowded is split by its members' rarest shingles; see `crowds`.
+6. In each group, pairs with a straggler and with at most one distinctive member are compared block
+   by block. This grows faster than the input only for a crowd that no shingle divides.
+7. The confirmed links are closed into components.
 """
 
 from collections.abc import Iterator
@@ -27,10 +28,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from freshet.functions.numbers import or_zero
 from freshet.llm.columns import by_name, text_of, unused_name
 from freshet.llm.components import LINKS, connected_components, least_reachable, stars_of
+from freshet.llm.crowds import seats_in_groups
 from freshet.llm.lsh_forest import Forest, candidate_pairs
 from freshet.llm.shingles import ShingleSets, similar_pairs
 from freshet.llm.words import binary_rows, slices
 from freshet.llm.workers import limit_batches
+from freshet.operators.joins import look_up, restrict_to
 from freshet.operators.tasks import spread_by
 from freshet.sources.scratch import Workspace, kept
 
@@ -83,7 +86,8 @@ def duplicate_groups(
     component is the least id that links lead to, and that document is the one kept.
 
     Rows that share an id are one document, linked through any of its texts and with the size of
-    the largest. Rows with a null id are left out, and other columns are ignored.
+    the largest. Rows with a null id are left out, other columns are ignored, and an empty table
+    gives no rows. A worker needs some twenty times the size of the longest text.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
     rows = rows.where("doc_id IS NOT NULL")
@@ -98,14 +102,17 @@ def duplicate_groups(
             )
         )
         originals = distinct.where("copies > 1").selectExpr("fingerprint", "doc_id AS b")
-        # Adaptive execution splits a large group of copies in this join.
-        equal = filled.join(originals.hint("merge"), "fingerprint").selectExpr("doc_id AS a", "b")
+        named = filled.selectExpr("fingerprint", "doc_id AS a")
+        equal = look_up(named, originals, "fingerprint", salt_on="a").select("a", "b")
 
         families = _families(distinct, likeness, work)
         members = work.table(_confirmed_in_blocks(rows.join(families, "doc_id"), likeness))
         links = equal.union(members.select("doc_id", "reached"))
         undecided = work.table(_within_reach(members, likeness.percent, work))
-        links = links.union(work.table(_links_of_stragglers(undecided, likeness)))
+        if not undecided.isEmpty():
+            seats = seats_in_groups(undecided, likeness.percent, likeness.block_documents, work)
+            seated = work.table(undecided.drop("slack").join(seats, "key"))
+            links = links.union(work.table(_links_of_stragglers(seated, likeness, work)))
         components = connected_components(links, work).withColumnRenamed("node", "doc_id")
 
         sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
@@ -161,7 +168,7 @@ def _families(distinct: DataFrame, likeness: Likeness, work: Workspace) -> DataF
             likeness.blocks(F.col("n_shingles")).alias("blocks"),
         )
     )
-    return work.table(labels.join(work.table(plans).hint("merge"), "family"))
+    return work.table(look_up(labels, work.table(plans), "family", salt_on="doc_id"))
 
 
 def _confirmed_in_blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -201,11 +208,12 @@ def _within_reach(members: DataFrame, percent: int, work: Workspace) -> DataFram
     Linked sets differ in at most a fixed share of their summed sizes, and they do differ in every
     change that one of them has alone in the family. A member's *slack* is its part of that
     allowance less such changes, so no link is lost where two slacks add up to less than zero.
-    One with negative slack ``is_distinctive``. The anchor has met everyone, and is left out.
+    One with negative ``slack`` is distinctive. The anchor has met everyone, and is left out.
     """
     large = members.where("size(changes) > 0").withColumn("key", F.xxhash64("doc_id", "changes"))
-    unsettled = large.where("NOT is_anchored").select("family").distinct()
-    others = large.join(unsettled.hint("merge"), "family", "left_semi")
+    unsettled = work.table(large.where("NOT is_anchored").select("family").distinct())
+    others = spread_by(restrict_to(large, unsettled, "family", salt_on="key"), "key")
+    others = others.dropDuplicates(["key"])
     alone = (
         others.select("family", "key", F.explode("changes").alias("shingle"))
         .groupBy("family", "shingle")
@@ -221,14 +229,13 @@ def _within_reach(members: DataFrame, percent: int, work: Workspace) -> DataFram
         F.max("slack").alias("of_any"),
         F.max(F.when(~F.col("is_anchored"), F.col("slack"))).alias("of_straggler"),
     )
-    paired = slacks.join(most.hint("merge"), "family")
+    paired = look_up(slacks, work.table(most), "family", salt_on="key")
     hopeful = paired.where("slack + if(is_anchored, of_straggler, of_any) >= 0")
-    marks = hopeful.select("key", (F.col("slack") < 0).alias("is_distinctive")).distinct()
-    return large.join(marks, "key").drop("key")
+    return others.join(hopeful.select("key", "slack"), "key")
 
 
-def _links_of_stragglers(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Compare a family's blocks in pairs, unless both are anchored or both are distinctive."""
+def _links_of_stragglers(members: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
+    """Compare a group's blocks in pairs, unless both are anchored or both are distinctive."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pandas().itertuples(False, None))
@@ -238,18 +245,22 @@ def _links_of_stragglers(members: DataFrame, likeness: Likeness) -> DataFrame:
             yield stars_of(np.array(reached), *pairs)
 
     # Each of the two traits is a bit of a member's kind, and a block's number ends in those bits.
-    members = members.withColumn("kind", F.expr("int(is_anchored) + 2 * int(is_distinctive)"))
+    members = members.withColumn("kind", F.expr("int(is_anchored) + 2 * int(slack < 0)"))
     sizes = (F.when(F.col("kind") == kind, F.size("changes")) for kind in range(4))
-    plans = members.groupBy("family").agg(F.array(*map(likeness.blocks, sizes)).alias("blocks"))
+    # A group no larger than a pair of blocks is compared whole, as a single block.
+    is_small = likeness.blocks(F.size("changes")) <= 2
+    blocks = F.when(is_small, F.lit([1])).otherwise(F.array(*map(likeness.blocks, sizes)))
+    plans = members.groupBy("group").agg(blocks.alias("blocks"))
     tiles = (
-        members.join(plans.hint("merge"), "family")
+        look_up(members, work.table(plans), "group", salt_on="key")
+        .withColumn("kind", F.expr("if(size(blocks) = 1, 0, kind)"))
         .withColumn("own", F.expr("4 * pmod(hash(doc_id), blocks[kind]) + kind"))
         .select("*", F.posexplode("blocks").alias("other_kind", "other_blocks"))
         .where("other_blocks > 0 AND kind & other_kind = 0")
         .withColumn("other", F.expr("explode(sequence(other_kind, 4 * other_blocks - 1, 4))"))
     )
     tiles = tiles.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    keys = ["family", "low", "high"]
+    keys = ["group", "low", "high"]
     dealt = spread_by(tiles.select(*keys, "reached", "n_shingles", "changes"), *keys)
     return dealt.sortWithinPartitions(*keys).mapInArrow(compare, LINKS)
 
