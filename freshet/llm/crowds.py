@@ -21,6 +21,10 @@ from freshet.sources.scratch import Workspace
 # A group is crowded if pairing its blocks would send each member about this many times.
 CROWDED = 3
 
+# Listing atoms shuffles every shingle three times, in rows of four times its size. So a family is
+# left whole unless pairing its blocks would cost more than that.
+WORTH_ATOMS = 12
+
 # Groups that are crowded after this many splits are compared block by block all the same.
 MAX_SPLITS = 6
 
@@ -28,14 +32,15 @@ MAX_SPLITS = 6
 def seats_in_groups(members: DataFrame, percent: int, block: int, work: Workspace) -> DataFrame:
     """Rows of ``group``, ``key`` and ``slack``. Two members that may be linked share a group.
 
-    Members have a ``family``, a unique ``key``, ``changes``, ``is_anchored`` and ``slack``. In that
+    Members have a ``family``, a ``key``, ``changes``, ``is_anchored`` and ``slack``. In that
     group the slacks of a linked pair add up to zero or more, unless both are anchored. A group is
     split only where that lowers the cost of comparing blocks of `block` members.
     """
     seats = members.selectExpr("family AS group", "key", "is_anchored", "slack", "0 AS place")
     sizes, atoms, settled = _sizes(seats, block, "group"), None, []
     for _ in range(MAX_SPLITS):
-        crowded = work.table(sizes.where(f"cost > {CROWDED} * seats AND has_atoms"))
+        sends = WORTH_ATOMS if atoms is None else CROWDED
+        crowded = work.table(sizes.where(f"cost > {sends} * seats AND has_atoms"))
         if crowded.isEmpty():
             break
         inside = look_up(seats, crowded.select("group", "most_slack"), "group", salt_on="key")

@@ -175,6 +175,7 @@ def _confirmed_in_blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Compare the full sets within each block, giving rows of `_MEMBERS`."""
 
     def confirm_block(block: list[tuple[dict, np.ndarray]]) -> Iterator[tuple]:
+        block = list({(row["doc_id"], own.tobytes()): (row, own) for row, own in block}.values())
         plan, sets = block[0][0], [shingles for _, shingles in block]
         ids, sizes = np.array([(row["doc_id"], len(shingles)) for row, shingles in block]).T
         anchor = np.argmax(ids == plan["anchor"])
@@ -212,8 +213,7 @@ def _within_reach(members: DataFrame, percent: int, work: Workspace) -> DataFram
     """
     large = members.where("size(changes) > 0").withColumn("key", F.xxhash64("doc_id", "changes"))
     unsettled = work.table(large.where("NOT is_anchored").select("family").distinct())
-    others = spread_by(restrict_to(large, unsettled, "family", salt_on="key"), "key")
-    others = others.dropDuplicates(["key"])
+    others = restrict_to(large, unsettled, "family", salt_on="key")
     alone = (
         others.select("family", "key", F.explode("changes").alias("shingle"))
         .groupBy("family", "shingle")
@@ -231,7 +231,7 @@ def _within_reach(members: DataFrame, percent: int, work: Workspace) -> DataFram
     )
     paired = look_up(slacks, work.table(most), "family", salt_on="key")
     hopeful = paired.where("slack + if(is_anchored, of_straggler, of_any) >= 0")
-    return others.join(hopeful.select("key", "slack"), "key")
+    return large.join(hopeful.select("key", "slack"), "key")
 
 
 def _links_of_stragglers(members: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
