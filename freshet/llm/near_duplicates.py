@@ -33,7 +33,7 @@ from freshet.llm.lsh_forest import Forest, candidate_pairs
 from freshet.llm.shingles import ShingleSets, similar_pairs
 from freshet.llm.words import binary_rows, slices
 from freshet.llm.workers import limit_batches
-from freshet.operators.joins import look_up, restrict_to
+from freshet.operators.joins import fits_broadcast, look_up, restrict_to
 from freshet.operators.tasks import spread_by
 from freshet.sources.scratch import Workspace, kept
 
@@ -106,6 +106,8 @@ def duplicate_groups(
         equal = look_up(named, originals, "fingerprint", salt_on="a").select("a", "b")
 
         families = _families(distinct, likeness, work)
+        # If the members are few enough to broadcast, the texts of all others stay where they are.
+        families = families.hint("broadcast" if fits_broadcast(families) else "merge")
         members = work.table(_confirmed_in_blocks(rows.join(families, "doc_id"), likeness))
         links = equal.union(members.select("doc_id", "reached"))
         undecided = work.table(_within_reach(members, likeness.percent, work))
