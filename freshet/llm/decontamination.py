@@ -1,11 +1,12 @@
 """Finding and removing the passages that training texts share with benchmark items."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from freshet.llm.benchmark_matcher import MATCHES, BenchmarkMatcher, OverlapLimits
 from freshet.llm.columns import (
@@ -16,14 +17,21 @@ from freshet.llm.columns import (
     with_fields,
     without_spans,
 )
-from freshet.llm.window_filter import build_filter
+from freshet.llm.window_filter import build_filter, windows_of
 from freshet.llm.words import map_slices
-from freshet.llm.workers import per_worker
+from freshet.llm.workers import grouped, per_worker
+from freshet.operators.joins import look_up, salted_join
+from freshet.operators.tasks import spread_by
 from freshet.sources.scratch import Workspace, kept
 
 # A worker needs about 150 times this much memory for the automaton.
 SHARD_BYTES = 2 * 2**20
 
+# One copy of a shard's automaton reads texts of about this many times the shard's size.
+_LANE_SHARDS = 16
+
+_FOUND = pa.schema([("digest", pa.string()), MATCHES.field("hits")])
+
 
 def find_overlaps(
     docs: DataFrame,
@@ -39,10 +47,10 @@ def find_overlaps(
     ``n_words``, ``n_hit``, ``longest_match`` (the most hit words in a row), ``item_ids`` (as
     sorted, distinct strings) and ``spans`` (``start`` and exclusive ``end``, in code points).
 
-    The items are measured first and sent to the workers in shards of about `shard_bytes`. One
-    shard takes one pass over the documents and no shuffle. Any number of further shards take one
-    more pass together: a `WindowFilter` sets aside the texts that may match, their automata read
-    only those, and the hits are joined back. The size of the shards changes no result.
+    The items are measured first and cut into shards of about `shard_bytes`. The first is sent to
+    every worker, and takes one pass over the documents and no shuffle. Any number of further shards
+    take one more pass together and never reach the driver: a text travels only to the shards with
+    which it may share a window. The size of the shards changes no result.
 
     Null texts have no words, and items without words match nothing. An item with a null id hits
     but is not listed. Every row is kept, columns with the added names are replaced, and an empty
@@ -93,7 +101,7 @@ def _with_overlap(
     if shards > 1:
         later = items.withColumn("shard", shard).where("shard > 0")
         texts = docs.select(content.alias("text"))
-        found = _later_hits(texts, later, range(1, shards), limits, size).toDF(key, others)
+        found = _later_hits(texts, later, limits, shard_bytes, size).toDF(key, others)
         # Copies of a text share a key. Adaptive execution splits their side of this join.
         rows = rows.withColumn(key, F.sha2(content, 256)).join(found.hint("merge"), key, "left")
         hits = F.concat(hits, F.coalesce(others, F.array()))
@@ -123,12 +131,16 @@ def _matcher(items: DataFrame, limits: OverlapLimits) -> Callable[[Column], Colu
 
 
 def _later_hits(
-    texts: DataFrame, items: DataFrame, shards: range, limits: OverlapLimits, filter_bytes: int
+    texts: DataFrame, items: DataFrame, limits: OverlapLimits, shard_bytes: int, filter_bytes: int
 ) -> DataFrame:
-    """For each text that any of these shards of the items hits, its ``digest`` and their hits."""
+    """For each text that any ``shard`` of the items hits, its ``digest`` and their hits.
+
+    A `WindowFilter` sets aside the distinct texts that may match. The hashes that it let pass are
+    joined to those of the items' windows, which tells the shards that each text has to visit.
+    """
     spark = texts.sparkSession
-    with Workspace(spark, "suspects") as work, Workspace(spark, "hits") as results:
-        items = work.table(items.repartition("shard"), "shard")
+    with Workspace(spark, "suspects") as work:
+        items = work.table(items)
         windows = build_filter(items, limits, filter_bytes)
         screen = per_worker(spark, lambda: windows)
 
@@ -138,9 +150,50 @@ def _later_hits(
 
         suspects = texts.where(may_match("text")).withColumn("digest", F.sha2("text", 256))
         suspects = work.table(suspects.dropDuplicates(["digest"]))
-        for number in shards:
-            matcher = _matcher(items.where(F.col("shard") == number), limits)
-            hits = with_fields(suspects, matcher(F.col("text"))).select("digest", "hits")
-            results.table(hits.where("hits IS NOT NULL"))
-        found = results.union(hits.schema.toDDL()).groupBy("digest")
-        return kept(found.agg(F.collect_list("hits").alias("hits")), "overlaps")
+        sized = suspects.withColumn("bytes", F.octet_length("text"))
+        asked = work.table(_per_window(sized, lambda batch: screen().passing(batch)))
+        held = _per_window(items.drop("item_id"), partial(windows_of, limits=limits)).distinct()
+        visits = salted_join(asked, held, "window", salt_on="digest").drop("window")
+        visits = work.table(visits.distinct())
+
+        needed = F.ceil(F.sum("bytes") / (_LANE_SHARDS * shard_bytes)).alias("lanes")
+        lanes = work.table(visits.groupBy("shard").agg(needed))
+        dealt = _in_lanes(items, suspects, visits, lanes)
+        found = dealt.mapInArrow(partial(_match_lanes, limits), from_arrow_schema(_FOUND))
+        return kept(found.groupBy("digest").agg(F.collect_list("hits").alias("hits")), "overlaps")
+
+
+def _per_window(rows: DataFrame, hashes_of: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """The rows once for each distinct ``window`` hash of their ``text``, which is left out."""
+
+    @F.arrow_udf("array<long>")
+    def hashes(texts: pa.Array) -> pa.Array:
+        return map_slices(hashes_of, texts)
+
+    return rows.withColumn("window", F.explode(F.array_distinct(hashes("text")))).drop("text")
+
+
+def _in_lanes(items: DataFrame, texts: DataFrame, visits: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Each shard's visiting texts, split over its ``lanes``, behind a copy of its items in each."""
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    copies = items.join(lanes, "shard").withColumn("lane", every_lane)
+    routes = look_up(visits, lanes, "shard", salt_on="digest")
+    routes = routes.select("digest", "shard", F.pmod(F.xxhash64("digest"), "lanes").alias("lane"))
+    both = copies.drop("lanes").unionByName(texts.join(routes, "digest"), allowMissingColumns=True)
+    both = both.withColumn("is_text", F.isnotnull("digest").cast("long"))
+    return spread_by(both, "shard", "lane").sortWithinPartitions("shard", "lane", "is_text")
+
+
+def _match_lanes(
+    limits: OverlapLimits, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Build each lane's automaton from its items, and stream its texts through it."""
+    for (_, _, is_text), group in grouped(batches, "shard", "lane", "is_text"):
+        if not is_text:
+            # The last lane's automaton is released first, so that only one is held at a time.
+            matcher = None
+            matcher = BenchmarkMatcher(pa.Table.from_batches(list(group)), limits)
+            continue
+        for batch in group:
+            hits = map_slices(matcher.match, batch["text"]).field("hits")
+            yield pa.record_batch([batch["digest"], hits], _FOUND).drop_null()

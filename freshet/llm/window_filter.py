@@ -1,6 +1,6 @@
-"""A Bloom filter of the windows of test items, which tells the texts that can match none."""
+"""Hashes of the windows of test items, and a Bloom filter that tells which texts can hold one."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,11 +30,7 @@ class WindowFilter:
     def add(self, items: pa.Array) -> None:
         """Add the windows of non-null items, and a mark for each length that they have."""
         words = split_words(items, ASCII_NON_ALPHANUMERIC)
-        counts = np.diff(words.firsts)
-        wanted = np.repeat([self.limits.window(count) for count in counts.tolist()], counts)
-        room = np.repeat(words.firsts[1:], counts) - np.arange(len(words.codes))
-        for length, hashes in _window_hashes(words, np.unique(wanted)):
-            windows = hashes[(wanted == length) & (room >= length)]
+        for length, _, windows in _item_windows(words, self.limits):
             keys = np.append(windows, np.uint64(length))
             for _ in range(_PROBES):
                 keys = mixed(keys)
@@ -42,13 +38,15 @@ class WindowFilter:
 
     def may_match(self, texts: pa.Array) -> pa.BooleanArray:
         """Whether each non-null text may hold a window."""
+        return pa.array(self.passing(texts).value_lengths().to_numpy() > 0)
+
+    def passing(self, texts: pa.Array) -> pa.ListArray:
+        """For each non-null text, the hashes of those runs of its words that may be windows."""
         words = split_words(texts, ASCII_NON_ALPHANUMERIC)
         longest = min(self.limits.words, np.diff(words.firsts).max(initial=0))
         lengths = 1 + self._held(np.arange(1, longest + 1, dtype=np.uint64))
-        suspects = np.zeros(len(texts), np.bool_)
-        for _, hashes in _window_hashes(words, lengths):
-            suspects[np.searchsorted(words.firsts, self._held(hashes), "right") - 1] = True
-        return pa.array(suspects)
+        held = ((self._held(hashes), hashes) for _, hashes in _window_hashes(words, lengths))
+        return _by_text(words, ((starts, hashes[starts]) for starts, hashes in held))
 
     def _held(self, keys: np.ndarray) -> np.ndarray:
         """The positions of the keys whose bits are all set. Most drop out at the first probe."""
@@ -92,6 +90,31 @@ def build_filter(items: DataFrame, limits: OverlapLimits, size_bytes: int) -> Wi
     return WindowFilter(bits.ravel(), limits)
 
 
+def windows_of(items: pa.Array, limits: OverlapLimits) -> pa.ListArray:
+    """For each non-null item, the hashes of its windows, as `WindowFilter.passing` gives them."""
+    words = split_words(items, ASCII_NON_ALPHANUMERIC)
+    return _by_text(words, (found[1:] for found in _item_windows(words, limits)))
+
+
+def _item_windows(words: Words, limits: OverlapLimits) -> Iterator[tuple]:
+    """Each length that the items' windows have, with the first words and hashes of those."""
+    counts = np.diff(words.firsts)
+    wanted = np.repeat([limits.window(count) for count in counts.tolist()], counts)
+    room = np.repeat(words.firsts[1:], counts) - np.arange(len(words.codes))
+    for length, hashes in _window_hashes(words, np.unique(wanted)):
+        starts = np.flatnonzero((wanted == length) & (room >= length))
+        yield length, starts, hashes[starts]
+
+
+def _by_text(words: Words, found: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.ListArray:
+    """Hashes, given with the words at which they start, as one list for each text."""
+    nothing = (np.zeros(0, np.intp), np.zeros(0, np.uint64))
+    starts, hashes = map(np.concatenate, zip(nothing, *found))
+    order = np.argsort(starts, kind="stable")
+    bounds = np.searchsorted(starts[order], words.firsts)
+    return pa.ListArray.from_arrays(bounds, hashes[order].view(np.int64))
+
+
 def _unpacked(stripe: pa.Scalar) -> np.ndarray:
     return np.frombuffer(stripe.as_buffer(), np.uint8)
 

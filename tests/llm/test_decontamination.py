@@ -3,12 +3,13 @@
 import hashlib
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from freshet.llm import decontamination
 from freshet.llm.benchmark_matcher import OverlapLimits
 from freshet.llm.decontamination import find_overlaps, remove_overlaps
 from freshet.llm.queries import contamination_report
@@ -77,6 +78,34 @@ def test_an_item_that_is_not_hit_lengthens_no_match(spark, shard_bytes):
     assert found.first()[2:6] == (10, 3, 3, ["1"])
 
 
+def test_a_text_visits_only_its_own_shards_and_a_busy_shard_is_split(spark, monkeypatch):
+    rng = random.Random(9)
+    items = [(n, " ".join(made_up_words(rng, 12, 10**7))) for n in range(200)]
+    # Every item is quoted once, and three of them by hundreds of different texts.
+    quoted = [*range(200), *[0, 1, 2] * 400]
+    texts = [f"page {number} quotes {items[own][1]}" for number, own in enumerate(quoted)]
+    fetched, dealt = [], []
+    in_lanes, matcher = decontamination._in_lanes, decontamination._matcher
+
+    def noting_lanes(*tables):
+        dealt.extend((rows := in_lanes(*tables)).where("is_text = 1").collect())
+        return rows
+
+    def noting_items(shard, limits):
+        fetched.append(shard.count())
+        return matcher(shard, limits)
+
+    monkeypatch.setattr(decontamination, "_in_lanes", noting_lanes)
+    monkeypatch.setattr(decontamination, "_matcher", noting_items)
+    benchmark = spark.createDataFrame(items, ITEMS)
+    rows = find_overlaps(frame(spark, texts), benchmark, shard_bytes=500).orderBy("doc_id")
+    assert [row[2:6] for row in rows.collect()] == brute_force(texts, items)
+    assert len(fetched) == 1 and fetched[0] < 20
+    assert len({row.shard for row in dealt}) > 30
+    assert len(dealt) == len({row.digest for row in dealt}) > 900
+    assert max(Counter((row.shard, row.lane) for row in dealt).values()) < 120
+
+
 def test_spans_are_cut_out_and_mostly_copied_texts_dropped(spark):
     passage = "A b, c d e f g h i j k l"
     filler = "😀 other words " * 5
@@ -97,6 +126,13 @@ def test_empty_tables(spark):
     assert find_overlaps(frame(spark, ["a b"]), items.limit(0)).first()[2:] == (2, 0, 0, [], [])
 
 
+@pytest.mark.parametrize("texts", [[], [None, "", "nothing in common"]])
+def test_shards_that_no_text_visits(spark, texts):
+    items = spark.createDataFrame([(n, f"item {n}") for n in range(9)] + [(None, None)], ITEMS)
+    found = find_overlaps(frame(spark, texts), items, shard_bytes=16)
+    assert [row.n_hit for row in found.collect()] == [0] * len(texts)
+
+
 def test_the_report_on_the_sample(spark, medium_data, sample_texts):
     table = pq.read_table(f"{medium_data}/benchmark.parquet").to_pydict()
     expected = brute_force(sample_texts.values(), zip(table["item_id"], table["text"]))
