@@ -32,8 +32,9 @@ def find_licenses(
 
     A notice has a ``label``, the number of its ``template``, the ``word`` (from 0) at which its
     first key phrase starts, and a ``score``: the IDF-weighted share of the template's words that
-    occur around it. A null or empty text has no words and no notices. Every row is kept, and
-    columns with the two added names are replaced.
+    occur around it. A null or empty text has no words and no notices, and a long one is scanned
+    whole by the task that holds its row. Every row is kept, repeated ones too, columns with the two
+    added names are replaced, and an empty table gives no rows.
     """
     scanner = _Scanner(TemplateIndex.of(templates), slack)
     lowered = F.lower(F.replace(text_of(text), F.lit(_KELVIN_SIGN), F.lit(_STAND_IN)))

@@ -90,7 +90,9 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text") ->
 
     Places count code points from 0, and the end is exclusive. Each pattern gives its leftmost
     matches that do not overlap, an assignment with its name. Spans of different kinds may overlap.
-    A null or empty text has none. Every row is kept, and a column named ``secrets`` is replaced.
+    A null or empty text has none, and a long one is scanned whole by the task that holds its row.
+    Every row is kept, repeated ones too, a column named ``secrets`` is replaced, and an empty table
+    gives no rows.
     """
     return with_fields(docs, F.struct(secret_spans(text_of(text), model).alias("secrets")))
 

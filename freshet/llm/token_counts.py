@@ -100,8 +100,10 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, text: str = "te
 
     Aho-Corasick lists the pieces that occur in a word, and a Viterbi pass over them carries the
     best score and its piece count. As in SentencePiece, a text is led by one extra space; apply
-    any other normalization beforehand. Null and empty texts have 0 tokens. Every row is kept, and
-    a column named ``n_tokens`` is replaced.
+    any other normalization beforehand. Null and empty texts have 0 tokens. Among paths with equal
+    scores the longest last piece wins. Every row is kept, repeated ones too, a column named
+    ``n_tokens`` is replaced, and an empty table gives no rows. A worker needs some twenty times the
+    size of the longest text, and a few hundred bytes for each character of the longest word.
     """
     counter = per_worker(docs.sparkSession, lambda: ViterbiCounter(vocabulary))
 
