@@ -6,11 +6,13 @@ first. A record may hold line breaks, so only at these positions can a file be c
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -48,17 +50,30 @@ def _write(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     store, root = open_store(location)
     rows = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
     for (path, header), parts in groupby(rows, itemgetter("path", "header")):
-        folder, offsets = f"{root}/{path}".rpartition("/")[0], []
-        store.create_dir(folder)
-        with store.open_output_stream(draft := f"{folder}/_draft-{uuid.uuid4().hex}") as file:
+        offsets = []
+        with _whole_or_nothing(store, f"{root}/{path}") as file:
             file.write(f"{header}\n".encode())
             for part in parts:
                 offsets.append(file.tell())
                 file.write(part["text"].encode())
-        store.move(draft, f"{root}/{path}")
         yield pa.record_batch([[path], [offsets]], _WRITTEN)
 
 
+@contextmanager
+def _whole_or_nothing(store: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A new draft that becomes the file at `path`, or is removed if writing it fails."""
+    store.create_dir(folder := path.rpartition("/")[0])
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    try:
+        with store.open_output_stream(draft) as file:
+            yield file
+        store.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            store.delete_file(draft)
+        raise
+
+
 def _read(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = open_store(location)
     for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):

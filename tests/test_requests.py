@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from freshet.jobs import requests as jobs
@@ -124,6 +125,19 @@ def test_damage_to_a_delivered_file_shows_and_other_files_stay_closed(in_small_p
     assert len(records) == 25 and records[0][1].startswith("1999-")
 
 
+def test_a_failed_delivery_leaves_the_earlier_file_and_no_draft(spark, tmp_path):
+    def deliver(*texts):
+        rows = [("request/a.csv", part, "date", text) for part, text in enumerate(texts)]
+        parts = spark.createDataFrame(rows, "path string, part int, header string, text string")
+        return rows_of(outbox.write_files(parts, str(tmp_path)), "offsets")
+
+    assert deliver("1\n", "2\n") == [([5, 7],)]
+    # The part without a text is made up, to fail the task in the middle of its file.
+    with pytest.raises(PythonException):
+        deliver("3\n", None)
+    assert [file.read_text() for file in (tmp_path / "request").iterdir()] == ["date\n1\n2\n"]
+
+
 def test_an_extract_is_one_csv_file_however_many_parts_it_has(odd_data, in_small_parts):
     desk = in_small_parts
     expected = run_sql(f"FROM ({requests_sql.EXTRACT_RECORDS}) ORDER BY line_no", odd_data)
