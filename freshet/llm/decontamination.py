@@ -106,19 +106,35 @@ def _with_overlap(
         rows = rows.withColumn(key, F.sha2(content, 256)).join(found.hint("merge"), key, "left")
         hits = F.concat(hits, F.coalesce(others, F.array()))
 
-    spans = F.flatten(hits["spans"])
-    word_spans = merged_spans(spans["first_word"], spans["end_word"])
-    lengths = F.transform(word_spans, lambda span: span.end - span.start)
+    runs = _runs_of_hit_words(F.flatten(hits["spans"]))
+    lengths = F.transform(runs, lambda run: run.end.word - run.start.word)
+    spans = F.transform(runs, lambda run: F.struct(run.start.place, run.end.place))
     overlap = F.struct(
         F.col(name).n_words.alias("n_words"),
         total(lengths).alias("n_hit"),
         F.coalesce(F.array_max(lengths), F.lit(0)).alias("longest_match"),
         F.sort_array(F.array_distinct(F.flatten(hits["item_ids"]))).alias("item_ids"),
-        merged_spans(spans["start"], spans["end"]).alias("spans"),
+        spans.cast("array<struct<start: long, end: long>>").alias("spans"),
     )
     return with_fields(rows, F.struct(overlap.alias(name))).drop(key, others), name
 
 
+def _runs_of_hit_words(spans: Column) -> Column:
+    """Merge spans that overlap or have no word between them, whichever shards found them.
+
+    A run's ``start`` and ``end`` each have a ``word`` and a ``place`` in code points. At one word
+    an end sorts after a start, so spans that touch leave no gap.
+    """
+
+    def edges(word: str, place: str, is_end: bool) -> Column:
+        side = F.lit(is_end).alias("is_end")
+        return F.transform(
+            spans, lambda span: F.struct(span[word].alias("word"), side, span[place].alias("place"))
+        )
+
+    return merged_spans(edges("first_word", "start", False), edges("end_word", "end", True))
+
+
 def _matcher(items: DataFrame, limits: OverlapLimits) -> Callable[[Column], Column]:
     table = items.toArrow()
     matcher = per_worker(items.sparkSession, lambda: BenchmarkMatcher(table, limits))

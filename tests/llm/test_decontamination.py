@@ -78,6 +78,13 @@ def test_an_item_that_is_not_hit_lengthens_no_match(spark, shard_bytes):
     assert found.first()[2:6] == (10, 3, 3, ["1"])
 
 
+@pytest.mark.parametrize("shard_bytes", [8, 1000])
+def test_neighbouring_hits_are_one_span_at_any_shard_size(spark, shard_bytes):
+    items = spark.createDataFrame(list(enumerate(["a b", "c d", "e f", "g h", "i j"])), ITEMS)
+    found = find_overlaps(frame(spark, ["a b, c d e f g h x i j"]), items, shard_bytes=shard_bytes)
+    assert found.first().spans == [(0, 16), (19, 22)]
+
+
 def test_a_text_visits_only_its_own_shards_and_a_busy_shard_is_split(spark, monkeypatch):
     rng = random.Random(9)
     items = [(n, " ".join(made_up_words(rng, 12, 10**7))) for n in range(200)]
