@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshet.operators.tasks import TASKS_PER_CORE, task_count
 from freshet.sources.scratch import Workspace
 
 LINKS = "a long, b long"
@@ -22,19 +23,19 @@ def connected_components(links: DataFrame, result: Workspace) -> DataFrame:
     In each round tasks contract their share of the links into stars, and each link is then moved
     to the least id that its lower end knows. Paths halve in this way, so rounds are few. Links are
     dealt by their higher end, which spreads a large star over all tasks; its centre meets them
-    only in a partial aggregate and in a join that adaptive execution splits. Every round is
-    written to the shared folder, and the answer to the workspace `result`.
+    only in a partial aggregate and in a salted join. Every round is written to the shared folder,
+    and the answer to the workspace `result`.
     """
     links = links.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+    salt = F.pmod(F.xxhash64("a"), F.lit(task_count(links, TASKS_PER_CORE))).cast("int")
     with Workspace(links.sparkSession, "components") as work:
         while True:
             stars = work.table(links.repartition("a").mapInArrow(_contract, LINKS))
-            ends = stars.select(F.explode(F.array("a", "b")).alias("node"), "b").groupBy("node")
-            known = work.table(ends.agg(F.min("b").alias("component"), F.max("b").alias("rival")))
+            stars = stars.withColumn("salt", salt)
+            known = work.table(_centres_known(stars))
             if known.where("component <> rival").isEmpty():
-                return result.table(known.drop("rival"))
-            moved = stars.join(known.hint("merge"), F.col("b") == F.col("node"))
-            links = moved.selectExpr("a", "component AS b")
+                return result.table(known.select("node", "component"))
+            links = _moved(stars, known)
 
 
 def least_reachable(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -57,6 +58,25 @@ def stars_of(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordB
     return pa.record_batch({"a": nodes[nodes != centres], "b": centres[nodes != centres]})
 
 
+def _centres_known(stars: DataFrame) -> DataFrame:
+    """Per ``node``, its least and greatest centre, and the ``salts`` of the links that end in it.
+
+    There are only a few salts per core, however large a star is.
+    """
+    ends = stars.select(F.explode(F.array("a", "b")).alias("node"), "b", "salt")
+    return ends.groupBy("node").agg(
+        F.min("b").alias("component"),
+        F.max("b").alias("rival"),
+        F.collect_set(F.when(F.col("node") == F.col("b"), F.col("salt"))).alias("salts"),
+    )
+
+
+def _moved(stars: DataFrame, known: DataFrame) -> DataFrame:
+    """Point each link at the least id that its centre knows. A centre is copied once per salt."""
+    centres = known.selectExpr("node AS b", "component", "explode(salts) AS salt")
+    return stars.join(centres.hint("merge"), ["b", "salt"]).selectExpr("a", "component AS b")
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in batched(batches, _BATCHES_AT_ONCE):
         ids = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in group])
