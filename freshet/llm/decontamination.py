@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from freshet.llm.benchmark_matcher import MATCHES, BenchmarkMatcher, OverlapLimits
 from freshet.llm.columns import (
+    by_name,
     merged_spans,
     text_of,
     total,
@@ -93,18 +94,17 @@ def _with_overlap(
     shards = -(-size // shard_bytes)
     shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
     content = F.make_valid_utf8(text_of(text))
-    name, key, others = (unused_name(docs, part) for part in ("overlap", "digest", "other_hits"))
+    name, others = (unused_name(docs, part) for part in ("overlap", "other_hits"))
 
-    first = _matcher(items.where(shard == 0), limits)
-    rows = with_fields(docs, F.struct(first(content).alias(name)))
-    hits = F.array_compact(F.array(F.col(name).hits))
+    rows, hits = docs, F.array_compact(F.array(F.col(name).hits))
     if shards > 1:
         later = items.withColumn("shard", shard).where("shard > 0")
         texts = docs.select(content.alias("text"))
-        found = _later_hits(texts, later, limits, shard_bytes, size).toDF(key, others)
-        # Copies of a text share a key. Adaptive execution splits their side of this join.
-        rows = rows.withColumn(key, F.sha2(content, 256)).join(found.hint("merge"), key, "left")
+        found = _later_hits(texts, later, limits, shard_bytes, size)
+        rows = _beside_hits(docs, content, found, others)
         hits = F.concat(hits, F.coalesce(others, F.array()))
+    first = _matcher(items.where(shard == 0), limits)
+    rows = with_fields(rows, F.struct(first(content).alias(name)))
 
     runs = _runs_of_hit_words(F.flatten(hits["spans"]))
     lengths = F.transform(runs, lambda run: run.end.word - run.start.word)
@@ -116,7 +116,21 @@ def _with_overlap(
         F.sort_array(F.array_distinct(F.flatten(hits["item_ids"]))).alias("item_ids"),
         spans.cast("array<struct<start: long, end: long>>").alias("spans"),
     )
-    return with_fields(rows, F.struct(overlap.alias(name))).drop(key, others), name
+    return with_fields(rows, F.struct(overlap.alias(name))).drop(others), name
+
+
+def _beside_hits(docs: DataFrame, content: Column, found: DataFrame, name: str) -> DataFrame:
+    """The documents with one more column, the hits `found` for the digest of their `content`.
+
+    Copies of a text may be equal in every column, so they are salted by the partition they are in.
+    """
+    keyed = docs.select(
+        F.struct(*map(by_name, docs.columns)).alias("row"),
+        F.sha2(content, 256).alias("digest"),
+        F.spark_partition_id().alias("origin"),
+    )
+    joined = salted_join(keyed, found.toDF("digest", "hits"), "digest", "left", salt_on="origin")
+    return joined.select("row.*", F.col("hits").alias(name))
 
 
 def _runs_of_hit_words(spans: Column) -> Column:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from freshet.llm import decontamination
 from freshet.llm.benchmark_matcher import OverlapLimits
@@ -113,6 +114,19 @@ def test_a_text_visits_only_its_own_shards_and_a_busy_shard_is_split(spark, monk
     assert max(Counter((row.shard, row.lane) for row in dealt).values()) < 120
 
 
+def test_equal_rows_that_a_later_shard_hits_are_spread_over_tasks(spark, many_small_tasks):
+    items = [(n, f"item {n}") for n in range(9)]
+    text = ", ".join(own for _, own in items)
+    clashing = [f"7 AS {name}" for name in ("row", "digest", "origin", "hits", "_salt", "`a.b`")]
+    docs = spark.range(3200, numPartitions=32).selectExpr(f"'{text}' AS text", *clashing)
+
+    found = find_overlaps(docs, spark.createDataFrame(items, ITEMS), shard_bytes=16)
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    expected = (text, *[7] * len(clashing), *brute_force([text], items)[0])
+    assert [row[: len(expected)] for row in rows] == [expected] * 3200
+    assert max(Counter(row.task for row in rows).values()) <= 1600
+
+
 def test_spans_are_cut_out_and_mostly_copied_texts_dropped(spark):
     passage = "A b, c d e f g h i j k l"
     filler = "😀 other words " * 5
