@@ -29,7 +29,10 @@ class Archive:
 
     def add(self, telemetry: DataFrame, tag: str = "") -> DataFrame:
         """Store the items that are new, and return them. Only their own partitions are searched."""
-        return self.items.append_missing(checkpointed(requests.items(telemetry)), ["seq"], tag)
+        items = requests.items(telemetry, self.items.layout)
+        # Only the search reads the items several times, and an empty archive needs none.
+        items = checkpointed(items) if self.items.exists() else items
+        return self.items.append_missing(items, ["seq"], tag, arranged=True)
 
     def items_for(self, wanted: DataFrame) -> DataFrame:
         """The stored items that some requests may cover, from only their months and buckets."""

@@ -47,7 +47,8 @@ def load_telemetry(
     table = observation_table(spark, output)
     table.verify()
     quarantine_table(spark, output).append_missing(telemetry.unreadable_items(items), ["seq"])
-    table.append_missing(telemetry.observations(items, with_extra=True), ["seq"])
+    observations = telemetry.observations(items, with_extra=True, layout=table.layout)
+    table.append_missing(observations, ["seq"], arranged=True)
     return table.read()
 
 

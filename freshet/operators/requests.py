@@ -4,7 +4,7 @@ A request names a station and a range of dates. Its *items* are that station's t
 whose payload date is readable and in the range, whatever their time of day says.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from heapq import nlargest
 from itertools import accumulate, batched, chain
@@ -16,6 +16,7 @@ from freshet.functions.numbers import or_zero
 from freshet.functions.text import station_key
 from freshet.functions.times import parse_date
 from freshet.operators.joins import fits_broadcast, look_up, salted_join
+from freshet.operators.tasks import without_copies
 from freshet.operators.telemetry import PAYLOAD, flatten, in_periods
 from freshet.sources.schemas import METRIC_COLUMNS, METRICS
 from freshet.sources.scratch import checkpointed
@@ -148,8 +149,11 @@ def requested_periods(ranges: DataFrame, most: int = SCAN_PERIODS) -> list[tuple
     return list(batched(chain(starts[:1], *widest, ends[-1:]), 2))
 
 
-def items(telemetry: DataFrame) -> DataFrame:
-    """Every item once, with what an extract needs of it. An unreadable ``date`` is null."""
+def items(telemetry: DataFrame, layout: Mapping[str, Column] | None = None) -> DataFrame:
+    """Every item once, with what an extract needs of it. An unreadable ``date`` is null.
+
+    Given the `layout` of a table, they come arranged for it.
+    """
     deliveries = flatten(telemetry).select(
         "station_id",
         parse_date(F.col("date_text")).alias("date"),
@@ -158,7 +162,7 @@ def items(telemetry: DataFrame) -> DataFrame:
         "received_at",
         *METRIC_COLUMNS,
     )
-    return deliveries.dropDuplicates(["seq", "station_id", "time_text"])
+    return without_copies(deliveries, ["seq", "station_id", "time_text"], layout)
 
 
 def dated_items(telemetry: DataFrame) -> DataFrame:

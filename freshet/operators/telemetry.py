@@ -5,7 +5,7 @@ several times. An *observation* is an item, taken once, whose date and time are
 may also *resend* an observation: same time, new ``seq``, perhaps with corrected values.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
 from functools import reduce
 from operator import or_
@@ -17,7 +17,7 @@ from freshet.functions.json_text import extend_object, member_numbers
 from freshet.functions.numbers import finite
 from freshet.functions.text import station_key
 from freshet.functions.times import add_hours, parse_timestamp
-from freshet.operators.tasks import computed_once
+from freshet.operators.tasks import computed_once, without_copies
 from freshet.sources.schemas import METRIC_COLUMNS, METRICS, PAYLOAD_KEYS
 
 PAYLOAD = "data.decoded_payload"
@@ -47,12 +47,18 @@ def timed_deliveries(telemetry: DataFrame) -> DataFrame:
     return computed_once(deliveries, "ts").where("ts IS NOT NULL")
 
 
-def observations(telemetry: DataFrame, with_extra: bool = False) -> DataFrame:
-    """Every item with a readable time, once. Resent observations all stay."""
+def observations(
+    telemetry: DataFrame, with_extra: bool = False, layout: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Every item with a readable time, once. Resent observations all stay.
+
+    Given the `layout` of a table, they come arranged for it.
+    """
     # Copies agree in every column. With the texts in the key, Spark can hash instead of sorting.
     extra = ["extra"] if with_extra else []
     deliveries = flatten(telemetry).select(*OBSERVATION_COLUMNS, *extra)
-    return deliveries.dropDuplicates(["seq", "station_id", *extra]).where("ts IS NOT NULL")
+    items = without_copies(deliveries, ["seq", "station_id", *extra], layout)
+    return computed_once(items, "ts").where("ts IS NOT NULL")
 
 
 def corrected(deliveries: DataFrame) -> DataFrame:
