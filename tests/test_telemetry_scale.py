@@ -48,3 +48,15 @@ def shuffles_before_sorts(spark, monkeypatch) -> list[int]:
 def test_loaded_observations_are_shuffled_once(spark, export, shuffles_before_sorts):
     assert weather.telemetry_load(spark, export).count() == ITEMS
     assert shuffles_before_sorts == [1]
+
+
+def first_shuffle_tasks(plan: str) -> int:
+    """The tasks that a plan's first shuffle feeds. No input split may be grouped before it."""
+    before, after = re.split(r"\(\d+\) Exchange", plan, maxsplit=1)
+    assert not re.search(r"\(\d+\) \w*Aggregate", before)
+    return int(re.search(r"partitioning\(.*, (\d+)\)", after)[1])
+
+
+def test_a_load_drops_copies_in_bounded_tasks(spark, export, plans_run):
+    assert weather.telemetry_load(spark, export).count() == ITEMS
+    assert first_shuffle_tasks(plans_run[-1]) >= DELIVERIES / TASK_ROWS
