@@ -60,3 +60,13 @@ def first_shuffle_tasks(plan: str) -> int:
 def test_a_load_drops_copies_in_bounded_tasks(spark, export, plans_run):
     assert weather.telemetry_load(spark, export).count() == ITEMS
     assert first_shuffle_tasks(plans_run[-1]) >= DELIVERIES / TASK_ROWS
+
+
+def test_a_new_archive_is_written_from_one_shuffle_without_a_copy(
+    spark, export, plans_run, shuffles_before_sorts
+):
+    archive, items = Archive(spark, f"{export}/archive"), load(spark, export, "telemetry")
+    assert archive.add(items.where("seq < 700")).count() == 700
+    assert len(plans_run) == 1 and shuffles_before_sorts == [1]
+    assert archive.add(items).count() == ITEMS - 700
+    assert sorted(row.seq for row in archive.items.read().collect()) == list(range(ITEMS))
