@@ -70,3 +70,8 @@ def test_a_new_archive_is_written_from_one_shuffle_without_a_copy(
     assert len(plans_run) == 1 and shuffles_before_sorts == [1]
     assert archive.add(items).count() == ITEMS - 700
     assert sorted(row.seq for row in archive.items.read().collect()) == list(range(ITEMS))
+
+
+def test_a_history_drops_copies_in_bounded_tasks(spark, export, plans_run):
+    assert weather.weather_history(spark, export).count() == ITEMS * len(METRICS)
+    assert first_shuffle_tasks(plans_run[0]) >= DELIVERIES / TASK_ROWS
