@@ -75,3 +75,9 @@ def test_a_new_archive_is_written_from_one_shuffle_without_a_copy(
 def test_a_history_drops_copies_in_bounded_tasks(spark, export, plans_run):
     assert weather.weather_history(spark, export).count() == ITEMS * len(METRICS)
     assert first_shuffle_tasks(plans_run[0]) >= DELIVERIES / TASK_ROWS
+
+
+def test_a_census_drops_copies_in_bounded_tasks(spark, export):
+    census = weather.payload_metric_census(spark, export)
+    assert first_shuffle_tasks(formatted_plan(census)) >= DELIVERIES / TASK_ROWS
+    assert [row.points for row in census.collect()] == [ITEMS] * len(METRICS)
