@@ -17,7 +17,7 @@ from freshet.functions.json_text import extend_object, member_numbers
 from freshet.functions.numbers import finite
 from freshet.functions.text import station_key
 from freshet.functions.times import add_hours, parse_timestamp
-from freshet.operators.tasks import computed_once, without_copies
+from freshet.operators.tasks import computed_once, spread_bounded, without_copies
 from freshet.sources.schemas import METRIC_COLUMNS, METRICS, PAYLOAD_KEYS
 
 PAYLOAD = "data.decoded_payload"
@@ -63,7 +63,9 @@ def observations(
 
 def corrected(deliveries: DataFrame) -> DataFrame:
     """One observation per station and time: the one sent last."""
-    return deliveries.groupBy("station_id", "ts").agg(
+    moment = ("station_id", "ts")
+    together = spread_bounded(deliveries, *moment)
+    return together.groupBy(*moment).agg(
         F.max("seq").alias("seq"),
         *(F.expr(f"max_by({column}, seq) AS {column}") for column in METRIC_COLUMNS),
     )

@@ -11,6 +11,7 @@ from freshet.functions.numbers import or_zero
 from freshet.functions.times import day_of, hour_of, iso_text, month_of
 from freshet.operators.joins import restrict_to
 from freshet.operators.series import newest_row, numbered, running, sum_before
+from freshet.operators.tasks import spread_bounded
 from freshet.operators.telemetry import payload_numbers
 from freshet.sources.schemas import METRIC_COLUMNS, METRICS
 
@@ -234,7 +235,9 @@ def daily_summary(corrected: DataFrame) -> DataFrame:
 
 def hourly_summary(corrected: DataFrame) -> DataFrame:
     """One chart point per station and clock hour."""
-    return corrected.groupBy("station_id", hour_of("ts").alias("hour_start")).agg(
+    hour = ("station_id", "hour_start")
+    together = spread_bounded(corrected.withColumn("hour_start", hour_of("ts")), *hour)
+    return together.groupBy(*hour).agg(
         F.count("*").alias("observations"),
         F.avg("temperature").alias("temperature_mean"),
         F.avg("humidity").alias("humidity_mean"),

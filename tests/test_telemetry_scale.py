@@ -81,3 +81,10 @@ def test_a_census_drops_copies_in_bounded_tasks(spark, export):
     census = weather.payload_metric_census(spark, export)
     assert first_shuffle_tasks(formatted_plan(census)) >= DELIVERIES / TASK_ROWS
     assert [row.points for row in census.collect()] == [ITEMS] * len(METRICS)
+
+
+def test_corrections_and_hours_are_grouped_in_bounded_tasks(spark, export, plans_run):
+    hours = streams.stream_hourly_weather(spark, export)
+    assert [row.observations for row in hours.collect()] == [60] * (ITEMS // 60)
+    corrections, summaries = map(first_shuffle_tasks, plans_run)
+    assert corrections >= DELIVERIES / TASK_ROWS and summaries >= ITEMS / TASK_ROWS
