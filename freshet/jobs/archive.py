@@ -64,8 +64,9 @@ class ArchiveService:
         """
         if telemetry is not None and not telemetry.isEmpty():
             self.archive.add(telemetry, tag)
-        if calls is not None and not calls.isEmpty():
-            self._answer(checkpointed(calls), tag)
+        # In a stream the calls come mixed with the telemetry, so they are picked out only once.
+        if calls is not None and not (calls := checkpointed(calls)).isEmpty():
+            self._answer(calls, tag)
 
     def report(self) -> DataFrame:
         """Every call's answer, with what its delivered file holds and how many items came later."""

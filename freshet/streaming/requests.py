@@ -58,6 +58,8 @@ def start_archive(
     """
     opened = stream_input(service.spark, calls, APPROVAL_CALLS, pace.files_per_batch)
     items = stream_input(service.spark, telemetry, TELEMETRY)
+    # Every pass over a batch reads all its columns, and the archive keeps no undeclared keys.
+    items = items.withColumn("extra", F.lit(None).cast("string"))
 
     def take(batch: DataFrame, tag: str) -> None:
         new_items = batch.where("seq IS NOT NULL").select(items.columns)

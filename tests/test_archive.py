@@ -12,7 +12,7 @@ from freshet.sources.readers import load, table_path
 from freshet.sources.tables import station_bucket
 from freshet.streaming.requests import start_archive
 from freshet.streaming.runner import CATCH_UP
-from tests.compare import assert_same, files_opened, rows_of, run_sql
+from tests.compare import assert_same, files_opened, formatted_plan, rows_of, run_sql
 from tests.odd_tables import write_tables
 
 MAY_31, JUNE_1 = date(2024, 5, 31), date(2024, 6, 1)
@@ -108,6 +108,30 @@ def test_the_stream_gives_the_same_answers_across_batches_and_a_stop(
     assert len(all_files) == pc.count(expected["file_name"]).as_py()
 
 
+def test_the_stream_leaves_undeclared_keys_unread(spark, tmp_path, monkeypatch):
+    with_extra = (*item(1, MAY_31, "12:00:00", 0)[:-1], '{"battery": 3}')
+    data = write_tables(tmp_path, telemetry=[with_extra], approval_calls=[(1, "june", at(1))])
+    service, taken = ArchiveService(spark, f"{tmp_path}/out"), []
+    monkeypatch.setattr(service, "take", lambda lot, *_: taken.extend(rows_of(lot, "seq", "extra")))
+    landed = (table_path(data, name) for name in ("telemetry", "approval_calls"))
+    start_archive(service, *landed, CATCH_UP).awaitTermination()
+    assert taken == [(1, None)]
+
+
+def test_a_lots_calls_are_not_scanned_just_to_see_if_there_are_any(spark, tmp_path, monkeypatch):
+    calls = load(spark, write_tables(tmp_path, approval_calls=[(1, "", at(1))]), "approval_calls")
+    service, probes, is_empty = ArchiveService(spark, f"{tmp_path}/out"), [], type(calls).isEmpty
+
+    def note_and_probe(rows) -> bool:
+        probes.append(formatted_plan(rows))
+        return is_empty(rows)
+
+    monkeypatch.setattr(type(calls), "isEmpty", note_and_probe)
+    service.take(calls=calls)
+    assert probes and not any("Scan parquet" in plan for plan in probes)
+    assert rows_of(service.answers.read(), "call_id", "outcome") == [(1, "missing_id")]
+
+
 def test_an_extract_opens_only_its_months_of_its_stations_bucket(spark, tmp_path):
     stations = ("mast", "pier", "roof", "dam")
     days = [(station, day) for station in stations for day in (MAY_31, JUNE_1)]
