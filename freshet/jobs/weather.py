@@ -82,8 +82,8 @@ def publish_history(
     items = telemetry.in_last_days(read_input(spark, export, TELEMETRY), today, days)
     if station is not None:
         items = telemetry.of_station(items, station)
-    observations = telemetry.observations(items, with_extra=True)
+    observations = telemetry.observations(items, with_extra=True, layout=weather.history_layout())
     if station is not None and observations.isEmpty():
         raise NoDataError(f"Station {station!r} has no data in the {days} days up to {today}")
-    points = weather.history_points(observations)
+    points = weather.history_points(observations, arranged=True)
     return Table(spark, output, HISTORY_POINTS, file_format="json").replace(points)

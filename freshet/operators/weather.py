@@ -111,11 +111,21 @@ def condition_cards(latest: DataFrame) -> DataFrame:
     )
 
 
-def history_points(observations: DataFrame) -> DataFrame:
-    """Each station's observations, numbered and sorted by time, with their numbers as a map."""
-    points = numbered(observations, "point_no", _TIME_ORDER)
+def history_layout() -> dict[str, Column]:
+    """The layout in which `history_points` can number observations where they lie."""
+    return {name: F.col(name) for name in ("station_id", *_TIME_ORDER)}
+
+
+def history_points(observations: DataFrame, arranged: bool = False) -> DataFrame:
+    """Each station's observations, numbered and sorted by time, with their numbers as a map.
+
+    Observations that are `arranged` in ranges of the `history_layout` save a shuffle.
+    """
+    points = numbered(observations, "point_no", _TIME_ORDER, arranged=arranged)
     numbers = F.filter(payload_numbers(), lambda number: number["value"].isNotNull())
-    return points.orderBy("station_id", "point_no").select(
+    order = ("station_id", "point_no")
+    ranged = spread_bounded(points, *order, in_ranges=True)
+    return ranged.sortWithinPartitions(*order).select(
         "station_id",
         "point_no",
         "seq",

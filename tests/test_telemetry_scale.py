@@ -77,6 +77,14 @@ def test_a_history_drops_copies_in_bounded_tasks(spark, export, plans_run):
     assert first_shuffle_tasks(plans_run[0]) >= DELIVERIES / TASK_ROWS
 
 
+def test_a_history_is_numbered_and_sorted_in_bounded_tasks(spark, export, plans_run):
+    history = weather.weather_history(spark, export).where("metric = 'humidity'")
+    assert {(row.point_no, row.seq) for row in history.collect()} == set(enumerate(range(ITEMS), 1))
+    for plan in (plans_run[0], plans_run[-1]):
+        (ranges,) = re.findall(r"rangepartitioning\(.*, (\d+)\)", plan)
+        assert int(ranges) >= ITEMS / TASK_ROWS
+
+
 def test_a_census_drops_copies_in_bounded_tasks(spark, export):
     census = weather.payload_metric_census(spark, export)
     assert first_shuffle_tasks(formatted_plan(census)) >= DELIVERIES / TASK_ROWS
