@@ -196,6 +196,11 @@ def point_counts(
     )
 
 
+def census_layout() -> dict[str, Column]:
+    """The layout that suits `metric_census`: a task then tallies few stations, not all of them."""
+    return {"station_id": F.col("station_id")}
+
+
 def metric_census(observations: DataFrame) -> DataFrame:
     """The numeric keys that each station has sent, with their time spans and value ranges."""
     keys = observations.withColumn("keys", payload_numbers())

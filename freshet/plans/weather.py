@@ -100,8 +100,8 @@ def history_point_counts(
 
 def payload_metric_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric payload key that each station has ever sent."""
-    items = load(spark, data_dir, "telemetry")
-    return weather.metric_census(telemetry.observations(items, with_extra=True))
+    items, layout = load(spark, data_dir, "telemetry"), weather.census_layout()
+    return weather.metric_census(telemetry.observations(items, with_extra=True, layout=layout))
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
